@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.lines import JOB_LAYOUTS, WHOLE_REPORT
-from milepost.functions.predicates import in_range, present
+from milepost.functions.predicates import all_of, in_range, present
 from milepost.functions.time import floor_to
 from milepost.functions.values import nulls_last
 from milepost.operators.sequences import with_earlier_max
@@ -57,32 +57,33 @@ def _passes(check: str) -> Column:
     return F.when(present(check), in_range(check))
 
 
-def failed_checks() -> Column:
-    """The names of the range checks that a report fails or cannot take; null for a valid report."""
-    names = F.concat_ws(
-        ",", *(F.when(~_passes(check).eqNullSafe(True), check) for check in RANGE_CHECKS)
+def with_failed_fields(reports: DataFrame) -> DataFrame:
+    """Add ``failed_fields``, the range checks that a report fails or cannot take; null if none."""
+    passed = {check: _passes(check).eqNullSafe(True) for check in RANGE_CHECKS}
+    names = F.concat_ws(",", *(F.when(~result, check) for check, result in passed.items()))
+    return reports.withColumn(
+        "failed_fields", F.when(~all_of(passed.values()), F.split(names, ","))
     )
-    return F.split(F.nullif(names, F.lit("")), ",")
 
 
 def range_check_summary(valid: DataFrame, invalid: DataFrame) -> DataFrame:
     """Per delivery and range check, how many reports lack the value or have it out of range."""
-    passed = valid.select("delivery_no", *(F.lit(True).alias(check) for check in RANGE_CHECKS))
-    failed = invalid.select("delivery_no", *(_passes(check).alias(check) for check in RANGE_CHECKS))
-    results = (
-        F.struct(
-            F.lit(check).alias("field_name"),
-            F.count("*").alias("n_reports"),
-            F.count_if(F.col(check).isNull()).alias("n_null"),
-            F.count_if(~F.col(check)).alias("n_out_of_range"),
-        )
-        for check in RANGE_CHECKS
-    )
+    passed = valid.groupBy("delivery_no").count()
+    failed = invalid.groupBy("delivery_no", *(_passes(c).alias(c) for c in RANGE_CHECKS)).count()
+
+    def reports_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
-        passed.unionByName(failed)
-        .groupBy("delivery_no")
-        .agg(F.array(*results).alias("results"))
-        .select("delivery_no", F.inline("results"))
+        passed.withColumns(dict.fromkeys(RANGE_CHECKS, F.lit(True)))
+        .unionByName(failed)
+        .unpivot(["delivery_no", "count"], list(RANGE_CHECKS), "field_name", "passed")
+        .groupBy("delivery_no", "field_name")
+        .agg(
+            F.sum("count").alias("n_reports"),
+            reports_where(F.isnull("passed")).alias("n_null"),
+            reports_where(~F.col("passed")).alias("n_out_of_range"),
+        )
     )
 
 

@@ -2,40 +2,56 @@
 
 A field is an integer when it is ASCII digits with an optional sign and surrounding spaces, and fits
 its type. Spark's CSV reader cannot enforce that: it honours quotes, skips blank lines and turns
-empty fields into nulls.
+empty fields into nulls. Here one pattern judges a whole line, so only good fields are ever cast.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import all_of
 from milepost.road import REPORT_FIELDS, REPORT_TYPES
 
-_INTEGER = " *+[+-]?+[0-9]++ *+"
-_FRACTION = r" *+[+-]?+[0-9]++(?:\.[0-9]++)?+ *+"
-_ANY_FIELD = "[^,]*+"
-
-# Bare digits that are too few to overflow the type.
-_PLAIN = {"int": r"\d{1,9}+", "bigint": r"\d{1,18}+"}
+_LARGEST = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 # Decimal sums do not depend on the order of the lines, as sums of doubles would.
 _FRACTIONAL_SPEED_TYPE = "decimal(28,18)"
 
 
-def split_fields(line: Column) -> Column:
-    """The report fields of a line as texts, followed by the rest of the line if there is more."""
-    return F.split(line, ",", len(REPORT_FIELDS) + 1)
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to the limit, with any number of leading zeros."""
+    digits = str(limit)
+    shorter = rf"\d{{0,{len(digits) - 1}}}+"
+    smaller_at_one_place = [
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return rf"(?=\d)0*+(?:{'|'.join([shorter, *smaller_at_one_place, digits])})"
+
+
+def _exact_pattern(field: str, fraction: bool = False) -> str:
+    """A pattern for every readable spelling of a field."""
+    largest = _LARGEST[REPORT_TYPES[field]]
+    whole = rf"(?:\+?{_digits_up_to(largest)}|-{_digits_up_to(largest + 1)})"
+    return rf" *+{whole}(?:\.\d++)? *+" if fraction else f" *+{whole} *+"
+
 
+def _plain_pattern(field: str) -> str:
+    """A pattern for the usual spelling of a field: bare digits, too few to overflow."""
+    return rf"\d{{1,{len(str(_LARGEST[REPORT_TYPES[field]])) - 1}}}+"
 
-def _text(texts: Column, field: str) -> Column:
-    return F.get(texts, REPORT_FIELDS.index(field))
 
+def _matches(line: Column, patterns: Mapping[str, str]) -> Column:
+    leading = REPORT_FIELDS[: max(map(REPORT_FIELDS.index, patterns)) + 1]
+    body = ",".join(patterns.get(name, "[^,]*+") for name in leading)
+    return line.rlike(rf"\A{body}(?:,|\z)")
 
-def _fits(texts: Column, field: str) -> Column:
-    whole_part = F.substring_index(_text(texts, field), ".", 1)
-    return whole_part.try_cast(REPORT_TYPES[field]).isNotNull()
+
+def split_fields(line: Column) -> Column:
+    """The report fields of a line as texts, followed by the rest of the line if there is more."""
+    return F.split(line, ",", len(REPORT_FIELDS) + 1)
 
 
 @dataclass(frozen=True)
@@ -47,21 +63,17 @@ class LineLayout:
 
     def is_plain(self, line: Column) -> Column:
         """True for lines whose needed fields are short runs of digits, as nearly all are."""
-        return self._matches(line, {name: _PLAIN[REPORT_TYPES[name]] for name in self.fields})
+        return _matches(line, {name: _plain_pattern(name) for name in self.fields})
 
     def accepts(self, line: Column) -> Column:
         """True where every needed field is readable. Only unusual lines pay for the full check."""
-        patterns = {
-            name: _FRACTION if self._is_fractional(name) else _INTEGER for name in self.fields
-        }
-        texts = split_fields(line)
-        fitting = all_of(_fits(texts, name) for name in self.fields)
-        return self.is_plain(line) | (self._matches(line, patterns) & fitting)
+        exact = {name: _exact_pattern(name, self._is_fractional(name)) for name in self.fields}
+        return self.is_plain(line) | _matches(line, exact)
 
-    def values(self, texts: Column) -> dict[str, Column]:
-        """The needed fields, typed, from the split form of an accepted line."""
+    def values(self, texts: str) -> dict[str, Column]:
+        """The needed fields, typed, from the column that holds the split form of accepted lines."""
         return {
-            name: _text(texts, name).try_cast(
+            name: F.get(texts, REPORT_FIELDS.index(name)).cast(
                 _FRACTIONAL_SPEED_TYPE if self._is_fractional(name) else REPORT_TYPES[name]
             )
             for name in self.fields
@@ -70,11 +82,6 @@ class LineLayout:
     def _is_fractional(self, field: str) -> bool:
         return self.fractional_speed and field == "speed"
 
-    def _matches(self, line: Column, patterns: dict[str, str]) -> Column:
-        leading = REPORT_FIELDS[: max(map(REPORT_FIELDS.index, self.fields)) + 1]
-        body = ",".join(patterns.get(name, _ANY_FIELD) for name in leading)
-        return line.rlike(rf"\A{body}(?:,|\z)")
-
 
 WHOLE_REPORT = LineLayout(REPORT_FIELDS)
 EXIT_LANE_LAYOUT = LineLayout(("time_s", "xway", "lane"))
@@ -90,23 +97,23 @@ JOB_LAYOUTS = {
 }
 
 
-def line_fault(line: Column) -> Column:
-    """Why a line is not a whole report, as ``struct<reason, bad_field>``; null for a good line.
+def line_fault(bad_line: Column) -> Column:
+    """Why a line is not a whole report, as ``struct<reason, bad_field>``.
 
     The reason is ``blank``, ``short``, or else that of the leftmost failing field: ``not_integer``
     or ``overflow``.
     """
-
-    def fault(reason: str, field: str | None = None) -> Column:
-        return F.struct(
-            F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("bad_field")
-        )
-
-    texts = split_fields(line)
-    verdict = F.when(F.trim(line) == "", fault("blank"))
-    verdict = verdict.when(F.size(texts) < len(REPORT_FIELDS), fault("short"))
-    for name in REPORT_FIELDS:
-        is_integer = _text(texts, name).rlike(rf"\A{_INTEGER}\z")
-        verdict = verdict.when(~is_integer, fault("not_integer", name))
-        verdict = verdict.when(~_fits(texts, name), fault("overflow", name))
-    return verdict
+    good_prefix = ""
+    for name in reversed(REPORT_FIELDS):
+        good_prefix = f"(?:{_exact_pattern(name)},{good_prefix})?"
+    failing = F.regexp_count(F.regexp_extract(bad_line, rf"\A{good_prefix}", 0), F.lit(","))
+    texts = split_fields(bad_line)
+    complete = F.size(texts) >= len(REPORT_FIELDS)
+    reason = (
+        F.when(F.trim(bad_line) == "", "blank")
+        .when(~complete, "short")
+        .when(F.get(texts, failing).rlike(r"\A *+[+-]?\d++ *+\z"), "overflow")
+        .otherwise("not_integer")
+    )
+    field = F.when(complete, F.get(F.lit(list(REPORT_FIELDS)), failing))
+    return F.struct(reason.alias("reason"), field.alias("bad_field"))

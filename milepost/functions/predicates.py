@@ -11,19 +11,19 @@ from milepost.road import ENTRY_LANE, EXIT_LANE, FIELD_RANGES, TOP_SPEED, Sectio
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds."""
-    return reduce(and_, conditions, F.lit(True))
+    """True where every one of at least one condition holds."""
+    return reduce(and_, conditions)
 
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return all_of(map(F.isnotnull, columns))
 
 
 def in_range(field: str) -> Column:
     """True where a report field has a value within its documented range."""
     low, high = FIELD_RANGES[field]
-    condition = F.col(field).isNotNull()
+    condition = present(field)
     if low is not None:
         condition &= F.col(field) >= low
     if high is not None:

@@ -1,9 +1,9 @@
 """Jobs that turn the typed feed into cleaner tables, or back into raw files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.analytics.quality import deduplicate_reports, failed_checks, range_check_summary
+from milepost.analytics.quality import deduplicate_reports, range_check_summary, with_failed_fields
 from milepost.functions.predicates import present
 from milepost.functions.time import floor_to
 from milepost.road import HOUR, REPORT_FIELDS
@@ -22,8 +22,8 @@ def validate_reports(reports: DataFrame, output_path: str) -> DataFrame:
 
     Returns the tally per delivery and field, which needs just one column of the clean table.
     """
-    checked = reports.withColumn("failed_fields", failed_checks())
-    write_by_outcome(checked.select("*", outcome(F.col("failed_fields").isNull())), output_path)
+    checked = with_failed_fields(reports)
+    write_by_outcome(checked.select("*", outcome(F.isnull("failed_fields"))), output_path)
     valid, invalid = (
         read_outcome(reports.sparkSession, output_path, part, reports.schema)
         for part in (ACCEPTED, QUARANTINED)
@@ -49,3 +49,9 @@ def export_reports(reports: DataFrame, output_path: str) -> None:
         .option("partitionOverwriteMode", "static")
         .csv(output_path, mode="overwrite", header=False)
     )
+
+
+def exported_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """Each line of an export, unsplit, with the hour of the folder that holds it."""
+    lines = spark.read.csv(output_path, schema="csv_line string, hour_start bigint", sep="\t")
+    return lines.select("hour_start", "csv_line")

@@ -7,29 +7,41 @@ before it has updated the ledger. The ledger spares later runs from reading merg
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.analytics.exits import exit_reports
-from milepost.operators.windows import per_window, tumble
+from milepost.functions.predicates import on_exit_lane, present
+from milepost.functions.time import floor_to
+from milepost.operators.windows import per_window
 from milepost.road import HOUR
-from milepost.sources.folders import make_folder, materialize
+from milepost.sources.folders import materialize
+from milepost.sources.sinks import read_back
 from milepost.sources.upsert import PartitionedTable
 
-_SCHEMA = "xway int, first_time bigint, n_reports bigint, deliveries array<int>, window_start bigint"
+_SCHEMA = (
+    "xway int, first_time bigint, n_reports bigint, deliveries array<int>, window_start bigint"
+)
 
 
 def update_exit_usage(reports: DataFrame, table_path: str) -> None:
     """Merge the whole deliveries among ``reports`` that are new, amending the hours they touch."""
     spark = reports.sparkSession
-    fresh = reports.where(~F.col("delivery_no").isin(merged_deliveries(spark, table_path)))
-    counts = per_window(tumble(exit_reports(fresh), HOUR), "xway", "delivery_no").agg(
-        F.min("time_s").alias("first_time"), F.count("*").alias("n_reports")
+    counted = on_exit_lane() & present("time_s", "xway")
+    # All other reports fall into one group per delivery, so the ledger needs no scan of its own.
+    counts = (
+        reports.where(~F.col("delivery_no").isin(merged_deliveries(spark, table_path)))
+        .groupBy(
+            "delivery_no",
+            F.when(counted, floor_to("time_s", HOUR)).alias("window_start"),
+            F.when(counted, F.col("xway")).alias("xway"),
+        )
+        .agg(F.min("time_s").alias("first_time"), F.count("*").alias("n_reports"))
     )
-    _table(spark, table_path).upsert(materialize(counts, "exit-counts"), _merged)
-    fresh.select("delivery_no").distinct().write.parquet(_ledger(table_path), mode="append")
+    counts = materialize(counts, "exit-counts")
+    _table(spark, table_path).upsert(counts.where(present("window_start")), _merged)
+    counts.select("delivery_no").distinct().write.parquet(_ledger(table_path), mode="append")
 
 
 def merged_deliveries(spark: SparkSession, table_path: str) -> list[int]:
     """The numbers in the ledger. As literals they let a scan skip the data of those deliveries."""
-    ledger = spark.read.schema("delivery_no int").parquet(make_folder(spark, _ledger(table_path)))
+    ledger = read_back(spark, _ledger(table_path), "delivery_no int")
     return sorted(row.delivery_no for row in ledger.collect())
 
 

@@ -19,8 +19,8 @@ from milepost.functions.predicates import in_section, on_exit_lane
 from milepost.road import Section
 from milepost.session import cached
 from milepost.sources.folders import require_apart
-from milepost.sources.sinks import write_csv, write_table
-from milepost.sources.text import parse_lines, read_lines, rejects_folder, require_readable
+from milepost.sources.sinks import rejects_folder, write_csv, write_table
+from milepost.sources.text import parse_lines, read_lines, require_readable
 
 SPEED_COLUMNS = ("vid", "xway", "avg_speed")
 

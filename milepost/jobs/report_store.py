@@ -14,7 +14,7 @@ from milepost.functions.time import floor_to
 from milepost.operators.joins import fits_broadcast
 from milepost.road import HOUR, REPORT_FIELDS
 from milepost.sources.folders import materialize, require_apart
-from milepost.sources.sinks import write_table
+from milepost.sources.sinks import read_back, rejects_folder, write_table
 from milepost.sources.tables import CORRECTION_SCHEMA
 from milepost.sources.upsert import PartitionedTable
 
@@ -31,14 +31,17 @@ def store_reports(reports: DataFrame, table_path: str) -> None:
     write_table(_as_stored(uncorrected), table_path, ["hour_start"])
 
 
-def merge_corrections(corrections: DataFrame, table_path: str, rejects_path: str) -> None:
+def merge_corrections(
+    corrections: DataFrame, table_path: str, rejects_path: str | None = None
+) -> None:
     """Apply a lot of corrections, rewriting only the hours that it addresses.
 
-    The lot's corrections without a vehicle or time replace the table at ``rejects_path``.
+    Corrections without a vehicle or time are added, once each, to the quarantine at
+    ``rejects_path``, by default ``_rejected`` inside the table.
     """
     spark = corrections.sparkSession
     require_apart(spark, table_path, rejects_path)
-    write_table(rejected_corrections(corrections), rejects_path)
+    _quarantine(rejected_corrections(corrections), rejects_path or rejects_folder(table_path))
     _table(spark, table_path).upsert(_as_stored(corrections.where(present(*REPORT_KEY))), _merged)
 
 
@@ -52,6 +55,11 @@ def _table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{CORRECTION_SCHEMA}, hour_start bigint", "hour_start")
 
 
+def _quarantine(rejected: DataFrame, path: str) -> None:
+    known = read_back(rejected.sparkSession, path, "correction_id bigint")
+    rejected.distinct().join(known, "correction_id", "left_anti").write.parquet(path, mode="append")
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     hour = floor_to("time_s", HOUR).alias("hour_start")
     return rows.select("correction_id", "issued_s", "retracted", *REPORT_FIELDS, hour)

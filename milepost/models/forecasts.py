@@ -19,7 +19,8 @@ from milepost.operators.windows import tumble
 from milepost.road import CARRIAGEWAY, EAST, ROAD_SEGMENT, TOP_SPEED
 from milepost.sources.folders import materialize
 
-_RIDGE = 0.01
+# The ridge penalty weighs as much as this many examples, so it fades as the data grows.
+_PRIOR_EXAMPLES = 100
 _MIN_ROWS_PER_FEATURE = 5
 
 
@@ -163,7 +164,8 @@ def _predict_change(
     n_examples, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
     if n_examples < _MIN_ROWS_PER_FEATURE * len(inputs) or not spread:
         return later.withColumn("prediction", F.lit(0.0))
-    return LinearRegression(solver="normal", regParam=_RIDGE * spread).fit(training).transform(later)
+    ridge = LinearRegression(solver="normal", regParam=spread * _PRIOR_EXAMPLES / n_examples)
+    return ridge.fit(training).transform(later)
 
 
 def _judged(scored: DataFrame, quantity: str, estimate: Column) -> ModelResult:

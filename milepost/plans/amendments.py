@@ -10,6 +10,7 @@ from milepost.plans import sql_parts as sql
 from milepost.plans.standard import WATCHED_SECTION
 from milepost.sources.folders import work_folder
 from milepost.sources.tables import read_reports, read_table
+from milepost.streaming.replay import middle_delivery
 
 
 def report_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,7 @@ SELECT {sql.FIELDS}, NULL FROM position_reports ANTI JOIN latest USING (vid, tim
 def exit_lane_usage_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly exit-lane table after a run over the earlier deliveries and a run over all."""
     reports, table = read_reports(spark, data_dir), work_folder(spark, "exit-usage")
-    middle = reports.agg(F.floor(F.avg("delivery_no"))).first()[0] or 0
-    for arrived in (reports.where(F.col("delivery_no") <= middle), reports):
+    for arrived in (reports.where(F.col("delivery_no") <= middle_delivery(reports)), reports):
         update_exit_usage(arrived, table)
     return stored_exit_usage(spark, table)
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import quality
-from milepost.jobs.cleaning import export_reports
+from milepost.jobs.cleaning import export_reports, exported_lines
 from milepost.jobs.ingest import ingest_lines, loaded_reports, quarantined_lines
 from milepost.plans import sql_parts as sql
 from milepost.road import REPORT_FIELDS
 from milepost.sources.folders import work_folder
-from milepost.sources.sinks import read_back
 from milepost.sources.tables import read_reports, read_table
 
 
@@ -75,7 +74,7 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hourly, time-ordered CSV files to which the reports are exported."""
     output = work_folder(spark, "export")
     export_reports(read_reports(spark, data_dir), output)
-    return read_back(spark, output, "hour_start bigint, csv_line string", "text")
+    return exported_lines(spark, output)
 
 
 REPORT_CSV_EXPORT_SQL = f"""

@@ -1,4 +1,4 @@
-"""The streaming jobs, each replayed over the dataset's recorded feed to the end of its input."""
+"""The streaming jobs, each run over the dataset's recorded feed to the end of its input."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from milepost.plans.standard import WATCHED_SECTION, WATCHED_SEGMENT
 from milepost.road import REPORT_FIELDS
 from milepost.sources.folders import work_folder
 from milepost.sources.sinks import read_back
-from milepost.sources.tables import REPORT_SCHEMA, read_reports, read_table
+from milepost.sources.tables import REPORT_SCHEMA, read_reports, read_table, table_path
 from milepost.streaming import feed, leaderboard, vehicles, windowed
-from milepost.streaming.replay import replay_by_delivery, replay_with_restart
+from milepost.streaming.replay import backfill, replay_by_delivery, replay_with_restart
 
 
 def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,9 @@ SELECT * FROM {sql.exit_usage(sql.readable_lines("time_s", "xway", "lane"))}
 def stream_section_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched section's speeders per expressway, listed as each window closes."""
     output = work_folder(spark, "speeders")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: windowed.section_speeders_job(
             spark, inbox, output, options, WATCHED_SECTION
         ),
@@ -48,8 +49,9 @@ STREAM_SECTION_SPEEDERS_SQL = f"SELECT * FROM {sql.speeder_lists()}"
 def stream_segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's mean speed on the watched segment, written as each hour closes."""
     output = work_folder(spark, "segment-speeds")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: windowed.segment_speeds_job(
             spark, inbox, output, options, WATCHED_SEGMENT
         ),
@@ -124,8 +126,9 @@ FROM {sql.parsed_lines(*REPORT_FIELDS)} GROUP BY file_name
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without its resent reports."""
     output = work_folder(spark, "dedup")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: feed.report_dedup_job(spark, inbox, output, options),
     )
     return read_back(spark, output, REPORT_SCHEMA)
@@ -137,9 +140,9 @@ SELECT DISTINCT {sql.FIELDS} FROM position_reports WHERE {sql.present("time_s",
 
 
 def stream_fastest_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log of the live board of fastest vehicles, one delivery at a time."""
+    """The change log of the live board of fastest vehicles, delivery by delivery."""
     output = work_folder(spark, "leaderboard")
-    replay_by_delivery(
+    replay_with_restart(
         read_reports(spark, data_dir),
         lambda inbox, options: leaderboard.fastest_vehicle_job(
             spark, inbox, f"{output}/board", f"{output}/log", options, WATCHED_SEGMENT
@@ -167,8 +170,9 @@ QUALIFY [vid, avg_speed] IS DISTINCT FROM
 def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each vehicle's latest known position, kept current from the live feed."""
     output = work_folder(spark, "positions")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: vehicles.last_position_job(
             spark, inbox, output, options, buckets=options.state_partitions
         ),
@@ -187,8 +191,9 @@ QUALIFY row_number() OVER (
 def stream_sliding_segment_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's mean speed over the last five minutes, published every minute."""
     output = work_folder(spark, "sliding-speeds")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: windowed.sliding_segment_speed_job(spark, inbox, output, options),
     )
     return read_back(spark, output, windowed.SLIDING_SPEED_SCHEMA)
@@ -206,8 +211,9 @@ GROUP BY ALL
 def stream_vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each trip, written once its vehicle has gone quiet."""
     output = work_folder(spark, "trips")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: vehicles.vehicle_trips_job(spark, inbox, output, options),
     )
     return read_back(spark, output, vehicles.TRIP_SCHEMA)
@@ -224,8 +230,9 @@ FROM {sql.runs(_IDENTIFIED, "vid", "time_s", 90)} GROUP BY vid, run_no
 def stream_posted_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts for the vehicles that keep driving above the posted limits."""
     output = work_folder(spark, "limit-alerts")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: windowed.posted_limit_alerts_job(
             spark, inbox, output, options, read_table(spark, data_dir, "road_segments")
         ),
@@ -245,8 +252,9 @@ WHERE {sql.IN_TRAFFIC} AND speed_limit IS NOT NULL GROUP BY ALL HAVING avg_exces
 def stream_stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One live alert for each time that a vehicle stands still in a travel lane."""
     output = work_folder(spark, "stops")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: vehicles.stopped_vehicles_job(spark, inbox, output, options),
     )
     return read_back(spark, output, vehicles.STOP_ALERT_SCHEMA)
@@ -261,8 +269,9 @@ FROM {sql.stops("lane BETWEEN 1 AND 3")}
 def stream_entry_exit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry onto the road, paired live with the vehicle's next exit within an hour, if any."""
     output = work_folder(spark, "entries")
-    replay_with_restart(
-        read_reports(spark, data_dir),
+    backfill(
+        spark,
+        table_path(data_dir, "position_reports"),
         lambda inbox, options: vehicles.entry_exit_job(spark, inbox, output, options),
     )
     return read_back(spark, output, vehicles.ENTRY_EXIT_SCHEMA)

@@ -36,6 +36,11 @@ def read_back(
     return reader.load(path, file_format).select(schema.names)
 
 
+def rejects_folder(output_path: str) -> str:
+    """Where a job sets rejected input aside by default. Readers of the output skip this name."""
+    return f"{output_path}/_rejected"
+
+
 def outcome(accepted: Column) -> Column:
     """The column by which `write_by_outcome` divides its rows."""
     return F.when(accepted, ACCEPTED).otherwise(QUARANTINED).alias("outcome")

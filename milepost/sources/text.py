@@ -66,11 +66,6 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select(marked.otherwise(line)).write.option("maxRecordsPerFile", 0).text(path)
 
 
-def rejects_folder(output_path: str) -> str:
-    """Where a job sets bad lines aside by default. Readers of the output skip this name."""
-    return f"{output_path}/_rejected"
-
-
 def parse_lines(lines: DataFrame, layout: LineLayout, strict: bool = False) -> DataFrame:
     """Add ``readable`` and the layout's typed fields, which are null where a line is not readable.
 
@@ -85,7 +80,7 @@ def parse_lines(lines: DataFrame, layout: LineLayout, strict: bool = False) -> D
     # however many of its fields are tested afterwards.
     return (
         lines.withColumn("texts", F.explode(F.array(texts)))
-        .withColumns({"readable": F.col("texts").isNotNull(), **layout.values(F.col("texts"))})
+        .withColumns({"readable": F.isnotnull("texts"), **layout.values("texts")})
         .drop("texts")
     )
 

@@ -68,4 +68,6 @@ def report_dedup_job(
         batch.write.parquet(batch_folder(output_path, batch_id), mode="overwrite")
 
     writer = first_copies.writeStream.outputMode("update").foreachBatch(write)
-    return StreamJob(spark, options, {"dedup": writer})
+    # Nothing waits for the watermark, so a micro-batch without data would have nothing to write.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return StreamJob(spark, options, {"dedup": writer}, settings)

@@ -1,25 +1,45 @@
-"""Running a streaming job on a recorded feed, in the order in which its deliveries arrived.
+"""Running a streaming job to its end over a feed that has already been recorded.
 
-A replay shows what a job would have published before it goes live. It copies the recording, row for
-row, into an inbox of its own, which it removes afterwards.
+A backfill reads the recorded files where they lie. A replay shows what a job would have published
+as the deliveries came in; it copies the recording, row for row, into an inbox of its own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.lines import LineLayout
 from milepost.sources import folders
-from milepost.sources.text import parse_lines, write_lines
+from milepost.sources.tables import FEED_SCHEMA
+from milepost.sources.text import write_lines
 from milepost.streaming.clock import ERA_SECONDS
 from milepost.streaming.job import StreamJob, StreamOptions
 
-# Builds the job from the path of its inbox and its options.
+# Builds the job from the path of its input and its options.
 JobFactory = Callable[[str, StreamOptions], StreamJob]
 
 _ROWS_PER_STATE_PARTITION = 10_000_000
+_FILES_PER_CORE = 16
+
+
+def backfill(
+    spark: SparkSession, path: str, build: JobFactory, files_per_batch: int | None = None
+) -> None:
+    """Run a job over a stored table of reports, in place, with no report lost as late.
+
+    A table of many files is taken in several micro-batches, oldest files first, under a lateness
+    allowance measured for that order. Windows then close along the way and the state stays bounded.
+    """
+    reports = spark.read.schema(FEED_SCHEMA).parquet(path, recursiveFileLookup=True)
+    options = _options(reports)
+    limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    if len(reports.inputFiles()) > limit:
+        arrival = F.col("_metadata.file_modification_time")
+        allowance = _lossless_allowance(reports, F.col("time_s"), arrival, ties_split=True)
+        options = replace(options, lateness_seconds=allowance, max_files_per_batch=limit)
+    build(path, options).finish()
 
 
 def replay_with_restart(recording: DataFrame, build: JobFactory, *, as_text: bool = False) -> None:
@@ -28,25 +48,28 @@ def replay_with_restart(recording: DataFrame, build: JobFactory, *, as_text: boo
     The job gets the smallest lateness allowance under which no report is dropped. The recording is
     typed reports or archived lines; with ``as_text`` the lines arrive as raw text files.
     """
-    spark = recording.sparkSession
-    n_rows, middle = recording.agg(F.count("*"), F.floor(F.avg("delivery_no"))).first()
-    early = F.col("delivery_no") <= (middle or 0)
-    halves = [recording.where(early), recording.where(~early)]
-    options = _options(spark, n_rows, _lossless_allowance(*halves))
-    with folders.scratch_folder(spark, folders.work_folder(spark, "replay")) as inbox:
-        for number, run in enumerate([StreamJob.catch_up, StreamJob.finish]):
+    late = F.col("delivery_no") > middle_delivery(recording)
+    if "time_s" in recording.columns:
+        time = F.col("time_s")
+    else:
+        time = F.substring_index("raw_line", ",", 1).try_cast("bigint")
+    allowance = _lossless_allowance(recording, time, late, ties_split=False)
+    options = replace(_options(recording), lateness_seconds=allowance)
+    runs = {"early": (~late, StreamJob.catch_up), "late": (late, StreamJob.finish)}
+    with _scratch(recording.sparkSession) as inbox:
+        for name, (arrived, run) in runs.items():
             if as_text:
-                write_lines(halves[number], f"{inbox}/half-{number}")
+                write_lines(recording.where(arrived), f"{inbox}/{name}")
             else:
-                halves[number].write.parquet(f"{inbox}/half-{number}")
+                recording.where(arrived).write.parquet(f"{inbox}/{name}")
             run(build(inbox, options))
 
 
 def replay_by_delivery(recording: DataFrame, build: JobFactory, lateness_seconds: int = 0) -> None:
     """Feed a job one whole delivery per micro-batch, in ascending order, then end its input."""
     spark = recording.sparkSession
-    options = _options(spark, recording.count(), lateness_seconds)
-    with folders.scratch_folder(spark, folders.work_folder(spark, "replay")) as scratch:
+    options = replace(_options(recording), lateness_seconds=lateness_seconds)
+    with _scratch(spark) as scratch:
         staged, inbox = f"{scratch}/staged", folders.make_folder(spark, f"{scratch}/inbox")
         recording.withColumn("lot", F.col("delivery_no")).write.parquet(staged, partitionBy="lot")
         lots = sorted(folders.subfolders(spark, staged), key=lambda name: int(name.split("=")[1]))
@@ -61,22 +84,43 @@ def replay_by_delivery(recording: DataFrame, build: JobFactory, lateness_seconds
         job.finish()
 
 
-def _options(spark: SparkSession, n_rows: int, lateness_seconds: int | None) -> StreamOptions:
-    partitions = max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION)
-    return StreamOptions(folders.work_folder(spark, "checkpoint"), lateness_seconds, partitions)
+def middle_delivery(recording: DataFrame) -> int:
+    """A delivery number that divides the recorded rows into an earlier and a later part."""
+    return recording.agg(F.floor(F.avg("delivery_no"))).first()[0] or 0
+
 
+@contextmanager
+def _scratch(spark: SparkSession) -> Iterator[str]:
+    with folders.scratch_folder(spark, folders.work_folder(spark, "replay")) as path:
+        yield path
 
-def _lossless_allowance(early: DataFrame, late: DataFrame) -> int | None:
-    """An allowance that keeps the watermark after the early half before every time in the late one."""
-    rows = early.withColumn("early", F.lit(True)).union(late.withColumn("early", F.lit(False)))
-    if "time_s" not in rows.columns:
-        rows = parse_lines(rows, LineLayout(("time_s",)))
-    time = F.col("time_s")
-    reached, awaited, wraps = rows.agg(
-        F.max(F.when(F.col("early"), time)),
-        F.min(F.when(~F.col("early"), time)),
-        F.bool_or(~time.between(-ERA_SECONDS // 2, ERA_SECONDS // 2)),
-    ).first()
-    if wraps:
+
+def _options(recording: DataFrame) -> StreamOptions:
+    spark = recording.sparkSession
+    needed = recording.count() // _ROWS_PER_STATE_PARTITION
+    return StreamOptions(
+        checkpoint=folders.work_folder(spark, "checkpoint"),
+        state_partitions=max(spark.sparkContext.defaultParallelism, needed),
+    )
+
+
+def _lossless_allowance(
+    rows: DataFrame, time: Column, arrival: Column, ties_split: bool
+) -> int | None:
+    """An allowance that keeps the watermark before the time of every row still to arrive.
+
+    ``ties_split`` says that rows of equal arrival may land in different micro-batches.
+    """
+    lots = rows.groupBy(arrival.alias("arrival")).agg(
+        F.min(time).alias("earliest"), F.max(time).alias("latest")
+    )
+    seen = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, 0 if ties_split else -1)
+    lag, earliest, latest = (
+        lots.withColumn("lag", F.try_subtract(F.max("latest").over(seen), "earliest"))
+        .agg(F.max("lag"), F.min("earliest"), F.max("latest"))
+        .first()
+    )
+    if earliest is not None and max(-earliest, latest) > ERA_SECONDS // 2:
+        # The clock may wrap around, so the order of the times says nothing about its readings.
         return None
-    return 0 if reached is None or awaited is None else max(reached - awaited + 1, 0)
+    return 0 if lag is None else max(lag + 1, 0)

@@ -11,7 +11,8 @@ from milepost.analytics.speeds import fastest_vehicle, segment_speeds
 from milepost.functions.lines import EXIT_LANE_LAYOUT
 from milepost.road import MINUTE, ROAD_SEGMENT, Section
 from milepost.sources.folders import require_apart
-from milepost.sources.text import parse_lines, rejects_folder
+from milepost.sources.sinks import rejects_folder
+from milepost.sources.text import parse_lines
 from milepost.streaming.clock import EventClock, report_time
 from milepost.streaming.job import (
     StreamJob,
