@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from milepost.analytics.speeding import mean_exceeds, section_reports
 from milepost.functions.predicates import in_section, present
 from milepost.operators.windows import per_window, tumble
-from milepost.road import Section
-
-REPORT_KEY = ("vid", "time_s")
+from milepost.road import REPORT_KEY, Section
 
 
 def rejected_corrections(corrections: DataFrame) -> DataFrame:

@@ -21,8 +21,9 @@ from milepost.operators.windows import (
 def window_totals(
     rows: DataFrame, seconds: int, *, time: str, row_id: str, key: str, first: str, mean: str
 ) -> DataFrame:
-    """Per window and key: the count, the earliest time, the first value of one column and the mean
-    of the finite values of another. A null key is a key of its own.
+    """Per window and key: the count, earliest time, one column's first value and another's mean.
+
+    The mean leaves out values that are not finite. A null key is a key of its own.
     """
     finite = F.when(F.abs(F.col(mean)) < float("inf"), F.col(mean))
     return per_window(tumble(with_event_time(rows, time), seconds), key).agg(

@@ -81,9 +81,9 @@ def segment_speed_grid(
 def corridor_travel_time(reports: DataFrame, window_seconds: int = GRID_SECONDS) -> DataFrame:
     """The drive along a whole carriageway for each departure window that had traffic.
 
-    Each segment is crossed at the pace it has when the vehicle gets there. No drive outlasts a crawl
-    over the whole road, so a block of departures needs the paces of a bounded period only, and all
-    its drives are folded in one pass instead of one join per segment.
+    Each segment is crossed at the pace it has when the vehicle gets there. No drive outlasts a
+    crawl over the whole road, so a block of departures needs the paces of a bounded period only,
+    and all its drives are folded in one pass instead of one join per segment.
     """
     longest_drive = SEGMENTS * HOUR // CRAWL_PACE
     pace = F.greatest(truncated_mean("speed_sum", "n_reports"), F.lit(CRAWL_PACE))

@@ -11,12 +11,9 @@ from milepost.functions.predicates import all_of, in_range, present
 from milepost.functions.time import floor_to
 from milepost.functions.values import nulls_last
 from milepost.operators.sequences import with_earlier_max
-from milepost.road import FEET_PER_MILE, HOUR, REPORT_FIELDS
+from milepost.road import FEET_PER_MILE, HOUR, REPORT_FIELDS, REPORT_KEY, TIE_FIELDS
 from milepost.sources.folders import materialize
 
-# The order in which the other fields decide between reports of one vehicle and second.
-TIE_FIELDS = ("xway", "dir", "seg", "pos", "lane", "speed")
-
 # Every field is checked, and so is the agreement of the segment with the position.
 RANGE_CHECKS = (*REPORT_FIELDS, "seg_pos")
 
@@ -25,7 +22,7 @@ MAX_FEET_PER_SECOND = 150
 
 
 def strict_file_check(lines: DataFrame) -> DataFrame:
-    """For each file and raw-file job, whether a strict run would accept it, or where it would fail."""
+    """For each file and job, whether a strict run would accept it, or where it would fail."""
     line = F.col("raw_line")
     checked = lines.withColumn("plain", WHOLE_REPORT.is_plain(line)).withColumns(
         {
@@ -94,12 +91,12 @@ def deduplicate_reports(reports: DataFrame) -> DataFrame:
     side, so neither a flood of copies nor a shared id gathers in one task.
     """
     versions = (
-        reports.where(present("vid", "time_s"))
+        reports.where(present(*REPORT_KEY))
         .groupBy(*REPORT_FIELDS)
         .agg(F.min("received_s").alias("received_s"), F.count("*").alias("n_copies"))
     )
     return (
-        versions.groupBy("time_s", "vid")
+        versions.groupBy(*REPORT_KEY)
         .agg(
             F.min(F.struct("received_s", *nulls_last(TIE_FIELDS))).alias("first"),
             F.sum("n_copies").alias("n_copies"),
@@ -117,8 +114,8 @@ def late_report_audit(
 ) -> DataFrame:
     """How many reports a windowed stream would drop, for each window size and lateness allowance.
 
-    A report meets the clock of the whole feed: the latest time among the reports received before it.
-    It is late when that clock has passed the end of its window by the allowance or more.
+    A report meets the clock of the whole feed: the latest time among the reports received before
+    it. It is late when that clock has passed the end of its window by the allowance or more.
     """
     windows = {size: f"window_{size}" for size in window_sizes}
     arrivals = (

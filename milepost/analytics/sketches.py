@@ -18,7 +18,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def exit_vehicle_sketches(reports: DataFrame) -> DataFrame:
-    """Per hour and expressway, the exit-lane reports counted and their vehicles as a HyperLogLog."""
+    """Per hour and expressway, the count of exit-lane reports and a HyperLogLog of their ids."""
     leaving = exit_reports(reports).where(present("vid"))
     return per_window(tumble(leaving, HOUR), "xway").agg(
         F.count("*").alias("n_reports"),
@@ -27,7 +27,7 @@ def exit_vehicle_sketches(reports: DataFrame) -> DataFrame:
 
 
 def exit_vehicle_totals(sketches: DataFrame) -> DataFrame:
-    """Distinct exiting vehicles by hour and expressway, by either, and overall, from the sketches."""
+    """From the sketches, distinct vehicles by hour and expressway, by either, and overall."""
     grains = F.lit(["hour_xway", "hour", "xway", "all"])
     return (
         sketches.cube("window_start", "xway")

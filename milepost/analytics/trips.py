@@ -70,7 +70,7 @@ def ramp_reports(reports: DataFrame) -> DataFrame:
     return reports.where(on_ramp & present("time_s", "vid", "xway", "seg"))
 
 
-def ramp_events(on_ramps: DataFrame, *extra_keys: str) -> DataFrame:
+def ramp_events(on_ramps: DataFrame, *extra_keys: Column) -> DataFrame:
     """At most one entry and one exit per vehicle and second: the lowest expressway and segment."""
     return (
         on_ramps.groupBy("vid", "time_s", "lane", *extra_keys)

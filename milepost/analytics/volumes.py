@@ -120,7 +120,7 @@ def _pool_piece(member: Column) -> Column:
 
 
 def _whole_pool(piece: str, pool: WindowSpec) -> Column:
-    """The sum of a pool's pieces, on the piece that holds its earliest report; null on the others."""
+    """The sum of a pool's pieces, on the piece with its earliest report; null on the others."""
     start = F.when(present(f"{piece}.first_time"), F.struct(f"{piece}.first_time", "xway"))
     whole = F.struct(
         f"{piece}.first_time",

@@ -248,7 +248,7 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> StreamJob:
     return feed.ingest_job(spark, *_stream(args))
 
 
-@_command(*_TIMED_STREAM)
+@_command(*_STREAM)
 def stream_dedup(spark: SparkSession, args: Namespace) -> StreamJob:
     """Remove resent reports from the live feed."""
     return feed.report_dedup_job(spark, *_stream(args))

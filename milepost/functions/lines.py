@@ -2,7 +2,7 @@
 
 A field is an integer when it is ASCII digits with an optional sign and surrounding spaces, and fits
 its type. Spark's CSV reader cannot enforce that: it honours quotes, skips blank lines and turns
-empty fields into nulls. Here one pattern judges a whole line, so only good fields are ever cast.
+empty fields into nulls. Here one pattern checks a whole line, so only good fields are ever cast.
 """
 
 from collections.abc import Mapping

@@ -22,7 +22,7 @@ def floor_to(seconds: str, size: int | Column) -> Column:
 
 
 def epoch_seconds(time: Column, data_type: DataType) -> Column:
-    """Whole seconds since 1970-01-01 UTC, rounded down. A timestamp without a zone counts as UTC."""
+    """Whole seconds since 1970-01-01, rounded down. A timestamp without a zone counts as UTC."""
     if isinstance(data_type, TimestampType):
         return F.unix_seconds(time)
     if isinstance(data_type, TimestampNTZType):

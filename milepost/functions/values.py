@@ -41,7 +41,7 @@ def bracketed_list(ids: str) -> Column:
 
 
 def known_class(declared: str) -> Column:
-    """A register entry as one of the vehicle classes, or null; spaces and ASCII case are ignored."""
+    """A register entry as a known vehicle class, or null; spaces and ASCII case are ignored."""
     known = F.lit(None).cast("string")
     for name in VEHICLE_CLASSES:
         known = F.when(F.col(declared).rlike(rf"(?i)\A *{name} *\z"), name).otherwise(known)

@@ -55,7 +55,7 @@ def quarantined_lines(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def file_ledger(spark: SparkSession, output_path: str) -> DataFrame:
-    """Per input file, the lines loaded and quarantined and the period loaded, from the two tables."""
+    """From the two tables: each file's lines loaded and quarantined, and the period loaded."""
     loaded = loaded_reports(spark, output_path).select("file_name", "time_s")
     quarantined = quarantined_lines(spark, output_path).select("file_name", "reason")
     return (

@@ -1,8 +1,8 @@
 """The jobs that go from raw report files straight to CSV folders.
 
 Each reads its input once and replaces its outputs. A line that lacks a field the job needs is set
-aside, with its file name, in a Parquet table at ``rejects_path``, by default ``_rejected`` inside the
-first output. With ``strict`` such a line raises `BadLineError` before any output is touched.
+aside, with its file name, in a Parquet table at ``rejects_path``, by default ``_rejected`` inside
+the first output. With ``strict`` such a line raises `BadLineError` before any output is touched.
 """
 
 from collections.abc import Iterator, Sequence

@@ -8,11 +8,11 @@ merged in any order and more than once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.analytics.corrections import REPORT_KEY, latest_corrections, rejected_corrections
+from milepost.analytics.corrections import latest_corrections, rejected_corrections
 from milepost.functions.predicates import present
 from milepost.functions.time import floor_to
 from milepost.operators.joins import fits_broadcast
-from milepost.road import HOUR, REPORT_FIELDS
+from milepost.road import HOUR, REPORT_FIELDS, REPORT_KEY
 from milepost.sources.folders import materialize, require_apart
 from milepost.sources.sinks import read_back, rejects_folder, write_table
 from milepost.sources.tables import CORRECTION_SCHEMA

@@ -1 +1 @@
-"""Models fitted to the feed. Reports are reduced to cells or vehicles before anything is learned."""
+"""Models fitted to the feed: forecasts, vehicle classes and styles, anomalies and tracks."""

@@ -25,9 +25,9 @@ def driver_speed_effects(
     """Fit speed = base of the cell * factor of the vehicle, a cell being a segment in one window.
 
     Factors start at 1. Each sweep re-estimates all bases and then all factors, from one row per
-    vehicle and cell. While the bases fit a broadcast, those rows stay partitioned by vehicle and are
-    never shuffled again. Beyond that, every step is a shuffle join of stored tables, whose hot keys
-    adaptive execution splits.
+    vehicle and cell. While the bases fit a broadcast, those rows stay partitioned by vehicle and
+    are never shuffled again. Beyond that, every step is a shuffle join of stored tables, whose hot
+    keys adaptive execution splits.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")

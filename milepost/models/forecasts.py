@@ -1,7 +1,7 @@
 """Short-term forecasts of segment speeds and exit demand.
 
 Both are linear models over features of earlier windows only. They are trained on the windows before
-``split_time`` and judged on the later ones against simply repeating the previous window.
+``split_time`` and compared on the later ones with simply repeating the previous window.
 """
 
 from collections.abc import Mapping
@@ -20,7 +20,7 @@ from milepost.road import CARRIAGEWAY, EAST, ROAD_SEGMENT, TOP_SPEED
 from milepost.sources.folders import materialize
 
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
-_PRIOR_EXAMPLES = 100
+_PRIOR_EXAMPLES = 300
 _MIN_ROWS_PER_FEATURE = 5
 
 
@@ -62,7 +62,7 @@ def segment_speed_forecast(
     change = F.col("actual_speed") - F.col("previous_speed")
     scored = _predict_change(examples, features, change, split_time, window_seconds)
     estimate = F.col("previous_speed") + F.col("prediction")
-    return _judged(scored, "speed", F.greatest(F.lit(0), F.least(estimate, F.lit(TOP_SPEED))))
+    return _with_errors(scored, "speed", F.greatest(F.lit(0), F.least(estimate, F.lit(TOP_SPEED))))
 
 
 def exit_demand_forecast(
@@ -82,15 +82,17 @@ def exit_demand_forecast(
         raise ValueError("split_time must be the start of a window")
     first = split_time - (training_windows + 1) * window_seconds
     last = split_time + (scored_windows - 1) * window_seconds
+    tally = F.struct(F.count("*").alias("all"), F.count_if(on_exit_lane()).alias("exit"))
+    used_in_training = (F.col("n.exit") > 0) & (F.col("window_start") < split_time)
     timelines = (
         tumble(reports.where(present("time_s", *ROAD_SEGMENT)), window_seconds)
         .where(F.col("time_s") < last + window_seconds)
         .groupBy(*ROAD_SEGMENT, F.greatest("window_start", F.lit(first)).alias("window_start"))
-        .agg(F.struct(F.count("*").alias("all"), F.count_if(on_exit_lane()).alias("exit")).alias("n"))
+        .agg(tally.alias("n"))
         .groupBy(*ROAD_SEGMENT)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("window_start", "n"))).alias("counts"),
-            F.bool_or((F.col("n.exit") > 0) & (F.col("window_start") < split_time)).alias("is_exit"),
+            F.bool_or(used_in_training).alias("is_exit"),
         )
     )
     every_window = F.sequence(F.lit(first).cast("bigint"), F.lit(last), F.lit(window_seconds))
@@ -134,7 +136,7 @@ def exit_demand_forecast(
     features = {name: F.col(name) for name in inputs}
     scored = _predict_change(examples, features, change, split_time, window_seconds)
     estimate = F.col("previous_reports") + F.col("prediction")
-    return _judged(scored, "reports", F.greatest(estimate, F.lit(0)))
+    return _with_errors(scored, "reports", F.greatest(estimate, F.lit(0)))
 
 
 def _along_road(window: str) -> WindowSpec:
@@ -168,7 +170,7 @@ def _predict_change(
     return ridge.fit(training).transform(later)
 
 
-def _judged(scored: DataFrame, quantity: str, estimate: Column) -> ModelResult:
+def _with_errors(scored: DataFrame, quantity: str, estimate: Column) -> ModelResult:
     previous, actual, predicted = (
         f"{kind}_{quantity}" for kind in ("previous", "actual", "predicted")
     )

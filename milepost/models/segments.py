@@ -51,12 +51,12 @@ def traffic_anomaly_scores(
 ) -> DataFrame:
     """Score every window of every segment by how far it lies from that segment's normal.
 
-    Three signals are judged: the mean speed; the volume, against the segment's usual share of the
+    Three signals are watched: the mean speed; the volume, against the segment's usual share of the
     traffic on the whole road in that window, so that a rush hour is no anomaly; and the exit-lane
-    reports, against their usual share of the volume. Each is standardised by the segment's median and
-    quartiles, which the anomalies themselves barely move. ``anomaly_score`` is the length of the
-    three scores and ``cause`` names the largest. A segment that falls silent while the road is in use
-    is scored for up to an hour.
+    reports, against their usual share of the volume. Each is standardised by the segment's median
+    and quartiles, which the anomalies themselves barely move. ``anomaly_score`` is the length of
+    the three scores and ``cause`` names the largest. A segment that falls silent while the road is
+    in use is scored for up to an hour.
     """
     observed = per_window(
         tumble(reports.where(present("time_s", *ROAD_SEGMENT)), window_seconds), *ROAD_SEGMENT

@@ -1,8 +1,9 @@
 """Telling apart the physical vehicles that report under one shared or copied id.
 
-A vehicle reports on a fixed beat, and its speed says where it will be at the next one. Each sighting
-is linked to the later sighting nearest to that place, and a track is a chain of links. Matching is a
-sort along the road within one id and second, so sightings are never compared pair by pair.
+A vehicle reports on a fixed beat, and its speed says where it will be at the next one. Each
+sighting is linked to the later sighting nearest to that place, and a track is a chain of links.
+Matching is a sort along the road within one id and second, so sightings are never compared pair by
+pair.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ _SIGHTING = ("vid", "time_s", "xway", "dir", "pos")
 
 @dataclass(frozen=True)
 class _LinkRule:
-    """Links sightings ``beats`` apart if the later is within ``tolerance`` feet of the prediction."""
+    """Links sightings ``beats`` apart, the later within ``tolerance`` feet of the prediction."""
 
     beats: int
     tolerance: int
@@ -114,8 +115,8 @@ def track_summaries(sightings: DataFrame) -> DataFrame:
 def _match_ends(ends: DataFrame, rule: _LinkRule) -> DataFrame:
     """Add the ``partner`` of each open end: the opposite end that is nearest, if that is mutual.
 
-    An end that looks ahead is moved to where its vehicle should be by then. Two ends that are nearest
-    to each other are neighbours once all are sorted along the road.
+    An end that looks ahead is moved to where its vehicle should be by then. Two ends that are
+    nearest to each other are neighbours once all are sorted along the road.
     """
     ahead = F.col("looks_ahead")
     seconds = F.when(ahead, rule.beats * REPORT_PERIOD).otherwise(0)

@@ -29,15 +29,15 @@ def with_components(
 ) -> DataFrame:
     """Add ``component``, which is equal for nodes linked by a chain of ``src, dst`` edges.
 
-    Bounded chunks of neighbouring edges are each contracted to their roots. A node that several
-    chunks share links their roots, and that far smaller graph is contracted in turn until no link
+    Bounded chunks of neighbouring edges are each collapsed to their roots. A node that several
+    chunks share links their roots, and that far smaller graph is collapsed in turn until no link
     is left. No task ever holds a whole component, and long chains need few passes.
     """
-    contract = partial(chunk_labels.label_chunks, chunk_edges=chunk_edges)
+    collapse = partial(chunk_labels.label_chunks, chunk_edges=chunk_edges)
     passes = []
     while True:
         chunks = edges.select("src", "dst").repartitionByRange("src").sortWithinPartitions("src")
-        labels = materialize(chunks.mapInArrow(contract, "node bigint, root bigint"), "labels")
+        labels = materialize(chunks.mapInArrow(collapse, "node bigint, root bigint"), "labels")
         roots = labels.groupBy("node").agg(
             F.min("root").alias("component"), F.max("root").alias("last_root")
         )

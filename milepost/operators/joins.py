@@ -32,7 +32,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str
+) -> DataFrame:
     """Inner-join rows to a summary that has one row per key, whose ``weight`` counts those rows.
 
     The heaviest keys, a bounded number, are broadcast, so their rows are never shuffled. The others

@@ -36,7 +36,7 @@ def number_runs(
 def sessionize(
     rows: DataFrame, keys: Sequence[str], max_gap: int, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Cut each key's rows wherever ``time_s`` jumps by more than ``max_gap``, and sum up the pieces.
+    """Cut each key's rows at each gap in ``time_s`` above ``max_gap``, and sum up the pieces.
 
     Gives the keys, ``run_no``, ``start_time``, ``end_time`` and the measures. Rows are first
     aggregated into slots too short to contain a gap, which shrinks a hot key on the map side.
@@ -90,8 +90,8 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add the largest ``value`` among all rows with a strictly smaller ``order``, or null.
 
-    Each block of ``order`` values is scanned by itself. Only the maxima of the blocks, one row each,
-    are put in one global order. The rows are read twice.
+    Each block of ``order`` values is scanned by itself. Only the maxima of the blocks, one row
+    each, are put in one global order. The rows are read twice.
     """
     blocked = rows.withColumn("block", floor_to(order, block_size))
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

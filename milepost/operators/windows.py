@@ -40,9 +40,9 @@ def collect_per_window(
 ) -> DataFrame:
     """Regroup per-member results under other keys in the same window.
 
-    Gives the ascending list ``members``, their number ``n_members``, the smallest ``first_time`` and
-    any further totals. The input has one row per window and member, so a list is no longer than the
-    result that holds it.
+    Gives the ascending list ``members``, their number ``n_members``, the smallest ``first_time``
+    and any further totals. The input has one row per window and member, so a list is no longer than
+    the result that holds it.
     """
     return per_window(windowed, *keys).agg(
         F.min("first_time").alias("first_time"),

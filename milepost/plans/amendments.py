@@ -10,15 +10,14 @@ from milepost.plans import sql_parts as sql
 from milepost.plans.standard import WATCHED_SECTION
 from milepost.sources.folders import work_folder
 from milepost.sources.tables import read_reports, read_table
-from milepost.streaming.replay import middle_delivery
+from milepost.streaming.replay import delivery_cuts
 
 
 def report_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports after the corrections have replaced, added and deleted some."""
-    folder = work_folder(spark, "corrections")
-    table = f"{folder}/reports"
+    table = work_folder(spark, "reports")
     store_reports(read_reports(spark, data_dir), table)
-    merge_corrections(read_table(spark, data_dir, "report_corrections"), table, f"{folder}/rejected")
+    merge_corrections(read_table(spark, data_dir, "report_corrections"), table)
     return stored_reports(spark, table)
 
 
@@ -34,10 +33,10 @@ SELECT {sql.FIELDS}, NULL FROM position_reports ANTI JOIN latest USING (vid, tim
 
 
 def exit_lane_usage_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly exit-lane table after a run over the earlier deliveries and a run over all."""
+    """The hourly exit-lane table after three runs, each offered all deliveries so far."""
     reports, table = read_reports(spark, data_dir), work_folder(spark, "exit-usage")
-    for arrived in (reports.where(F.col("delivery_no") <= middle_delivery(reports)), reports):
-        update_exit_usage(arrived, table)
+    for last_arrived in delivery_cuts(reports, parts=3):
+        update_exit_usage(reports.where(F.col("delivery_no") <= last_arrived), table)
     return stored_exit_usage(spark, table)
 
 

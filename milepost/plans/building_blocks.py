@@ -1,15 +1,17 @@
-"""The steps that the larger jobs are made of, each by itself: filters, windows and aggregates."""
+"""The steps that the larger jobs are made of: filters, windows, aggregates and the sink."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import events
 from milepost.analytics.exits import exit_reports
-from milepost.analytics.speeding import section_reports
+from milepost.analytics.speeding import section_reports, section_speeders
 from milepost.analytics.speeds import segment_reports, vehicle_window_means
 from milepost.operators.windows import tumble, with_event_time
 from milepost.plans import sql_parts as sql
 from milepost.plans.standard import WATCHED_SECTION, WATCHED_SEGMENT
 from milepost.road import DAY, HOUR
+from milepost.sources.folders import work_folder
+from milepost.sources.sinks import write_csv
 from milepost.sources.tables import read_reports, read_table
 
 _HAS_SPEED = sql.present("time_s", "vid", "speed", "xway")
@@ -63,6 +65,15 @@ FROM {sql.vehicle_pools("position_reports", "true", 600)}
 """
 
 
+def csv_sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed feed's speeder lists, as read back from the CSV folder that they replace."""
+    speeders = section_speeders(read_reports(spark, data_dir), WATCHED_SECTION)
+    return write_csv(speeders.drop("window_start"), work_folder(spark, "speeders"))
+
+
+CSV_SINK_OVERWRITE_SQL = f"SELECT first_time, xway, n_vehicles, vids FROM {sql.speeder_lists()}"
+
+
 def event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's time in epoch seconds, and the ten-minute window that it falls in."""
     timed = with_event_time(read_table(spark, data_dir, "events"), "ts")

@@ -53,7 +53,7 @@ WITH clocked AS (
     SELECT time_s, max(time_s) OVER (
         ORDER BY received_s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
     FROM position_reports WHERE time_s IS NOT NULL),
-judged AS (
+cases AS (
     SELECT *, {sql.floor_to("time_s", "window_seconds")} AS window_start,
            window_start + window_seconds + allowance_seconds <= clock AS late
     FROM (SELECT *, unnest([0, 60, 600, 3600, 7200]) AS allowance_seconds
@@ -61,7 +61,7 @@ judged AS (
     LEFT JOIN clocked ON true)
 SELECT window_seconds, allowance_seconds, count(time_s) AS n_reports,
        count(*) FILTER (late) AS n_late, count(DISTINCT window_start) FILTER (late) AS n_windows_hit
-FROM judged GROUP BY window_seconds, allowance_seconds
+FROM cases GROUP BY window_seconds, allowance_seconds
 """
 
 

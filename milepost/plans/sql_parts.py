@@ -82,7 +82,7 @@ def exit_usage(source: str = "position_reports") -> str:
 
 
 def segment_speeds(source: str = "position_reports") -> str:
-    """Hourly whole mean speeds on the watched segment, with each vehicle's ``place`` in its hour."""
+    """Hourly whole mean speeds on the watched segment, each with its ``place`` in the hour."""
     return f"""(
         SELECT *, row_number() OVER (
             PARTITION BY window_start ORDER BY avg_speed DESC, first_time, vid) AS place

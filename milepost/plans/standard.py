@@ -5,6 +5,8 @@ from milepost.road import Section
 WATCHED_SECTION = Section(window_seconds=600, start_segment=47, end_segment=52, speed_limit=55)
 WATCHED_SEGMENT = 50
 
-# Forecasts learn from the first four hours, the class model from vehicles registered before this day.
+# The forecasts learn from the first four hours.
 FORECAST_SPLIT_TIME = 14400
+
+# The class model learns from the vehicles registered before this day.
 CLASS_TRAINING_CUTOFF = "2022-01-01"

@@ -15,6 +15,10 @@ REPORT_TYPES = {
 }
 REPORT_FIELDS = tuple(REPORT_TYPES)
 
+# What should identify a report, and the order in which the other fields decide when it does not.
+REPORT_KEY = ("vid", "time_s")
+TIE_FIELDS = ("xway", "dir", "seg", "pos", "lane", "speed")
+
 MINUTE = 60
 HOUR = 3600
 DAY = 86400

@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS_LOCK = threading.RLock()
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A task writes to a few hours at a time, and can do so without first sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Recording the Python call site of every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader, streams share generated code instead of each compiling its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     name: str = "milepost", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Sizing is left to the cluster's configuration."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """Start a session, or join the running one. Sizing is left to the cluster's configuration.
+
+    The library works in any session; the settings made here do not change any result.
+    """
+    chosen = {**_SESSION_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

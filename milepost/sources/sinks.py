@@ -31,11 +31,16 @@ def read_back(
     """Exactly the given columns of an output; no rows if nothing has been written there yet."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     return reader.load(path, file_format).select(schema.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def rejects_folder(output_path: str) -> str:
     """Where a job sets rejected input aside by default. Readers of the output skip this name."""
     return f"{output_path}/_rejected"

@@ -1,13 +1,12 @@
-"""Updating some partitions of a plain Parquet table in a way that survives a crash."""
+"""Reading and updating only some partitions of a plain Parquet table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.sources import folders
-from milepost.sources.sinks import read_back
+from milepost.sources.sinks import no_rows, read_back
 
 _READY = "_READY"
 _APPLIED = "_APPLIED"
@@ -21,12 +20,7 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A partitioned Parquet table with one writer at a time.
-
-    Spark replaces a partition by deleting it and then moving the new one in, so a crash between the
-    two would lose rows. An update is therefore first written in full under ``_pending``, and one
-    that was interrupted is completed from there before the next begins.
-    """
+    """A Parquet table divided by an integer column, with one writer at a time."""
 
     spark: SparkSession
     path: str
@@ -34,23 +28,41 @@ class PartitionedTable:
     partition: str
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first update."""
+        """The stored rows; none before the first write."""
         return read_back(self.spark, self.path, self.schema)
 
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The partitions in which the rows fall."""
+        values = [row[0] for row in rows.select(self.partition).distinct().collect()]
+        if None in values:
+            raise ValueError(f"changes to {self.path} must have a {self.partition}")
+        return values
+
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """The stored rows of some partitions. The rest of the table is not even listed."""
+        paths = [f"{self.path}/{self.partition}={value}" for value in values]
+        paths = [path for path in paths if folders.exists(self.spark, path)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that the changes touch by ``merge(their stored rows, changes)``.
 
         The changes are read more than once. The merge must leave a row in each such partition.
+
+        Spark replaces a partition by deleting it and then moving the new one in, so a crash between
+        the two would lose rows. An update is therefore first written in full under ``_pending``,
+        and one that was interrupted is completed from there before the next begins.
         """
         self.recover()
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+        touched = self.touched_by(changes)
         if not touched:
             return
-        stored = self.read().where(F.col(self.partition).isin(touched))
         with folders.scratch_folder(self.spark, self._pending) as update:
-            merge(stored, changes).write.parquet(update, mode="append")
+            merge(self.read_partitions(touched), changes).write.parquet(update, mode="append")
             folders.write_marker(self.spark, update, _READY)
             self._apply(update)
 

@@ -42,38 +42,31 @@ class EventClock:
         With ``announce_end`` the stream also gets a row of nulls that becomes final when the input
         ends, for a later stage that must know.
         """
+        era = ERA_SECONDS // step * step
+        reading = F.col("time_s") % era + era
+        timed = reports.withColumns(
+            {"reading": reading, "clock_offset": F.try_subtract("time_s", reading)}
+        )
         spark = reports.sparkSession
-        ticks = [_AFTER_ALL_REPORTS, _END_OF_TIME] if announce_end else [_END_OF_TIME]
-        end = (
-            spark.readStream.text(make_folder(spark, self.options.end_folder))
-            .select(F.explode(F.lit(ticks)).alias("tick"))
-            .select(F.timestamp_seconds("tick").alias("clock"), F.lit(0).alias("clock_offset"))
+        readings = [_AFTER_ALL_REPORTS, _END_OF_TIME] if announce_end else [_END_OF_TIME]
+        end = spark.readStream.text(make_folder(spark, self.options.end_folder)).select(
+            F.explode(F.lit(readings)).alias("reading"), F.lit(0).alias("clock_offset")
+        )
+        lateness = self.options.lateness_seconds
+        delay = _ENDLESS if lateness is None else min(lateness, _ENDLESS)
+        return (
+            timed.unionByName(end, allowMissingColumns=True)
+            .withColumn("clock", F.timestamp_seconds("reading"))
+            .drop("reading")
+            .withWatermark("clock", f"{delay} seconds")
         )
-        return self._watermarked(_stamped(reports, step).unionByName(end, allowMissingColumns=True))
-
-    def attach_endless(self, reports: DataFrame) -> DataFrame:
-        """Add a clock that only serves to forget old state, for a job that holds nothing back."""
-        return self._watermarked(_stamped(reports, step=1))
 
     def tumble(self, reports: DataFrame, seconds: int) -> DataFrame:
         """Place reports in tumbling windows that the watermark closes."""
         windowed = tumble(self.attach(reports, step=seconds), seconds)
         return windowed.withColumn(STREAM_WINDOW, F.window("clock", f"{seconds} seconds"))
 
-    def _watermarked(self, rows: DataFrame) -> DataFrame:
-        lateness = self.options.lateness_seconds
-        delay = _ENDLESS if lateness is None else min(lateness, _ENDLESS)
-        return rows.withWatermark("clock", f"{delay} seconds")
-
 
 def report_time(clock_reading: str) -> Column:
     """A timestamp on the clock, such as a window's bound, in the seconds of ``time_s``."""
     return F.try_add(F.unix_seconds(clock_reading), F.col("clock_offset"))
-
-
-def _stamped(reports: DataFrame, step: int) -> DataFrame:
-    era = ERA_SECONDS // step * step
-    reading = F.col("time_s") % era + era
-    return reports.withColumns(
-        {"clock": F.timestamp_seconds(reading), "clock_offset": F.try_subtract("time_s", reading)}
-    )

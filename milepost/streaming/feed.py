@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import present
+from milepost.functions.time import floor_to
 from milepost.jobs.ingest import sort_lines
-from milepost.road import REPORT_FIELDS
-from milepost.sources.tables import LINE_SCHEMA
-from milepost.sources.upsert import overwrite_partitions
-from milepost.streaming.clock import EventClock
-from milepost.streaming.job import (
-    StreamJob,
-    StreamOptions,
-    arriving_lines,
-    arriving_rows,
-    batch_folder,
-)
+from milepost.operators.joins import fits_broadcast
+from milepost.road import HOUR, REPORT_FIELDS, REPORT_KEY
+from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA
+from milepost.sources.upsert import PartitionedTable, overwrite_partitions
+from milepost.streaming.job import StreamJob, StreamOptions, arriving_lines, arriving_rows
 
 
 def ingest_job(
@@ -47,27 +42,30 @@ def ingest_job(
 def report_dedup_job(
     spark: SparkSession, input_path: str, output_path: str, options: StreamOptions
 ) -> StreamJob:
-    """Append each distinct report to a table as soon as its first copy arrives.
+    """Append each distinct report to a table, divided by hour, as soon as its first copy arrives.
 
-    Reports are remembered for the lateness allowance. ``dropDuplicates`` would shuffle every copy of
-    a report to one task; an aggregation merges them on the map side, and a report is new when all
-    its copies so far belong to the current micro-batch.
+    The table itself is the memory, so a copy is recognised however late it comes, and a micro-batch
+    reads only the hours that it touches. ``dropDuplicates`` would hold the feed a second time in
+    the state store, and would shuffle all copies of a report to one task.
     """
-    reports = arriving_rows(spark, input_path, options).where(present("time_s", "vid"))
-    first_copies = (
-        EventClock(options)
-        .attach_endless(reports)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*REPORT_FIELDS, "clock")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*REPORT_FIELDS)
-    )
+    schema = f"{REPORT_SCHEMA}, hour_start bigint, batch bigint"
+    table = PartitionedTable(spark, output_path, schema, "hour_start")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(batch_folder(output_path, batch_id), mode="overwrite")
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        candidates = batch.withColumn("batch", F.lit(batch_id))
+        if batch_id > 0:
+            known = table.read_partitions(table.touched_by(batch)).where(F.col("batch") < batch_id)
+            keys = batch.select(*REPORT_KEY)
+            if fits_broadcast(keys):
+                known = known.join(F.broadcast(keys.distinct()), list(REPORT_KEY), "left_semi")
+            candidates = candidates.unionByName(known)
+        firsts = candidates.groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
+        new = firsts.where(F.col("batch") == batch_id)
+        overwrite_partitions(new, output_path, "hour_start", "batch")
 
-    writer = first_copies.writeStream.outputMode("update").foreachBatch(write)
-    # Nothing waits for the watermark, so a micro-batch without data would have nothing to write.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return StreamJob(spark, options, {"dedup": writer}, settings)
+    reports = (
+        arriving_rows(spark, input_path, options)
+        .where(present(*REPORT_KEY))
+        .select(*REPORT_FIELDS, floor_to("time_s", HOUR).alias("hour_start"))
+    )
+    return StreamJob(spark, options, {"dedup": reports.writeStream.foreachBatch(append_new)})

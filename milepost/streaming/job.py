@@ -89,7 +89,7 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def held(batch: DataFrame, options: StreamOptions) -> DataFrame:
-    """Store a micro-batch beside the checkpoint, so that reading it twice updates state only once."""
+    """Store a micro-batch beside the checkpoint, so that it is computed once however often read."""
     return write_table(batch, f"{options.checkpoint}/current-batch")
 
 

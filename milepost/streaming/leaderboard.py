@@ -12,10 +12,9 @@ from milepost.analytics.speeds import segment_reports, vehicle_totals
 from milepost.functions.values import truncated_mean
 from milepost.operators.windows import per_window, top_per_window, tumble
 from milepost.road import HOUR
-from milepost.session import cached
 from milepost.sources.sinks import write_table
-from milepost.sources.upsert import overwrite_partitions
-from milepost.streaming.job import StreamJob, StreamOptions, arriving_rows, batch_folder
+from milepost.sources.upsert import PartitionedTable, overwrite_partitions
+from milepost.streaming.job import StreamJob, StreamOptions, arriving_rows, batch_folder, held
 
 LEADER_SCHEMA = "window_start bigint, delivery_no int, vid bigint, avg_speed bigint"
 
@@ -40,17 +39,16 @@ def fastest_vehicle_job(
 
     The log is the same whether a micro-batch holds one whole delivery or a backlog of many.
     """
-    totals_path = f"{options.checkpoint}/totals"
+    table = PartitionedTable(spark, f"{options.checkpoint}/totals", _TOTALS_SCHEMA, "window_start")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(vehicle_totals(batch, ["delivery_no"])) as arrived:
-            hours = [row[0] for row in arrived.select("window_start").distinct().collect()]
-            if not hours:
-                return
-            stamped = arrived.withColumn("batch", F.lit(batch_id))
-            overwrite_partitions(stamped, totals_path, "window_start", "batch")
-        reader = batch.sparkSession.read.schema(_TOTALS_SCHEMA).option("basePath", totals_path)
-        totals = reader.parquet(*(f"{totals_path}/window_start={hour}" for hour in hours))
+        arrived = held(vehicle_totals(batch, ["delivery_no"]).drop("xway"), options)
+        hours = table.touched_by(arrived)
+        if not hours:
+            return
+        stamped = arrived.withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(stamped, table.path, "window_start", "batch")
+        totals = table.read_partitions(hours)
         step = F.when(F.col("batch") == batch_id, F.col("delivery_no")).otherwise(_HISTORY)
         changes = _leader_changes(totals.withColumn("step", step))
         logged = write_table(changes, batch_folder(log_path, batch_id))

@@ -8,9 +8,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.predicates import present
 from milepost.sources import folders
 from milepost.sources.tables import FEED_SCHEMA
 from milepost.sources.text import write_lines
@@ -48,7 +49,7 @@ def replay_with_restart(recording: DataFrame, build: JobFactory, *, as_text: boo
     The job gets the smallest lateness allowance under which no report is dropped. The recording is
     typed reports or archived lines; with ``as_text`` the lines arrive as raw text files.
     """
-    late = F.col("delivery_no") > middle_delivery(recording)
+    late = F.col("delivery_no") > delivery_cuts(recording, parts=2)[0]
     if "time_s" in recording.columns:
         time = F.col("time_s")
     else:
@@ -84,9 +85,12 @@ def replay_by_delivery(recording: DataFrame, build: JobFactory, lateness_seconds
         job.finish()
 
 
-def middle_delivery(recording: DataFrame) -> int:
-    """A delivery number that divides the recorded rows into an earlier and a later part."""
-    return recording.agg(F.floor(F.avg("delivery_no"))).first()[0] or 0
+def delivery_cuts(recording: DataFrame, parts: int) -> list[int]:
+    """The last delivery number of each of so many equal stretches of the recorded deliveries."""
+    first, last = recording.agg(F.min("delivery_no"), F.max("delivery_no")).first()
+    if first is None:
+        return [0] * parts
+    return [first + (last - first) * part // parts for part in range(1, parts + 1)]
 
 
 @contextmanager
@@ -109,18 +113,16 @@ def _lossless_allowance(
 ) -> int | None:
     """An allowance that keeps the watermark before the time of every row still to arrive.
 
-    ``ties_split`` says that rows of equal arrival may land in different micro-batches.
+    ``arrival`` has at most one value per input file. ``ties_split`` says that rows of equal arrival
+    may land in different micro-batches.
     """
-    lots = rows.groupBy(arrival.alias("arrival")).agg(
-        F.min(time).alias("earliest"), F.max(time).alias("latest")
-    )
-    seen = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, 0 if ties_split else -1)
-    lag, earliest, latest = (
-        lots.withColumn("lag", F.try_subtract(F.max("latest").over(seen), "earliest"))
-        .agg(F.max("lag"), F.min("earliest"), F.max("latest"))
-        .first()
-    )
-    if earliest is not None and max(-earliest, latest) > ERA_SECONDS // 2:
-        # The clock may wrap around, so the order of the times says nothing about its readings.
-        return None
-    return 0 if lag is None else max(lag + 1, 0)
+    lots = rows.groupBy(arrival).agg(F.min(time), F.max(time).alias("latest"))
+    allowance, reached = 0, -ERA_SECONDS
+    for _, earliest, latest in sorted(lots.where(present("latest")).collect()):
+        if max(-earliest, latest) > ERA_SECONDS // 2:
+            # The clock may wrap around, so the order of the times says nothing about its readings.
+            return None
+        ahead = max(reached, latest) if ties_split else reached
+        allowance = max(allowance, ahead - earliest + 1)
+        reached = max(reached, latest)
+    return allowance

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics.incidents import SPOT, STOP_REPORTS, standing_reports
-from milepost.analytics.quality import TIE_FIELDS
 from milepost.analytics.trips import (
     RAMP_EVENT_SCHEMA,
     entry_exit_columns,
@@ -14,7 +13,7 @@ from milepost.analytics.trips import (
 )
 from milepost.functions.predicates import all_of, on_exit_lane, on_travel_lane, present
 from milepost.functions.values import nulls_last
-from milepost.road import HOUR, MAX_SILENCE
+from milepost.road import HOUR, MAX_SILENCE, TIE_FIELDS
 from milepost.sources.sinks import read_back
 from milepost.sources.upsert import PartitionedTable
 from milepost.streaming.clock import EventClock, report_time
@@ -118,9 +117,9 @@ def stopped_vehicles_job(
 ) -> StreamJob:
     """Append one alert to a table for each stop of a vehicle in a travel lane.
 
-    Whether a stop begins at some report depends only on a few minutes around it. Overlapping windows
-    that cover those minutes raise the alert while the vehicle still stands, and their state does not
-    grow with the length of the stop, as that of a session would.
+    Whether a stop begins at some report depends only on a few minutes around it. Overlapping
+    windows that cover those minutes raise the alert while the vehicle still stands, and their state
+    does not grow with the length of the stop, as that of a session would.
     """
     slide = 2 * MAX_SILENCE
     length = slide + STOP_REPORTS * MAX_SILENCE
@@ -159,12 +158,13 @@ def entry_exit_job(
 ) -> StreamJob:
     """Append each entry to a table, with the vehicle's next exit or, after ``max_wait``, without.
 
-    The watermark releases ramp events in time order, so the first exit seen after an entry is final.
-    Entries that still wait are kept in two tables in the checkpoint folder. Each micro-batch reads
-    one and writes the other, which leaves its input intact for a second attempt.
+    The watermark releases ramp events in time order, so the first exit seen after an entry is
+    final. Entries that still wait are kept in two tables in the checkpoint folder. Each micro-batch
+    reads one and writes the other, which leaves its input intact for a second attempt.
     """
     on_ramps = ramp_reports(arriving_rows(spark, input_path, options))
-    released = ramp_events(EventClock(options).attach(on_ramps, announce_end=True), "clock")
+    timed = EventClock(options).attach(on_ramps, announce_end=True)
+    released = ramp_events(timed, F.window("clock", "1 second"))
 
     def waiting_after(batch_id: int) -> str:
         return f"{options.checkpoint}/waiting-{batch_id % 2}"

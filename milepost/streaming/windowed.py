@@ -37,7 +37,7 @@ LIMIT_ALERT_SCHEMA = (
 
 _SEGMENT_SPEED_COLUMNS = ["window_start", "vid", "xway", "avg_speed"]
 
-# For the sake of chained aggregations Spark judges lateness by the watermark of one micro-batch
+# For the sake of chained aggregations Spark decides lateness by the watermark of one micro-batch
 # earlier. A single aggregation can use the current one, so that all earlier deliveries count.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
@@ -134,14 +134,21 @@ def sliding_segment_speed_job(
     window_seconds: int = GRID_SECONDS,
     slide_seconds: int = MINUTE,
 ) -> StreamJob:
-    """Append each segment's mean speed over the last ``window_seconds`` to a table, every slide."""
+    """Append each segment's mean speed over the last ``window_seconds`` to a table, every slide.
+
+    Reports are first summed per slide, so only those sums are repeated in overlapping windows.
+    """
+    if window_seconds % slide_seconds:
+        raise ValueError("the window must be a whole number of slides")
     reports = flow_reports(arriving_rows(spark, input_path, options))
-    window = F.window("clock", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    length, slide = f"{window_seconds} seconds", f"{slide_seconds} seconds"
     speeds = (
         EventClock(options)
         .attach(reports, step=slide_seconds)
-        .groupBy(window, "clock_offset", *ROAD_SEGMENT)
-        .agg(F.count("*").alias("n_reports"), F.avg("speed").alias("avg_speed"))
+        .groupBy(F.window("clock", slide), "clock_offset", *ROAD_SEGMENT)
+        .agg(F.count("*").alias("n"), F.sum("speed").alias("speed_sum"))
+        .groupBy(F.window("window", length, slide), "clock_offset", *ROAD_SEGMENT)
+        .agg(F.sum("n").alias("n_reports"), (F.sum("speed_sum") / F.sum("n")).alias("avg_speed"))
         .withColumn("window_end", report_time("window.end"))
         .select("window_end", *ROAD_SEGMENT, "n_reports", "avg_speed")
     )

@@ -62,4 +62,4 @@ def _close(got, wanted):
 
 
 def _order(row):
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(v is None, round(v, 6) if isinstance(v, float) else v) for v in row]

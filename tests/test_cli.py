@@ -22,8 +22,9 @@ def run(spark, tmp_path):
     (tmp_path / "in" / "reports.csv").write_text(REPORTS + "1,2\n")
 
     def run_command(command, source="in", output="out"):
-        main([*command.split(), "--input", str(tmp_path / source), "--output", str(tmp_path / output)])
-        return str(tmp_path / output)
+        source, output = str(tmp_path / source), str(tmp_path / output)
+        main([*command.split(), "--input", source, "--output", output])
+        return output
 
     return run_command
 
@@ -119,5 +120,6 @@ def test_ready_made_query(spark, run, awkward_dir):
 )
 def test_stream_commands_build_their_jobs(spark, tmp_path, awkward_dir, command):
     paths = " --input {data}/position_reports.parquet --output {tmp}/out --checkpoint {tmp}/state"
-    args = build_parser().parse_args((command + paths).format(tmp=tmp_path, data=awkward_dir).split())
+    line = (command + paths).format(tmp=tmp_path, data=awkward_dir)
+    args = build_parser().parse_args(line.split())
     assert isinstance(args.handler(spark, args), StreamJob)

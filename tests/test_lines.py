@@ -36,9 +36,9 @@ def verdict(line):
     return (*map(int, texts[: len(REPORT_FIELDS)]), None, None)
 
 
-def assert_judged_right(spark, texts):
-    judged = sort_lines(as_lines(spark, texts))
-    actual = rows_of(judged.select("line_id", *REPORT_FIELDS, "reason", "bad_field"))
+def assert_sorted_right(spark, texts):
+    lines = sort_lines(as_lines(spark, texts))
+    actual = rows_of(lines.select("line_id", *REPORT_FIELDS, "reason", "bad_field"))
     assert actual == [(number, *verdict(text)) for number, text in enumerate(texts)]
 
 
@@ -56,11 +56,12 @@ def test_numbers_around_the_limits_of_each_type(spark):
         for prefix in ("", "-", " +00", "-0")
         for position in (0, 7)
     ]
-    assert_judged_right(spark, texts)
+    assert_sorted_right(spark, texts)
 
 
 _NUMBERS = st.integers(-(2**64), 2**64).map(str) | st.integers(0, 99).map(str)
-_JUNK = st.text(' +-.0019e"\t\N{NO-BREAK SPACE}\N{ARABIC-INDIC DIGIT ONE}\N{LINE SEPARATOR}', max_size=4)
+_LOOKALIKES = "\N{NO-BREAK SPACE}\N{ARABIC-INDIC DIGIT ONE}\N{LINE SEPARATOR}"
+_JUNK = st.text(' +-.0019e"\t' + _LOOKALIKES, max_size=4)
 
 
 @st.composite
@@ -74,7 +75,7 @@ def damaged_lines(draw):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(damaged_lines(), min_size=60, max_size=80))
 def test_damaged_lines(spark, texts):
-    assert_judged_right(spark, texts)
+    assert_sorted_right(spark, texts)
 
 
 def test_a_job_needs_only_its_own_fields(spark):

@@ -71,7 +71,8 @@ def test_a_long_span_holds_a_run_together(spark):
 
 
 def test_fill_forward_stops_at_the_next_row_and_at_the_age_limit(spark):
-    cells = spark.createDataFrame([(0, 0, "a"), (0, 20, "b")], "key int, window_start long, v string")
+    schema = "key int, window_start bigint, value string"
+    cells = spark.createDataFrame([(0, 0, "a"), (0, 20, "b")], schema)
     filled = fill_forward(cells, ["key"], step=10, max_age=20)
     assert rows_of(filled.drop("key")) == [
         (0, "a", 0),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from milepost.jobs.ingest import file_ledger
+from milepost.operators import joins
 from milepost.plans import streams
 from milepost.plans.catalog import statement_of
 from milepost.sources.sinks import read_back
@@ -180,10 +181,24 @@ def test_lines_are_loaded_once_although_a_written_batch_runs_again(spark, site,
     assert rows_of(ledger) == [(1, 0, 8, 8), (2, 1, 7, 3700)]
 
 
-def test_a_distinct_report_is_passed_on_at_once(spark, site):
-    site.deliver([report(0), report(0, received_s=9)])
-    feed.report_dedup_job(spark, *site.paths(lateness_seconds=3600)).catch_up()
-    assert read_back(spark, site.output, REPORT_SCHEMA).count() == 1
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_report_passes_at_once_and_only_once(spark, site, monkeypatch, broadcast_bytes):
+    def passed():
+        return rows_of(read_back(spark, site.output, REPORT_SCHEMA).select("time_s", "speed"))
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    job = feed.report_dedup_job(spark, *site.paths())
+    site.deliver([report(0, speed=None), report(0, speed=None, received_s=9), report(10**6)])
+    job.catch_up()
+    assert passed() == [(0, None), (10**6, 60)]
+
+    site.deliver([report(0, speed=None), report(0, speed=1)])
+    write = feed.overwrite_partitions
+    fail_once(monkeypatch, feed, "overwrite_partitions", lambda *batch: write(*batch) is None)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up()
+    job.catch_up()
+    assert passed() == [(0, 1), (0, None), (10**6, 60)]
 
 
 def test_a_leader_whose_mean_falls_is_overtaken(spark, site, monkeypatch):
