@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import present
+from milepost.functions.predicates import in_range, on_travel_lane, present
+from milepost.functions.time import floor_to
+from milepost.operators.joins import broadcast_if_small
 from milepost.operators.sequences import number_runs, sessionize
-from milepost.road import MAX_SILENCE
+from milepost.road import CARRIAGEWAY, EAST, FEET_PER_MILE, MAX_SILENCE, MINUTE, ROAD_SEGMENT
 from milepost.sources.folders import materialize
 
 SPOT = ("xway", "dir", "lane", "pos")
@@ -50,3 +52,32 @@ def accidents(reports: DataFrame) -> DataFrame:
         .where(F.col("n_vehicles") > 1)
         .select(*SPOT, "start_time", "end_time", "n_vehicles", "vids")
     )
+
+
+def accident_warnings(reports: DataFrame, crashes: DataFrame, miles: int = 4) -> DataFrame:
+    """When and where each vehicle should first have been warned of each of the `accidents`.
+
+    A warning holds during the minutes of an accident, on its segment and on the ``miles`` segments
+    that lead up to it. Each segment and minute names only its nearest accident, so a report meets
+    at most one.
+    """
+    heading = F.when(F.col("dir") == EAST, 1).otherwise(-1)
+    minutes = F.sequence(floor_to("start_time", MINUTE), F.col("end_time"), F.lit(MINUTE))
+    scene = F.floor(F.col("pos") / FEET_PER_MILE).cast("int")
+    nearest = F.min(F.struct(F.col("pos") * heading, "start_time", "pos"))
+    zones = (
+        crashes.where(in_range("dir") & in_range("pos"))
+        .withColumn("minute", F.explode(minutes))
+        .withColumn("seg", F.explode(F.sequence(scene - heading * miles, scene)))
+        .groupBy(*ROAD_SEGMENT, "minute")
+        .agg(nearest["pos"].alias("accident_pos"), nearest["start_time"].alias("accident_time"))
+    )
+    return (
+        reports.where(on_travel_lane() & (F.col("speed") > 0) & present("vid"))
+        .withColumn("minute", floor_to("time_s", MINUTE))
+        .join(broadcast_if_small(materialize(zones, "warning-zones")), [*ROAD_SEGMENT, "minute"])
+        .groupBy(*CARRIAGEWAY, "accident_pos", "accident_time", "vid")
+        .agg(F.min(F.struct("time_s", "seg")).alias("first"))
+        .withColumns({"warning_time": F.col("first.time_s"), "warning_seg": F.col("first.seg")})
+        .drop("first")
+    )

@@ -30,7 +30,8 @@ def traffic_volume_rollup(reports: DataFrame) -> DataFrame:
 
     A vehicle's visits are put in order, and each is marked with the shallowest depth at which it is
     the vehicle's first in its group. Distinct counts then add up like any other, and only the small
-    table of segment-hours is rolled up instead of five copies of every report.
+    table of segment-hours is rolled up instead of five copies of every report. Even a shared id has
+    no more visits than that table has rows.
     """
     levels = ["window_start", *ROAD_SEGMENT]
     depths = range(len(levels) + 1)

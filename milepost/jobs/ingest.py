@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from milepost.functions.lines import WHOLE_REPORT, line_fault
 from milepost.functions.time import floor_to
 from milepost.road import HOUR, REPORT_FIELDS
-from milepost.sources.sinks import ACCEPTED, QUARANTINED, outcome, read_outcome, write_by_outcome
+from milepost.sources.sinks import (
+    ACCEPTED,
+    QUARANTINED,
+    outcome,
+    read_outcome,
+    write_by_outcome,
+    write_table,
+)
 from milepost.sources.tables import REPORT_SCHEMA
 from milepost.sources.text import parse_lines, require_readable
 
@@ -44,6 +51,13 @@ def ingest_lines(lines: DataFrame, output_path: str, *, strict: bool = False) ->
     write_by_outcome(sort_lines(lines), output_path, ["hour_start"])
 
 
+def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:
+    """Replace a table of just the lines that cannot be loaded, without loading the others."""
+    line = F.col("raw_line")
+    faults = lines.where(~WHOLE_REPORT.accepts(line)).withColumn("fault", line_fault(line))
+    return write_table(faults.select("line_id", "file_name", "fault.*", "raw_line"), output_path)
+
+
 def loaded_reports(spark: SparkSession, output_path: str) -> DataFrame:
     """The typed reports that an ingest wrote."""
     return read_outcome(spark, output_path, ACCEPTED, LOADED_SCHEMA)

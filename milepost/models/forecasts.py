@@ -1,10 +1,11 @@
 """Short-term forecasts of segment speeds and exit demand.
 
-Both are linear models over features of earlier windows only. They are trained on the windows before
-``split_time`` and compared on the later ones with simply repeating the previous window.
+Both are linear models of the change from one window to the next, over features of earlier windows
+only. They are trained on the windows before ``split_time``, and compared on the later ones with
+simply repeating the previous window.
 """
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -19,9 +20,12 @@ from milepost.operators.windows import tumble
 from milepost.road import CARRIAGEWAY, EAST, ROAD_SEGMENT, TOP_SPEED
 from milepost.sources.folders import materialize
 
+# The columns of an example that are not features.
+_EXAMPLE = (*ROAD_SEGMENT, "window_start", "previous", "actual")
+
 # The ridge penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 300
-_MIN_ROWS_PER_FEATURE = 5
+_MIN_EXAMPLES_PER_FEATURE = 5
 
 
 def segment_speed_forecast(
@@ -33,8 +37,8 @@ def segment_speed_forecast(
     long-run means and toward the speeds around it, and moves further when few reports stood behind
     that value.
     """
-    in_time = Window.partitionBy(*ROAD_SEGMENT).orderBy("window_start")
-    along_road = _along_road("window_start")
+    _require_aligned(split_time, window_seconds)
+    in_time, along_road = _in_time(), _along_road()
     surroundings = {
         "just_behind": along_road.rangeBetween(-2, -1),
         "behind": along_road.rangeBetween(-6, -3),
@@ -52,17 +56,12 @@ def segment_speed_forecast(
     examples = cells.select(
         *ROAD_SEGMENT,
         next_window.alias("window_start"),
-        F.col("avg_speed").alias("previous_speed"),
-        F.when(followed, F.lead("avg_speed").over(in_time)).alias("actual_speed"),
-        (1 / F.sqrt("n_reports")).alias("doubt"),
+        F.col("avg_speed").alias("previous"),
+        F.when(followed, F.lead("avg_speed").over(in_time)).alias("actual"),
         *surroundings,
-    ).where(present("actual_speed"))
-    features = {name: F.col(name) for name in surroundings}
-    features |= {f"{name}_in_doubt": F.col(name) * F.col("doubt") for name in surroundings}
-    change = F.col("actual_speed") - F.col("previous_speed")
-    scored = _predict_change(examples, features, change, split_time, window_seconds)
-    estimate = F.col("previous_speed") + F.col("prediction")
-    return _with_errors(scored, "speed", F.greatest(F.lit(0), F.least(estimate, F.lit(TOP_SPEED))))
+        *((F.col(name) / F.sqrt("n_reports")).alias(f"{name}_in_doubt") for name in surroundings),
+    )
+    return _forecast(examples.where(present("actual")), split_time, "speed", highest=TOP_SPEED)
 
 
 def exit_demand_forecast(
@@ -78,110 +77,121 @@ def exit_demand_forecast(
     traffic just seen, and of the traffic approaching it. Reports older than the training windows
     still count toward those shares.
     """
-    if split_time % window_seconds:
-        raise ValueError("split_time must be the start of a window")
-    first = split_time - (training_windows + 1) * window_seconds
-    last = split_time + (scored_windows - 1) * window_seconds
-    tally = F.struct(F.count("*").alias("all"), F.count_if(on_exit_lane()).alias("exit"))
-    used_in_training = (F.col("n.exit") > 0) & (F.col("window_start") < split_time)
-    timelines = (
-        tumble(reports.where(present("time_s", *ROAD_SEGMENT)), window_seconds)
-        .where(F.col("time_s") < last + window_seconds)
-        .groupBy(*ROAD_SEGMENT, F.greatest("window_start", F.lit(first)).alias("window_start"))
-        .agg(tally.alias("n"))
-        .groupBy(*ROAD_SEGMENT)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("window_start", "n"))).alias("counts"),
-            F.bool_or(used_in_training).alias("is_exit"),
-        )
-    )
-    every_window = F.sequence(F.lit(first).cast("bigint"), F.lit(last), F.lit(window_seconds))
-    counts = F.try_element_at("counts", "window_start")
-    grid = timelines.withColumn("window_start", F.explode(every_window)).select(
-        *ROAD_SEGMENT,
-        "window_start",
-        "is_exit",
-        F.coalesce(counts["all"], F.lit(0)).alias("volume"),
-        F.coalesce(counts["exit"], F.lit(0)).alias("actual_reports"),
-    )
-    along_road = _along_road("window_start")
+    _require_aligned(split_time, window_seconds)
+    first = split_time - training_windows * window_seconds
+    end = split_time + scored_windows * window_seconds
+    loads = _segment_loads(reports, range(first - window_seconds, end, window_seconds))
     traffic = {
         "network": Window.partitionBy("window_start"),
-        "approaching": along_road.rangeBetween(-14, -5),
-        "arriving": along_road.rangeBetween(-4, -1),
+        "approaching": _along_road().rangeBetween(-14, -5),
+        "arriving": _along_road().rangeBetween(-4, -1),
     }
     for name, frame in traffic.items():
-        grid = grid.withColumn(name, F.sum("volume").over(frame))
+        loads = loads.withColumn(name, F.sum("volume").over(frame))
 
-    in_time = Window.partitionBy(*ROAD_SEGMENT).orderBy("window_start")
+    in_time = _in_time()
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    in_training = F.col("window_start") < split_time
+    is_exit = F.bool_or(in_training & (F.col("exits") > 0)).over(Window.partitionBy(*ROAD_SEGMENT))
 
     def usual_share_of(name: str) -> Column:
-        share = F.try_divide(F.sum("actual_reports").over(earlier), F.sum(name).over(earlier))
+        share = F.try_divide(F.sum("exits").over(earlier), F.sum(name).over(earlier))
         return (share * F.lag(name).over(in_time)).alias(f"share_of_{name}")
 
-    examples = grid.select(
+    examples = loads.select(
         *ROAD_SEGMENT,
         "window_start",
-        "is_exit",
-        "actual_reports",
-        F.lag("actual_reports", default=0).over(in_time).alias("previous_reports"),
-        *(F.lag(name).over(in_time).alias(name) for name in ("volume", *traffic)),
+        is_exit.alias("is_exit"),
+        F.lag("exits", default=0).over(in_time).alias("previous"),
+        F.col("exits").alias("actual"),
+        *(F.lag(n).over(in_time).alias(f"last_{n}") for n in ("exits", "volume", *traffic)),
         *map(usual_share_of, traffic),
-    ).where(F.col("is_exit") & ((F.col("network") > 0) | (F.col("window_start") >= split_time)))
-    inputs = ["previous_reports", "volume", *traffic, *(f"share_of_{name}" for name in traffic)]
-    change = F.col("actual_reports") - F.col("previous_reports")
-    # The first window stands for all older ones, so the second has no true predecessor.
-    examples = examples.where(F.col("window_start") > first + window_seconds)
-    features = {name: F.col(name) for name in inputs}
-    scored = _predict_change(examples, features, change, split_time, window_seconds)
-    estimate = F.col("previous_reports") + F.col("prediction")
-    return _with_errors(scored, "reports", F.greatest(estimate, F.lit(0)))
-
-
-def _along_road(window: str) -> WindowSpec:
+    )
+    # Nothing is learned from a window that follows the sum of older ones, or an empty road.
+    instructive = (F.col("window_start") > first) & (F.col("last_network") > 0)
+    examples = examples.where(F.col("is_exit") & (instructive | ~in_training)).drop("is_exit")
+    return _forecast(examples, split_time, "reports")
+
+
+def _require_aligned(split_time: int, window_seconds: int) -> None:
+    if split_time % window_seconds:
+        raise ValueError("split_time must be the start of a window")
+
+
+def _in_time() -> WindowSpec:
+    """The windows of one segment, in order."""
+    return Window.partitionBy(*ROAD_SEGMENT).orderBy("window_start")
+
+
+def _along_road() -> WindowSpec:
     """One window of a carriageway, in the order in which vehicles pass its segments."""
     seg = F.col("seg").cast("bigint")
-    return Window.partitionBy(window, *CARRIAGEWAY).orderBy(
+    return Window.partitionBy("window_start", *CARRIAGEWAY).orderBy(
         F.when(F.col("dir") == EAST, seg).otherwise(-seg)
     )
 
 
-def _predict_change(
-    examples: DataFrame,
-    features: Mapping[str, Column],
-    change: Column,
-    split_time: int,
-    window_seconds: int,
-) -> DataFrame:
-    """The examples from ``split_time`` on, with the ``prediction`` of a ridge regression.
+def _segment_loads(reports: DataFrame, windows: range) -> DataFrame:
+    """The ``volume`` and ``exits`` of every segment in every one of the windows, zeros included.
 
-    With too few earlier examples to learn from, no change is predicted.
+    The first window also takes all older reports.
     """
-    inputs = {f"x_{name}": F.coalesce(value, F.lit(0.0)) for name, value in features.items()}
-    stored = materialize(examples.withColumns({**inputs, "label": change}), "examples")
-    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(stored)
-    training = assembled.where(F.col("window_start") <= split_time - window_seconds)
-    later = assembled.where(F.col("window_start") >= split_time)
-    n_examples, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
-    if n_examples < _MIN_ROWS_PER_FEATURE * len(inputs) or not spread:
-        return later.withColumn("prediction", F.lit(0.0))
-    ridge = LinearRegression(solver="normal", regParam=spread * _PRIOR_EXAMPLES / n_examples)
-    return ridge.fit(training).transform(later)
+    first = F.lit(windows.start).cast("bigint")
+    load = F.struct(F.count("*").alias("volume"), F.count_if(on_exit_lane()).alias("exits"))
+    timelines = (
+        tumble(reports.where(present("time_s", *ROAD_SEGMENT)), windows.step)
+        .where(F.col("time_s") < windows.stop)
+        .groupBy(*ROAD_SEGMENT, F.greatest("window_start", first).alias("window_start"))
+        .agg(load.alias("load"))
+        .groupBy(*ROAD_SEGMENT)
+        .agg(F.map_from_entries(F.collect_list(F.struct("window_start", "load"))).alias("loads"))
+    )
+    every_window = F.sequence(first, F.lit(windows[-1]), F.lit(windows.step))
+    found = F.try_element_at("loads", "window_start")
+    return timelines.withColumn("window_start", F.explode(every_window)).select(
+        *ROAD_SEGMENT,
+        "window_start",
+        *(F.coalesce(found[name], F.lit(0)).alias(name) for name in ("volume", "exits")),
+    )
 
 
-def _with_errors(scored: DataFrame, quantity: str, estimate: Column) -> ModelResult:
-    previous, actual, predicted = (
-        f"{kind}_{quantity}" for kind in ("previous", "actual", "predicted")
+def _forecast(
+    examples: DataFrame, split_time: int, quantity: str, highest: float = float("inf")
+) -> ModelResult:
+    """Fit a ridge regression to the earlier examples and score the later ones.
+
+    With too few examples to learn from, no change is predicted.
+    """
+    features = [name for name in examples.columns if name not in _EXAMPLE]
+    stored = materialize(examples.fillna(0, features), "examples")
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(stored)
+    later = assembled.where(F.col("window_start") >= split_time)
+    training = assembled.where(F.col("window_start") < split_time).withColumn(
+        "label", F.col("actual") - F.col("previous")
     )
-    rows = scored.select(*ROAD_SEGMENT, "window_start", previous, actual, estimate.alias(predicted))
+    n_examples, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
+    if n_examples >= _MIN_EXAMPLES_PER_FEATURE * len(features) and spread:
+        ridge = LinearRegression(solver="normal", regParam=spread * _PRIOR_EXAMPLES / n_examples)
+        later = ridge.fit(training).transform(later)
+    else:
+        later = later.withColumn("prediction", F.lit(0.0))
+    estimate = F.col("previous") + F.col("prediction")
+    scored = later.select(
+        *ROAD_SEGMENT,
+        "window_start",
+        F.col("previous").alias(f"previous_{quantity}"),
+        F.col("actual").alias(f"actual_{quantity}"),
+        F.greatest(F.lit(0), F.least(estimate, F.lit(highest))).alias(f"predicted_{quantity}"),
+    )
+    return ModelResult(scored, partial(_errors, quantity=quantity))
+
 
+def _errors(scored: DataFrame, quantity: str) -> DataFrame:
     def error_of(guess: str) -> Column:
-        return F.sqrt(F.avg((F.col(guess) - F.col(actual)) ** 2))
+        return F.sqrt(F.avg((F.col(f"{guess}_{quantity}") - F.col(f"actual_{quantity}")) ** 2))
 
-    errors = rows.agg(
+    return scored.agg(
         F.count("*").alias("n_rows"),
-        error_of(predicted).alias("model_rmse"),
-        error_of(previous).alias("baseline_rmse"),
+        error_of("predicted").alias("model_rmse"),
+        error_of("previous").alias("baseline_rmse"),
     )
-    return ModelResult(rows, errors)

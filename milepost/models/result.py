@@ -1,6 +1,7 @@
 """What a fitted model hands back."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,19 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelResult:
-    """The scored rows, and a report of a few rows on how well the model did or what it found."""
+    """The scored rows, and how to sum them up in a report of a few rows."""
 
     scored: DataFrame
-    report: DataFrame
+    summarize: Callable[[DataFrame], DataFrame]
+
+    @property
+    def report(self) -> DataFrame:
+        """How well the model did, or what it found."""
+        return self.summarize(self.scored)
 
     def publish(self, output_path: str) -> DataFrame:
         """Write the tables ``scored`` and ``report``, log the report, and return the first."""
-        for row in write_table(self.report, f"{output_path}/report").collect():
+        scored = write_table(self.scored, f"{output_path}/scored")
+        for row in write_table(self.summarize(scored), f"{output_path}/report").collect():
             _log.info("%s: %s", output_path, row.asDict())
-        return write_table(self.scored, f"{output_path}/scored")
+        return scored

@@ -58,67 +58,34 @@ def traffic_anomaly_scores(
     the three scores and ``cause`` names the largest. A segment that falls silent while the road is
     in use is scored for up to an hour.
     """
-    observed = per_window(
-        tumble(reports.where(present("time_s", *ROAD_SEGMENT)), window_seconds), *ROAD_SEGMENT
-    ).agg(
-        F.count("*").alias("n_reports"),
-        F.count_if(on_exit_lane()).alias("n_exit_reports"),
-        F.avg(F.when(in_traffic(), F.col("speed"))).alias("avg_speed"),
-    )
-    seen = F.col("age_seconds") == 0
-    cells = (
-        fill_forward(observed, ROAD_SEGMENT, window_seconds, max_age=HOUR)
-        .withColumns(
-            {
-                "n_reports": F.when(seen, F.col("n_reports")).otherwise(0),
-                "n_exit_reports": F.when(seen, F.col("n_exit_reports")).otherwise(0),
-                "avg_speed": F.when(seen, F.col("avg_speed")),
-            }
-        )
-        .withColumn("road_reports", F.sum("n_reports").over(Window.partitionBy("window_start")))
-        .where(F.col("road_reports") > 0)
-    )
     segment = Window.partitionBy(*ROAD_SEGMENT)
 
-    def expected(part: str, whole: str) -> Column:
+    def usual(part: str, whole: str) -> Column:
         return F.col(whole) * (F.sum(part).over(segment) / F.sum(whole).over(segment))
 
-    def surprise(count: str, expectation: str) -> Column:
-        return 2 * (F.sqrt(count) - F.sqrt(expectation))
-
-    def standardised(signal: str) -> Column:
-        low, median, high = (F.get(f"{signal}_quartiles", index) for index in range(3))
-        spread = F.greatest((high - low) / _QUARTILE_SPAN, F.lit(_MIN_SPREAD[signal]))
-        return F.coalesce((F.col(signal) - median) / spread, F.lit(0.0))
-
-    scores = {f"{signal}_score": standardised(signal) for signal in _MIN_SPREAD}
-    largest = F.greatest(
-        *(
-            F.struct(F.abs(f"{signal}_score").alias("size"), F.lit(signal).alias("signal"))
-            for signal in _MIN_SPREAD
-        )
+    cells = _segment_windows(reports, window_seconds).withColumns(
+        {
+            "expected_reports": usual("n_reports", "road_reports"),
+            "expected_exit_reports": usual("n_exit_reports", "n_reports"),
+        }
     )
+    signals = {
+        "speed": F.col("avg_speed"),
+        "volume": _surprise("n_reports", "expected_reports"),
+        "exit": _surprise("n_exit_reports", "expected_exit_reports"),
+    }
+    quartiles = {
+        f"{name}_quartiles": F.percentile_approx(signal, [0.25, 0.5, 0.75]).over(segment)
+        for name, signal in signals.items()
+    }
+    scores = {
+        f"{name}_score": _standardised(signal, f"{name}_quartiles", _MIN_SPREAD[name])
+        for name, signal in signals.items()
+    }
+    sizes = (F.struct(F.abs(f"{name}_score"), F.lit(name).alias("signal")) for name in signals)
     is_anomaly = F.col("anomaly_score") > threshold
     return (
-        cells.withColumns(
-            {
-                "expected_reports": expected("n_reports", "road_reports"),
-                "expected_exit_reports": expected("n_exit_reports", "n_reports"),
-            }
-        )
-        .withColumns(
-            {
-                "speed": F.col("avg_speed"),
-                "volume": surprise("n_reports", "expected_reports"),
-                "exit": surprise("n_exit_reports", "expected_exit_reports"),
-            }
-        )
-        .withColumns(
-            {
-                f"{signal}_quartiles": F.percentile_approx(signal, [0.25, 0.5, 0.75]).over(segment)
-                for signal in _MIN_SPREAD
-            }
-        )
+        cells.withColumns(quartiles)
         .withColumns(scores)
         .withColumn("anomaly_score", F.sqrt(sum(F.col(name) ** 2 for name in scores)))
         .select(
@@ -133,6 +100,35 @@ def traffic_anomaly_scores(
             *scores,
             "anomaly_score",
             is_anomaly.alias("is_anomaly"),
-            F.when(is_anomaly, largest["signal"]).alias("cause"),
+            F.when(is_anomaly, F.greatest(*sizes)["signal"]).alias("cause"),
         )
     )
+
+
+def _segment_windows(reports: DataFrame, window_seconds: int) -> DataFrame:
+    """Each segment's traffic per window, silent ones included, beside that of the whole road."""
+    placed = tumble(reports.where(present("time_s", *ROAD_SEGMENT)), window_seconds)
+    observed = per_window(placed, *ROAD_SEGMENT).agg(
+        F.count("*").alias("n_reports"),
+        F.count_if(on_exit_lane()).alias("n_exit_reports"),
+        F.avg(F.when(in_traffic(), F.col("speed"))).alias("avg_speed"),
+    )
+    seen = F.col("age_seconds") == 0
+    when_silent = {"n_reports": 0, "n_exit_reports": 0, "avg_speed": None}
+    return (
+        fill_forward(observed, ROAD_SEGMENT, window_seconds, max_age=HOUR)
+        .withColumns({n: F.when(seen, F.col(n)).otherwise(v) for n, v in when_silent.items()})
+        .withColumn("road_reports", F.sum("n_reports").over(Window.partitionBy("window_start")))
+        .where(F.col("road_reports") > 0)
+    )
+
+
+def _surprise(count: str, expected: str) -> Column:
+    """How far a count lies from its expectation, in standard deviations of a Poisson count."""
+    return 2 * (F.sqrt(count) - F.sqrt(expected))
+
+
+def _standardised(signal: Column, quartiles: str, min_spread: float) -> Column:
+    low, median, high = (F.get(quartiles, index) for index in range(3))
+    spread = F.greatest((high - low) / _QUARTILE_SPAN, F.lit(min_spread))
+    return F.coalesce((signal - median) / spread, F.lit(0.0))

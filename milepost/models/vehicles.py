@@ -3,7 +3,8 @@
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.limits import posted_limits
@@ -31,28 +32,11 @@ def vehicle_class_model(
 ) -> ModelResult:
     """Predict the class of every reporting vehicle from its speeds and lanes, by a random forest.
 
-    Only the classes of vehicles registered before the date ``train_before`` are learned from. The
-    report gives the accuracy on the other labelled vehicles, beside that of always guessing their
-    commonest class.
+    Only the classes of vehicles registered before the date ``train_before`` are learned from.
+    ``confidence`` is the forest's probability for the predicted class. The report gives the
+    accuracy on the other labelled vehicles, beside that of always guessing their commonest class.
     """
-    moving = in_traffic(min_speed=1)
-    speed, lane = F.when(moving, F.col("speed")), F.when(moving, F.col("lane"))
-    pace = F.try_divide(speed, "speed_limit")
-    cruising = pace >= _CRUISING
-    features = {
-        "n_moving": F.count(speed),
-        "mean_speed": F.avg(speed),
-        "top_speed": F.max(speed),
-        "mean_pace": F.avg(pace),
-        "top_pace": F.max(pace),
-        "cruising_pace": F.avg(F.when(cruising, pace)),
-        "cruising_pace_sd": F.stddev_pop(F.when(cruising, pace)),
-        "cruising_speed_sd": F.stddev_pop(F.when(cruising, speed)),
-        "share_over_limit": F.avg((pace > 1).cast("int")),
-        "mean_lane": F.avg(lane),
-        "share_lane_1": F.avg((lane == 1).cast("int")),
-        "share_lane_3": F.avg((lane == 3).cast("int")),
-    }
+    features = _driving_habits()
     habits = (
         reports.where(present("vid"))
         .join(posted_limits(road_segments), list(ROAD_SEGMENT), "left")
@@ -69,35 +53,18 @@ def vehicle_class_model(
         "vid", split.alias("split"), "declared_class", *features
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    fleet = assembler.transform(materialize(fleet, "habits"))
+    classified = _classify(assembler.transform(materialize(fleet, "habits")), seed)
+    scored = classified.select("vid", "split", "declared_class", "predicted_class", "confidence")
+    return ModelResult(scored, _test_accuracy)
 
-    classes = F.lit(list(VEHICLE_CLASSES))
-    training = fleet.where(F.col("split") == "train").withColumn(
-        "label", F.array_position(classes, F.col("declared_class")) - 1
-    )
-    if training.isEmpty():
-        predicted = fleet.withColumn("prediction", F.lit(0))
-    else:
-        forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=4, seed=seed)
-        predicted = forest.fit(training).transform(fleet)
-    scored = predicted.select(
-        "vid",
-        "split",
-        "declared_class",
-        F.get(classes, F.col("prediction").cast("int")).alias("predicted_class"),
-    )
-    right = F.col("predicted_class") == F.col("declared_class")
-    accuracy = (
-        scored.where(F.col("split") == "test")
-        .groupBy("declared_class")
-        .agg(F.count("*").alias("n"), F.count_if(right).alias("n_right"))
-        .agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("n_test"),
-            (F.sum("n_right") / F.sum("n")).alias("accuracy"),
-            (F.max("n") / F.sum("n")).alias("baseline_accuracy"),
-        )
+
+def register_suggestions(classified: DataFrame, min_confidence: float = 0.75) -> DataFrame:
+    """The vehicles whose class is missing from the register, or at odds with a sure prediction."""
+    differs = ~F.col("declared_class").eqNullSafe(F.col("predicted_class"))
+    action = F.when(F.isnull("declared_class"), "fill").otherwise("question")
+    return classified.where(differs & (F.col("confidence") >= min_confidence)).select(
+        "vid", action.alias("action"), "declared_class", "predicted_class", "confidence"
     )
-    return ModelResult(scored, accuracy)
 
 
 def driving_style_clusters(
@@ -136,8 +103,67 @@ def driving_style_clusters(
         grouped = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         grouped = vehicles.withColumn("style", F.lit(0))
-    scored = grouped.select("vid", *STYLE_FEATURES, "style")
-    centres = scored.groupBy("style").agg(
+    return ModelResult(grouped.select("vid", *STYLE_FEATURES, "style"), _style_centres)
+
+
+def _driving_habits() -> dict[str, Column]:
+    """Aggregates over a vehicle's reports. Pace is speed as a share of the posted limit."""
+    moving = in_traffic(min_speed=1)
+    speed, lane = F.when(moving, F.col("speed")), F.when(moving, F.col("lane"))
+    pace = F.try_divide(speed, "speed_limit")
+    cruising = pace >= _CRUISING
+    return {
+        "n_moving": F.count(speed),
+        "mean_speed": F.avg(speed),
+        "top_speed": F.max(speed),
+        "mean_pace": F.avg(pace),
+        "top_pace": F.max(pace),
+        "cruising_pace": F.avg(F.when(cruising, pace)),
+        "cruising_pace_sd": F.stddev_pop(F.when(cruising, pace)),
+        "cruising_speed_sd": F.stddev_pop(F.when(cruising, speed)),
+        "share_over_limit": F.avg((pace > 1).cast("int")),
+        "mean_lane": F.avg(lane),
+        "share_lane_1": F.avg((lane == 1).cast("int")),
+        "share_lane_3": F.avg((lane == 3).cast("int")),
+    }
+
+
+def _classify(fleet: DataFrame, seed: int) -> DataFrame:
+    """Add ``predicted_class`` and ``confidence``, which is null if there was nothing to learn."""
+    training = fleet.where(F.col("split") == "train")
+    taught = [row[0] for row in training.select("declared_class").distinct().collect()]
+    if len(taught) < 2:
+        only = (taught or VEHICLE_CLASSES)[0]
+        return fleet.withColumns(
+            {"predicted_class": F.lit(only), "confidence": F.lit(None).cast("double")}
+        )
+    classes = F.lit(list(VEHICLE_CLASSES))
+    labelled = training.withColumn("label", F.array_position(classes, F.col("declared_class")) - 1)
+    forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=4, seed=seed)
+    predicted = forest.fit(labelled).transform(fleet)
+    return predicted.withColumns(
+        {
+            "predicted_class": F.get(classes, F.col("prediction").cast("int")),
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
+    )
+
+
+def _test_accuracy(classified: DataFrame) -> DataFrame:
+    right = F.col("predicted_class") == F.col("declared_class")
+    return (
+        classified.where(F.col("split") == "test")
+        .groupBy("declared_class")
+        .agg(F.count("*").alias("n"), F.count_if(right).alias("n_right"))
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_test"),
+            (F.sum("n_right") / F.sum("n")).alias("accuracy"),
+            (F.max("n") / F.sum("n")).alias("baseline_accuracy"),
+        )
+    )
+
+
+def _style_centres(styled: DataFrame) -> DataFrame:
+    return styled.groupBy("style").agg(
         F.count("*").alias("n_vehicles"), *(F.avg(name).alias(name) for name in STYLE_FEATURES)
     )
-    return ModelResult(scored, centres)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 100_000
 

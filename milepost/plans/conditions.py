@@ -121,3 +121,25 @@ SELECT xway, dir, lane, pos, min(start_time) AS start_time, max(end_time) AS end
        count(DISTINCT vid) AS n_vehicles, list(DISTINCT vid ORDER BY vid) AS vids
 FROM grouped GROUP BY xway, dir, lane, pos, group_no HAVING n_vehicles >= 2
 """
+
+
+def accident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles that drove toward a crash, with the moment each should have been warned."""
+    reports = read_reports(spark, data_dir)
+    return incidents.accident_warnings(reports, incidents.accidents(reports))
+
+
+ACCIDENT_WARNINGS_SQL = f"""
+WITH warned AS (
+    SELECT xway, dir, a.pos AS accident_pos, start_time AS accident_time, vid, time_s, seg
+    FROM position_reports AS r JOIN ({ACCIDENT_DETECTION_SQL}) AS a USING (xway, dir)
+    WHERE r.lane BETWEEN 1 AND 3 AND speed > 0 AND vid IS NOT NULL
+      AND dir IN (0, 1) AND a.pos BETWEEN 0 AND 527999
+      AND (a.pos // 5280 - seg::BIGINT) * (1 - 2 * dir::BIGINT) BETWEEN 0 AND 4
+      AND {sql.floor_to("time_s", 60)} BETWEEN {sql.floor_to("start_time", 60)} AND end_time
+    QUALIFY rank() OVER (PARTITION BY xway, dir, seg, time_s
+                         ORDER BY a.pos * (1 - 2 * dir), start_time) = 1)
+SELECT xway, dir, accident_pos, accident_time, vid, min(time_s) AS warning_time,
+       first(seg ORDER BY time_s, seg) AS warning_seg
+FROM warned GROUP BY ALL
+"""

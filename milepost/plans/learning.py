@@ -63,8 +63,7 @@ def exit_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.publish(work_folder(spark, "exit-forecast"))
 
 
-def vehicle_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reporting vehicle's class as inferred from how it drives, beside the declared one."""
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     result = vehicles.vehicle_class_model(
         read_reports(spark, data_dir),
         read_table(spark, data_dir, "vehicles"),
@@ -74,6 +73,16 @@ def vehicle_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.publish(work_folder(spark, "vehicle-classes"))
 
 
+def vehicle_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reporting vehicle's class as inferred from how it drives, beside the declared one."""
+    return _classified(spark, data_dir).drop("confidence")
+
+
+def register_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register entries to fill in or to question, where the class model is sure."""
+    return vehicles.register_suggestions(_classified(spark, data_dir))
+
+
 def driving_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles grouped into four driving styles."""
     result = vehicles.driving_style_clusters(read_reports(spark, data_dir))

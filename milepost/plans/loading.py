@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import quality
 from milepost.jobs.cleaning import export_reports, exported_lines
-from milepost.jobs.ingest import ingest_lines, loaded_reports, quarantined_lines
+from milepost.jobs.ingest import ingest_lines, loaded_reports, quarantine_lines
 from milepost.plans import sql_parts as sql
 from milepost.road import REPORT_FIELDS
 from milepost.sources.folders import work_folder
 from milepost.sources.tables import read_reports, read_table
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> str:
-    output = work_folder(spark, "ingest")
-    ingest_lines(read_table(spark, data_dir, "report_lines"), output)
-    return output
-
-
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table, divided by hour, that the raw lines are loaded into."""
-    return loaded_reports(spark, _ingested(spark, data_dir)).drop("file_name")
+    output = work_folder(spark, "ingest")
+    ingest_lines(read_table(spark, data_dir, "report_lines"), output)
+    return loaded_reports(spark, output).drop("file_name")
 
 
 CSV_INGEST_SQL = f"""
@@ -30,7 +26,8 @@ FROM {sql.readable_lines(*REPORT_FIELDS)}
 
 def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cannot be loaded, with its file and the reason."""
-    return quarantined_lines(spark, _ingested(spark, data_dir))
+    lines = read_table(spark, data_dir, "report_lines")
+    return quarantine_lines(lines, work_folder(spark, "quarantine"))
 
 
 _FIELD_FAULTS = "".join(

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.analytics.quality import suspect_vehicle_ids
+from milepost.functions.values import known_class
 from milepost.models import forecasts, segments, tracks, vehicles
 from milepost.operators import joins
 from milepost.plans import learning, sql_parts
@@ -85,11 +87,35 @@ def test_classes_are_learned_better_than_guessed(spark, recorded_dir):
     assert tuple(result.report.first()) == pytest.approx((len(tested), accuracy, commonest))
 
 
+def test_suggestions_restore_falsified_and_erased_entries(spark, recorded_dir):
+    register = read_table(spark, recorded_dir, "vehicles").where("registered_on is not null")
+    tampered = (
+        F.when(F.year("registered_on") < 2022, F.col("vehicle_class"))
+        .when(F.year("registered_on") == 2022, "motorbike")
+        .otherwise(None)
+    )
+    result = classify(spark, recorded_dir, register.withColumn("vehicle_class", tampered))
+    truth = register.where(F.year("registered_on") >= 2022).withColumn(
+        "true_class", known_class("vehicle_class")
+    )
+    suggested = vehicles.register_suggestions(result.scored).join(truth.dropna(), "vid").toPandas()
+    right = (suggested.predicted_class == suggested.true_class).groupby(suggested.action)
+    assert set(right.groups) == {"fill", "question"}
+    assert right.size().min() >= 25
+    assert right.mean().min() >= 0.8
+
+
+def test_a_register_of_one_class_predicts_that_class(spark, awkward_dir):
+    register = read_table(spark, awkward_dir, "vehicles").withColumn("vehicle_class", F.lit("van"))
+    scored = classify(spark, awkward_dir, register).scored
+    assert rows_of(scored.select("predicted_class", "confidence").distinct()) == [("van", None)]
+
+
 def test_every_vehicle_is_classed_without_the_test_labels(spark, awkward_dir):
     register = read_table(spark, awkward_dir, "vehicles")
     scored = classify(spark, awkward_dir, register).scored
     assert_matches_sql(
-        scored.drop("predicted_class"),
+        scored.drop("predicted_class", "confidence"),
         awkward_dir,
         """SELECT vid, CASE WHEN class IS NULL THEN 'unlabelled'
                             WHEN registered_on < '2022-01-01' THEN 'train' ELSE 'test' END AS split,
@@ -158,7 +184,7 @@ def test_planted_anomalies_stand_out_and_a_rush_hour_does_not(spark):
 def test_tracks_recover_vehicles_that_were_given_one_id(spark, recorded_dir):
     sighting = ["time_s", "xway", "dir", "pos"]
     reports = read_reports(spark, recorded_dir).dropna()
-    honest = reports.join(tracks.suspect_vehicle_ids(reports), "vid", "left_anti")
+    honest = reports.join(suspect_vehicle_ids(reports), "vid", "left_anti")
     found = tracks.assign_tracks(honest.withColumn("vid", F.lit(0))).where("track_id is not null")
     table = honest.join(found.select(*sighting, "track_id"), sighting).toPandas()
     table = table.sort_values(["vid", "time_s"])

@@ -10,6 +10,7 @@ from milepost.jobs import cleaning, exit_usage_table, ingest, report_store
 from milepost.jobs.section_watch import watch_sections
 from milepost.operators import joins
 from milepost.plans.amendments import EXIT_LANE_USAGE_INCREMENTAL_SQL, REPORT_CORRECTIONS_MERGE_SQL
+from milepost.plans.loading import BAD_LINE_QUARANTINE_SQL
 from milepost.sources import folders, upsert
 from milepost.sources.tables import CORRECTION_SCHEMA, read_reports, read_table
 from milepost.sources.text import BadLineError
@@ -21,6 +22,15 @@ class Crash(Exception):
     """Stands for the sudden end of an application."""
 
 
+def test_every_line_is_loaded_or_quarantined(spark, awkward_dir, tmp_path):
+    lines = read_table(spark, awkward_dir, "report_lines")
+    ingest.ingest_lines(lines, str(tmp_path))
+    quarantined = ingest.quarantined_lines(spark, str(tmp_path))
+    assert_matches_sql(quarantined, awkward_dir, BAD_LINE_QUARANTINE_SQL)
+    loaded = ingest.loaded_reports(spark, str(tmp_path)).select("line_id")
+    assert rows_of(loaded.union(quarantined.select("line_id"))) == rows_of(lines.select("line_id"))
+
+
 def test_a_second_ingest_replaces_table_and_quarantine(spark, tmp_path):
     ingest.ingest_lines(as_lines(spark, ["0,1,1,1,1,1,1,1", "made-up bad line"]), str(tmp_path))
     ingest.ingest_lines(as_lines(spark, ["-1,2,1,1,1,1,1,1"]), str(tmp_path))

@@ -1,12 +1,15 @@
 """Streaming behaviour: batch boundaries, restarts, crashes, lateness and the end of input."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import count
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from milepost.analytics.speeds import fastest_vehicle, segment_speeds
 from milepost.jobs.ingest import file_ledger
 from milepost.operators import joins
 from milepost.plans import streams
@@ -14,7 +17,8 @@ from milepost.plans.catalog import statement_of
 from milepost.sources.sinks import read_back
 from milepost.sources.tables import FEED_SCHEMA, REPORT_SCHEMA
 from milepost.streaming import feed, leaderboard, vehicles, windowed
-from milepost.streaming.job import StreamOptions
+from milepost.streaming.clock import EventClock
+from milepost.streaming.job import StreamJob, StreamOptions, append_to, arriving_rows
 from milepost.streaming.replay import backfill
 from tests.awkward import BIGINT_MAX, awkward_tables, write_rows
 from tests.support import assert_matches_sql, lines_in, report, rows_of
@@ -35,9 +39,10 @@ class Site:
 
     def deliver(self, reports):
         number = next(self._numbers)
-        path = self.inbox / f"{number}.parquet"
-        write_rows(path, FEED_SCHEMA, reports)
-        os.utime(path, (number, number))
+        draft = self.inbox / f".{number}.parquet"
+        write_rows(draft, FEED_SCHEMA, reports)
+        os.utime(draft, (number, number))
+        draft.rename(self.inbox / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -127,6 +132,29 @@ def test_an_hour_is_written_once_when_its_allowance_has_passed(spark, site):
         job.catch_up()
 
 
+def test_a_following_job_writes_as_files_arrive(spark, site):
+    job = windowed.exit_lane_usage_job(spark, *site.paths())
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(job.follow, "100 milliseconds")
+        site.deliver(exits(10, 3600))
+        deadline = monotonic() + 120
+        while not (lines_in(site.output) or following.done() or monotonic() > deadline):
+            sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        following.result()
+    assert lines_in(site.output) == ["0,10,0,4,1"]
+
+
+def test_the_fastest_vehicle_can_be_chained_inside_a_stream(spark, site):
+    reports = arriving_rows(spark, str(site.inbox), site.options)
+    speeds = segment_speeds(reports, 50, windowing=EventClock(site.options).tumble)
+    fastest = fastest_vehicle(speeds).select("window_start", "vid", "avg_speed")
+    site.deliver([report(9, vid=1, speed=70), report(5, vid=2, speed=70), report(3600, vid=3)])
+    StreamJob(spark, site.options, {"fastest": append_to(fastest, site.output, "csv")}).finish()
+    assert lines_in(site.output) == ["0,2,70", "3600,3,60"]
+
+
 def test_absurd_times_do_not_fail_a_stream(spark, site):
     times = [-(2**63), -(10**15), 0, 10**15, BIGINT_MAX]
     site.deliver(exits(*times))
