@@ -18,7 +18,7 @@ from milepost.functions.lines import EXIT_LANE_LAYOUT, SEGMENT_LAYOUT, SPEEDERS_
 from milepost.functions.predicates import in_section, on_exit_lane
 from milepost.road import Section
 from milepost.session import cached
-from milepost.sources.folders import require_apart
+from milepost.sources.folders import materialize, require_apart
 from milepost.sources.sinks import rejects_folder, write_csv, write_table
 from milepost.sources.text import parse_lines, read_lines, require_readable
 
@@ -101,12 +101,10 @@ def run_segment_report(
 ) -> None:
     """Write both the segment's hourly vehicle speeds and its fastest vehicles from one reading."""
     outputs = [speeds_path, fastest_path]
-    with (
-        _screened(
-            spark, input_path, outputs, SEGMENT_LAYOUT, _on(segment), strict, rejects_path
-        ) as reports,
-        cached(segment_speeds(reports, segment)) as speeds,
-    ):
+    with _screened(
+        spark, input_path, outputs, SEGMENT_LAYOUT, _on(segment), strict, rejects_path
+    ) as reports:
+        speeds = materialize(segment_speeds(reports, segment), "segment-speeds")
         write_csv(speeds.select(*SPEED_COLUMNS), speeds_path)
         write_csv(fastest_vehicle(speeds).select(*SPEED_COLUMNS), fastest_path)
 

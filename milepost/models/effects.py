@@ -10,11 +10,9 @@ from milepost.functions.predicates import present
 from milepost.operators.joins import fits_broadcast
 from milepost.operators.windows import tumble
 from milepost.road import ROAD_SEGMENT
-from milepost.session import cached
+from milepost.session import cached, partitions_for
 from milepost.sources.folders import materialize
 
-_CELL = ["window_start", *ROAD_SEGMENT]
-
 # Prepares a table of estimates for its join with the visits.
 _Sharing = Callable[[DataFrame], DataFrame]
 
@@ -31,16 +29,23 @@ def driver_speed_effects(
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    visits = materialize(
+    place = ["window_start", *ROAD_SEGMENT]
+    visits = _stored(
         tumble(flow_reports(reports, min_speed=1).where(present("vid")), window_seconds)
-        .groupBy("vid", *_CELL)
-        .agg(F.count("*").alias("n"), F.sum("speed").alias("speed_sum")),
-        "visits",
+        .groupBy("vid", *place)
+        .agg(F.count("*").alias("n"), F.sum("speed").alias("speed_sum"))
+    )
+    cells = _stored(
+        visits.groupBy(place)
+        .agg((F.sum("speed_sum") / F.sum("n")).alias("base"))
+        .withColumn("cell", F.monotonically_increasing_id())
     )
-    bases = _stored(_bases(visits.withColumn("speed_factor", F.lit(1.0))))
-    if not fits_broadcast(bases):
+    bases = cells.select("cell", "base")
+    if not fits_broadcast(cells):
+        visits = _stored(visits.join(cells, place).drop(*place, "base"))
         return _alternate(visits, bases, sweeps, _stored, _stored)
-    with cached(visits.repartition("vid")) as by_vehicle:
+    numbered = visits.join(F.broadcast(cells), place).drop(*place, "base")
+    with cached(numbered.repartition(partitions_for(visits), "vid")) as by_vehicle:
         factors = _alternate(
             by_vehicle,
             F.broadcast(bases),
@@ -54,24 +59,18 @@ def driver_speed_effects(
 def _alternate(
     visits: DataFrame, bases: DataFrame, sweeps: int, share_bases: _Sharing, share_factors: _Sharing
 ) -> DataFrame:
+    total, count = F.sum("speed_sum"), F.sum("n")
+    factor = (total / F.sum(F.col("n") * F.col("base"))).alias("speed_factor")
+    base = (total / F.sum(F.col("n") * F.col("speed_factor"))).alias("base")
     for _ in range(sweeps - 1):
-        factors = _factors(visits.join(bases, _CELL)).select("vid", "speed_factor")
-        bases = share_bases(_bases(visits.join(share_factors(factors), "vid")))
-    return _factors(visits.join(bases, _CELL))
-
-
-def _bases(visits: DataFrame) -> DataFrame:
-    base = F.sum("speed_sum") / F.sum(F.col("n") * F.col("speed_factor"))
-    return visits.groupBy(*_CELL).agg(base.alias("base"))
-
-
-def _factors(visits: DataFrame) -> DataFrame:
-    return visits.groupBy("vid").agg(
-        F.sum("n").alias("n_reports"),
-        (F.sum("speed_sum") / F.sum("n")).alias("avg_speed"),
-        (F.sum("speed_sum") / F.sum(F.col("n") * F.col("base"))).alias("speed_factor"),
+        factors = share_factors(visits.join(bases, "cell").groupBy("vid").agg(factor))
+        bases = share_bases(visits.join(factors, "vid").groupBy("cell").agg(base))
+    return (
+        visits.join(bases, "cell")
+        .groupBy("vid")
+        .agg(count.alias("n_reports"), (total / count).alias("avg_speed"), factor)
     )
 
 
-def _stored(estimates: DataFrame) -> DataFrame:
-    return materialize(estimates, "estimates")
+def _stored(rows: DataFrame) -> DataFrame:
+    return materialize(rows, "speed-effects")

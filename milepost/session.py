@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS_LOCK = threading.RLock()
 
+_FEWEST_ROWS_PER_TASK = 50_000
+_MOST_ROWS_PER_TASK = 20_000_000
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -49,6 +52,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def partitions_for(stored: DataFrame) -> int:
+    """A number of partitions for caches and streaming state, which Spark cannot resize by itself.
+
+    Small tables get a few, larger ones every core, and the largest as many as keep a task small.
+    """
+    n_rows = stored.count()
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. What a lost executor held is computed again."""

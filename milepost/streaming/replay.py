@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import present
+from milepost.session import partitions_for
 from milepost.sources import folders
 from milepost.sources.tables import FEED_SCHEMA
 from milepost.sources.text import write_lines
@@ -21,7 +22,6 @@ from milepost.streaming.job import StreamJob, StreamOptions
 # Builds the job from the path of its input and its options.
 JobFactory = Callable[[str, StreamOptions], StreamJob]
 
-_ROWS_PER_STATE_PARTITION = 10_000_000
 _FILES_PER_CORE = 16
 
 
@@ -100,12 +100,8 @@ def _scratch(spark: SparkSession) -> Iterator[str]:
 
 
 def _options(recording: DataFrame) -> StreamOptions:
-    spark = recording.sparkSession
-    needed = recording.count() // _ROWS_PER_STATE_PARTITION
-    return StreamOptions(
-        checkpoint=folders.work_folder(spark, "checkpoint"),
-        state_partitions=max(spark.sparkContext.defaultParallelism, needed),
-    )
+    checkpoint = folders.work_folder(recording.sparkSession, "checkpoint")
+    return StreamOptions(checkpoint, state_partitions=partitions_for(recording))
 
 
 def _lossless_allowance(
