@@ -15,7 +15,7 @@ from milepost.sources.sinks import (
     write_table,
 )
 from milepost.sources.tables import REPORT_SCHEMA
-from milepost.sources.text import parse_lines, require_readable
+from milepost.sources.text import bad_lines, fail_on_any, parse_lines
 
 _ORIGIN = "line_id bigint, file_name string"
 LOADED_SCHEMA = f"{_ORIGIN}, {REPORT_SCHEMA}, hour_start bigint"
@@ -47,14 +47,13 @@ def ingest_lines(lines: DataFrame, output_path: str, *, strict: bool = False) ->
     `BadLineError` before anything is written.
     """
     if strict:
-        require_readable(parse_lines(lines, WHOLE_REPORT))
+        fail_on_any(bad_lines(lines, WHOLE_REPORT))
     write_by_outcome(sort_lines(lines), output_path, ["hour_start"])
 
 
 def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:
     """Replace a table of just the lines that cannot be loaded, without loading the others."""
-    line = F.col("raw_line")
-    faults = lines.where(~WHOLE_REPORT.accepts(line)).withColumn("fault", line_fault(line))
+    faults = bad_lines(lines, WHOLE_REPORT).withColumn("fault", line_fault(F.col("raw_line")))
     return write_table(faults.select("line_id", "file_name", "fault.*", "raw_line"), output_path)
 
 

@@ -20,7 +20,7 @@ from milepost.road import Section
 from milepost.session import cached
 from milepost.sources.folders import materialize, require_apart
 from milepost.sources.sinks import rejects_folder, write_csv, write_table
-from milepost.sources.text import parse_lines, read_lines, require_readable
+from milepost.sources.text import fail_on_any, parse_lines, read_lines
 
 SPEED_COLUMNS = ("vid", "xway", "avg_speed")
 
@@ -136,7 +136,8 @@ def _screened(
         .withColumns({name: F.when(bad, F.col(name)) for name in evidence})
     )
     with cached(needed):
+        rejected = needed.where(bad).select(evidence)
         if strict:
-            require_readable(needed)
+            fail_on_any(rejected)
         yield needed.where(~bad).select(*layout.fields)
-        write_table(needed.where(bad).select(evidence), rejects_path or rejects_folder(outputs[0]))
+        write_table(rejected, rejects_path or rejects_folder(outputs[0]))

@@ -7,6 +7,7 @@ from milepost.functions.lines import LineLayout, split_fields
 from milepost.operators.joins import broadcast_if_small
 from milepost.sources.folders import materialize
 
+_COMPLAINT = "unreadable line in %s: '%s'"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # monotonically_increasing_id() counts a task's rows in its low 33 bits.
@@ -74,8 +75,7 @@ def parse_lines(lines: DataFrame, layout: LineLayout, strict: bool = False) -> D
     line = F.col("raw_line")
     texts = F.when(layout.accepts(line), split_fields(line))
     if strict:
-        message = F.format_string("unreadable line in %s: '%s'", "file_name", line)
-        texts = texts.otherwise(F.raise_error(message))
+        texts = texts.otherwise(F.raise_error(F.format_string(_COMPLAINT, "file_name", line)))
     # Filters cannot be pushed through a generator, so each line is checked and split only once,
     # however many of its fields are tested afterwards.
     return (
@@ -85,8 +85,13 @@ def parse_lines(lines: DataFrame, layout: LineLayout, strict: bool = False) -> D
     )
 
 
-def require_readable(parsed: DataFrame) -> None:
-    """Raise `BadLineError` if any of the parsed lines is not readable."""
-    bad = parsed.where(~F.col("readable")).select("file_name", "raw_line").first()
-    if bad is not None:
-        raise BadLineError(f"unreadable line in {bad.file_name}: {bad.raw_line!r}")
+def bad_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
+    """The lines that lack one of the layout's fields."""
+    return lines.where(~layout.accepts(F.col("raw_line")))
+
+
+def fail_on_any(bad: DataFrame) -> None:
+    """Raise `BadLineError` with one of the bad lines, if there are any."""
+    example = bad.select("file_name", "raw_line").first()
+    if example is not None:
+        raise BadLineError(_COMPLAINT % tuple(example))

@@ -12,7 +12,7 @@ from milepost.functions.lines import EXIT_LANE_LAYOUT
 from milepost.road import MINUTE, ROAD_SEGMENT, Section
 from milepost.sources.folders import require_apart
 from milepost.sources.sinks import rejects_folder
-from milepost.sources.text import parse_lines
+from milepost.sources.text import bad_lines, parse_lines
 from milepost.streaming.clock import EventClock, report_time
 from milepost.streaming.job import (
     StreamJob,
@@ -57,11 +57,12 @@ def raw_exit_lane_usage_job(
     output. With ``strict`` the first of them fails the stream instead.
     """
     require_apart(spark, input_path, output_path, rejects_path)
-    parsed = parse_lines(arriving_lines(spark, input_path, options), EXIT_LANE_LAYOUT, strict)
-    usage = exit_lane_usage(parsed, windowing=EventClock(options).tumble)
+    lines = arriving_lines(spark, input_path, options)
+    reports = parse_lines(lines, EXIT_LANE_LAYOUT, strict)
+    usage = exit_lane_usage(reports, windowing=EventClock(options).tumble)
     writers = {"usage": append_to(usage, output_path, "csv")}
     if not strict:
-        bad = parsed.where(~F.col("readable")).select("file_name", "raw_line")
+        bad = bad_lines(lines, EXIT_LANE_LAYOUT)
         writers["rejects"] = append_to(bad, rejects_path or rejects_folder(output_path))
     return StreamJob(spark, options, writers, _PROMPT_WATERMARK)
 

@@ -19,7 +19,7 @@ from milepost.sources.tables import FEED_SCHEMA, REPORT_SCHEMA
 from milepost.streaming import feed, leaderboard, vehicles, windowed
 from milepost.streaming.clock import EventClock
 from milepost.streaming.job import StreamJob, StreamOptions, append_to, arriving_rows
-from milepost.streaming.replay import backfill
+from milepost.streaming.replay import backfill, replay_by_delivery
 from tests.awkward import BIGINT_MAX, awkward_tables, write_rows
 from tests.support import assert_matches_sql, lines_in, report, rows_of
 
@@ -229,6 +229,12 @@ def test_a_report_passes_at_once_and_only_once(spark, site, monkeypatch, broadca
     assert passed() == [(0, 1), (0, None), (10**6, 60)]
 
 
+def test_the_change_log_is_the_same_with_one_delivery_per_batch(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(streams, "replay_with_restart", replay_by_delivery)
+    log = streams.stream_fastest_vehicle(spark, awkward_dir)
+    assert_matches_sql(log, awkward_dir, streams.STREAM_FASTEST_VEHICLE_SQL)
+
+
 def test_a_leader_whose_mean_falls_is_overtaken(spark, site, monkeypatch):
     board, log = f"{site.output}/board", f"{site.output}/log"
     options = replace(site.options, max_files_per_batch=1)
