@@ -4,7 +4,7 @@ Every row lists the deliveries counted in it, so no delivery is counted twice ev
 before it has updated the ledger. The ledger spares later runs from reading merged deliveries.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import on_exit_lane, present
@@ -26,7 +26,7 @@ def update_exit_usage(reports: DataFrame, table_path: str) -> None:
     counted = on_exit_lane() & present("time_s", "xway")
     # All other reports fall into one group per delivery, so the ledger needs no scan of its own.
     counts = (
-        reports.where(~F.col("delivery_no").isin(merged_deliveries(spark, table_path)))
+        reports.where(~_delivered_in(merged_deliveries(spark, table_path)))
         .groupBy(
             "delivery_no",
             F.when(counted, floor_to("time_s", HOUR)).alias("window_start"),
@@ -40,9 +40,9 @@ def update_exit_usage(reports: DataFrame, table_path: str) -> None:
 
 
 def merged_deliveries(spark: SparkSession, table_path: str) -> list[int]:
-    """The numbers in the ledger. As literals they let a scan skip the data of those deliveries."""
+    """The delivery numbers in the ledger, ascending."""
     ledger = read_back(spark, _ledger(table_path), "delivery_no int")
-    return sorted(row.delivery_no for row in ledger.collect())
+    return sorted({row.delivery_no for row in ledger.collect()})
 
 
 def stored_exit_usage(spark: SparkSession, table_path: str) -> DataFrame:
@@ -66,6 +66,15 @@ def _ledger(path: str) -> str:
     return f"{path}/ledger"
 
 
+def _delivered_in(deliveries: list[int]) -> Column:
+    """A filter of literals, mostly one range, by which a scan can skip files and row groups."""
+    if not deliveries:
+        return F.lit(False)
+    first, delivery = deliveries[0], F.col("delivery_no")
+    unbroken = sum(number == first + index for index, number in enumerate(deliveries))
+    return delivery.between(first, first + unbroken - 1) | delivery.isin(deliveries[unbroken:])
+
+
 def _merged(stored: DataFrame, counts: DataFrame) -> DataFrame:
     counted = stored.select("window_start", "xway", F.explode("deliveries").alias("delivery_no"))
     additions = (

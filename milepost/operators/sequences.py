@@ -76,11 +76,12 @@ def fill_forward(cells: DataFrame, keys: Sequence[str], step: int, max_age: int)
     """
     start = F.col("window_start")
     following = F.lead(start).over(Window.partitionBy(*keys).orderBy(start))
-    oldest = F.least(F.try_subtract(following, start) - step, F.lit(max_age))
+    oldest = F.least(F.try_subtract(following, start) - 1, F.lit(max_age))
     return (
         cells.withColumn("oldest", oldest)
         .withColumn("age_seconds", F.explode(F.sequence(F.lit(0), F.col("oldest"), F.lit(step))))
-        .withColumn("window_start", start + F.col("age_seconds"))
+        .withColumn("window_start", F.try_add(start, "age_seconds"))
+        .where(start.isNotNull())
         .drop("oldest")
     )
 

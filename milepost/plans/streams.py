@@ -13,6 +13,10 @@ from milepost.sources.tables import REPORT_SCHEMA, read_reports, read_table, tab
 from milepost.streaming import feed, leaderboard, vehicles, windowed
 from milepost.streaming.replay import backfill, replay_by_delivery, replay_with_restart
 
+# A replay copies its recording, so it is given only the columns that the job reads.
+_EXIT_COLUMNS = ["delivery_no", "time_s", "xway", "lane"]
+_SEGMENT_COLUMNS = ["delivery_no", "time_s", "vid", "speed", "xway", "seg"]
+
 
 def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exit-lane reports per expressway and hour, counted as raw report files arrive."""
@@ -66,7 +70,7 @@ def stream_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of one stream: the watched segment's hourly speeds and its fastest vehicles."""
     output = work_folder(spark, "segment-report")
     replay_with_restart(
-        read_reports(spark, data_dir),
+        read_reports(spark, data_dir).select(_SEGMENT_COLUMNS),
         lambda inbox, options: windowed.segment_report_job(
             spark, inbox, f"{output}/speeds", f"{output}/fastest", options, WATCHED_SEGMENT
         ),
@@ -91,7 +95,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly exit-lane counts with no allowance for lateness, one delivery at a time."""
     output = work_folder(spark, "punctual-usage")
     replay_by_delivery(
-        read_reports(spark, data_dir),
+        read_reports(spark, data_dir).select(_EXIT_COLUMNS),
         lambda inbox, options: windowed.exit_lane_usage_job(spark, inbox, output, options),
         lateness_seconds=0,
     )
@@ -143,7 +147,7 @@ def stream_fastest_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the live board of fastest vehicles, delivery by delivery."""
     output = work_folder(spark, "leaderboard")
     replay_with_restart(
-        read_reports(spark, data_dir),
+        read_reports(spark, data_dir).select(_SEGMENT_COLUMNS),
         lambda inbox, options: leaderboard.fastest_vehicle_job(
             spark, inbox, f"{output}/board", f"{output}/log", options, WATCHED_SEGMENT
         ),

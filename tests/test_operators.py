@@ -83,6 +83,13 @@ def test_fill_forward_stops_at_the_next_row_and_at_the_age_limit(spark):
     ]
 
 
+def test_fill_forward_stays_within_bigint(spark):
+    starts = [-(2**63), -(2**63) + 8, 2**63 - 8]
+    cells = spark.createDataFrame([(0, start) for start in starts], "key int, window_start bigint")
+    filled = fill_forward(cells, ["key"], step=10, max_age=10)
+    assert [row[1] for row in rows_of(filled)] == sorted([*starts, -(2**63) + 18])
+
+
 def test_earlier_max_crosses_blocks_and_skips_peers(spark):
     rng = random.Random(0)
     rows = [(at, at + rng.randrange(40)) for at in rng.choices(range(-80, 80), k=120)]
