@@ -12,6 +12,7 @@ from milepost.functions.predicates import in_traffic, present
 from milepost.functions.values import known_class
 from milepost.models.result import ModelResult
 from milepost.road import ROAD_SEGMENT, VEHICLE_CLASSES
+from milepost.session import partitions_for
 from milepost.sources.folders import materialize
 
 STYLE_FEATURES = ("avg_speed", "speed_sd", "avg_lane")
@@ -140,7 +141,9 @@ def _classify(fleet: DataFrame, seed: int) -> DataFrame:
     classes = F.lit(list(VEHICLE_CLASSES))
     labelled = training.withColumn("label", F.array_position(classes, F.col("declared_class")) - 1)
     forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=4, seed=seed)
-    predicted = forest.fit(labelled).transform(fleet)
+    # The forest draws its samples by position, so a fixed layout makes it reproducible.
+    laid_out = labelled.repartition(partitions_for(training), "vid").sortWithinPartitions("vid")
+    predicted = forest.fit(laid_out).transform(fleet)
     return predicted.withColumns(
         {
             "predicted_class": F.get(classes, F.col("prediction").cast("int")),

@@ -24,6 +24,7 @@ def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_with_restart(
         read_table(spark, data_dir, "report_lines"),
         lambda inbox, options: windowed.raw_exit_lane_usage_job(spark, inbox, output, options),
+        time=F.substring_index("raw_line", ",", 1).try_cast("bigint"),
         as_text=True,
     )
     return read_back(spark, output, windowed.EXIT_USAGE_SCHEMA, "csv")
@@ -74,6 +75,7 @@ def stream_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda inbox, options: windowed.segment_report_job(
             spark, inbox, f"{output}/speeds", f"{output}/fastest", options, WATCHED_SEGMENT
         ),
+        time=F.col("time_s"),
     )
     speeds, fastest = (
         read_back(spark, f"{output}/{name}", windowed.SEGMENT_SPEED_SCHEMA, "csv").select(

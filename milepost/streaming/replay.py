@@ -43,18 +43,19 @@ def backfill(
     build(path, options).finish()
 
 
-def replay_with_restart(recording: DataFrame, build: JobFactory, *, as_text: bool = False) -> None:
+def replay_with_restart(
+    recording: DataFrame, build: JobFactory, *, time: Column | None = None, as_text: bool = False
+) -> None:
     """Feed a job the earlier half of the deliveries, stop it, and finish the rest in a new run.
 
-    The job gets the smallest lateness allowance under which no report is dropped. The recording is
-    typed reports or archived lines; with ``as_text`` the lines arrive as raw text files.
+    The recording is typed reports or archived lines; with ``as_text`` the lines arrive as raw text
+    files. Given the rows' event ``time``, the job gets the smallest lateness allowance under which
+    nothing is dropped. Otherwise its windows, if it has any, stay open until the end.
     """
     late = F.col("delivery_no") > delivery_cuts(recording, parts=2)[0]
-    if "time_s" in recording.columns:
-        time = F.col("time_s")
-    else:
-        time = F.substring_index("raw_line", ",", 1).try_cast("bigint")
-    allowance = _lossless_allowance(recording, time, late, ties_split=False)
+    allowance = None
+    if time is not None:
+        allowance = _lossless_allowance(recording, time, late, ties_split=False)
     options = replace(_options(recording), lateness_seconds=allowance)
     runs = {"early": (~late, StreamJob.catch_up), "late": (late, StreamJob.finish)}
     with _scratch(recording.sparkSession) as inbox:

@@ -117,6 +117,8 @@ def segment_report_job(
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
         speeds = held(batch, options)
+        if speeds.isEmpty():
+            return
         for rows, path in ((speeds, speeds_path), (fastest_vehicle(speeds), fastest_path)):
             writer = rows.select(_SEGMENT_SPEED_COLUMNS).write
             writer.csv(batch_folder(path, batch_id), mode="overwrite")

@@ -20,6 +20,12 @@ def feed(spark, reports):
     return spark.createDataFrame(reports, FEED_SCHEMA)
 
 
+def archive(spark, texts):
+    """Raw lines as the numbered lines of one file."""
+    rows = [(number, "file.csv", text) for number, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "line_id bigint, file_name string, raw_line string")
+
+
 def rows_of(frame):
     """The rows as tuples, in a fixed order."""
     return sorted(map(tuple, frame.collect()), key=_order)

@@ -9,8 +9,8 @@ from milepost.jobs.report_store import stored_reports
 from milepost.plans.amendments import EXIT_LANE_USAGE_INCREMENTAL_SQL, REPORT_CORRECTIONS_MERGE_SQL
 from milepost.plans.usage import LANE_USAGE_SHARES_SQL
 from milepost.streaming.job import StreamJob
+from tests.sample import EXIT_USAGE, FASTEST, REPORTS, SPEEDERS, SPEEDS
 from tests.support import assert_matches_sql, lines_in, rows_of
-from tests.test_raw_files import EXIT_USAGE, FASTEST, REPORTS, SPEEDERS, SPEEDS
 
 SECTION = "--window-seconds 1800 --start-segment 10 --end-segment 12 --speed-limit 60"
 
@@ -18,7 +18,7 @@ SECTION = "--window-seconds 1800 --start-segment 10 --end-segment 12 --speed-lim
 @pytest.fixture
 def run(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    # The last line is deliberately cut short.
+    # The last line is made up for the test and deliberately cut short.
     (tmp_path / "in" / "reports.csv").write_text(REPORTS + "1,2\n")
 
     def run_command(command, source="in", output="out"):

@@ -11,12 +11,7 @@ from milepost.jobs.ingest import sort_lines
 from milepost.road import REPORT_FIELDS, REPORT_TYPES
 from milepost.session import session_settings
 from milepost.sources.text import parse_lines, read_lines, read_numbered_lines, write_lines
-from tests.support import rows_of
-
-
-def as_lines(spark, texts):
-    rows = [(number, "f", text) for number, text in enumerate(texts)]
-    return spark.createDataFrame(rows, "line_id bigint, file_name string, raw_line string")
+from tests.support import archive, rows_of
 
 
 def verdict(line):
@@ -37,7 +32,7 @@ def verdict(line):
 
 
 def assert_sorted_right(spark, texts):
-    lines = sort_lines(as_lines(spark, texts))
+    lines = sort_lines(archive(spark, texts))
     actual = rows_of(lines.select("line_id", *REPORT_FIELDS, "reason", "bad_field"))
     assert actual == [(number, *verdict(text)) for number, text in enumerate(texts)]
 
@@ -80,7 +75,7 @@ def test_damaged_lines(spark, texts):
 
 def test_a_job_needs_only_its_own_fields(spark):
     texts = ["1,x,y,0,04", "1,1,50,0,4,0,11,0,9,9", "1,1,50,0", ",1,50,0,4", ""]
-    parsed = parse_lines(as_lines(spark, texts), EXIT_LANE_LAYOUT)
+    parsed = parse_lines(archive(spark, texts), EXIT_LANE_LAYOUT)
     assert rows_of(parsed.select("line_id", "readable", "lane")) == [
         (0, True, 4),
         (1, True, 4),
@@ -93,13 +88,13 @@ def test_a_job_needs_only_its_own_fields(spark):
 def test_only_the_speed_of_the_speeder_job_may_have_a_fraction(spark):
     speeds = [" +65.50 ", "-0.25", "65.", ".5", "6.5e1", "2147483648.0"]
     texts = [f"1,1,{speed},0,x,0,50" for speed in speeds] + ["1,1,65,0,x,0,50.0"]
-    parsed = parse_lines(as_lines(spark, texts), SPEEDERS_LAYOUT).where("readable")
+    parsed = parse_lines(archive(spark, texts), SPEEDERS_LAYOUT).where("readable")
     assert rows_of(parsed.select("line_id", "speed")) == [(0, 65.5), (1, -0.25)]
 
 
 def test_unpacked_lines_read_back_unchanged(spark, tmp_path):
     texts = ["\N{BYTE ORDER MARK}1,2"] * 9 + ["", "  ", 'a"b\\', "x" * 20_000]
-    write_lines(as_lines(spark, texts), str(tmp_path / "files"))
+    write_lines(archive(spark, texts), str(tmp_path / "files"))
     read = read_lines(spark, str(tmp_path / "files"))
     assert sorted(row.raw_line for row in read.collect()) == sorted(texts)
 

@@ -14,8 +14,7 @@ from milepost.plans.loading import BAD_LINE_QUARANTINE_SQL
 from milepost.sources import folders, upsert
 from milepost.sources.tables import CORRECTION_SCHEMA, read_reports, read_table
 from milepost.sources.text import BadLineError
-from tests.support import assert_matches_sql, feed, report, rows_of
-from tests.test_lines import as_lines
+from tests.support import archive, assert_matches_sql, feed, report, rows_of
 
 
 class Crash(Exception):
@@ -32,10 +31,10 @@ def test_every_line_is_loaded_or_quarantined(spark, awkward_dir, tmp_path):
 
 
 def test_a_second_ingest_replaces_table_and_quarantine(spark, tmp_path):
-    ingest.ingest_lines(as_lines(spark, ["0,1,1,1,1,1,1,1", "made-up bad line"]), str(tmp_path))
-    ingest.ingest_lines(as_lines(spark, ["-1,2,1,1,1,1,1,1"]), str(tmp_path))
+    ingest.ingest_lines(archive(spark, ["0,1,1,1,1,1,1,1", "made-up bad line"]), str(tmp_path))
+    ingest.ingest_lines(archive(spark, ["-1,2,1,1,1,1,1,1"]), str(tmp_path))
     with pytest.raises(BadLineError):
-        ingest.ingest_lines(as_lines(spark, ["made-up bad line"]), str(tmp_path), strict=True)
+        ingest.ingest_lines(archive(spark, ["made-up bad line"]), str(tmp_path), strict=True)
     assert [path.name for path in tmp_path.glob("outcome=*/*")] == ["hour_start=-3600"]
     assert rows_of(ingest.loaded_reports(spark, str(tmp_path)).select("vid")) == [(2,)]
     assert ingest.quarantined_lines(spark, str(tmp_path)).isEmpty()
@@ -160,7 +159,8 @@ def test_merged_deliveries_are_not_read_again(spark, tmp_path):
         delivery.write.parquet(source, mode="append", partitionBy="delivery_no")
         exit_usage_table.update_exit_usage(spark.read.schema(delivery.schema).parquet(source), path)
         for file in Path(source).rglob("part-*"):
-            file.write_text("deliberately corrupted, so that reading it fails")
+            # Corruption made up for the test, so that reading the file again would fail.
+            file.write_text("not Parquet")
     assert rows_of(exit_usage_table.stored_exit_usage(spark, path)) == [(0, 0, 0, 2, 2, 1)]
 
 

@@ -169,7 +169,7 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, site):
 
 
 def test_bad_lines_are_set_aside_or_fail_a_strict_stream(spark, site, tmp_path):
-    # The second line is deliberately corrupted, and is not on the exit lane.
+    # Made up for the test: the second line is corrupted, and is not on the exit lane.
     (site.inbox / "a.csv").write_text("7,1,50,0,4\nx,1,50,0,1\n")
     windowed.raw_exit_lane_usage_job(spark, *site.paths()).finish()
     assert lines_in(site.output) == ["0,7,0,4,1"]
