@@ -14,8 +14,6 @@ _MOST_ROWS_PER_TASK = 20_000_000
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # A task writes to a few hours at a time, and can do so without first sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With one class loader, streams share generated code instead of each compiling its own.

@@ -57,9 +57,10 @@ def test_invalid_reports_are_quarantined_with_their_fields(spark, tmp_path):
 
 def test_exported_files_are_in_time_order_within_their_hour(spark, awkward_dir, tmp_path):
     cleaning.export_reports(feed(spark, [report(360_000)]), str(tmp_path))
-    cleaning.export_reports(read_reports(spark, awkward_dir).repartition(3), str(tmp_path))
+    many_hours = read_reports(spark, awkward_dir).withColumn("time_s", F.col("time_s") * 7)
+    cleaning.export_reports(many_hours.repartition(3), str(tmp_path))
     files = list(tmp_path.rglob("part-*.csv"))
-    assert len(files) > 3
+    assert len(files) > 60
     assert not (tmp_path / "hour_start=360000").exists()
     for file in files:
         times = [int(line.split(",")[0]) for line in file.read_text().splitlines()]
