@@ -33,13 +33,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join rows to a summary that has one row per key, whose ``weight`` counts those rows.
+    """Join rows to a summary that has one row per key, whose ``weight`` counts those rows.
 
     The heaviest keys, a bounded number, are broadcast, so their rows are never shuffled. The others
     go through a shuffle join, in which no key is heavier than those. Both sides are read more than
-    once.
+    once. ``how`` is "inner" or "left".
     """
     keys = list(keys)
     hot = (
@@ -48,4 +48,4 @@ def join_summary(
         .limit(MAX_HOT_KEYS)
     )
     ordinary = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
-    return rows.join(F.broadcast(hot), keys).unionByName(ordinary.join(summary, keys))
+    return rows.join(F.broadcast(hot), keys).unionByName(ordinary.join(summary, keys, how))
