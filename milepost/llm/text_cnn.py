@@ -12,6 +12,7 @@ from milepost.llm.words import HashedWords
 
 N_BUCKETS = 2**17
 FILTER_WIDTHS = (1, 2, 3)
+UNEXPLAINED = 0.1
 
 _DIMENSIONS = 8
 _FILTERS_PER_WIDTH = 8
@@ -22,11 +23,12 @@ _TAPS = np.arange(_SPAN * _DIMENSIONS) < _DIMENSIONS * np.repeat(
     FILTER_WIDTHS, _FILTERS_PER_WIDTH
 ).reshape(-1, 1)
 
-_TEXTS_PER_STEP = 24
-_WORD_DROPOUT = 0.2
-_DENSE_RATE = 0.01
+_TEXTS_PER_STEP = 16
+_CLEAN_TEXTS_JOINED = 12
+_WORD_DROPOUT = 0.1
+_DENSE_RATE = 0.005
 _EMBEDDING_RATE = 0.3
-_EMBEDDING_DECAY = 0.004
+_EMBEDDING_DECAY = 0.002
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,18 +72,21 @@ class TextCnn:
 
         examples = []
         for features, codes, offsets in parts:
-            rows = network._rows(features)
+            rows = network.rows_of(features)
             examples += [(rows, codes[start:end]) for start, end in pairwise(offsets)]
         chances = np.sqrt(1 / np.bincount(labels))[labels]
         draws = random.choice(len(labels), (n_steps, _TEXTS_PER_STEP), p=chances / chances.sum())
+        fillers = random.choice(np.flatnonzero(labels == 0), (n_steps, _CLEAN_TEXTS_JOINED))
         optimiser = Adam(network.weights)
         for step, chosen in enumerate(draws):
             batch = [
                 rows.take(codes[random.random(len(codes)) >= _WORD_DROPOUT], axis=1)
-                for rows, codes in (examples[index] for index in chosen)
+                for rows, codes in (examples[index] for index in (*chosen, *fillers[step]))
             ]
-            offsets = offsets_of([rows.shape[1] for rows in batch])
-            dense, rows, d_rows = network.gradients(np.hstack(batch), offsets, labels[chosen])
+            # Maxima rise with length. One example of many clean texts shows that this means nothing.
+            offsets = offsets_of([rows.shape[1] for rows in batch])[[*range(len(chosen) + 1), -1]]
+            targets = np.append(labels[chosen], 0)
+            dense, rows, d_rows = network.gradients(np.hstack(batch), offsets, targets)
             pace = min(1, 2 * (1 - step / n_steps))
             optimiser.step(dense, _DENSE_RATE * pace)
             network.embeddings *= 1 - _EMBEDDING_DECAY * pace
@@ -117,7 +122,7 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
         features, codes, offsets = word_features(texts)
-        vectors = self.embeddings.take(self._rows(features), axis=0).sum(0)
+        vectors = self.embeddings.take(self.rows_of(features), axis=0).sum(0)
         slots, bounds = _padded(codes, offsets)
         responses = self.weights["filters"] @ _windows(vectors, slots).T
         peaks = np.maximum.reduceat(responses, bounds.ravel(), axis=1)[:, ::2].T
@@ -126,7 +131,11 @@ class TextCnn:
     def gradients(
         self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray
     ) -> tuple[Weights, np.ndarray, np.ndarray]:
-        """The gradient of the mean cross-entropy: of the dense weights, and by embedding row."""
+        """The gradient of the mean cross-entropy: of the dense weights, and by embedding row.
+
+        Label 1 is taken to have the probability ``score + UNEXPLAINED * (1 - score)``. A text that
+        is mislabelled, or lost its telling word to dropout, is then not learned by heart.
+        """
         slots, bounds = _padded(np.arange(rows.shape[1]), offsets)
         windows = _windows(self.embeddings.take(rows, axis=0).sum(0), slots)
         filters = self.weights["filters"]
@@ -134,7 +143,8 @@ class TextCnn:
         winners = np.stack([start + responses[:, start:end].argmax(1) for start, end in bounds])
         pooled, scores = self._classify(responses[np.arange(len(filters)), winners])
 
-        d_logits = ((scores - labels) / len(labels)).astype(filters.dtype)
+        explained = 1 - labels * UNEXPLAINED / (scores + UNEXPLAINED * (1 - scores))
+        d_logits = ((scores - labels) * explained / len(labels)).astype(filters.dtype)
         d_peaks = np.outer(d_logits, self.weights["output"]) * (pooled > 0)
         dense = {
             "filters": np.einsum("tf,tfi->fi", d_peaks, windows[winners]) * _TAPS,
@@ -148,7 +158,8 @@ class TextCnn:
         is_trained = touched < N_BUCKETS
         return dense, touched[is_trained], d_words[np.nonzero(is_trained)[1]]
 
-    def _rows(self, features: np.ndarray) -> np.ndarray:
+    def rows_of(self, features: np.ndarray) -> np.ndarray:
+        """The embedding row of each feature: its bucket, or the zero row if that is another's."""
         buckets = (features % N_BUCKETS).astype(np.int32)
         return np.where(self.tags[buckets] == features, buckets, N_BUCKETS)
 
@@ -190,6 +201,8 @@ def _evidence(parts: list, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features, n_texts = features[is_kept], n_texts[is_kept]
     marked = np.sort(flat[np.repeat(labels == 1, sizes)])
     n_marked = np.searchsorted(marked, features, "right") - np.searchsorted(marked, features)
+    # One marked text is left out, so that no text can vouch for its own rare words.
+    n_marked, n_texts = np.maximum(n_marked - 1, 0), n_texts - 1
     spread = 2 * np.sqrt(n_marked * (n_texts - n_marked) / n_texts + 1)
     share = (n_marked + 2 - spread) / (n_texts + 4)
     base_rate = len(marked) / (len(flat) + 1)
