@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import list_array, owners
-from milepost.llm.frames import as_struct, with_text_fields
+from milepost.llm.frames import as_struct, store_numbered, with_text_fields
 from milepost.llm.tiling import greedy_tiles
 from milepost.llm.words import HashedWords, RollingHash, scramble
 from milepost.operators.joins import broadcast_if_small
@@ -90,14 +90,14 @@ def _search(
         partial(_item_fields, min_match=min_match),
         "item_words array<bigint>, seeds array<bigint>",
     )
-    items = _numbered(items.drop("text"), "item_no")
+    items = store_numbered(items.drop("text"), "item_no")
     seed_filter = texts.sparkSession.sparkContext.broadcast(_seed_filter(items))
     excerpts = with_text_fields(
         texts,
         lambda batch: _excerpt_fields(batch, seed_filter.value, min_match),
         "seeds array<bigint>, words array<bigint>, positions array<int>",
     )
-    excerpts = _numbered(excerpts.drop("text"), "row_no")
+    excerpts = store_numbered(excerpts.drop("text"), "row_no")
 
     tile = F.arrow_udf(
         lambda item_words, words, positions: _tiles(item_words, words, positions, min_match),
@@ -115,10 +115,6 @@ def _search(
     return excerpts, overlaps
 
 
-def _numbered(rows: DataFrame, number: str) -> DataFrame:
-    return materialize(rows.withColumn(number, F.monotonically_increasing_id()), number)
-
-
 def _candidates(
     excerpts: DataFrame, items: DataFrame, min_match: int, min_coverage: float
 ) -> DataFrame:
@@ -133,12 +129,13 @@ def _candidates(
     )
     common = seeds.groupBy("seed").count().where(F.col("count") >= _BOILERPLATE_ITEMS)
     is_common = F.col("count").isNotNull()
+    common_starts = F.collect_set(F.when(is_common, F.col("at")))
     by_item = (
         seeds.join(common, "seed", "left")
         .groupBy("item_no", "n_words")
         .agg(
             F.collect_list(F.struct("seed", "at", is_common.alias("is_common"))).alias("seeds"),
-            _words_under(F.collect_set(F.when(is_common, F.col("at"))), min_match).alias("n_common"),
+            _words_under(common_starts, min_match).alias("n_common"),
         )
     )
     n_presumed = F.when(F.col("n_common") / F.col("n_words") < min_coverage, F.col("n_common"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import SLICE_BYTES, text_slices
+from milepost.sources.folders import materialize
 
 _OVERDRAW = 1.25
 
@@ -57,6 +58,11 @@ def with_text_fields(
     return packed.select("kept.*", "derived.*")
 
 
+def store_numbered(rows: DataFrame, number: str) -> DataFrame:
+    """Store rows with a unique ``number``, which tells even repeated rows and null ids apart."""
+    return materialize(rows.withColumn(number, F.monotonically_increasing_id()), number)
+
+
 def as_struct(names: list[str]) -> Column:
     """Columns of any names as one struct, in which they cannot clash with working columns."""
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in names))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from milepost.llm.frames import store_numbered
 from milepost.llm.html_outline import Outline
 from milepost.operators.joins import broadcast_if_small
 from milepost.sources.folders import materialize
@@ -81,7 +82,7 @@ def page_outlines(pages: DataFrame) -> DataFrame:
         "host string, tokens array<bigint>, is_first array<boolean>, "
         "chars array<int>, link_chars array<int>",
     )
-    return materialize(outlines.withColumn("page", F.monotonically_increasing_id()), "outlines")
+    return store_numbered(outlines, "page")
 
 
 def deduce_templates(outlines: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -193,7 +194,7 @@ def describe_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
 
     template = F.map_from_entries(F.collect_list(F.struct("token", "n_occurrences")))
     guides = templates.groupBy("host").agg(template.alias("template"))
-    fields = {"slot": "bigint", "token": "bigint", "chars": "int", "linked": "int", "fixed": "boolean"}
+    fields = dict(slot="bigint", token="bigint", chars="int", linked="int", fixed="boolean")
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
     pages = with_guides(outlines, guides).select("host", "tokens", "chars", "link_chars", "guide")
     content = F.struct(

@@ -17,11 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import list_array, owners, small_batches
-from milepost.llm.frames import as_struct, bounded_sample, text_or_empty, with_text_fields
+from milepost.llm.frames import (
+    as_struct,
+    bounded_sample,
+    store_numbered,
+    text_or_empty,
+    with_text_fields,
+)
 from milepost.llm.log_bilinear import LogBilinear
 from milepost.llm.neural import Adam
 from milepost.llm.vocabulary import SLICE_BYTES, SMOOTHING, Head, Vocabulary, count_words
-from milepost.sources.folders import materialize
 
 _WARM_UP_CHARS = 2_000
 _WARM_UP_RATES = (0.02, 0.02, 0.01, 0.005)
@@ -53,7 +58,8 @@ def train_language_model(
     """
     texts = documents.select("doc_id", text_or_empty())
     vocabulary = count_words(texts, n_own_symbols, n_classes, head_size)
-    network = LogBilinear.untrained(vocabulary.masses / vocabulary.masses.sum(), context, dimensions)
+    unigram = vocabulary.masses / vocabulary.masses.sum()
+    network = LogBilinear.untrained(unigram, context, dimensions)
     if vocabulary.n_tokens:
         openings = texts.withColumn("text", F.substring("text", 1, _WARM_UP_CHARS))
         sample = bounded_sample(openings, "doc_id", warm_up_documents).toArrow()
@@ -104,8 +110,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``text`` by the log10 probabilities of the whole text, and by what they rest on.
 
     ``score`` is the model's. ``base_score`` sums log10((c + 0.1) / (N + 0.1 (V + 1))) over the
-    ``n_tokens`` tokens, where c is a token's count among the N ``train_tokens``, V of them distinct.
-    ``n_known`` counts the tokens with c above 0.
+    ``n_tokens`` tokens, where c is a token's count among the N ``train_tokens``, V of them
+    distinct. ``n_known`` counts the tokens with c above 0.
 
     A null or empty text is the end token alone. Every row is kept, repeated or not, with its other
     columns but those of the five new names. Frequent words are looked up inside the task, so they
@@ -121,7 +127,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens bigint, head_logs double, context_logs double, rare_words array<string>",
         SLICE_BYTES,
     )
-    sums = materialize(sums.drop("text").withColumn("row_no", F.monotonically_increasing_id()), "sums")
+    sums = store_numbered(sums.drop("text"), "row_no")
 
     known_rare = (
         sums.select("row_no", F.explode("rare_words").alias("word"))
@@ -160,10 +166,11 @@ def _partial_sums(
     words, counts, symbols = head.encode(texts)
     text, is_rare = owners(words.offsets), counts == 0
     logs = network.log_probabilities(network.contexts(symbols, words.offsets), symbols)
+    logs = (logs - np.log(masses)[symbols]) / np.log(10)
     rare_words = words.distinct.take(words.codes[is_rare])
     return {
         "n_tokens": np.diff(words.offsets),
         "head_logs": np.bincount(text, np.log10(counts + SMOOTHING) * ~is_rare, len(texts)),
-        "context_logs": np.bincount(text, logs / np.log(10) - np.log10(masses)[symbols], len(texts)),
+        "context_logs": np.bincount(text, logs, len(texts)),
         "rare_words": list_array(rare_words, text[is_rare], len(texts)),
     }

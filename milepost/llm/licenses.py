@@ -74,7 +74,7 @@ def scan_licenses(
 
 def _with_inherited(scanned: DataFrame) -> DataFrame:
     """Add the finding of the nearest licence file. Ancestors are listed once for each directory."""
-    weakness = F.struct(-F.coalesce("own.similarity", F.lit(0.0)), "own.license_path", "own.license")
+    weakness = F.struct(-F.coalesce("own.similarity", F.lit(0)), "own.license_path", "own.license")
     declared = (
         scanned.where("is_license_file")
         .groupBy(F.col("directory").alias("ancestor"))
@@ -113,7 +113,8 @@ def match_texts(texts: DataFrame, templates: Templates, min_similarity: float) -
     weight = (1 + F.log("tf")) * rarity
     vectors = _template_vectors(texts, templates, frequencies, weight)
 
-    passages = materialize(_candidate_passages(texts, _anchors(vectors, min_similarity)), "passages")
+    anchors = _anchors(vectors, min_similarity)
+    passages = materialize(_candidate_passages(texts, anchors), "passages")
     terms = (
         passages.select("passage", F.explode("terms").alias("term"))
         .groupBy("passage", "term")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from milepost.llm.frames import as_struct
 from milepost.sources.folders import materialize
 
-_PLACE_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_PLACE_FIELDS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
@@ -100,7 +100,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"the length of every piece must be from 1 to {capacity}")
 
-    # Pieces are ranked within the lot of one task, so a frequent length is never sorted in one place.
+    # Pieces are ranked within the lot of one task, so no task sorts all of a frequent length.
     lots_so_far = F.sum("n_pieces").over(Window.partitionBy("length").orderBy("lot"))
     lots = lots.select("length", "lot", (lots_so_far - F.col("n_pieces")).alias("n_earlier"))
     in_lot = Window.partitionBy("length", "lot").orderBy("row.doc_id", "row.piece")
@@ -119,7 +119,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence, as a trainer reads it: ``ids``, and its pieces' ids and offsets."""
+    """One row for each sequence, as a trainer reads it: ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

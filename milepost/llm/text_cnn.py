@@ -83,7 +83,7 @@ class TextCnn:
                 rows.take(codes[random.random(len(codes)) >= _WORD_DROPOUT], axis=1)
                 for rows, codes in (examples[index] for index in (*chosen, *fillers[step]))
             ]
-            # Maxima rise with length. One example of many clean texts shows that this means nothing.
+            # Maxima rise with length. An example of many clean texts shows that this is no sign.
             offsets = offsets_of([rows.shape[1] for rows in batch])[[*range(len(chosen) + 1), -1]]
             targets = np.append(labels[chosen], 0)
             dense, rows, d_rows = network.gradients(np.hstack(batch), offsets, targets)

@@ -41,7 +41,7 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
 
 
 def _longest_match(pattern: _Side, text: _Side, low: int, high: int) -> int:
-    """Bisect the search length, trying the longest first. 0 if nothing of length ``low`` is left."""
+    """Bisect the search length, trying the longest first. 0 if nothing matches at ``low``."""
     found, length = 0, high
     while low <= high:
         if next(_matches(pattern, text, length), None):

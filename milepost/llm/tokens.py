@@ -34,13 +34,13 @@ def token_pieces(
     Repeated rows and null ids pass through, and other columns are ignored.
 
     With ``by_word`` each distinct word is tokenized once and then looked up, which is several times
-    faster. It is exact for tokenizers that split at white space and drop it, and refused for others.
+    faster. It is exact for tokenizers that split at white space and drop it, and refused if not.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     ignores_spaces, ignores_case = _indifference(_load(definition))
     if by_word and not ignores_spaces:
         raise ValueError("this tokenizer's ids depend on white space, so by_word cannot be used")
-    # A broadcast value lives as long as its Python worker, so the memo serves all the worker's tasks.
+    # A broadcast value lives as long as its Python worker, so the memo serves all its tasks.
     memo = documents.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,7 +100,8 @@ def count_words(documents: DataFrame, n_own: int, n_classes: int, head_size: int
     counted = documents.select(text_or_empty()).mapInArrow(
         count, "word string, class int, count bigint"
     )
-    table = materialize(counted.groupBy("word", "class").agg(F.sum("count").alias("count")), "words")
+    summed = counted.groupBy("word", "class").agg(F.sum("count").alias("count"))
+    table = materialize(summed, "words")
     by_class = table.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
     top = _most_frequent(table.where(F.octet_length("word") <= _MAX_HEAD_WORD_BYTES), head_size)
     n_own = min(n_own, top.num_rows)

@@ -180,7 +180,7 @@ def _write_file(
             for row in lot:
                 record = _encode(row, f"{folder}/{name}#{offset}", date)
                 length = file.write(compressor.compress(record))
-                entries.append(dict(page_id=row["page_id"], file=name, offset=offset, length=length))
+                entries.append({**row, "file": name, "offset": offset, "length": length})
                 offset += length
             yield pa.RecordBatch.from_pylist(entries, _INDEX_SCHEMA)
     file_system.move(draft, f"{path}/{name}")
@@ -234,14 +234,16 @@ def inventory(records: DataFrame) -> DataFrame:
     A revisit is followed to its response, whose page it ``refers_to`` and whose size it takes. Both
     are null if that response is missing.
     """
-    size = F.octet_length("payload").cast("bigint")
-    listed = materialize(records.withColumn("size", size).drop("payload", "url"), "records")
-    revisits = listed.where(F.col("record_type") == "revisit").drop("size")
+    sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    listed = materialize(sized.drop("payload", "url"), "records")
+    revisits = listed.where(F.col("record_type") == "revisit").drop("payload_bytes")
     responses = listed.where(F.col("record_type") == "response")
     revisited = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "size"
+        F.col("record_id").alias("refers_to_record"),
+        F.col("page_id").alias("refers_to"),
+        "payload_bytes",
     ).join(revisits.groupBy("refers_to_record").count(), "refers_to_record")
     followed = join_summary(revisits, revisited, ["refers_to_record"], "count", how="left")
     return responses.unionByName(followed, allowMissingColumns=True).select(
-        "page_id", F.col("size").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
