@@ -18,7 +18,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no learned language clearly enough."""
+    """Drop the texts that are null, have no letter, or are not clearly in a learned language."""
     identified = language.identify_languages(_wrapped(docs), language.train_identifier(docs))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
@@ -65,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The inputs of a classifier beside the whole ``row``, which its outputs then cannot replace."""
+    """The inputs of a classifier beside the whole ``row``, which its outputs cannot replace."""
     return docs.select(as_struct(docs.columns).alias("row"), "text", "lang")
