@@ -1,13 +1,13 @@
 """Vehicles that stand still, and the crashes that several of them at one spot suggest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import in_range, on_travel_lane, present
 from milepost.functions.time import floor_to
 from milepost.operators.joins import broadcast_if_small
 from milepost.operators.sequences import number_runs, sessionize
-from milepost.road import CARRIAGEWAY, EAST, FEET_PER_MILE, MAX_SILENCE, MINUTE, ROAD_SEGMENT
+from milepost.road import CARRIAGEWAY, EAST, FEET_PER_MILE, MAX_SILENCE, MINUTE
 from milepost.sources.folders import materialize
 
 SPOT = ("xway", "dir", "lane", "pos")
@@ -22,17 +22,22 @@ def standing_reports(reports: DataFrame) -> DataFrame:
 
 
 def vehicle_stops(reports: DataFrame) -> DataFrame:
-    """Each stop of a vehicle at a spot, from its first to its last report there."""
+    """Each stop of a vehicle at a spot: its first and last report, and the one that confirms it."""
+
+    def earliest(times: Column) -> Column:
+        return F.slice(F.sort_array(F.flatten(F.collect_list(times))), 1, STOP_REPORTS)
+
     times = standing_reports(reports).select("vid", *SPOT, "time_s").distinct()
     return (
-        sessionize(times, ["vid", *SPOT], MAX_SILENCE, {"n_times": (F.sum, F.lit(1))})
-        .where(F.col("n_times") >= STOP_REPORTS)
-        .select("vid", *SPOT, "start_time", "end_time")
+        sessionize(times, ["vid", *SPOT], MAX_SILENCE, {"times": (earliest, F.array("time_s"))})
+        .withColumn("confirmed_time", F.get("times", STOP_REPORTS - 1))
+        .where(present("confirmed_time"))
+        .select("vid", *SPOT, "start_time", "confirmed_time", "end_time")
     )
 
 
-def accidents(reports: DataFrame) -> DataFrame:
-    """Groups of stops by different vehicles that overlap at one spot, directly or through others.
+def _grouped_stops(reports: DataFrame) -> DataFrame:
+    """The stops, with a ``run_no`` that is equal for those that overlap at one spot.
 
     Overlaps are found on the longest stop of each starting second, so stops are never paired and a
     crowded spot is not sorted in one task.
@@ -40,8 +45,13 @@ def accidents(reports: DataFrame) -> DataFrame:
     stops = materialize(vehicle_stops(reports), "stops")
     longest = stops.groupBy(*SPOT, "start_time").agg(F.max("end_time").alias("end_time"))
     groups = number_runs(longest, SPOT, "start_time", "end_time", max_gap=0).drop("end_time")
+    return stops.join(groups, [*SPOT, "start_time"])
+
+
+def accidents(reports: DataFrame) -> DataFrame:
+    """Groups of stops by different vehicles that overlap at a spot, directly or through others."""
     return (
-        stops.join(groups, [*SPOT, "start_time"])
+        _grouped_stops(reports)
         .groupBy(*SPOT, "run_no")
         .agg(
             F.min("start_time").alias("start_time"),
@@ -54,30 +64,52 @@ def accidents(reports: DataFrame) -> DataFrame:
     )
 
 
-def accident_warnings(reports: DataFrame, crashes: DataFrame, miles: int = 4) -> DataFrame:
+def accident_warnings(reports: DataFrame, miles: int = 4) -> DataFrame:
     """When and where each vehicle should first have been warned of each of the `accidents`.
 
-    A warning holds during the minutes of an accident, on its segment and on the ``miles`` segments
-    that lead up to it. Each segment and minute names only its nearest accident, so a report meets
-    at most one.
+    A warning holds from the moment a second vehicle's stop is confirmed until the accident ends. It
+    goes to vehicles moving in a travel lane that are still before the crash by position, and at
+    most ``miles`` from it. The crashed vehicles themselves get none.
     """
+    group = [*SPOT, "run_no"]
+    involved = materialize(
+        _grouped_stops(reports)
+        .where(in_range("dir") & in_range("pos"))
+        .groupBy(*group, "vid")
+        .agg(
+            *(F.min(time).alias(time) for time in ("start_time", "confirmed_time")),
+            F.max("end_time").alias("end_time"),
+        ),
+        "stopped-vehicles",
+    )
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("confirmed_time"))
+    second = involved.select(*group, "confirmed_time", place.alias("place")).where("place = 2")
+    crashes = (
+        involved.groupBy(*group)
+        .agg(F.min("start_time").alias("accident_time"), F.max("end_time").alias("end_time"))
+        .join(second, group)
+        .withColumn("accident_pos", F.col("pos"))
+    )
+
+    accident = [*CARRIAGEWAY, "accident_pos", "accident_time"]
     heading = F.when(F.col("dir") == EAST, 1).otherwise(-1)
-    minutes = F.sequence(floor_to("start_time", MINUTE), F.col("end_time"), F.lit(MINUTE))
-    scene = F.floor(F.col("pos") / FEET_PER_MILE).cast("int")
-    nearest = F.min(F.struct(F.col("pos") * heading, "start_time", "pos"))
+    mile = F.floor(F.col("pos") / FEET_PER_MILE).cast("int")
+    minutes = F.sequence(floor_to("confirmed_time", MINUTE), F.col("end_time"), F.lit(MINUTE))
     zones = (
-        crashes.where(in_range("dir") & in_range("pos"))
-        .withColumn("minute", F.explode(minutes))
-        .withColumn("seg", F.explode(F.sequence(scene - heading * miles, scene)))
-        .groupBy(*ROAD_SEGMENT, "minute")
-        .agg(nearest["pos"].alias("accident_pos"), nearest["start_time"].alias("accident_time"))
+        crashes.withColumn("minute", F.explode(minutes))
+        .withColumn("mile", F.explode(F.sequence(mile - heading * miles, mile)))
+        .select(*accident, "confirmed_time", "end_time", "minute", "mile")
     )
+    feet_to_go = (F.col("accident_pos") - F.col("pos")) * heading
     return (
-        reports.where(on_travel_lane() & (F.col("speed") > 0) & present("vid"))
-        .withColumn("minute", floor_to("time_s", MINUTE))
-        .join(broadcast_if_small(materialize(zones, "warning-zones")), [*ROAD_SEGMENT, "minute"])
-        .groupBy(*CARRIAGEWAY, "accident_pos", "accident_time", "vid")
-        .agg(F.min(F.struct("time_s", "seg")).alias("first"))
-        .withColumns({"warning_time": F.col("first.time_s"), "warning_seg": F.col("first.seg")})
+        reports.where(on_travel_lane() & (F.col("speed") > 0) & present("vid") & in_range("pos"))
+        .withColumns({"minute": floor_to("time_s", MINUTE), "mile": mile})
+        .join(broadcast_if_small(materialize(zones, "zones")), [*CARRIAGEWAY, "mile", "minute"])
+        .where(F.col("time_s").between(F.col("confirmed_time"), F.col("end_time")))
+        .where(feet_to_go.between(1, miles * FEET_PER_MILE))
+        .groupBy(*accident, "vid")
+        .agg(F.min(F.struct("time_s", "mile")).alias("first"))
+        .join(involved.join(crashes, group), [*accident, "vid"], "left_anti")
+        .withColumns({"warning_time": F.col("first.time_s"), "warning_seg": F.col("first.mile")})
         .drop("first")
     )

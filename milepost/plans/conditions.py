@@ -125,21 +125,23 @@ FROM grouped GROUP BY xway, dir, lane, pos, group_no HAVING n_vehicles >= 2
 
 def accident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that drove toward a crash, with the moment each should have been warned."""
-    reports = read_reports(spark, data_dir)
-    return incidents.accident_warnings(reports, incidents.accidents(reports))
+    return incidents.accident_warnings(read_reports(spark, data_dir))
 
 
 ACCIDENT_WARNINGS_SQL = f"""
-WITH warned AS (
-    SELECT xway, dir, a.pos AS accident_pos, start_time AS accident_time, vid, time_s, seg
-    FROM position_reports AS r JOIN ({ACCIDENT_DETECTION_SQL}) AS a USING (xway, dir)
-    WHERE r.lane BETWEEN 1 AND 3 AND speed > 0 AND vid IS NOT NULL
-      AND dir IN (0, 1) AND a.pos BETWEEN 0 AND 527999
-      AND (a.pos // 5280 - seg::BIGINT) * (1 - 2 * dir::BIGINT) BETWEEN 0 AND 4
-      AND {sql.floor_to("time_s", 60)} BETWEEN {sql.floor_to("start_time", 60)} AND end_time
-    QUALIFY rank() OVER (PARTITION BY xway, dir, seg, time_s
-                         ORDER BY a.pos * (1 - 2 * dir), start_time) = 1)
-SELECT xway, dir, accident_pos, accident_time, vid, min(time_s) AS warning_time,
-       first(seg ORDER BY time_s, seg) AS warning_seg
-FROM warned GROUP BY ALL
+WITH confirmations AS (
+    SELECT a.*, vid, min(times[4]) AS confirmed
+    FROM ({ACCIDENT_DETECTION_SQL}) AS a JOIN {sql.stops()} AS s USING (xway, dir, lane, pos)
+    WHERE s.start_time BETWEEN a.start_time AND a.end_time GROUP BY ALL),
+crashes AS (
+    SELECT * FROM confirmations QUALIFY row_number() OVER (
+        PARTITION BY xway, dir, lane, pos, start_time ORDER BY confirmed) = 2)
+SELECT xway, dir, c.pos AS accident_pos, start_time AS accident_time, r.vid,
+       min(time_s) AS warning_time, first(r.pos // 5280 ORDER BY time_s, r.pos) AS warning_seg
+FROM position_reports AS r JOIN crashes AS c USING (xway, dir)
+WHERE r.lane BETWEEN 1 AND 3 AND speed > 0 AND NOT list_contains(vids, r.vid)
+  AND dir IN (0, 1) AND c.pos BETWEEN 0 AND 527999 AND r.pos BETWEEN 0 AND 527999
+  AND (c.pos - r.pos::BIGINT) * (1 - 2 * dir::BIGINT) BETWEEN 1 AND 4 * 5280
+  AND time_s BETWEEN confirmed AND end_time
+GROUP BY ALL
 """
