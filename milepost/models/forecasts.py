@@ -65,22 +65,17 @@ def segment_speed_forecast(
 
 
 def exit_demand_forecast(
-    reports: DataFrame,
-    split_time: int,
-    window_seconds: int = 600,
-    training_windows: int = 24,
-    scored_windows: int = 12,
+    reports: DataFrame, split_time: int, window_seconds: int = 600, scored_windows: int = 12
 ) -> ModelResult:
     """Predict the exit-lane reports at each exit that was used before ``split_time``.
 
     The model weighs the previous count against what the exit's usual share would give of all the
-    traffic just seen, and of the traffic approaching it. Reports older than the training windows
-    still count toward those shares.
+    traffic just seen, and of the traffic approaching it. It learns from the whole history before
+    the split.
     """
     _require_aligned(split_time, window_seconds)
-    first = split_time - training_windows * window_seconds
     end = split_time + scored_windows * window_seconds
-    loads = _segment_loads(reports, range(first - window_seconds, end, window_seconds))
+    loads = _segment_loads(reports, range(split_time, end, window_seconds))
     traffic = {
         "network": Window.partitionBy("window_start"),
         "approaching": _along_road().rangeBetween(-14, -5),
@@ -107,8 +102,8 @@ def exit_demand_forecast(
         *(F.lag(n).over(in_time).alias(f"last_{n}") for n in ("exits", "volume", *traffic)),
         *map(usual_share_of, traffic),
     )
-    # Nothing is learned from a window that follows the sum of older ones, or an empty road.
-    instructive = (F.col("window_start") > first) & (F.col("last_network") > 0)
+    # Nothing is learned from a window that follows an empty road.
+    instructive = F.col("last_network") > 0
     examples = examples.where(F.col("is_exit") & (instructive | ~in_training)).drop("is_exit")
     return _forecast(examples, split_time, "reports")
 
@@ -131,22 +126,30 @@ def _along_road() -> WindowSpec:
     )
 
 
-def _segment_loads(reports: DataFrame, windows: range) -> DataFrame:
-    """The ``volume`` and ``exits`` of every segment in every one of the windows, zeros included.
+def _segment_loads(reports: DataFrame, scored: range) -> DataFrame:
+    """The ``volume`` and ``exits`` of every segment in every window that matters, zeros included.
 
-    The first window also takes all older reports.
+    Those are the scored windows, all earlier ones with traffic, and the window after each of these.
+    A stretch without any traffic thus takes one row, however long it is.
     """
-    first = F.lit(windows.start).cast("bigint")
     load = F.struct(F.count("*").alias("volume"), F.count_if(on_exit_lane()).alias("exits"))
-    timelines = (
-        tumble(reports.where(present("time_s", *ROAD_SEGMENT)), windows.step)
-        .where(F.col("time_s") < windows.stop)
-        .groupBy(*ROAD_SEGMENT, F.greatest("window_start", first).alias("window_start"))
-        .agg(load.alias("load"))
-        .groupBy(*ROAD_SEGMENT)
-        .agg(F.map_from_entries(F.collect_list(F.struct("window_start", "load"))).alias("loads"))
+    observed = materialize(
+        tumble(reports.where(present("time_s", *ROAD_SEGMENT)), scored.step)
+        .where(F.col("time_s") < scored.stop)
+        .groupBy(*ROAD_SEGMENT, "window_start")
+        .agg(load.alias("load")),
+        "segment-loads",
     )
-    every_window = F.sequence(first, F.lit(windows[-1]), F.lit(windows.step))
+    timelines = observed.groupBy(*ROAD_SEGMENT).agg(
+        F.map_from_entries(F.collect_list(F.struct("window_start", "load"))).alias("loads")
+    )
+    start = F.col("window_start")
+    earlier = (
+        observed.select(F.explode(F.array(start, start + scored.step)).alias("window_start"))
+        .where(start < scored.start)
+        .agg(F.collect_set(start))
+    )
+    every_window = F.concat(earlier.scalar(), F.lit(list(scored)))
     found = F.try_element_at("loads", "window_start")
     return timelines.withColumn("window_start", F.explode(every_window)).select(
         *ROAD_SEGMENT,
