@@ -101,6 +101,7 @@ def speeder_evidence(reports: DataFrame, section: Section) -> DataFrame:
     findings = _findings(vehicle_totals(kept), section.speed_limit).select(
         "window_start", "vid", "n_reports", "avg_speed"
     )
+    findings = materialize(findings, "findings")
     return join_summary(kept, findings, ["window_start", "vid"], "n_reports").select(
         "window_start", *fields, "avg_speed"
     )

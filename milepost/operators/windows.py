@@ -55,11 +55,14 @@ def collect_per_window(
 def top_per_window(
     windowed: DataFrame, measure: str, ties: Sequence[str | Column], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The whole row with the highest measure in each window; ties go to the smallest ``ties``."""
+    """The whole row with the highest measure in each window; ties go to the smallest ``ties``.
+
+    Rows without a measure take no part.
+    """
     others = [c for c in windowed.columns if c not in ("window_start", STREAM_WINDOW, *keys)]
     winner = F.min_by(F.struct(*others), F.struct(-F.col(measure), *ties))
     return (
-        per_window(windowed, *keys)
+        per_window(windowed.where(F.isnotnull(measure)), *keys)
         .agg(winner.alias("winner"))
         .select("window_start", *keys, "winner.*")
     )

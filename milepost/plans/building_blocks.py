@@ -1,6 +1,7 @@
 """The steps that the larger jobs are made of: filters, windows, aggregates and the sink."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.analytics import events
 from milepost.analytics.exits import exit_reports
@@ -9,7 +10,7 @@ from milepost.analytics.speeds import segment_reports, vehicle_window_means
 from milepost.operators.windows import tumble, with_event_time
 from milepost.plans import sql_parts as sql
 from milepost.plans.standard import WATCHED_SECTION, WATCHED_SEGMENT
-from milepost.road import DAY, HOUR
+from milepost.road import DAY, HOUR, MINUTE
 from milepost.sources.folders import work_folder
 from milepost.sources.sinks import write_csv
 from milepost.sources.tables import read_reports, read_table
@@ -66,9 +67,12 @@ FROM {sql.vehicle_pools("position_reports", "true", 600)}
 
 
 def csv_sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed feed's speeder lists, as read back from the CSV folder that they replace."""
-    speeders = section_speeders(read_reports(spark, data_dir), WATCHED_SECTION)
-    return write_csv(speeders.drop("window_start"), work_folder(spark, "speeders"))
+    """The typed feed's speeder lists, which replace those of a provisional run in a CSV folder."""
+    reports, output = read_reports(spark, data_dir), work_folder(spark, "speeders")
+    punctual = reports.where(F.try_subtract("received_s", "time_s") <= MINUTE)
+    for known in (punctual, reports):
+        written = write_csv(section_speeders(known, WATCHED_SECTION).drop("window_start"), output)
+    return written
 
 
 CSV_SINK_OVERWRITE_SQL = f"SELECT first_time, xway, n_vehicles, vids FROM {sql.speeder_lists()}"
