@@ -72,6 +72,9 @@ def _merged(stored: DataFrame, lot: DataFrame) -> DataFrame:
     if fits_broadcast(keys):
         kept = originals.join(F.broadcast(keys), list(REPORT_KEY), "left_anti")
     else:
+        addressable = present(*REPORT_KEY)
+        uncorrected = originals.where(addressable).join(keys, list(REPORT_KEY), "left_anti")
         # The shuffle scatters every hour over all tasks, each of which would write it a small file.
-        kept = originals.join(keys, list(REPORT_KEY), "left_anti").hint("rebalance", "hour_start")
+        gathered = uncorrected.hint("rebalance", "hour_start")
+        kept = gathered.unionByName(originals.where(~addressable))
     return kept.unionByName(in_force)

@@ -53,16 +53,17 @@ class PartitionedTable:
 
         The changes are read more than once. The merge must leave a row in each such partition.
 
-        Spark replaces a partition by deleting it and then moving the new one in, so a crash between
-        the two would lose rows. An update is therefore first written in full under ``_pending``,
-        and one that was interrupted is completed from there before the next begins.
+        The new partitions are written once, under ``_pending``, and then swapped in by renaming. An
+        interrupted swap is completed before the next update begins. The partitions that they
+        replace are kept under ``_retired``, which readers skip, until the table's owner clears it.
         """
         self.recover()
         touched = self.touched_by(changes)
         if not touched:
             return
         with folders.scratch_folder(self.spark, self._pending) as update:
-            merge(self.read_partitions(touched), changes).write.parquet(update, mode="append")
+            merged = merge(self.read_partitions(touched), changes)
+            merged.write.parquet(update, mode="append", partitionBy=self.partition)
             folders.write_marker(self.spark, update, _READY)
             self._apply(update)
 
@@ -77,5 +78,11 @@ class PartitionedTable:
         return f"{self.path}/_pending"
 
     def _apply(self, update: str) -> None:
-        overwrite_partitions(read_back(self.spark, update, self.schema), self.path, self.partition)
+        retired = f"{self.path}/_retired/{update.rpartition('/')[2]}"
+        for name in folders.subfolders(self.spark, update):
+            current = f"{self.path}/{name}"
+            if folders.exists(self.spark, current):
+                folders.make_folder(self.spark, retired)
+                folders.move(self.spark, current, f"{retired}/{name}")
+            folders.move(self.spark, f"{update}/{name}", current)
         folders.move(self.spark, f"{update}/{_READY}", f"{update}/{_APPLIED}")
