@@ -28,32 +28,34 @@ def lane_usage_shares(reports: DataFrame) -> DataFrame:
 def traffic_volume_rollup(reports: DataFrame) -> DataFrame:
     """Reports, exact distinct vehicles and mean speed, from a segment's hour up to the whole feed.
 
-    A vehicle's visits are put in order, and each is marked with the shallowest depth at which it is
-    the vehicle's first in its group. Distinct counts then add up like any other, and only the small
-    table of segment-hours is rolled up instead of five copies of every report. Even a shared id has
-    no more visits than that table has rows.
+    A vehicle's visits within an hour are put in order, and each is marked with the shallowest depth
+    at which it is the vehicle's first in its group. One more row per vehicle, without an hour,
+    counts it in the whole feed. Distinct counts then add up like any other, and only the small
+    table of segment-hours is rolled up instead of five copies of every report. No sort is longer
+    than the road has segments, even for a shared id.
     """
     levels = ["window_start", *ROAD_SEGMENT]
     depths = range(len(levels) + 1)
     sums = ["n_reports", "speed_sum", "n_speeds"]
     visits = (
         tumble(reports.where(present("time_s", *ROAD_SEGMENT)), HOUR)
-        .groupBy(*levels, "vid")
+        .groupingSets([[*levels, "vid"], ["vid"]], *levels, "vid")
         .agg(
             F.count("*").alias("n_reports"),
             F.sum("speed").alias("speed_sum"),
             F.count("speed").alias("n_speeds"),
         )
     )
-    in_order = Window.partitionBy("vid").orderBy(*levels)
-    new_at = F.when(F.col("vid").isNull(), None).when(F.lag(levels[0]).over(in_order).isNull(), 0)
+    in_order = Window.partitionBy("vid", "window_start").orderBy(*ROAD_SEGMENT)
+    in_an_hour = present("window_start")
+    new_at = F.when(F.col("vid").isNull(), None).when(~in_an_hour, 0)
     for depth, level in enumerate(levels, start=1):
-        new_at = new_at.when(F.lag(level).over(in_order) != F.col(level), depth)
+        new_at = new_at.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), depth)
     cells = (
         visits.withColumn("new_at", new_at)
         .groupBy(*levels)
         .agg(
-            *(F.sum(name).alias(name) for name in sums),
+            *(F.when(in_an_hour, F.sum(name)).alias(name) for name in sums),
             *(F.count_if(F.col("new_at") <= depth).alias(f"new_{depth}") for depth in depths),
         )
     )
@@ -62,7 +64,7 @@ def traffic_volume_rollup(reports: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in sums),
         F.array(*(F.sum(f"new_{depth}") for depth in depths)).alias("vehicles_by_depth"),
     )
-    return rolled_up.select(
+    return rolled_up.where(present("n_reports")).select(
         "depth",
         *levels,
         "n_reports",
