@@ -7,18 +7,22 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.analytics.quality import strict_file_check
 from milepost.jobs import cleaning, exit_usage_table, raw_files, report_store, section_watch
+from milepost.jobs.deliveries import refresh_store
 from milepost.jobs.ingest import ingest_lines
+from milepost.jobs.toll_accounts import bill_tolls
 from milepost.plans.catalog import all_queries
 from milepost.road import EAST, WEST, Section
 from milepost.session import build_session
 from milepost.sources import tables
-from milepost.sources.folders import require_apart
-from milepost.sources.sinks import write_table
+from milepost.sources.folders import require_apart, subfolders
+from milepost.sources.sinks import ACCEPTED, read_outcome, write_table
 from milepost.sources.text import read_numbered_lines
 from milepost.streaming import feed, leaderboard, vehicles, windowed
+from milepost.streaming import raw_files as raw_streams
 from milepost.streaming.job import StreamJob, StreamOptions
 
 Handler = Callable[[SparkSession, Namespace], StreamJob | None]
@@ -41,12 +45,15 @@ _RUN_MODES = {
 
 _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "delivery_no": {"type": int, "metavar": "DELIVERY", "help": "the number of the delivery"},
     "--input": {"required": True, "help": "file, folder or glob to read"},
     "--output": {"required": True, "help": "folder to write"},
     "--fastest-output": {"required": True, "help": "folder for each hour's fastest vehicle"},
     "--log-output": {"required": True, "help": "folder for the changes of leader"},
     "--rejects": {"help": "folder for rejected input (default: _rejected inside the output)"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
+    "--delivery-no": {"type": int, "default": 0, "help": "the lot in which these files arrived"},
+    "--received-s": {"type": int, "help": "when they arrived (default: when each was sent)"},
     "--sections": {"required": True, "help": "Parquet table of watched sections"},
     "--limits": {"required": True, "help": "Parquet table of posted limits"},
     "--segment": {"required": True, "type": int, "help": "the segment to watch"},
@@ -132,10 +139,11 @@ def check_files(spark: SparkSession, args: Namespace) -> None:
     write_table(strict_file_check(read_numbered_lines(spark, args.input)), args.output)
 
 
-@_command("--strict")
+@_command("--strict", "--delivery-no", "--received-s")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load raw files into a typed table divided by hour, and quarantine bad lines."""
-    ingest_lines(read_numbered_lines(spark, args.input), args.output, strict=args.strict)
+    arrival = {"delivery_no": args.delivery_no, "received_s": args.received_s}
+    ingest_lines(read_numbered_lines(spark, args.input), args.output, strict=args.strict, **arrival)
 
 
 @_command()
@@ -176,6 +184,19 @@ def update_exit_usage(spark: SparkSession, args: Namespace) -> None:
     exit_usage_table.update_exit_usage(_reports(spark, args), args.output)
 
 
+@_command("delivery_no")
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Take one delivery of raw files through cleaning into the store at the output."""
+    lines = read_numbered_lines(spark, args.input)
+    refresh_store(lines.withColumn("delivery_no", F.lit(args.delivery_no)), args.output)
+
+
+@_command()
+def tolls(spark: SparkSession, args: Namespace) -> None:
+    """Write the congestion charges and each vehicle's hourly statement."""
+    bill_tolls(_reports(spark, args), args.output)
+
+
 @_command("--sections")
 def watch_sections(spark: SparkSession, args: Namespace) -> None:
     """Find the speeders of every section in a table of sections."""
@@ -192,7 +213,23 @@ def query(spark: SparkSession, args: Namespace) -> None:
 @_command(*_TIMED_STREAM, *_SCREENING)
 def stream_exit_lane_usage(spark: SparkSession, args: Namespace) -> StreamJob:
     """Count exit-lane reports per expressway and hour as raw files arrive."""
-    return windowed.raw_exit_lane_usage_job(spark, *_stream(args), **_screening(args))
+    return raw_streams.exit_lane_usage_job(spark, *_stream(args), **_screening(args))
+
+
+@_command(*_TIMED_STREAM, *_SECTION, *_SCREENING)
+def stream_raw_section_speeders(spark: SparkSession, args: Namespace) -> StreamJob:
+    """List a section's speeders per window and expressway as raw files arrive."""
+    section = _section(args)
+    return raw_streams.section_speeders_job(spark, *_stream(args), section, **_screening(args))
+
+
+@_command("--fastest-output", *_TIMED_STREAM, "--segment", *_SCREENING)
+def stream_raw_segment_report(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Write a segment's hourly vehicle speeds and its fastest vehicles as raw files arrive."""
+    paths = args.input, args.output, args.fastest_output
+    return raw_streams.segment_report_job(
+        spark, *paths, _options(args), args.segment, **_screening(args)
+    )
 
 
 @_command(*_TIMED_STREAM)
@@ -289,6 +326,9 @@ def _section(args: Namespace) -> Section:
 
 
 def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The typed reports at the input: the accepted ones, if an ingest or validation wrote it."""
+    if any(name.startswith("outcome=") for name in subfolders(spark, args.input)):
+        return read_outcome(spark, args.input, ACCEPTED, tables.FEED_SCHEMA)
     return spark.read.parquet(args.input)
 
 

@@ -22,6 +22,8 @@ def validate_reports(reports: DataFrame, output_path: str) -> DataFrame:
 
     Returns the tally per delivery and field, which needs just one column of the clean table.
     """
+    if "delivery_no" not in reports.columns:
+        raise ValueError("the reports need a delivery_no to be tallied by")
     checked = with_failed_fields(reports)
     write_by_outcome(checked.select("*", outcome(F.isnull("failed_fields"))), output_path)
     valid, invalid = (

@@ -26,7 +26,7 @@ def update_exit_usage(reports: DataFrame, table_path: str) -> None:
     counted = on_exit_lane() & present("time_s", "xway")
     # All other reports fall into one group per delivery, so the ledger needs no scan of its own.
     counts = (
-        reports.where(~_delivered_in(merged_deliveries(spark, table_path)))
+        reports.where(~delivered_in(merged_deliveries(spark, table_path)))
         .groupBy(
             "delivery_no",
             F.when(counted, floor_to("time_s", HOUR)).alias("window_start"),
@@ -35,7 +35,7 @@ def update_exit_usage(reports: DataFrame, table_path: str) -> None:
         .agg(F.min("time_s").alias("first_time"), F.count("*").alias("n_reports"))
     )
     counts = materialize(counts, "exit-counts")
-    _table(spark, table_path).upsert(counts.where(present("window_start")), _merged)
+    usage_table(spark, table_path).upsert(counts.where(present("window_start")), _merged)
     counts.select("delivery_no").distinct().write.parquet(_ledger(table_path), mode="append")
 
 
@@ -47,7 +47,7 @@ def merged_deliveries(spark: SparkSession, table_path: str) -> list[int]:
 
 def stored_exit_usage(spark: SparkSession, table_path: str) -> DataFrame:
     """The table's content, with the number of deliveries behind each row and the last of them."""
-    rows = _table(spark, table_path).read()
+    rows = usage_table(spark, table_path).read()
     return rows.select(
         "window_start",
         "xway",
@@ -58,7 +58,8 @@ def stored_exit_usage(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, path: str) -> PartitionedTable:
+def usage_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The stored hours themselves, each row with the list of its ``deliveries``."""
     return PartitionedTable(spark, f"{path}/hours", _SCHEMA, "window_start")
 
 
@@ -66,7 +67,7 @@ def _ledger(path: str) -> str:
     return f"{path}/ledger"
 
 
-def _delivered_in(deliveries: list[int]) -> Column:
+def delivered_in(deliveries: list[int]) -> Column:
     """A filter of literals, mostly one range, by which a scan can skip files and row groups."""
     if not deliveries:
         return F.lit(False)

@@ -14,41 +14,58 @@ from milepost.sources.sinks import (
     write_by_outcome,
     write_table,
 )
-from milepost.sources.tables import REPORT_SCHEMA
+from milepost.sources.tables import FEED_SCHEMA
 from milepost.sources.text import bad_lines, fail_on_any, parse_lines
 
 _ORIGIN = "line_id bigint, file_name string"
-LOADED_SCHEMA = f"{_ORIGIN}, {REPORT_SCHEMA}, hour_start bigint"
+LOADED_SCHEMA = f"{_ORIGIN}, {FEED_SCHEMA}, hour_start bigint"
 QUARANTINE_SCHEMA = f"{_ORIGIN}, reason string, bad_field string, raw_line string"
 
 
-def sort_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``outcome``: a good one gets its typed fields, a bad one its fault."""
-    bad = ~F.col("readable")
+def with_faults(lines: DataFrame, delivery_no: int = 0, received_s: int | None = None) -> DataFrame:
+    """Give a good line its typed fields and ``hour_start``, and a bad one its ``reason``.
+
+    ``delivery_no`` and ``received_s`` come from the lines if they have such columns, else from the
+    arguments. Without any arrival time, a report counts as received the moment it was sent.
+    """
+    arrival = {
+        "received_s": F.coalesce(F.lit(received_s), F.col("time_s")),
+        "delivery_no": F.lit(delivery_no),
+    }
     return (
         parse_lines(lines, WHOLE_REPORT)
-        .withColumn("fault", F.when(bad, line_fault(F.col("raw_line"))))
-        .select(
-            "line_id",
-            "file_name",
-            *REPORT_FIELDS,
-            "fault.*",
-            F.when(bad, F.col("raw_line")).alias("raw_line"),
-            outcome(~bad),
-            floor_to("time_s", HOUR).alias("hour_start"),
-        )
+        .withColumns({name: value for name, value in arrival.items() if name not in lines.columns})
+        .withColumn("fault", F.when(~F.col("readable"), line_fault(F.col("raw_line"))))
+        .select("line_id", "file_name", *REPORT_FIELDS, *arrival, "fault.*", "raw_line")
+        .withColumn("hour_start", floor_to("time_s", HOUR))
+    )
+
+
+def sort_lines(lines: DataFrame, delivery_no: int = 0, received_s: int | None = None) -> DataFrame:
+    """As `with_faults`, with each line's ``outcome``. Only bad lines keep their text."""
+    bad = F.isnotnull("reason")
+    return with_faults(lines, delivery_no, received_s).withColumns(
+        {"raw_line": F.when(bad, F.col("raw_line")), "outcome": outcome(~bad)}
     )
 
 
-def ingest_lines(lines: DataFrame, output_path: str, *, strict: bool = False) -> None:
+def ingest_lines(
+    lines: DataFrame,
+    output_path: str,
+    *,
+    strict: bool = False,
+    delivery_no: int = 0,
+    received_s: int | None = None,
+) -> None:
     """Replace the report table, divided by hour, and the quarantine under ``output_path``.
 
     ``lines`` has ``line_id``, ``file_name`` and ``raw_line``. With ``strict`` a bad line raises
-    `BadLineError` before anything is written.
+    `BadLineError` before anything is written. The table has all columns of the typed feed, so every
+    other job can read it; see `with_faults` for the two that raw files lack.
     """
     if strict:
         fail_on_any(bad_lines(lines, WHOLE_REPORT))
-    write_by_outcome(sort_lines(lines), output_path, ["hour_start"])
+    write_by_outcome(sort_lines(lines, delivery_no, received_s), output_path, ["hour_start"])
 
 
 def quarantine_lines(lines: DataFrame, output_path: str) -> DataFrame:

@@ -24,6 +24,9 @@ from milepost.sources.text import fail_on_any, parse_lines, read_lines
 
 SPEED_COLUMNS = ("vid", "xway", "avg_speed")
 
+# What is kept of a bad line.
+EVIDENCE = ["file_name", "raw_line"]
+
 
 def run_exit_lane_usage(
     spark: SparkSession,
@@ -109,6 +112,12 @@ def run_segment_report(
         write_csv(fastest_vehicle(speeds).select(*SPEED_COLUMNS), fastest_path)
 
 
+def wanted_or_bad(parsed: DataFrame, wanted: Column) -> DataFrame:
+    """The two small parts of parsed lines that a job needs. Only the bad ones keep their text."""
+    bad = ~F.col("readable")
+    return parsed.where(bad | wanted).withColumns({n: F.when(bad, F.col(n)) for n in EVIDENCE})
+
+
 def _on(segment: int) -> Column:
     return F.col("seg") == segment
 
@@ -129,14 +138,9 @@ def _screened(
     """
     require_apart(spark, input_path, *outputs, rejects_path)
     bad = ~F.col("readable")
-    evidence = ["file_name", "raw_line"]
-    needed = (
-        parse_lines(read_lines(spark, input_path), layout)
-        .where(bad | wanted)
-        .withColumns({name: F.when(bad, F.col(name)) for name in evidence})
-    )
+    needed = wanted_or_bad(parse_lines(read_lines(spark, input_path), layout), wanted)
     with cached(needed):
-        rejected = needed.where(bad).select(evidence)
+        rejected = needed.where(bad).select(EVIDENCE)
         if strict:
             fail_on_any(rejected)
         yield needed.where(~bad).select(*layout.fields)

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.flow import flow_reports
 from milepost.functions.predicates import present
-from milepost.operators.joins import fits_broadcast
+from milepost.operators.joins import fits_broadcast, hot_keys
 from milepost.operators.windows import tumble
 from milepost.road import ROAD_SEGMENT
 from milepost.session import cached, partitions_for
-from milepost.sources.folders import materialize
-
-# Prepares a table of estimates for its join with the visits.
-_Sharing = Callable[[DataFrame], DataFrame]
+from milepost.sources.folders import discard, materialize
 
 
 def driver_speed_effects(
@@ -24,8 +21,9 @@ def driver_speed_effects(
 
     Factors start at 1. Each sweep re-estimates all bases and then all factors, from one row per
     vehicle and cell. While the bases fit a broadcast, those rows stay partitioned by vehicle and
-    are never shuffled again. Beyond that, every step is a shuffle join of stored tables, whose hot
-    keys adaptive execution splits.
+    are never shuffled again; the few ids with very many stay spread out, and their factors are
+    broadcast. Beyond that, every step is a shuffle join of stored tables, whose hot keys adaptive
+    execution splits.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
@@ -40,31 +38,60 @@ def driver_speed_effects(
         .agg((F.sum("speed_sum") / F.sum("n")).alias("base"))
         .withColumn("cell", F.monotonically_increasing_id())
     )
-    bases = cells.select("cell", "base")
-    if not fits_broadcast(cells):
-        visits = _stored(visits.join(cells, place).drop(*place, "base"))
-        return _alternate(visits, bases, sweeps, _stored, _stored)
+    solve = _with_broadcast_bases if fits_broadcast(cells) else _with_shuffle_joins
+    factors = solve(visits, cells, place, sweeps)
+    discard(visits, cells)
+    return factors
+
+
+def _with_broadcast_bases(
+    visits: DataFrame, cells: DataFrame, place: list[str], sweeps: int
+) -> DataFrame:
+    shared_ids = _stored(hot_keys(visits.groupBy("vid").count(), ["vid"], "count"))
     numbered = visits.join(F.broadcast(cells), place).drop(*place, "base")
-    with cached(numbered.repartition(partitions_for(visits), "vid")) as by_vehicle:
-        factors = _alternate(
-            by_vehicle,
-            F.broadcast(bases),
-            sweeps,
-            share_bases=lambda table: F.broadcast(_stored(table)),
-            share_factors=lambda table: table.hint("shuffle_hash"),
-        )
-        return _stored(factors)
-
-
-def _alternate(
-    visits: DataFrame, bases: DataFrame, sweeps: int, share_bases: _Sharing, share_factors: _Sharing
+    spread = _stored(numbered.join(F.broadcast(shared_ids), "vid", "left_semi"))
+    ordinary = numbered.join(F.broadcast(shared_ids), "vid", "left_anti")
+    n_partitions = partitions_for(visits.sparkSession, visits.count())
+    with cached(ordinary.repartition(n_partitions, "vid")) as by_vehicle:
+
+        def sweep(bases: DataFrame) -> DataFrame:
+            own, shared = (_factors(part, F.broadcast(bases)) for part in (by_vehicle, spread))
+            rated = by_vehicle.join(own.hint("shuffle_hash"), "vid")
+            return _stored(_bases(rated.unionByName(spread.join(F.broadcast(shared), "vid"))))
+
+        bases = _repeat(sweep, cells.select("cell", "base"), sweeps - 1)
+        factors = _stored(_factors(by_vehicle.unionByName(spread), F.broadcast(bases)))
+    discard(shared_ids, spread, bases)
+    return factors
+
+
+def _with_shuffle_joins(
+    visits: DataFrame, cells: DataFrame, place: list[str], sweeps: int
 ) -> DataFrame:
+    numbered = _stored(visits.join(cells, place).drop(*place, "base"))
+
+    def sweep(bases: DataFrame) -> DataFrame:
+        factors = _stored(_factors(numbered, bases))
+        better = _stored(_bases(numbered.join(factors, "vid")))
+        discard(factors)
+        return better
+
+    bases = _repeat(sweep, cells.select("cell", "base"), sweeps - 1)
+    factors = _stored(_factors(numbered, bases))
+    discard(numbered, bases)
+    return factors
+
+
+def _repeat(sweep: Callable[[DataFrame], DataFrame], bases: DataFrame, times: int) -> DataFrame:
+    for _ in range(times):
+        earlier, bases = bases, sweep(bases)
+        discard(earlier)
+    return bases
+
+
+def _factors(visits: DataFrame, bases: DataFrame) -> DataFrame:
     total, count = F.sum("speed_sum"), F.sum("n")
     factor = (total / F.sum(F.col("n") * F.col("base"))).alias("speed_factor")
-    base = (total / F.sum(F.col("n") * F.col("speed_factor"))).alias("base")
-    for _ in range(sweeps - 1):
-        factors = share_factors(visits.join(bases, "cell").groupBy("vid").agg(factor))
-        bases = share_bases(visits.join(factors, "vid").groupBy("cell").agg(base))
     return (
         visits.join(bases, "cell")
         .groupBy("vid")
@@ -72,5 +99,10 @@ def _alternate(
     )
 
 
+def _bases(rated: DataFrame) -> DataFrame:
+    base = F.sum("speed_sum") / F.sum(F.col("n") * F.col("speed_factor"))
+    return rated.groupBy("cell").agg(base.alias("base"))
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     return materialize(rows, "speed-effects")

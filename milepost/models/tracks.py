@@ -18,7 +18,7 @@ from milepost.functions.time import floor_to
 from milepost.operators.components import number_nodes, with_components
 from milepost.operators.joins import broadcast_if_small
 from milepost.road import EAST, ENTRY_LANE, EXIT_LANE, FEET_PER_MILE, HOUR, REPORT_PERIOD
-from milepost.sources.folders import materialize
+from milepost.sources.folders import discard, materialize
 
 _SIGHTING = ("vid", "time_s", "xway", "dir", "pos")
 
@@ -71,14 +71,14 @@ def assign_tracks(reports: DataFrame) -> DataFrame:
     placed = present("vid", "time_s", "xway") & in_range("dir") & in_range("pos")
 
     ends = sightings.where(placed).withColumn("looks_ahead", F.explode(F.lit([True, False])))
-    links = []
+    matched = []
     for rule in _LINK_RULES:
-        matched = materialize(_match_ends(ends, rule), "track-ends")
-        links.append(matched.where(F.col("looks_ahead") & present("partner")))
-        ends = matched.where(F.isnull("partner")).drop("partner")
-    edges = reduce(DataFrame.union, links).select(
-        F.col("node").alias("src"), F.col("partner").alias("dst")
-    )
+        matched.append(materialize(_match_ends(ends, rule), "track-ends"))
+        ends = matched[-1].where(F.isnull("partner")).drop("partner")
+    links = reduce(DataFrame.union, matched).where(F.col("looks_ahead") & present("partner"))
+    edges = links.select(F.col("node").alias("src"), F.col("partner").alias("dst"))
+    connected = with_components(sightings.where(placed), edges)
+    discard(*matched)
 
     # A track has at most one sighting per beat, whatever the traffic under its id.
     track = (
@@ -86,7 +86,7 @@ def assign_tracks(reports: DataFrame) -> DataFrame:
         .orderBy("time_s")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    tracked = with_components(sightings.where(placed), edges).withColumns(
+    tracked = connected.withColumns(
         {
             "track_id": F.concat_ws("/", *(F.first(name).over(track) for name in _SIGHTING)),
             "track_speed": F.avg("speed").over(track),

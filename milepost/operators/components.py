@@ -31,7 +31,8 @@ def with_components(
 
     Bounded chunks of neighbouring edges are each collapsed to their roots. A node that several
     chunks share links their roots, and that far smaller graph is collapsed in turn until no link
-    is left. No task ever holds a whole component, and long chains need few passes.
+    is left. No task ever holds a whole component, and long chains need few passes. The result no
+    longer depends on ``edges``.
     """
     collapse = partial(chunk_labels.label_chunks, chunk_edges=chunk_edges)
     passes = []

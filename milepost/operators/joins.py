@@ -32,6 +32,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def hot_keys(summary: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The rows of a summary whose keys are too heavy for one task; few enough to broadcast."""
+    heavy = summary.where(F.col(weight) > HOT_KEY_ROWS)
+    return heavy.orderBy(F.desc(weight), *keys).limit(MAX_HOT_KEYS)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
@@ -42,10 +48,6 @@ def join_summary(
     once. ``how`` is "inner" or "left".
     """
     keys = list(keys)
-    hot = (
-        summary.where(F.col(weight) > HOT_KEY_ROWS)
-        .orderBy(F.desc(weight), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = hot_keys(summary, keys, weight)
     ordinary = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
     return rows.join(F.broadcast(hot), keys).unionByName(ordinary.join(summary, keys, how))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics.corrections import speeder_restatement
+from milepost.jobs.deliveries import delivery_ledger, refresh_store
 from milepost.jobs.exit_usage_table import stored_exit_usage, update_exit_usage
 from milepost.jobs.report_store import merge_corrections, store_reports, stored_reports
 from milepost.plans import sql_parts as sql
 from milepost.plans.standard import WATCHED_SECTION
+from milepost.road import REPORT_FIELDS
 from milepost.sources.folders import work_folder
 from milepost.sources.tables import read_reports, read_table
 from milepost.streaming.replay import delivery_cuts
@@ -61,3 +63,29 @@ FULL JOIN {sql.vehicle_pools(f"({REPORT_CORRECTIONS_MERGE_SQL})", sql.IN_SECTION
     USING (window_start, vid)
 WHERE coalesce(original.avg_speed > 55, false) <> coalesce(amended.avg_speed > 55, false)
 """
+
+
+def raw_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after three runs have taken the raw deliveries into stored exit-lane usage."""
+    lines, store = read_table(spark, data_dir, "report_lines"), work_folder(spark, "store")
+    for last_arrived in delivery_cuts(lines, parts=3):
+        refresh_store(lines.where(F.col("delivery_no") <= last_arrived), store)
+    return delivery_ledger(spark, store)
+
+
+RAW_DELIVERY_REFRESH_SQL = f"""
+WITH judged AS (
+    SELECT *, readable AND time_s >= 0 AND speed BETWEEN 0 AND 100 AND xway BETWEEN 0 AND 9
+              AND lane BETWEEN 0 AND 4 AND dir IN (0, 1) AND pos BETWEEN 0 AND 527999
+              AND seg = pos // 5280 AS valid,
+           valid AND row_number() OVER (PARTITION BY {sql.FIELDS} ORDER BY delivery_no) = 1 AS kept
+    FROM {sql.parsed_lines(*REPORT_FIELDS)}),
+ledger AS (
+    SELECT delivery_no, count(*) FILTER (NOT readable) AS n_unreadable,
+           count(*) FILTER (readable AND NOT valid) AS n_invalid,
+           count(*) FILTER (valid AND NOT kept) AS n_repeats, count(*) FILTER (kept) AS n_stored
+    FROM judged GROUP BY delivery_no)
+SELECT * FROM ledger, LATERAL (
+    SELECT count(DISTINCT (xway, time_s // 3600)) AS usage_rows, count(*) AS usage_reports
+    FROM judged WHERE kept AND lane = 4 AND judged.delivery_no <= ledger.delivery_no)
+"""

@@ -14,6 +14,7 @@ from milepost.plans import (
     feed_quality,
     learning,
     loading,
+    management,
     raw_files,
     streams,
     usage,
@@ -30,6 +31,7 @@ _MODULES = (
     enforcement,
     usage,
     conditions,
+    management,
     estimates,
     learning,
     streams,

@@ -15,7 +15,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table, divided by hour, that the raw lines are loaded into."""
     output = work_folder(spark, "ingest")
     ingest_lines(read_table(spark, data_dir, "report_lines"), output)
-    return loaded_reports(spark, output).drop("file_name")
+    return loaded_reports(spark, output).drop("file_name", "received_s", "delivery_no")
 
 
 CSV_INGEST_SQL = f"""

@@ -3,29 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.analytics.speeds import segment_reports
 from milepost.jobs.ingest import file_ledger
 from milepost.plans import sql_parts as sql
+from milepost.plans.raw_files import SECTION_SPEEDERS_SQL, SEGMENT_REPORT_FANOUT_SQL
 from milepost.plans.standard import WATCHED_SECTION, WATCHED_SEGMENT
 from milepost.road import REPORT_FIELDS
 from milepost.sources.folders import work_folder
 from milepost.sources.sinks import read_back
 from milepost.sources.tables import REPORT_SCHEMA, read_reports, read_table, table_path
-from milepost.streaming import feed, leaderboard, vehicles, windowed
-from milepost.streaming.replay import backfill, replay_by_delivery, replay_with_restart
+from milepost.streaming import feed, leaderboard, raw_files, vehicles, windowed
+from milepost.streaming.replay import JobFactory, backfill, replay_by_delivery, replay_with_restart
 
-# A replay copies its recording, so it is given only the columns that the job reads.
+# A replay copies its recording, so it is given only the part that the job reads.
 _EXIT_COLUMNS = ["delivery_no", "time_s", "xway", "lane"]
 _SEGMENT_COLUMNS = ["delivery_no", "time_s", "vid", "speed", "xway", "seg"]
 
 
+def _replay_as_files(lines: DataFrame, build: JobFactory) -> None:
+    time = F.substring_index("raw_line", ",", 1).try_cast("bigint")
+    replay_with_restart(lines, build, time=time, as_text=True)
+
+
 def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exit-lane reports per expressway and hour, counted as raw report files arrive."""
     output = work_folder(spark, "exit-usage")
-    replay_with_restart(
+    _replay_as_files(
         read_table(spark, data_dir, "report_lines"),
-        lambda inbox, options: windowed.raw_exit_lane_usage_job(spark, inbox, output, options),
-        time=F.substring_index("raw_line", ",", 1).try_cast("bigint"),
-        as_text=True,
+        lambda inbox, options: raw_files.exit_lane_usage_job(spark, inbox, output, options),
     )
     return read_back(spark, output, windowed.EXIT_USAGE_SCHEMA, "csv")
 
@@ -35,6 +40,41 @@ SELECT * FROM {sql.exit_usage(sql.readable_lines("time_s", "xway", "lane"))}
 """
 
 
+def stream_raw_section_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched section's speeders per window and expressway, as raw report files arrive."""
+    output = work_folder(spark, "speeders")
+    _replay_as_files(
+        read_table(spark, data_dir, "report_lines"),
+        lambda inbox, options: raw_files.section_speeders_job(
+            spark, inbox, output, options, WATCHED_SECTION
+        ),
+    )
+    schema = "first_time bigint, xway int, n_vehicles bigint, vids string"
+    return read_back(spark, output, schema, "csv")
+
+
+STREAM_RAW_SECTION_SPEEDERS_SQL = SECTION_SPEEDERS_SQL
+
+
+def stream_raw_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the watched segment's two CSV folders, written as raw report files arrive."""
+    output = work_folder(spark, "segment-report")
+    _replay_as_files(
+        read_table(spark, data_dir, "report_lines"),
+        lambda inbox, options: raw_files.segment_report_job(
+            spark, inbox, f"{output}/speeds", f"{output}/fastest", options, WATCHED_SEGMENT
+        ),
+    )
+    speeds, fastest = (
+        read_back(spark, f"{output}/{name}", "value string", "text").select(F.lit(name), "value")
+        for name in ("speeds", "fastest")
+    )
+    return speeds.union(fastest).toDF("output_name", "csv_line")
+
+
+STREAM_RAW_SEGMENT_REPORT_SQL = SEGMENT_REPORT_FANOUT_SQL
+
+
 def stream_section_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched section's speeders per expressway, listed as each window closes."""
     output = work_folder(spark, "speeders")
@@ -71,7 +111,7 @@ def stream_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of one stream: the watched segment's hourly speeds and its fastest vehicles."""
     output = work_folder(spark, "segment-report")
     replay_with_restart(
-        read_reports(spark, data_dir).select(_SEGMENT_COLUMNS),
+        segment_reports(read_reports(spark, data_dir), WATCHED_SEGMENT).select(_SEGMENT_COLUMNS),
         lambda inbox, options: windowed.segment_report_job(
             spark, inbox, f"{output}/speeds", f"{output}/fastest", options, WATCHED_SEGMENT
         ),
@@ -149,7 +189,7 @@ def stream_fastest_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the live board of fastest vehicles, delivery by delivery."""
     output = work_folder(spark, "leaderboard")
     replay_with_restart(
-        read_reports(spark, data_dir).select(_SEGMENT_COLUMNS),
+        segment_reports(read_reports(spark, data_dir), WATCHED_SEGMENT).select(_SEGMENT_COLUMNS),
         lambda inbox, options: leaderboard.fastest_vehicle_job(
             spark, inbox, f"{output}/board", f"{output}/log", options, WATCHED_SEGMENT
         ),
@@ -179,11 +219,9 @@ def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(
         spark,
         table_path(data_dir, "position_reports"),
-        lambda inbox, options: vehicles.last_position_job(
-            spark, inbox, output, options, buckets=options.state_partitions
-        ),
+        lambda inbox, options: vehicles.last_position_job(spark, inbox, output, options),
     )
-    return read_back(spark, output, vehicles.POSITION_SCHEMA)
+    return vehicles.last_positions(spark, output)
 
 
 STREAM_LAST_POSITION_SQL = f"""

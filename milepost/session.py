@@ -50,13 +50,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
-def partitions_for(stored: DataFrame) -> int:
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """A number of partitions for caches and streaming state, which Spark cannot resize by itself.
 
     Small tables get a few, larger ones every core, and the largest as many as keep a task small.
     """
-    n_rows = stored.count()
-    cores = stored.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     return max(2, min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
 
 

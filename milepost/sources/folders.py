@@ -4,12 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from itertools import permutations
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -80,8 +84,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='milepost-')}"
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -109,4 +117,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = work_folder(spark, label)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _MATERIALIZED[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders made in this run are ever removed.
+    """
+    for table in tables:
+        if path := _MATERIALIZED.pop(table, None):
+            file_system, location = _locate(table.sparkSession, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)

@@ -1,5 +1,7 @@
 """Raw report files: headerless text with one report per line."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,25 +32,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return as_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
+def split_start() -> Column:
+    """The column ``split`` of a text scan, which tells the parts of a large file apart."""
+    return F.col("_metadata.file_block_start").alias("split")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """As `read_lines`, with ``line_id`` counting from 1 within each file.
+    """As `read_lines`, with ``line_id`` counting from 1 within each file."""
+    lines = as_lines(spark.read.text(path, recursiveFileLookup=True), split_start())
+    return number_lines(lines, lambda offsets: materialize(offsets, "line-offsets"))
+
+
+def number_lines(scanned: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Turn the ``split`` of lines, straight from their scan, into a ``line_id`` within each file.
 
     Large files stay split over many tasks: a first pass counts the lines of each split, which gives
-    the number that the split starts from.
+    the number that the split starts from. ``store`` keeps those counts for the second pass.
     """
-    lines = as_lines(
-        spark.read.text(path, recursiveFileLookup=True),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
+    lines = scanned.withColumn("row_id", F.monotonically_increasing_id())
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     offsets = (
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
         .select("file_name", "split", (lines_so_far - F.col("last_row_id")).alias("offset"))
     )
-    offsets = broadcast_if_small(materialize(offsets, "line-offsets"))
-    return lines.join(offsets, ["file_name", "split"]).select(
+    return lines.join(broadcast_if_small(store(offsets)), ["file_name", "split"]).select(
         (F.col("row_id") + F.col("offset")).alias("line_id"), "file_name", "raw_line"
     )
 

@@ -6,8 +6,10 @@ then yields one row from the far future. It joins the reports after their filter
 otherwise discard it.
 
 Spark's watermark starts at 1970 and its timestamps span less than a bigint. The clock runs ahead of
-``time_s`` by one era of about 35,000 years and wraps around beyond that, so that zero, negative and
-absurd times are neither dropped at the start nor fail the stream.
+``time_s``, so that negative times are not dropped, and follows it exactly for about 35,000 years on
+either side of zero. For tumbling windows it stands still beyond that: it never runs backwards, and
+reports out there keep their true windows and never make each other late. Jobs that measure gaps
+need it to keep running, so for them it circles within the outer half of that span instead.
 """
 
 from dataclasses import dataclass
@@ -21,6 +23,10 @@ from milepost.streaming.job import StreamOptions
 
 ERA_SECONDS = 2**40
 
+# For the sake of chained aggregations Spark decides lateness by the watermark of one micro-batch
+# earlier. A single aggregation can use the current one, so that all earlier deliveries count.
+PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 # Reports lie within two eras, so this allowance closes nothing before the end of input.
 _ENDLESS = 2 * ERA_SECONDS
 _AFTER_ALL_REPORTS = 3 * ERA_SECONDS
@@ -36,14 +42,22 @@ class EventClock:
 
     options: StreamOptions
 
-    def attach(self, reports: DataFrame, step: int = 1, announce_end: bool = False) -> DataFrame:
+    def attach(
+        self, reports: DataFrame, step: int = 1, announce_end: bool = False, saturate: bool = False
+    ) -> DataFrame:
         """Add a clock on which multiples of ``step`` stay aligned and the input can end.
 
         With ``announce_end`` the stream also gets a row of nulls that becomes final when the input
-        ends, for a later stage that must know.
+        ends, for a later stage that must know. With ``saturate`` the clock never circles.
         """
-        era = ERA_SECONDS // step * step
-        reading = F.col("time_s") % era + era
+        half_era = ERA_SECONDS // 2 // step * step - step
+        time = F.col("time_s")
+        if saturate:
+            time = F.greatest(F.lit(-2 * half_era), F.least(time, F.lit(2 * half_era)))
+        else:
+            outward = F.when(time >= half_era, 1).when(time <= -half_era, -1).otherwise(0)
+            time = time % half_era + outward * half_era
+        reading = time + (2 * half_era + step)
         timed = reports.withColumns(
             {"reading": reading, "clock_offset": F.try_subtract("time_s", reading)}
         )
@@ -63,7 +77,7 @@ class EventClock:
 
     def tumble(self, reports: DataFrame, seconds: int) -> DataFrame:
         """Place reports in tumbling windows that the watermark closes."""
-        windowed = tumble(self.attach(reports, step=seconds), seconds)
+        windowed = tumble(self.attach(reports, step=seconds, saturate=True), seconds)
         return windowed.withColumn(STREAM_WINDOW, F.window("clock", f"{seconds} seconds"))
 
 

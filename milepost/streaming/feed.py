@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from milepost.functions.predicates import present
 from milepost.functions.time import floor_to
 from milepost.jobs.ingest import sort_lines
-from milepost.operators.joins import fits_broadcast
 from milepost.road import HOUR, REPORT_FIELDS, REPORT_KEY
-from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA
-from milepost.sources.upsert import PartitionedTable, overwrite_partitions
-from milepost.streaming.job import StreamJob, StreamOptions, arriving_lines, arriving_rows
+from milepost.sources.tables import LINE_SCHEMA
+from milepost.sources.text import number_lines, split_start
+from milepost.sources.upsert import overwrite_partitions
+from milepost.streaming.job import StreamJob, StreamOptions, arriving_lines, arriving_rows, held
 
 
 def ingest_job(
@@ -23,20 +23,21 @@ def ingest_job(
 ) -> StreamJob:
     """Append arriving lines to the report table or the quarantine of `milepost.jobs.ingest`.
 
-    The input is raw text files or, if ``archived``, Parquet files of numbered lines. A micro-batch
-    owns one subfolder in each hour, which a second attempt replaces.
+    The input is raw text files or, if ``archived``, Parquet files of numbered lines. Raw lines are
+    numbered within their files, and their micro-batch is their delivery. A micro-batch owns one
+    subfolder in each hour, which a second attempt replaces.
     """
     if archived:
         lines = arriving_rows(spark, input_path, options, LINE_SCHEMA)
     else:
-        unnumbered = F.lit(None).cast("bigint")
-        lines = arriving_lines(spark, input_path, options).withColumn("line_id", unnumbered)
+        lines = arriving_lines(spark, input_path, options, split_start())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch", F.lit(batch_id))
+        numbered = batch if archived else number_lines(batch, lambda rows: held(rows, options))
+        rows = sort_lines(numbered, delivery_no=batch_id).withColumn("batch", F.lit(batch_id))
         overwrite_partitions(rows, output_path, "outcome", "hour_start", "batch")
 
-    return StreamJob(spark, options, {"ingest": sort_lines(lines).writeStream.foreachBatch(write)})
+    return StreamJob(spark, options, {"ingest": lines.writeStream.foreachBatch(write)})
 
 
 def report_dedup_job(
@@ -44,28 +45,24 @@ def report_dedup_job(
 ) -> StreamJob:
     """Append each distinct report to a table, divided by hour, as soon as its first copy arrives.
 
-    The table itself is the memory, so a copy is recognised however late it comes, and a micro-batch
-    reads only the hours that it touches. ``dropDuplicates`` would hold the feed a second time in
-    the state store, and would shuffle all copies of a report to one task.
+    The state store remembers every report for good, so a copy is recognised however late it comes,
+    and a micro-batch shuffles nothing but itself. The state is that of an aggregation, which merges
+    copies on the map side; ``dropDuplicates`` would shuffle all copies of a report to one task.
     """
-    schema = f"{REPORT_SCHEMA}, hour_start bigint, batch bigint"
-    table = PartitionedTable(spark, output_path, schema, "hour_start")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.withColumn("batch", F.lit(batch_id))
-        if batch_id > 0:
-            known = table.read_partitions(table.touched_by(batch)).where(F.col("batch") < batch_id)
-            keys = batch.select(*REPORT_KEY)
-            if fits_broadcast(keys):
-                known = known.join(F.broadcast(keys.distinct()), list(REPORT_KEY), "left_semi")
-            candidates = candidates.unionByName(known)
-        firsts = candidates.groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
-        new = firsts.where(F.col("batch") == batch_id)
-        overwrite_partitions(new, output_path, "hour_start", "batch")
+        rows = batch.withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(rows, output_path, "hour_start", "batch")
 
-    reports = (
+    # In a stream the current time is that of the micro-batch, and the same on a second attempt.
+    new = (
         arriving_rows(spark, input_path, options)
         .where(present(*REPORT_KEY))
+        .withColumn("seen", F.current_timestamp())
+        .groupBy(*REPORT_FIELDS)
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        .where("is_new")
         .select(*REPORT_FIELDS, floor_to("time_s", HOUR).alias("hour_start"))
     )
-    return StreamJob(spark, options, {"dedup": reports.writeStream.foreachBatch(append_new)})
+    writer = new.writeStream.outputMode("update").foreachBatch(append_new)
+    return StreamJob(spark, options, {"dedup": writer})

@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from milepost.session import session_settings
@@ -17,6 +17,8 @@ from milepost.sources.text import as_lines
 _log = logging.getLogger(__name__)
 
 _END_MARKER = "end"
+# By default Spark silently skips a file that is over a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500000d"
 _STREAMING = "spark.sql.streaming"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
@@ -66,13 +68,15 @@ def arriving_rows(
     return _reader(spark, options).schema(schema).parquet(path)
 
 
-def arriving_lines(spark: SparkSession, path: str, options: StreamOptions) -> DataFrame:
+def arriving_lines(
+    spark: SparkSession, path: str, options: StreamOptions, *extra: Column
+) -> DataFrame:
     """The lines of the raw report files that arrive below a folder."""
-    return as_lines(_reader(spark, options).text(path))
+    return as_lines(_reader(spark, options).text(path), *extra)
 
 
 def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if options.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", options.max_files_per_batch)
     return reader
@@ -115,7 +119,7 @@ class StreamJob:
         if not self._has_ended():
             if self.options.max_files_per_batch:
                 # Otherwise the end would overtake the files that wait for later micro-batches.
-                self._drain()
+                self.without_idle_batches()._drain()
             folders.write_marker(self.spark, self.options.end_folder, _END_MARKER)
         self._drain()
 
@@ -132,6 +136,11 @@ class StreamJob:
         with self._started(processingTime=interval) as queries:
             yield queries
 
+    def without_idle_batches(self) -> "StreamJob":
+        """The job for when more input follows at once, which closes the same windows anyway."""
+        busy = {**self.settings, f"{_STREAMING}.noDataMicroBatches.enabled": "false"}
+        return replace(self, settings=busy)
+
     def _drain(self) -> None:
         with self._started(availableNow=True) as queries:
             for query in queries:

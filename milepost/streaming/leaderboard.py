@@ -1,15 +1,17 @@
 """A live board of each hour's fastest vehicle on a segment, which late reports keep revising.
 
 No hour ever closes, and a leader's mean can fall, so every vehicle's totals must be kept for good.
-They lie in a Parquet table divided by hour rather than in the state store, and a micro-batch reads
-only the hours that it touches.
+They lie in a Parquet table with one row per hour and vehicle. A micro-batch scans the hours that it
+touches, but shuffles only its own vehicles and the best of the others. Each hour has two slots that
+are written in turn, which leaves the earlier totals intact for a second attempt.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.analytics.speeds import segment_reports, vehicle_totals
+from milepost.analytics.speeds import fastest_vehicle, segment_reports, vehicle_totals
 from milepost.functions.values import truncated_mean
+from milepost.operators.joins import broadcast_if_small
 from milepost.operators.windows import per_window, top_per_window, tumble
 from milepost.road import HOUR
 from milepost.sources.sinks import write_table
@@ -19,9 +21,10 @@ from milepost.streaming.job import StreamJob, StreamOptions, arriving_rows, batc
 LEADER_SCHEMA = "window_start bigint, delivery_no int, vid bigint, avg_speed bigint"
 
 _TOTALS_SCHEMA = (
-    "delivery_no int, vid bigint, first_time bigint, n_reports bigint, speed_sum bigint, "
-    "window_start bigint, batch bigint"
+    "vid bigint, first_time bigint, n_reports bigint, speed_sum bigint, batch bigint, "
+    "window_start bigint, slot int"
 )
+_VEHICLE_HOUR = ["window_start", "vid"]
 
 # The step that stands for all earlier micro-batches; it precedes every delivery number.
 _HISTORY = -(2**32)
@@ -46,19 +49,47 @@ def fastest_vehicle_job(
         hours = table.touched_by(arrived)
         if not hours:
             return
-        stamped = arrived.withColumn("batch", F.lit(batch_id))
-        overwrite_partitions(stamped, table.path, "window_start", "batch")
-        totals = table.read_partitions(hours)
-        step = F.when(F.col("batch") == batch_id, F.col("delivery_no")).otherwise(_HISTORY)
-        changes = _leader_changes(totals.withColumn("step", step))
+        stored = table.read_partitions(hours)
+        current_slot = _current_slot(stored, hours, batch_id)
+        earlier = stored.where(F.col("slot") == current_slot).drop("slot", "batch")
+        reporting = broadcast_if_small(arrived.select(_VEHICLE_HOUR))
+        silent = earlier.join(reporting, _VEHICLE_HOUR, "left_anti")
+        steps = _as_history(earlier.join(reporting, _VEHICLE_HOUR, "left_semi")).unionByName(
+            arrived.withColumnRenamed("delivery_no", "step")
+        )
+
+        changes = _leader_changes(steps.unionByName(_as_history(_best(silent))))
         logged = write_table(changes, batch_folder(log_path, batch_id))
         overwrite_partitions(top_per_window(logged, "delivery_no", []), board_path, "window_start")
+        revised = per_window(steps, "vid").agg(
+            F.min("first_time").alias("first_time"),
+            *(F.sum(name).alias(name) for name in ("n_reports", "speed_sum")),
+        )
+        stamp = {"batch": F.lit(batch_id).cast("bigint"), "slot": 1 - current_slot}
+        totals = silent.unionByName(revised).withColumns(stamp)
+        overwrite_partitions(totals, table.path, "window_start", "slot")
 
     reports = tumble(segment_reports(arriving_rows(spark, input_path, options), segment), HOUR)
     needed = reports.select("window_start", "delivery_no", "vid", "time_s", "xway", "speed")
     return StreamJob(spark, options, {"board": needed.writeStream.foreachBatch(revise)})
 
 
+def _current_slot(stored: DataFrame, hours: list[int], batch_id: int) -> Column:
+    """For a row's hour, the slot that was written last before this micro-batch."""
+    earlier = stored.where(F.col("batch") < batch_id)
+    slots = dict(per_window(earlier).agg(F.max_by("slot", "batch")).collect())
+    return F.col("window_start").isin([hour for hour in hours if slots.get(hour)]).cast("int")
+
+
+def _as_history(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("step", F.lit(_HISTORY))
+
+
+def _best(totals: DataFrame) -> DataFrame:
+    speeds = totals.withColumn("avg_speed", truncated_mean("speed_sum", "n_reports"))
+    return fastest_vehicle(speeds).drop("avg_speed")
+
+
 def _leader_changes(totals: DataFrame) -> DataFrame:
     """The steps at which an hour's leader or its mean changes, from totals per vehicle and step.
 

@@ -7,11 +7,12 @@ as the deliveries came in; it copies the recording, row for row, into an inbox o
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import present
 from milepost.session import partitions_for
 from milepost.sources import folders
 from milepost.sources.tables import FEED_SCHEMA
@@ -22,25 +23,32 @@ from milepost.streaming.job import StreamJob, StreamOptions
 # Builds the job from the path of its input and its options.
 JobFactory = Callable[[str, StreamOptions], StreamJob]
 
-_FILES_PER_CORE = 16
+FILES_PER_BATCH = 1_000
+
+
+class _Lot(NamedTuple):
+    """The rows that arrive together: how many, and their earliest and latest time, if any."""
+
+    arrival: int
+    n_rows: int
+    earliest: int | None
+    latest: int | None
 
 
 def backfill(
-    spark: SparkSession, path: str, build: JobFactory, files_per_batch: int | None = None
+    spark: SparkSession, path: str, build: JobFactory, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Run a job over a stored table of reports, in place, with no report lost as late.
 
-    A table of many files is taken in several micro-batches, oldest files first, under a lateness
-    allowance measured for that order. Windows then close along the way and the state stays bounded.
+    The files are taken ``files_per_batch`` at a time, oldest first, under the smallest lateness
+    allowance that loses nothing in that order. Windows close along the way, and the state stays
+    bounded, only as far as the files were written in time order. If each spans the whole period,
+    everything stays open until the end.
     """
     reports = spark.read.schema(FEED_SCHEMA).parquet(path, recursiveFileLookup=True)
-    options = _options(reports)
-    limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    if len(reports.inputFiles()) > limit:
-        arrival = F.col("_metadata.file_modification_time")
-        allowance = _lossless_allowance(reports, F.col("time_s"), arrival, ties_split=True)
-        options = replace(options, lateness_seconds=allowance, max_files_per_batch=limit)
-    build(path, options).finish()
+    lots = _lots(reports, F.unix_millis("_metadata.file_modification_time"), F.col("time_s"))
+    options = _options(spark, lots, _lossless_allowance(lots, ties_split=True))
+    build(path, replace(options, max_files_per_batch=files_per_batch)).finish()
 
 
 def replay_with_restart(
@@ -52,11 +60,13 @@ def replay_with_restart(
     files. Given the rows' event ``time``, the job gets the smallest lateness allowance under which
     nothing is dropped. Otherwise its windows, if it has any, stay open until the end.
     """
-    late = F.col("delivery_no") > delivery_cuts(recording, parts=2)[0]
-    allowance = None
-    if time is not None:
-        allowance = _lossless_allowance(recording, time, late, ties_split=False)
-    options = replace(_options(recording), lateness_seconds=allowance)
+    deliveries = _lots(recording, F.col("delivery_no"), time)
+    numbers = [delivery.arrival for delivery in deliveries] or [0]
+    middle = (numbers[0] + numbers[-1]) // 2
+    halves = [delivery._replace(arrival=delivery.arrival > middle) for delivery in deliveries]
+    allowance = None if time is None else _lossless_allowance(halves, ties_split=False)
+    options = _options(recording.sparkSession, deliveries, allowance)
+    late = F.col("delivery_no") > middle
     runs = {"early": (~late, StreamJob.catch_up), "late": (late, StreamJob.finish)}
     with _scratch(recording.sparkSession) as inbox:
         for name, (arrived, run) in runs.items():
@@ -70,18 +80,17 @@ def replay_with_restart(
 def replay_by_delivery(recording: DataFrame, build: JobFactory, lateness_seconds: int = 0) -> None:
     """Feed a job one whole delivery per micro-batch, in ascending order, then end its input."""
     spark = recording.sparkSession
-    options = replace(_options(recording), lateness_seconds=lateness_seconds)
+    deliveries = _lots(recording, F.col("delivery_no"))
+    options = _options(spark, deliveries, lateness_seconds)
     with _scratch(spark) as scratch:
         staged, inbox = f"{scratch}/staged", folders.make_folder(spark, f"{scratch}/inbox")
         recording.withColumn("lot", F.col("delivery_no")).write.parquet(staged, partitionBy="lot")
-        lots = sorted(folders.subfolders(spark, staged), key=lambda name: int(name.split("=")[1]))
         job = build(inbox, options)
-        # The next delivery follows at once and closes the same windows as a batch without data.
-        busy = {**job.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with replace(job, settings=busy).running() as queries:
-            for lot in lots:
+        with job.without_idle_batches().running() as queries:
+            for lot in (f"lot={delivery.arrival}" for delivery in deliveries):
                 folders.move(spark, f"{staged}/{lot}", f"{inbox}/{lot}")
-                for query in queries:
+                # The first wait can end on a look at the inbox that began before the move.
+                for query in queries * 2:
                     query.processAllAvailable()
         job.finish()
 
@@ -100,24 +109,29 @@ def _scratch(spark: SparkSession) -> Iterator[str]:
         yield path
 
 
-def _options(recording: DataFrame) -> StreamOptions:
-    checkpoint = folders.work_folder(recording.sparkSession, "checkpoint")
-    return StreamOptions(checkpoint, state_partitions=partitions_for(recording))
+def _lots(rows: DataFrame, arrival: Column, time: Column | None = None) -> list[_Lot]:
+    """One pass that sums up the rows by ``arrival``, which has one value per file or delivery."""
+    time = F.lit(None).cast("bigint") if time is None else time
+    lots = rows.groupBy(arrival).agg(F.count("*"), F.min(time), F.max(time))
+    return sorted(_Lot(*lot) for lot in lots.collect())
+
+
+def _options(spark: SparkSession, lots: list[_Lot], lateness_seconds: int | None) -> StreamOptions:
+    n_partitions = partitions_for(spark, sum(lot.n_rows for lot in lots))
+    return StreamOptions(folders.work_folder(spark, "checkpoint"), lateness_seconds, n_partitions)
 
 
-def _lossless_allowance(
-    rows: DataFrame, time: Column, arrival: Column, ties_split: bool
-) -> int | None:
+def _lossless_allowance(lots: list[_Lot], ties_split: bool) -> int | None:
     """An allowance that keeps the watermark before the time of every row still to arrive.
 
-    ``arrival`` has at most one value per input file. ``ties_split`` says that rows of equal arrival
-    may land in different micro-batches.
+    ``ties_split`` says that rows of equal arrival may land in different micro-batches.
     """
-    lots = rows.groupBy(arrival).agg(F.min(time), F.max(time).alias("latest"))
     allowance, reached = 0, -ERA_SECONDS
-    for _, earliest, latest in sorted(lots.where(present("latest")).collect()):
+    timed = (lot for lot in lots if lot.latest is not None)
+    for _, together in groupby(timed, lambda lot: lot.arrival):
+        earliest, *_, latest = sorted(time for lot in together for time in lot[2:])
         if max(-earliest, latest) > ERA_SECONDS // 2:
-            # The clock may wrap around, so the order of the times says nothing about its readings.
+            # The clock may circle, so the order of the times says nothing about its readings.
             return None
         ahead = max(reached, latest) if ties_split else reached
         allowance = max(allowance, ahead - earliest + 1)

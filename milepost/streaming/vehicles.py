@@ -15,7 +15,6 @@ from milepost.functions.predicates import all_of, on_exit_lane, on_travel_lane,
 from milepost.functions.values import nulls_last
 from milepost.road import HOUR, MAX_SILENCE, TIE_FIELDS
 from milepost.sources.sinks import read_back
-from milepost.sources.upsert import PartitionedTable
 from milepost.streaming.clock import EventClock, report_time
 from milepost.streaming.job import (
     StreamJob,
@@ -48,12 +47,14 @@ def last_position_job(
     input_path: str,
     table_path: str,
     options: StreamOptions,
-    buckets: int = 64,
+    compact_every: int = 16,
 ) -> StreamJob:
     """Keep a table of each vehicle's latest report and its number of reports.
 
-    The stream hands over the full current row of each vehicle that changed, so repeating an upsert
-    does no harm. The table is divided into hash ``buckets``, whose number must not change.
+    A micro-batch writes only the vehicles that changed, and `last_positions` picks each vehicle's
+    newest row. Changes go to a ring of ``compact_every`` folders, a number that must not change.
+    Before the ring comes round it is merged with the newer of two snapshots into the older. Nothing
+    is replaced until it is contained elsewhere, so any write can fail and be repeated.
     """
     # The complement reverses the order of a bigint without the overflow of a negation.
     newest_first = [F.bitwise_not("time_s"), F.bitwise_not("received_s")]
@@ -67,21 +68,33 @@ def last_position_job(
             F.count("*").alias("n_reports"),
         )
         .select("vid", "time_s", *(f"latest.{name}" for name in TIE_FIELDS), "n_reports")
-        .withColumn("bucket", F.pmod(F.hash("vid"), F.lit(buckets)))
     )
 
-    def replace_rows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = stored.join(changed, "vid", "left_anti")
-        return unchanged.unionByName(changed).hint("rebalance", "bucket")
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table = PartitionedTable(spark, table_path, f"{POSITION_SCHEMA}, bucket int", "bucket")
-        table.upsert(held(batch, options), replace_rows)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        lap, slot = divmod(batch_id, compact_every)
+        batch.write.parquet(f"{table_path}/changes/slot={slot}", mode="overwrite")
+        if slot == compact_every - 1:
+            merged = _newest(spark, table_path, f"snapshots/slot={(lap - 1) % 2}")
+            merged.write.parquet(f"{table_path}/snapshots/slot={lap % 2}", mode="overwrite")
 
     writer = positions.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(spark, options, {"positions": writer})
 
 
+def last_positions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current content of the table of `last_position_job`, one row per vehicle."""
+    return _newest(spark, table_path, "snapshots")
+
+
+def _newest(spark: SparkSession, table_path: str, snapshots: str) -> DataFrame:
+    changes, earlier = (
+        read_back(spark, f"{table_path}/{part}", POSITION_SCHEMA) for part in ("changes", snapshots)
+    )
+    # Every change raises a vehicle's count, so the count serves as the row's version.
+    fields = [F.max_by(name, "n_reports").alias(name) for name in changes.drop("vid").columns]
+    return changes.union(earlier).groupBy("vid").agg(*fields)
+
+
 def vehicle_trips_job(
     spark: SparkSession,
     input_path: str,
@@ -163,7 +176,7 @@ def entry_exit_job(
     reads one and writes the other, which leaves its input intact for a second attempt.
     """
     on_ramps = ramp_reports(arriving_rows(spark, input_path, options))
-    timed = EventClock(options).attach(on_ramps, announce_end=True)
+    timed = EventClock(options).attach(on_ramps, announce_end=True, saturate=True)
     released = ramp_events(timed, F.window("clock", "1 second"))
 
     def waiting_after(batch_id: int) -> str:

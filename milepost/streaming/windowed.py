@@ -8,17 +8,13 @@ from milepost.analytics.flow import GRID_SECONDS, flow_reports
 from milepost.analytics.limits import posted_limit_alerts
 from milepost.analytics.speeding import section_speeders
 from milepost.analytics.speeds import fastest_vehicle, segment_speeds
-from milepost.functions.lines import EXIT_LANE_LAYOUT
 from milepost.road import MINUTE, ROAD_SEGMENT, Section
 from milepost.sources.folders import require_apart
-from milepost.sources.sinks import rejects_folder
-from milepost.sources.text import bad_lines, parse_lines
-from milepost.streaming.clock import EventClock, report_time
+from milepost.streaming.clock import PROMPT_WATERMARK, EventClock, report_time
 from milepost.streaming.job import (
     StreamJob,
     StreamOptions,
     append_to,
-    arriving_lines,
     arriving_rows,
     batch_folder,
     held,
@@ -37,35 +33,6 @@ LIMIT_ALERT_SCHEMA = (
 
 _SEGMENT_SPEED_COLUMNS = ["window_start", "vid", "xway", "avg_speed"]
 
-# For the sake of chained aggregations Spark decides lateness by the watermark of one micro-batch
-# earlier. A single aggregation can use the current one, so that all earlier deliveries count.
-_PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
-
-def raw_exit_lane_usage_job(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    options: StreamOptions,
-    *,
-    strict: bool = False,
-    rejects_path: str | None = None,
-) -> StreamJob:
-    """Append hourly exit-lane counts to a CSV folder as raw report files arrive.
-
-    Bad lines are appended to a table at ``rejects_path``, by default ``_rejected`` inside the
-    output. With ``strict`` the first of them fails the stream instead.
-    """
-    require_apart(spark, input_path, output_path, rejects_path)
-    lines = arriving_lines(spark, input_path, options)
-    reports = parse_lines(lines, EXIT_LANE_LAYOUT, strict)
-    usage = exit_lane_usage(reports, windowing=EventClock(options).tumble)
-    writers = {"usage": append_to(usage, output_path, "csv")}
-    if not strict:
-        bad = bad_lines(lines, EXIT_LANE_LAYOUT)
-        writers["rejects"] = append_to(bad, rejects_path or rejects_folder(output_path))
-    return StreamJob(spark, options, writers, _PROMPT_WATERMARK)
-
 
 def exit_lane_usage_job(
     spark: SparkSession, input_path: str, output_path: str, options: StreamOptions
@@ -78,7 +45,7 @@ def exit_lane_usage_job(
     reports = arriving_rows(spark, input_path, options)
     usage = exit_lane_usage(reports, windowing=EventClock(options).tumble)
     writers = {"usage": append_to(usage, output_path, "csv")}
-    return StreamJob(spark, options, writers, _PROMPT_WATERMARK)
+    return StreamJob(spark, options, writers, PROMPT_WATERMARK)
 
 
 def section_speeders_job(

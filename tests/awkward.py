@@ -102,9 +102,19 @@ def _stop(rng, time):
         time += rng.choice([30, 30, 30, 0, 1, 90, 91])
 
 
+def _race(rng, time):
+    """Rivals keep just within, or just beyond, the limits of being close."""
+    for vid in rng.sample([SHARED_ID, 40, 41, 42], 3):
+        for beat in range(9):
+            late, ahead = rng.choice([0] * 9 + [15, 16]), rng.choice([0] * 9 + [2640, 2641])
+            pos = 4300 * beat + ahead
+            yield [time + 30 * beat + late, vid, rng.choice([95, 100]), 0, 2, 0, pos // 5280, pos]
+
+
 def _reports(rng):
     rows = [row for _ in range(260) for row in _trip(rng, rng.randrange(-4200, 8000, 30))]
     rows += [row for _ in range(60) for row in _stop(rng, rng.randrange(-900, 4500, 30))]
+    rows += [row for time in (-125, 700, 3500) for row in _race(rng, time)]
     reports = []
     for row in rows:
         report = dict(zip(REPORT_FIELDS, row, strict=True))

@@ -20,7 +20,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def recorded_dir():
-    """A dataset of realistic traffic."""
+    """A dataset of realistic traffic and documents."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of datasets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

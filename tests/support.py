@@ -8,6 +8,7 @@ import duckdb
 from milepost.road import REPORT_FIELDS
 from milepost.sources.tables import FEED_SCHEMA
 
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "BIGINT[]": "array<bigint>"}
 _DEFAULT_REPORT = dict(zip(REPORT_FIELDS, (0, 1, 60, 0, 1, 0, 50, 264000), strict=True))
 
 
@@ -38,12 +39,13 @@ def lines_in(folder):
 
 
 def run_sql(data_dir, statement):
-    """The column names and rows that DuckDB gives for a statement over a dataset."""
+    """The columns, with their Spark types, and the rows that DuckDB gives for a statement."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def assert_same_rows(frame, expected):
@@ -56,7 +58,7 @@ def assert_same_rows(frame, expected):
 
 def assert_matches_sql(frame, data_dir, statement):
     columns, expected = run_sql(data_dir, statement)
-    assert frame.columns == columns
+    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_same_rows(frame, expected)
     return expected
 

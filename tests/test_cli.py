@@ -3,6 +3,7 @@
 import pytest
 
 from milepost.cli import build_parser, main
+from milepost.jobs.deliveries import delivery_ledger
 from milepost.jobs.exit_usage_table import stored_exit_usage
 from milepost.jobs.ingest import quarantined_lines
 from milepost.jobs.report_store import stored_reports
@@ -13,6 +14,7 @@ from tests.sample import EXIT_USAGE, FASTEST, REPORTS, SPEEDERS, SPEEDS
 from tests.support import assert_matches_sql, lines_in, rows_of
 
 SECTION = "--window-seconds 1800 --start-segment 10 --end-segment 12 --speed-limit 60"
+TO_THE_END = "--mode finish --checkpoint {tmp}/checkpoint"
 
 
 @pytest.fixture
@@ -38,9 +40,14 @@ def run(spark, tmp_path):
         ("fastest-vehicle --segment 11", FASTEST),
         ("segment-report --segment 11 --fastest-output {tmp}/fastest", SPEEDS),
         (
-            "stream-exit-lane-usage --mode finish --checkpoint {tmp}/checkpoint",
+            f"stream-exit-lane-usage {TO_THE_END}",
             ["0,200,1,4,2", "0,30,0,4,2", "3600,3600,1,4,1", "7200,7200,0,4,1"],
         ),
+        (f"stream-raw-section-speeders {SECTION} {TO_THE_END}", SPEEDERS),
+        (
+            f"stream-raw-segment-report --segment 11 --fastest-output {{tmp}}/top {TO_THE_END}",
+            SPEEDS,
+        ),
     ],
 )
 def test_raw_files_to_csv(run, tmp_path, command, expected):
@@ -68,6 +75,22 @@ def test_ingest_then_export_gives_the_good_lines_back(spark, run):
     assert lines_in(exported) == sorted(REPORTS.splitlines())
 
 
+def test_the_other_jobs_read_what_an_ingest_wrote(spark, run):
+    run("ingest --delivery-no 7 --received-s 9000", output="table")
+    summary = spark.read.parquet(f"{run('validate', 'table', 'valid')}/_summary")
+    assert rows_of(summary.select("delivery_no", "n_reports").distinct()) == [(7, 18)]
+    unique = spark.read.parquet(run("dedup", "table", "unique"))
+    assert rows_of(unique.groupBy("received_s").count()) == [(9000, 18)]
+    usage = stored_exit_usage(spark, run("update-exit-usage", "table/outcome=accepted", "usage"))
+    assert rows_of(usage.groupBy("last_delivery_no").sum("n_reports")) == [(7, 6)]
+
+
+def test_a_delivery_that_is_sent_again_under_a_new_number_is_all_repeats(spark, run):
+    run("refresh 1")
+    ledger = delivery_ledger(spark, run("refresh 2"))
+    assert rows_of(ledger) == [(1, 1, 0, 0, 18, 4, 6), (2, 1, 0, 18, 0, 4, 6)]
+
+
 def test_check_files_names_the_first_bad_line(spark, run):
     verdicts = spark.read.parquet(run("check-files")).select("first_bad_line_id", "accepted")
     assert rows_of(verdicts) == [(19, False)] * 3
@@ -87,6 +110,7 @@ def test_table_maintenance(spark, run, awkward_dir):
     [
         ("validate", "_summary"),
         ("dedup", ""),
+        ("tolls", "charges"),
         ("watch-sections --sections {data}/speed_sections.parquet", "speeders"),
     ],
 )

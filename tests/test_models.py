@@ -12,6 +12,7 @@ from milepost.plans import learning, sql_parts
 from milepost.plans.feed_quality import SUSPECT_VEHICLE_IDS_SQL
 from milepost.plans.standard import CLASS_TRAINING_CUTOFF, FORECAST_SPLIT_TIME
 from milepost.road import VEHICLE_CLASSES
+from milepost.sources.folders import shared_folder, subfolders
 from milepost.sources.tables import read_reports, read_table
 from tests.support import assert_matches_sql, assert_same_rows, feed, report, rows_of
 
@@ -72,6 +73,23 @@ def test_a_forecast_without_history_repeats_the_previous_window(spark):
     assert rows_of(scored) == [(0, 0, 50, 300, 40.0, 50.0, 40.0)]
 
 
+def test_exit_demand_is_learned_from_the_whole_history(spark, monkeypatch):
+    times = [-(10**15), *range(0, 30_000, 600)]
+    monkeypatch.setattr(forecasts, "_forecast", lambda examples, *_: examples)
+    reports = feed(spark, [report(time, lane=4) for time in times])
+    examples = forecasts.exit_demand_forecast(reports, split_time=29_400, scored_windows=1)
+    after_traffic = [(time // 600 * 600 + 600,) for time in times[:-1]]
+    assert rows_of(examples.select("window_start")) == after_traffic
+
+
+def test_speed_effects_split_a_shared_id_and_leave_one_table(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
+    before = subfolders(spark, shared_folder(spark))
+    effects = learning.driver_speed_effects(spark, awkward_dir)
+    assert len(subfolders(spark, shared_folder(spark))) == len(before) + 1
+    assert_matches_sql(effects, awkward_dir, learning.DRIVER_SPEED_EFFECTS_SQL)
+
+
 def classify(spark, data_dir, register):
     limits = read_table(spark, data_dir, "road_segments")
     reports = read_reports(spark, data_dir)

@@ -15,7 +15,7 @@ from milepost.operators import joins
 from milepost.operators.chunk_labels import smallest_connected
 from milepost.operators.components import with_components
 from milepost.operators.sequences import fill_forward, number_runs, sessionize, with_earlier_max
-from milepost.operators.windows import with_event_time
+from milepost.operators.windows import top_per_window, with_event_time
 from milepost.session import session_settings
 from tests.support import rows_of
 
@@ -63,6 +63,12 @@ def test_sessions_break_exactly_at_longer_gaps(spark, max_gap):
     ]
 
 
+def test_a_null_measure_never_wins_a_window(spark):
+    rows = [(0, 1, None), (0, 2, -5), (60, 3, None)]
+    frame = spark.createDataFrame(rows, "window_start bigint, id int, measure int")
+    assert rows_of(top_per_window(frame, "measure", ["id"])) == [(0, 2, -5)]
+
+
 def test_a_long_span_holds_a_run_together(spark):
     spans = [(0, 0, 100), (0, 10, 20), (0, 100, 110), (0, 111, 120)]
     frame = spark.createDataFrame(spans, "key int, start bigint, stop bigint")

@@ -30,6 +30,8 @@ def test_on_awkward_rows(spark, awkward_dir, query):
         "late_report_audit",
         "report_corrections_merge",
         "exit_lane_usage_incremental",
+        "raw_delivery_refresh",
+        "congestion_toll_accounts",
         "traffic_volume_rollup",
         "congestion_clusters",
         "stream_exit_lane_usage",

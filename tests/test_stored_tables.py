@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.jobs import cleaning, exit_usage_table, ingest, report_store
+from milepost.jobs import cleaning, deliveries, exit_usage_table, ingest, report_store
 from milepost.jobs.section_watch import watch_sections
 from milepost.operators import joins
+from milepost.plans import amendments
 from milepost.plans.amendments import EXIT_LANE_USAGE_INCREMENTAL_SQL, REPORT_CORRECTIONS_MERGE_SQL
 from milepost.plans.loading import BAD_LINE_QUARANTINE_SQL
 from milepost.sources import folders, upsert
@@ -105,17 +106,17 @@ def test_corrections_too_many_to_broadcast(spark, awkward_dir, table, correction
     assert_matches_sql(merged, awkward_dir, REPORT_CORRECTIONS_MERGE_SQL)
 
 
-def test_a_merge_that_lost_rows_midway_is_repaired(
-    spark, awkward_dir, table, corrections, monkeypatch
+@pytest.mark.parametrize("n_renames", [2, 3])
+def test_a_merge_that_stopped_between_renames_is_completed(
+    spark, awkward_dir, table, corrections, monkeypatch, n_renames
 ):
-    overwrite_partitions = upsert.overwrite_partitions
+    renames = iter([folders.move] * n_renames)
 
-    def overwrite_badly(rows, *arguments):
-        overwrite_partitions(rows.where("lane = 1"), *arguments)
+    def crash(*_arguments):
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(upsert, "overwrite_partitions", overwrite_badly)
+        patch.setattr(folders, "move", lambda *paths: next(renames, crash)(*paths))
         report_store.merge_corrections(corrections, table)
     report_store.merge_corrections(corrections, table)
     merged = report_store.stored_reports(spark, table)
@@ -132,6 +133,45 @@ def test_a_merge_can_empty_an_hour_and_leaves_the_others_alone(spark, tmp_path):
     assert set(tmp_path.glob("hour_start=3600/*")) == untouched
 
 
+def test_a_merge_writes_each_touched_hour_once(table, corrections, monkeypatch):
+    write_marker, written = folders.write_marker, set()
+
+    def note_files(spark, update, name):
+        written.update(file.stat().st_ino for file in Path(update).glob("hour_start=*/part-*"))
+        write_marker(spark, update, name)
+
+    monkeypatch.setattr(folders, "write_marker", note_files)
+    report_store.merge_corrections(corrections, table)
+    assert set() < written <= {file.stat().st_ino for file in Path(table).glob("hour_start=*/*")}
+
+
+def test_deliveries_are_accounted_for_once_despite_stops(spark, awkward_dir, tmp_path, monkeypatch):
+    def crash(*_arguments):
+        raise Crash
+
+    lines, store = read_table(spark, awkward_dir, "report_lines"), str(tmp_path)
+    for last, step in enumerate(("_store_new", "update_exit_usage", "_ledger_entries")):
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(deliveries, step, crash)
+            deliveries.refresh_store(lines.where(F.col("delivery_no") < last), store)
+    for _ in range(2):
+        deliveries.refresh_store(lines, store)
+    ledger = deliveries.delivery_ledger(spark, store)
+    entries = assert_matches_sql(ledger, awkward_dir, amendments.RAW_DELIVERY_REFRESH_SQL)
+    _, n_unreadable, n_invalid, _, n_stored, *_ = map(sum, zip(*entries, strict=True))
+    quarantined = spark.read.parquet(f"{store}/quarantine").dropna(subset=["raw_line", "reason"])
+    assert quarantined.count() == n_unreadable + n_invalid
+    assert spark.read.parquet(f"{store}/reports").count() == n_stored
+
+
+def test_a_discarded_table_is_removed_and_any_other_is_left(spark, awkward_dir):
+    reports = read_reports(spark, awkward_dir)
+    stored = folders.materialize(reports, "test")
+    files = [table.inputFiles()[0] for table in (reports, stored)]
+    folders.discard(reports, stored)
+    assert [folders.exists(spark, file) for file in files] == [True, False]
+
+
 def test_no_delivery_counts_twice_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     reports, path = read_reports(spark, awkward_dir), str(tmp_path)
     real_upsert = upsert.PartitionedTable.upsert

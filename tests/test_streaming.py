@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from milepost.analytics.speeds import fastest_vehicle, segment_speeds
-from milepost.jobs.ingest import file_ledger
-from milepost.operators import joins
+from milepost.jobs.ingest import file_ledger, loaded_reports, quarantined_lines
 from milepost.plans import streams
 from milepost.plans.catalog import statement_of
+from milepost.road import DAY
 from milepost.sources.sinks import read_back
 from milepost.sources.tables import FEED_SCHEMA, REPORT_SCHEMA
-from milepost.streaming import feed, leaderboard, vehicles, windowed
+from milepost.streaming import feed, leaderboard, raw_files, vehicles, windowed
 from milepost.streaming.clock import EventClock
 from milepost.streaming.job import StreamJob, StreamOptions, append_to, arriving_rows
 from milepost.streaming.replay import backfill, replay_by_delivery
@@ -37,11 +37,11 @@ class Site:
     def paths(self, **options):
         return str(self.inbox), self.output, replace(self.options, **options)
 
-    def deliver(self, reports):
+    def deliver(self, reports, modified=None):
         number = next(self._numbers)
         draft = self.inbox / f".{number}.parquet"
         write_rows(draft, FEED_SCHEMA, reports)
-        os.utime(draft, (number, number))
+        os.utime(draft, (number, modified or number))
         draft.rename(self.inbox / f"{number}.parquet")
 
 
@@ -112,6 +112,21 @@ def test_a_backfill_of_many_files_loses_nothing(spark, awkward_dir, site):
     assert_matches_sql(trips, awkward_dir, streams.STREAM_VEHICLE_TRIPS_SQL)
 
 
+@pytest.mark.parametrize(("n_files", "n_batches"), [(1, 1), (70, 3)])
+def test_a_backfill_takes_the_same_path_at_every_size(spark, site, n_files, n_batches):
+    def build(inbox, options):
+        assert (options.lateness_seconds, options.max_files_per_batch) == (11, 32)
+        writer = arriving_rows(spark, inbox, options).writeStream
+        counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        return StreamJob(spark, options, {"sizes": counting})
+
+    sizes = []
+    for number in range(n_files):
+        site.deliver([report(100 * number), report(100 * number + 10)])
+    backfill(spark, str(site.inbox), build, files_per_batch=32)
+    assert (len(sizes), sum(sizes)) == (n_batches, 2 * n_files)
+
+
 def exits(*times):
     return [report(time, lane=4) for time in times]
 
@@ -162,6 +177,36 @@ def test_absurd_times_do_not_fail_a_stream(spark, site):
     assert sorted(int(line.split(",")[1]) for line in lines_in(site.output)) == times
 
 
+@pytest.mark.parametrize("far", [1_099_511_625_620, 2**62 // 3600 * 3600 + 20])
+def test_the_clock_never_runs_backwards(spark, site, far):
+    for lot in (exits(10, far), exits(30, 7300), exits(far + 20)):
+        site.deliver(lot)
+    windowed.exit_lane_usage_job(spark, *site.paths(max_files_per_batch=1)).finish()
+    assert lines_in(site.output) == ["0,10,0,4,1", f"{far - 20},{far},0,4,2"]
+
+
+def test_a_raw_stream_reads_each_line_once(spark, site):
+    # Made up for the test: the last line is corrupted.
+    (site.inbox / "a.csv").write_text("7,1,50,0,4\n8,1,50,0,1\nx\n")
+    with raw_files.exit_lane_usage_job(spark, *site.paths()).running() as (query,):
+        query.processAllAvailable()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_raw_outputs_agree_after_a_stop_between_their_writes(spark, site, monkeypatch):
+    speeds, fastest = f"{site.output}/speeds", f"{site.output}/fastest"
+    # Made up for the test: the last line is corrupted.
+    (site.inbox / "a.csv").write_text("0,1,70,0,1,0,50\n9,2,80,0,1,0,50\n3600,3,60,0,1,0,50\nx\n")
+    job = raw_files.segment_report_job(spark, str(site.inbox), speeds, fastest, site.options, 50)
+    fail_once(monkeypatch, raw_files, "batch_folder", lambda path, _: path == fastest)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up()
+    job.finish()
+    assert lines_in(speeds) == ["1,0,70", "2,0,80", "3,0,60"]
+    assert lines_in(fastest) == ["2,0,80", "3,0,60"]
+    assert rows_of(read_back(spark, f"{speeds}/_rejected", "raw_line string")) == [("x",)]
+
+
 def test_a_job_leaves_the_session_settings_as_they_were(spark, site):
     before = spark.conf.getAll
     windowed.exit_lane_usage_job(spark, *site.paths()).catch_up()
@@ -171,12 +216,12 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, site):
 def test_bad_lines_are_set_aside_or_fail_a_strict_stream(spark, site, tmp_path):
     # Made up for the test: the second line is corrupted, and is not on the exit lane.
     (site.inbox / "a.csv").write_text("7,1,50,0,4\nx,1,50,0,1\n")
-    windowed.raw_exit_lane_usage_job(spark, *site.paths()).finish()
+    raw_files.exit_lane_usage_job(spark, *site.paths()).finish()
     assert lines_in(site.output) == ["0,7,0,4,1"]
     assert spark.read.parquet(f"{site.output}/_rejected").first().raw_line == "x,1,50,0,1"
 
     options = StreamOptions(str(tmp_path / "strict-checkpoint"))
-    strict = windowed.raw_exit_lane_usage_job(
+    strict = raw_files.exit_lane_usage_job(
         spark, str(site.inbox), str(tmp_path / "strict"), options, strict=True
     )
     with pytest.raises(StreamingQueryException, match="unreadable line"):
@@ -207,14 +252,45 @@ def test_lines_are_loaded_once_although_a_written_batch_runs_again(spark, site,
     job.catch_up()
     ledger = file_ledger(spark, site.output).drop("file_name")
     assert rows_of(ledger) == [(1, 0, 8, 8), (2, 1, 7, 3700)]
-
-
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_a_report_passes_at_once_and_only_once(spark, site, monkeypatch, broadcast_bytes):
+    loaded = loaded_reports(spark, site.output).select("time_s", "line_id", "delivery_no")
+    assert rows_of(loaded) == [(7, 1, 0), (8, 1, 1), (3700, 3, 0)]
+    assert rows_of(quarantined_lines(spark, site.output).select("line_id")) == [(2,)]
+
+
+def test_a_month_old_text_file_is_loaded_after_a_restart(spark, site):
+    for time, modified in ((1, 100 * DAY), (2, 70 * DAY)):
+        (site.inbox / f"{time}.csv").write_text(f"{time},1,50,0,4,0,0,0\n")
+        os.utime(site.inbox / f"{time}.csv", (modified, modified))
+        feed.ingest_job(spark, *site.paths()).catch_up()
+    assert rows_of(loaded_reports(spark, site.output).select("time_s")) == [(1,), (2,)]
+
+
+def test_a_month_old_parquet_file_is_loaded_after_a_restart(spark, site):
+    for time, modified in ((1, 100 * DAY), (2, 70 * DAY)):
+        site.deliver([report(time)], modified)
+        feed.report_dedup_job(spark, *site.paths()).catch_up()
+    assert rows_of(read_back(spark, site.output, "time_s bigint")) == [(1,), (2,)]
+
+
+def test_only_changed_vehicles_are_written_and_compaction_loses_none(spark, site):
+    site.deliver([report(0, vid=vid) for vid in range(10)])
+    for number in range(1, 5):
+        site.deliver([report(number, vid=number), report(-number, vid=0)])
+    paths = site.paths(max_files_per_batch=1)
+    vehicles.last_position_job(spark, *paths, compact_every=2).catch_up()
+    assert rows_of(read_back(spark, f"{site.output}/changes/slot=0", "vid bigint")) == [(0,), (4,)]
+    positions = vehicles.last_positions(spark, site.output).select("vid", "time_s", "n_reports")
+    assert rows_of(positions) == [
+        (0, 0, 5),
+        *((vid, vid, 2) for vid in range(1, 5)),
+        *((vid, 0, 1) for vid in range(5, 10)),
+    ]
+
+
+def test_a_report_passes_at_once_and_only_once(spark, site, monkeypatch):
     def passed():
         return rows_of(read_back(spark, site.output, REPORT_SCHEMA).select("time_s", "speed"))
 
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     job = feed.report_dedup_job(spark, *site.paths())
     site.deliver([report(0, speed=None), report(0, speed=None, received_s=9), report(10**6)])
     job.catch_up()
@@ -242,6 +318,15 @@ def test_a_leader_whose_mean_falls_is_overtaken(spark, site, monkeypatch):
     site.deliver([report(0, vid=1, speed=90), report(1, vid=2, speed=80)])
     site.deliver([report(2, vid=3, speed=90, delivery_no=1), report(3600, vid=3, delivery_no=1)])
     site.deliver([report(3, vid=vid, speed=10, delivery_no=2) for vid in (1, 3)])
+    write = leaderboard.overwrite_partitions
+    fail_once(
+        monkeypatch,
+        leaderboard,
+        "overwrite_partitions",
+        lambda *totals: totals[-1] == "slot" and write(*totals) is None,
+    )
+    with pytest.raises(StreamingQueryException):
+        job.catch_up()
     fail_once(monkeypatch, leaderboard, "batch_folder", lambda _path, batch_id: batch_id == 2)
     with pytest.raises(StreamingQueryException):
         job.catch_up()
