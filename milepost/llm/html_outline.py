@@ -43,6 +43,7 @@ _FURNITURE_NAME = re.compile(
     r"|masthead|footer|contentinfo|sidebar|complementary|related|share|social|cookies?|consent"
     r"|notice|newsletter|comments?|replies)(?![a-z])"
 )
+_WRAPPER_NAME = re.compile(r"(?:sidebar|comments)[-_]|[-_]sidebar")
 
 
 class Element(NamedTuple):
@@ -57,7 +58,7 @@ class Element(NamedTuple):
     parent: int
     container: int
     furniture: int
-    is_named: bool
+    name: str
 
 
 class Block(NamedTuple):
@@ -74,11 +75,12 @@ class Outline:
 
     A token stands for a start tag, an end tag or a block of text in one role, so equal markup in
     different places makes different tokens. Tag tokens are even numbers, text tokens odd. Missing
-    end tags are implied, stray ones ignored, and inline markup is dissolved.
+    end tags are implied, stray ones ignored, and inline markup is dissolved. One line break is
+    white space, and two in a row end a block.
     """
 
     def __init__(self, html: str):
-        self.elements = [Element("", 0, 0, 0, 0, False)]
+        self.elements = [Element("", 0, 0, 0, 0, "")]
         self.blocks: list[Block] = []
         self.tokens = [0]
         self._open, self._open_tags = [0], Counter()
@@ -86,16 +88,18 @@ class Outline:
 
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
+        after_break = False
         for slash, tag, attributes, text in zip(*(parts[i::5] for i in (2, 3, 4, 5)), strict=True):
             tag = tag and tag.lower()
             if tag in _BLOCK_TAGS:
                 self._end(tag) if slash else self._start(tag, attributes)
             elif tag == "a":
                 self._in_link = not slash
+            elif tag == "hr" or tag == "br" and after_break:
+                self._end_block()
             elif tag == "br":
                 self._pieces.append(" ")
-            elif tag == "hr":
-                self._end_block()
+            after_break = tag == "br" and not text.strip()
             if text:
                 self._add_text(text)
         while self._open:
@@ -126,14 +130,24 @@ class Outline:
         is_furniture = tag in _FURNITURE_TAGS or attributes and _HIDDEN.search(attributes)
         if name and tag not in ("body", "main"):
             is_furniture = is_furniture or _FURNITURE_NAME.search(name)
+        if tag == "h1" and parent.furniture:
+            self._unmark_wrappers()
+            parent = self.elements[self._open[-1]]
         number, role = len(self.elements), _token(f"{tag} {name}", parent.role)
         container = parent.container if tag in PROSE_TAGS else number
         furniture = number if is_furniture else 0 if tag == "main" else parent.furniture
-        self.elements.append(Element(tag, role, self._open[-1], container, furniture, bool(name)))
+        self.elements.append(Element(tag, role, self._open[-1], container, furniture, name))
         self.tokens.append(role)
         self._open.append(number)
         self._open_tags[tag] += 1
 
+    def _unmark_wrappers(self) -> None:
+        """A form, or an element like "sidebar-left", that holds the title is wrapping the page."""
+        marked = [self.elements[n] for n in self._open[1:] if self.elements[n].furniture == n]
+        if all(element.tag == "form" or _WRAPPER_NAME.search(element.name) for element in marked):
+            for number in self._open:
+                self.elements[number] = self.elements[number]._replace(furniture=0)
+
     def _end(self, tag: str) -> None:
         n_open = self._open_tags[tag]
         while n_open and self._open_tags[tag] == n_open:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from milepost.llm.frames import store_numbered
 from milepost.llm.html_outline import Outline
-from milepost.operators.joins import broadcast_if_small
+from milepost.operators.joins import broadcast_if_small, join_summary
 from milepost.sources.folders import materialize
 
 MIN_SHARE = 0.2
@@ -136,10 +136,11 @@ def _equivalence_classes(outlines: DataFrame, min_share: float) -> DataFrame:
         )
         .where(F.col("n_pages") >= F.when(is_tag, 2).otherwise(MIN_TEXT_PAGES))
     )
+    host_sizes = materialize(outlines.groupBy("host").count(), "host-sizes")
     tags_of_class = Window.partitionBy("host", "class_id", is_tag)
     rank = F.row_number().over(tags_of_class.orderBy("first_positions", "token")) - 1
     return (
-        counted.join(outlines.groupBy("host").count(), "host")
+        join_summary(counted, host_sizes, ["host"], "count")
         .where(F.col("n_pages") >= min_share * F.col("count"))
         .withColumn("rank", F.when(is_tag, rank))
         .withColumn("n_tags", F.when(is_tag, F.count("*").over(tags_of_class)))

@@ -16,6 +16,7 @@ from milepost.llm.html_templates import (
     with_guides,
 )
 
+_HOST_WEIGHT = 0.9
 _MAX_LINK_SHARE = 0.7
 _MIN_RELATIVE_FRESHNESS = 0.3
 
@@ -63,7 +64,8 @@ class _SlottedPage:
         blocks = [
             (block, slot)
             for block, slot in self._blocks
-            if block.element in inside and not self._is_furniture(block) or self._heads(block, root)
+            if (block.element in inside and not self._is_furniture(block))
+            or self._heads(block, root)
         ]
         totals = Counter()
         for slot in {slot for _, slot in blocks}:
@@ -72,36 +74,43 @@ class _SlottedPage:
 
     def _article_root(self) -> int:
         """The container with the most prose, or the article element around that."""
+        parents = {element.parent for element in self._elements}
+        n_alike = Counter((element.parent, element.role) for element in self._elements)
         members = defaultdict(list)
         for block, slot in self._blocks:
+            number = self._elements[block.element].container
+            container = self._elements[number]
+            # Siblings of one kind are parts of a whole if they are sections or mere paragraphs.
+            is_part = container.tag == "section" or number not in parents
+            if is_part and n_alike[container.parent, container.role] > 1:
+                number = self._elements[container.parent].container
             if not self._elements[block.element].furniture:
-                members[self._elements[block.element].container].append((block, slot))
+                members[number].append((block, slot))
         best = max(members, key=lambda number: self._prose(number, members[number]), default=0)
         number = best
         while number and self._elements[number].tag != "article":
             number = self._elements[number].parent
-        if number:
-            return number
-        # Sections of one kind are the chapters of one article.
-        element = self._elements[best]
-        n_alike = sum(self._elements[number].role == element.role for number in members)
-        return element.parent if element.tag == "section" and n_alike > 1 else best
+        return number or best
 
     def _prose(self, container: int, blocks: list[tuple[Block, str]]) -> float:
         """The fresh text that a container holds: usually on its host if known, and on this page."""
-        here = sum(len(block.text) - block.link_chars for block, _ in blocks)
+        own = [block for block, _ in blocks if not self._is_fixed(block)]
+        here = 1 + sum(len(block.text) - block.link_chars for block in own)
         n_occurrences = self._template.get(str(self._elements[container].role))
         if not n_occurrences:
             return here
         slots = {slot for _, slot in blocks} & self._slots.keys()
         usually = sum(self._slots[slot]["fresh"] for slot in slots) / n_occurrences
-        return usually**0.9 * here**0.1
+        return usually**_HOST_WEIGHT * here ** (1 - _HOST_WEIGHT)
+
+    def _is_fixed(self, block: Block) -> bool:
+        return str(self._tokens[block.position]) in self._template
 
     def _is_furniture(self, block: Block) -> bool:
         element = self._elements[block.element]
-        is_title = element.tag in HEADINGS and self._elements[element.furniture].tag == "header"
-        outside = self._elements[self._elements[element.furniture].parent]
-        return bool(outside.furniture if is_title else element.furniture)
+        around = self._elements[element.furniture]
+        is_title = element.tag in HEADINGS and "header" in around.tag + around.name
+        return bool(self._elements[around.parent].furniture if is_title else element.furniture)
 
     def _heads(self, block: Block, root: int) -> bool:
         """Whether a block is a title that stands just outside the article's container."""
@@ -111,7 +120,7 @@ class _SlottedPage:
 
     def _is_own(self, block: Block, slot: str, totals: Counter) -> bool:
         # Where most of the article is fixed, the host serves copies of it, and it is no template.
-        if str(self._tokens[block.position]) in self._template:
+        if self._is_fixed(block):
             return 2 * totals["fixed"] > totals["chars"]
         element, content = self._elements[block.element], self._slots.get(slot)
         if element.tag in HEADINGS:
@@ -120,7 +129,7 @@ class _SlottedPage:
             if content:
                 return content["linked"] <= _MAX_LINK_SHARE * content["chars"]
             return element.tag == "p"
-        if not content or element.tag in PROSE_TAGS and not element.is_named:
+        if not content or element.tag in PROSE_TAGS and not element.name:
             return True
         freshness = totals["fresh"] / totals["chars"]
         return content["fresh"] >= _MIN_RELATIVE_FRESHNESS * freshness * content["chars"]

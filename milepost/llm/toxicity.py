@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.frames import bounded_sample, text_or_empty, with_text_fields
 from milepost.llm.text_cnn import TextCnn
-from milepost.operators.joins import broadcast_if_small
+from milepost.operators.joins import broadcast_if_small, fits_broadcast
 from milepost.sources.folders import materialize
 
 DEFAULT_THRESHOLD = 0.7
@@ -67,8 +67,13 @@ def calibrate_thresholds(
 ) -> DataFrame:
     """For each ``lang``, the ``threshold`` with the best F1 over all its labelled documents."""
     known = materialize(toxic_labels(labels), "toxic-labels")
-    labelled = documents.select("doc_id", "lang", "text").join(broadcast_if_small(known), "doc_id")
-    return materialize(best_thresholds(score_toxicity(labelled, classifier), min_toxic), "limits")
+    texts = documents.select("doc_id", "lang", "text")
+    if fits_broadcast(known):
+        scored = score_toxicity(texts.join(F.broadcast(known), "doc_id"), classifier)
+    else:
+        # Scoring every text and shuffling the scores is cheaper than shuffling the texts.
+        scored = score_toxicity(texts, classifier).drop("text").join(known, "doc_id")
+    return materialize(best_thresholds(scored, min_toxic), "thresholds")
 
 
 def best_thresholds(scored: DataFrame, min_toxic: int) -> DataFrame:

@@ -80,6 +80,8 @@ def test_odd_pages_and_pages_without_a_template(spark):
         <h1>Title</h1><p>Byline</header><p title="a > b">One<b>two</b><br>&lt;p&gt;<!-- c -->
         <p hidden>Unseen<ul><li>A<li>B</ul><form>Sign up</form><div id="comments"><p>Much longer
         than the article itself</div></article>""": "Title\n\nOnetwo <p>\n\nA\n\nB",
+        "<div><div>Divs<br> <br>as</div><div>paragraphs</div></div>": "Divs\n\nas\n\nparagraphs",
+        '<form><div class="sidebar-left"><nav>Home</nav><h1>In</h1><p>a wrap': "In\n\na wrap",
         "<div><p>tie</div><div><p>eit</div>": "tie",
         "<div>" * 5_000 + "<p>" + "<p>".join(long): "\n\n".join(long),
     }

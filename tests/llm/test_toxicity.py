@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm import queries, toxicity
 from milepost.llm.text_cnn import UNEXPLAINED, TextCnn, word_features
+from milepost.operators import joins
 from tests.llm.support import assert_gradients, corpus, documents, prose, stored_rows
 from tests.support import rows_of
 
@@ -88,6 +89,15 @@ def test_each_language_gets_the_threshold_with_its_best_f1(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_thresholds_follow_the_labels(spark, classifier, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = documents(spark, [(1, "ka", "aa"), (2, "zorglka", "aa"), (3, "ka", "strict")])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], LABEL_SCHEMA)
+    thresholds = dict(toxicity.calibrate_thresholds(rows, labels, classifier, 1).collect())
+    assert thresholds["aa"] == 0.7 and thresholds["strict"] < 0.1
+
+
 def test_without_labels_nothing_is_flagged(spark):
     rows, labels = documents(spark, [(1, "kato")]), spark.createDataFrame([], LABEL_SCHEMA)
     untrained = toxicity.train_classifier(rows, labels)
