@@ -18,6 +18,8 @@ from milepost.llm.tokens import token_pieces
 from tests.llm.support import documents, prose, stored_rows
 from tests.support import rows_of
 
+needs_tokenizers = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def tokenizer_file(name=queries.TOKENIZER_NAME):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -67,6 +69,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(list(best_two_fit(histogram, 512))) < 3 * 512
 
 
+@needs_tokenizers
 def test_recorded_documents(spark, recorded_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(recorded_dir, "documents")]
     packed = queries.packed_documents(spark, recorded_dir)
@@ -93,6 +96,7 @@ ODD_ROWS = [
 @pytest.mark.parametrize(
     ("name", "by_word"), [(queries.TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)]
 )
+@needs_tokenizers
 def test_odd_rows_come_back_from_their_sequences(spark, name, by_word):
     rows = documents(spark, ODD_ROWS).withColumn("length", F.lit("old"))
     pieces = token_pieces(rows, tokenizer_file(name), 1, 16, by_word)
@@ -106,6 +110,7 @@ def test_odd_rows_come_back_from_their_sequences(spark, name, by_word):
     assert restored == Counter(plain_pieces(ODD_ROWS, 16, name))
 
 
+@needs_tokenizers
 def test_a_tokenizer_that_keeps_spaces_is_not_used_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         token_pieces(documents(spark, []), tokenizer_file("byte_bpe_50k.json"), 1, 16, by_word=True)

@@ -9,6 +9,8 @@ from milepost.sources.folders import materialize
 from tests.llm.support import DOCUMENT_SCHEMA, corpus, documents, prose
 from tests.llm.test_html import PAGE_SCHEMA
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 SCHEMAS = {
     "documents": DOCUMENT_SCHEMA,
     "labels": "doc_id bigint, toxic int",
