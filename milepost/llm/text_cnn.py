@@ -190,7 +190,7 @@ def _evidence(parts: list, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     That is the lower Wilson bound on the share of label 1 among its texts, beyond the base rate.
     """
     present = [
-        np.unique(features[:, codes[start:end]], sorted=True, return_counts=True)[0]
+        pa.array(features[:, codes[start:end]].ravel()).unique().to_numpy()
         for features, codes, offsets in parts
         for start, end in pairwise(offsets)
     ]
