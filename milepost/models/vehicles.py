@@ -142,7 +142,8 @@ def _classify(fleet: DataFrame, seed: int) -> DataFrame:
     labelled = training.withColumn("label", F.array_position(classes, F.col("declared_class")) - 1)
     forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=4, seed=seed)
     # The forest draws its samples by position, so a fixed layout makes it reproducible.
-    laid_out = labelled.repartition(partitions_for(training), "vid").sortWithinPartitions("vid")
+    n_partitions = partitions_for(training.sparkSession, training.count())
+    laid_out = labelled.repartition(n_partitions, "vid").sortWithinPartitions("vid")
     predicted = forest.fit(laid_out).transform(fleet)
     return predicted.withColumns(
         {
