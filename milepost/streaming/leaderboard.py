@@ -94,7 +94,8 @@ def _leader_changes(totals: DataFrame) -> DataFrame:
     """The steps at which an hour's leader or its mean changes, from totals per vehicle and step.
 
     A vehicle's standing holds from one of its steps until its next. Only the best standing of each
-    such interval can ever lead, which leaves a handful of rows per hour to compare.
+    such interval can ever lead. Those that begin at one step are cut into stretches that do not
+    overlap, so any step has at most one contender from each step up to it.
     """
     by_vehicle = Window.partitionBy("window_start", "vid").orderBy("step")
     so_far = totals.select(
@@ -112,11 +113,20 @@ def _leader_changes(totals: DataFrame) -> DataFrame:
         F.min(F.struct(-mean, "first_time", leader)).alias("standing")
     )
     hour = Window.partitionBy("window_start")
-    holds = (F.col("step") <= F.col("at")) & (F.isnull("until") | (F.col("at") < F.col("until")))
+    longest_first = Window.partitionBy("window_start", "step").orderBy(F.desc_nulls_first("until"))
+    stretches = contenders.withColumns(
+        {
+            "standing": F.min("standing").over(longest_first),
+            "since": F.coalesce(F.lead("until").over(longest_first), "step"),
+            "steps": F.collect_set("step").over(hour),
+        }
+    )
+
+    def holds(at: Column) -> Column:
+        return (F.col("since") <= at) & (F.isnull("until") | (at < F.col("until")))
+
     return (
-        contenders.withColumn("steps", F.collect_set("step").over(hour))
-        .withColumn("at", F.explode("steps"))
-        .where(holds)
+        stretches.withColumn("at", F.explode(F.filter("steps", holds)))
         .groupBy("window_start", "at")
         .agg(F.min("standing")["leader"].alias("leader"))
         .withColumn("before", F.lag("leader").over(hour.orderBy("at")))

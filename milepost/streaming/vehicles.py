@@ -53,7 +53,7 @@ def last_position_job(
 
     A micro-batch writes only the vehicles that changed, and `last_positions` picks each vehicle's
     newest row. Changes go to a ring of ``compact_every`` folders, a number that must not change.
-    Before the ring comes round it is merged with the newer of two snapshots into the older. Nothing
+    Whenever the ring is full, it is merged with the newer of two snapshots into the older. Nothing
     is replaced until it is contained elsewhere, so any write can fail and be repeated.
     """
     # The complement reverses the order of a bigint without the overflow of a negation.
