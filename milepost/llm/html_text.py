@@ -15,6 +15,7 @@ from milepost.llm.html_templates import (
     slots_of,
     with_guides,
 )
+from milepost.sources.folders import discard
 
 _HOST_WEIGHT = 0.9
 _MAX_LINK_SHARE = 0.7
@@ -42,6 +43,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outlines = page_outlines(pages)
     guides = describe_slots(outlines, deduce_templates(outlines))
     guided = with_guides(pages.select("page_id", "url", "html", host_of()), guides, "left")
+    discard(outlines)
     return for_each_page(guided.drop("host"), extract, "page_id bigint, url string, text string")
 
 

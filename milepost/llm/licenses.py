@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.llm.frames import as_struct
 from milepost.llm.license_templates import PROPRIETARY, TEMPLATES
 from milepost.operators.joins import broadcast_if_small, join_summary
-from milepost.sources.folders import materialize
+from milepost.sources.folders import discard, materialize
 
 MIN_SIMILARITY = 0.8
 MAX_TEMPLATE_CHARS = 5_000_000
@@ -41,7 +41,7 @@ def scan_licenses(
     A null text is empty. A file with a null repository or path neither inherits nor passes on.
     Every row is kept, repeated or not, with its other columns but those of the four new names.
     """
-    matches = materialize(match_texts(files, templates, min_similarity), "licence-matches")
+    matches = match_texts(files, templates, min_similarity)
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE)
     folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
@@ -60,6 +60,7 @@ def scan_licenses(
         ),
         "licence-files",
     )
+    discard(matches)
     origin = (
         F.when(F.col("own").isNotNull(), "own")
         .when(F.col("inherited").isNotNull(), "inherited")
@@ -136,12 +137,15 @@ def match_texts(texts: DataFrame, templates: Templates, min_similarity: float) -
     )
     matched_weight = F.round(F.col("best.similarity") * F.col("best.template_norm"), 6)
     order = F.struct(F.col("best.license") == PROPRIETARY, -matched_weight, "best.license")
-    return (
+    matches = materialize(
         passages.join(similar, "passage")
         .groupBy("digest")
         .agg(F.min_by("best", order).alias("best"))
-        .select("digest", "best.license", "best.similarity")
+        .select("digest", "best.license", "best.similarity"),
+        "licence-matches",
     )
+    discard(frequencies, vectors, passages)
+    return matches
 
 
 def _template_vectors(

@@ -14,7 +14,7 @@ from milepost.llm import golay
 from milepost.llm.frames import as_struct, with_text_fields
 from milepost.operators.components import with_components
 from milepost.operators.joins import broadcast_if_small, join_summary
-from milepost.sources.folders import materialize
+from milepost.sources.folders import discard, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -106,7 +106,10 @@ def fingerprint_links(
         .select("src", "dst")
     )
     crowded = shared.where(F.col("size") > max_bucket).select("fingerprint").distinct()
-    return verified.union(_links_at_midpoints(crowded, max_distance)).distinct()
+    found = verified.union(_links_at_midpoints(crowded, max_distance))
+    links = materialize(found.distinct(), "links")
+    discard(shared)
+    return links
 
 
 def _links_at_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -133,7 +136,7 @@ def _with_group_minimum(prints: DataFrame, member: str, max_distance: int) -> Da
         prints.groupBy("fingerprint").agg(F.min(member).alias("first"), F.count("*").alias("n")),
         "distinct-fingerprints",
     )
-    links = materialize(fingerprint_links(distinct, max_distance), "links")
+    links = fingerprint_links(distinct, max_distance)
     nodes = with_components(distinct.withColumnRenamed("fingerprint", "node"), links)
     nodes = materialize(nodes, "components")
     groups = nodes.groupBy("component").agg(
@@ -141,7 +144,9 @@ def _with_group_minimum(prints: DataFrame, member: str, max_distance: int) -> Da
     )
     grouped = join_summary(nodes.drop("first"), groups, ["component"], "n_nodes")
     summary = grouped.select(F.col("node").alias("fingerprint"), "n", "first", "group_size")
-    return join_summary(prints, materialize(summary, "groups"), ["fingerprint"], "n")
+    summary = materialize(summary, "groups")
+    discard(distinct, links, nodes)
+    return join_summary(prints, summary, ["fingerprint"], "n")
 
 
 def near_duplicate_groups(
