@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.llm import decontamination, language, simhash, toxicity
 from milepost.llm.frames import as_struct
 from milepost.llm.queries import packing_manifest
-from milepost.sources.folders import materialize
+from milepost.sources.folders import discard, materialize
 from milepost.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -60,7 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        consumed, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        discard(consumed)
     return docs
 
 
