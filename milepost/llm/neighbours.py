@@ -36,7 +36,7 @@ def build_index(
 ) -> VectorIndex:
     """Learn partitions from at most ``sample_size`` vectors, and put every row into its likeliest.
 
-    By default the number of partitions is a quarter of the square root of the number of rows; it is
+    By default the number of partitions is half the square root of the number of rows, and it is
     never more than one for 32 sampled vectors. Rows take no part if the id is null, or if the
     vector is null, zero, holds a null or non-finite component, or is not of the commonest length.
     Other columns are ignored.
@@ -45,7 +45,7 @@ def build_index(
     dimensions, n_rows = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
     usable = _usable(vectors, dimensions)
     sample = bounded_sample(usable, "vec_id", sample_size).toArrow()
-    n_parts = max(1, min(n_parts or isqrt(n_rows) // 4, sample.num_rows // _SAMPLE_ROWS_PER_PART))
+    n_parts = max(1, min(n_parts or isqrt(n_rows) // 2, sample.num_rows // _SAMPLE_ROWS_PER_PART))
     router = Router.fit(_unit_vectors(sample["embedding"].combine_chunks(), dimensions), n_parts)
 
     routed = usable.withColumn("part", _likeliest_parts(router, dimensions, 1)[0])
