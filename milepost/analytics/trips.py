@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import present
-from milepost.operators.sequences import sessionize, with_lookahead
+from milepost.functions.predicates import all_of, present
+from milepost.operators.sequences import merge_spans, time_slots, with_lookahead
 from milepost.road import ENTRY_LANE, EXIT_LANE, HOUR, MAX_SILENCE
 
 RAMP_EVENT_SCHEMA = "vid bigint, time_s bigint, lane int, xway int, seg int"
 
+_PLACE = ("xway", "seg", "lane")
+_PLACE_BITS = 10
+_PLACE_BASE = 2**_PLACE_BITS
+
 
 def vehicle_trips(reports: DataFrame, max_gap: int = MAX_SILENCE) -> DataFrame:
     """Cut each vehicle's reports into trips at every silence longer than ``max_gap``.
@@ -16,19 +20,25 @@ def vehicle_trips(reports: DataFrame, max_gap: int = MAX_SILENCE) -> DataFrame:
     Reports of the same second are ordered by expressway, segment and lane. A trip is ``complete``
     when it starts on the entry ramp and ends on the exit lane.
     """
-    place = F.struct("time_s", "xway", "seg", "lane")
-    trips = sessionize(
-        reports.where(present("time_s", "vid", "xway", "seg", "lane")),
-        ["vid"],
-        max_gap,
-        {
-            "first": (F.min, place),
-            "last": (F.max, place),
-            "n_reports": (F.sum, F.lit(1)),
-            "speed_sum": (F.sum, F.col("speed")),
-            "n_speeds": (F.sum, present("speed").cast("int")),
-        },
+    # The minimum of a struct would make every task sort its raw reports. So the second and place of
+    # a report are packed into one number, and a place too odd for that forms a group of its own.
+    is_packable = all_of(F.col(name).between(0, _PLACE_BASE - 1) for name in _PLACE)
+    odd_places = {f"odd_{name}": F.when(~is_packable, F.col(name)) for name in _PLACE}
+    packed = F.pmod("time_s", F.lit(max_gap + 1))
+    for name in _PLACE:
+        packed = packed * _PLACE_BASE + F.when(is_packable, F.col(name)).otherwise(0)
+    measures = {
+        "first": (F.min, packed),
+        "last": (F.max, packed),
+        "n_reports": (F.sum, F.lit(1)),
+        "speed_sum": (F.sum, F.col("speed")),
+        "n_speeds": (F.sum, present("speed").cast("int")),
+    }
+    placed = reports.where(present("time_s", "vid", *_PLACE)).withColumns(odd_places)
+    slots = time_slots(placed, ["vid", *odd_places], max_gap, measures).withColumns(
+        {"first": _unpacked("first", "start_time"), "last": _unpacked("last", "end_time")}
     )
+    trips = merge_spans(slots, ["vid"], max_gap, {name: m[0] for name, m in measures.items()})
     complete = (F.col("first.lane") == ENTRY_LANE) & (F.col("last.lane") == EXIT_LANE)
     return trips.select(
         "vid",
@@ -45,6 +55,14 @@ def vehicle_trips(reports: DataFrame, max_gap: int = MAX_SILENCE) -> DataFrame:
     )
 
 
+def _unpacked(packed: str, time: str) -> Column:
+    fields = [F.col(time).alias("time_s")]
+    for position, name in enumerate(_PLACE, start=1):
+        digit = F.shiftright(packed, _PLACE_BITS * (len(_PLACE) - position)) % _PLACE_BASE
+        fields.append(F.coalesce(f"odd_{name}", digit.cast("int")).alias(name))
+    return F.struct(*fields)
+
+
 def origin_destination_matrix(trips: DataFrame) -> DataFrame:
     """The number and duration of complete trips between each entry and exit."""
     seconds = F.col("end_time") - F.col("start_time")

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.time import floor_to
+from milepost.road import DAY
 
 # An aggregate that can be applied again to its own results, such as sum or min, and its input.
-Measure = tuple[Callable[[Column], Column], Column]
+Combiner = Callable[[Column], Column]
+Measure = tuple[Combiner, Column]
 
 
 def number_runs(
@@ -21,7 +23,7 @@ def number_runs(
     """Add ``run_no``, which counts a key's runs of spans from 1 in time order.
 
     A span opens a new run when it starts more than ``max_gap`` after all earlier spans have ended.
-    The input has one row per key and start.
+    The input has few rows per key and start.
     """
     in_order = Window.partitionBy(*keys).orderBy(start)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -41,18 +43,39 @@ def sessionize(
     Gives the keys, ``run_no``, ``start_time``, ``end_time`` and the measures. Rows are first
     aggregated into slots too short to contain a gap, which shrinks a hot key on the map side.
     """
-    time = F.col("time_s")
-    measures = {"start_time": (F.min, time), "end_time": (F.max, time), **measures}
-    slots = rows.groupBy(*keys, floor_to("time_s", max_gap + 1).alias("slot")).agg(
-        *(combine(value).alias(name) for name, (combine, value) in measures.items())
-    )
-    return (
-        number_runs(slots, keys, "start_time", "end_time", max_gap)
-        .groupBy(*keys, "run_no")
-        .agg(*(combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()))
+    combiners = {name: combine for name, (combine, _) in measures.items()}
+    return merge_spans(time_slots(rows, keys, max_gap, measures), keys, max_gap, combiners)
+
+
+def time_slots(
+    rows: DataFrame, keys: Sequence[str], max_gap: int, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Sum up each key's rows in every ``slot`` of time that is too short to contain a gap."""
+    return rows.groupBy(*keys, floor_to("time_s", max_gap + 1).alias("slot")).agg(
+        F.min("time_s").alias("start_time"),
+        F.max("time_s").alias("end_time"),
+        *(combine(value).alias(name) for name, (combine, value) in measures.items()),
     )
 
 
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], max_gap: int, combiners: Mapping[str, Combiner]
+) -> DataFrame:
+    """Merge each key's spans of time into numbered runs, first day by day and then across days.
+
+    No sort holds more than one day of a key's spans, or more than its runs and days.
+    """
+    combiners = {"start_time": F.min, "end_time": F.max, **combiners}
+    spans = spans.withColumn("day", floor_to("start_time", DAY))
+    for group in ([*keys, "day"], keys):
+        spans = (
+            number_runs(spans, group, "start_time", "end_time", max_gap)
+            .groupBy(*group, "run_no")
+            .agg(*(combine(F.col(name)).alias(name) for name, combine in combiners.items()))
+        )
+    return spans
+
+
 def with_lookahead(rows: DataFrame, time: str, reach: int, when: Column | None = None) -> DataFrame:
     """Assign rows to time blocks such that a block also sees the ``reach`` seconds that follow it.
 

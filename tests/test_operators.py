@@ -16,6 +16,7 @@ from milepost.operators.chunk_labels import smallest_connected
 from milepost.operators.components import with_components
 from milepost.operators.sequences import fill_forward, number_runs, sessionize, with_earlier_max
 from milepost.operators.windows import top_per_window, with_event_time
+from milepost.road import DAY
 from milepost.session import session_settings
 from tests.support import rows_of
 
@@ -63,6 +64,15 @@ def test_sessions_break_exactly_at_longer_gaps(spark, max_gap):
     ]
 
 
+def test_a_session_may_last_many_days(spark):
+    times = [*range(-DAY, 3 * DAY, 600), 3 * DAY + 1]
+    frame = spark.createDataFrame([(0, time) for time in times], "key int, time_s bigint")
+    assert rows_of(sessionize(frame, ["key"], 600, {"n": (F.sum, F.lit(1))})) == [
+        (0, 1, -DAY, times[-2], len(times) - 1),
+        (0, 2, times[-1], times[-1], 1),
+    ]
+
+
 def test_a_null_measure_never_wins_a_window(spark):
     rows = [(0, 1, None), (0, 2, -5), (60, 3, None)]
     frame = spark.createDataFrame(rows, "window_start bigint, id int, measure int")

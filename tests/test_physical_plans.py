@@ -60,13 +60,14 @@ def test_core_analyses_filter_and_prune_in_the_scan(
         ("approx_delay_quantiles", 1),
         ("approx_heavy_vehicle_ids", 1),
         ("segment_top_vehicles", 2),
-        ("section_crossing_speeds", 2),
         ("repeat_speeders", 2),
         ("segment_speed_percentiles", 2),
-        ("vehicle_trips", 2),
         ("congestion_episodes", 2),
         ("speed_density_fit", 2),
+        ("section_crossing_speeds", 3),
+        ("vehicle_trips", 3),
         ("suspect_vehicle_ids", 3),
+        ("mile_marker_flows", 3),
         ("exit_peak_hour", 3),
         ("exit_ramp_ranking", 3),
         ("segment_speed_grid", 3),
@@ -87,6 +88,13 @@ def test_reports_are_scanned_once_and_reduced_before_the_first_shuffle(
     assert not re.search("Join|Cartesian|Python|Pandas|Arrow|SinglePartition", plan)
 
 
+def test_trips_sort_no_raw_report_and_split_a_vehicle_by_day(spark, recorded_dir, plan_of):
+    plan = plan_of(all_queries()["vehicle_trips"](spark, recorded_dir))
+    operators = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert "Sort" not in operators[: operators.index("Exchange")]
+    assert re.search(r"hashpartitioning\(vid#\w+, day#", plan)
+
+
 def test_a_top_three_is_cut_before_its_shuffle(spark, recorded_dir, plan_of):
     plan = plan_of(all_queries()["segment_top_vehicles"](spark, recorded_dir))
     assert count(plan, "WindowGroupLimit") == 2
