@@ -4,14 +4,16 @@ See Mnih and Hinton (2007) for the model and Mnih and Teh (2012) for the trainin
 """
 
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 
 from milepost.llm.arrays import owners
 from milepost.llm.neural import Adam, Weights, random_weights, sigmoid, sum_by_row
 
-_NOISE_SAMPLES = 24
-_TOKENS_PER_STEP = 2_048
+_NOISE_SAMPLES = 16
+_NOISE_GROUPS = 64
+_TOKENS_PER_STEP = 32 * _NOISE_GROUPS
 _TOKENS_AT_ONCE = 256
 
 
@@ -74,28 +76,40 @@ class LogBilinear:
         rate: float,
         random: np.random.Generator,
     ) -> None:
-        """Take one pass over the tokens, in random order."""
-        order = random.permutation(len(symbols))
+        """Take one pass over the tokens, in random order. A few repeat, to fill the last step.
+
+        Each small group of tokens has its own draws of noise. If a whole step shared them, a rare
+        symbol would be pushed down seldom but hard, which Adam damps, and its odds would drift up.
+        """
+        n_filled = -(-len(symbols) // _NOISE_GROUPS) * _NOISE_GROUPS
+        order = np.resize(random.permutation(len(symbols)), n_filled)
         steps = range(0, len(order), _TOKENS_PER_STEP)
-        decoys = random.choice(len(self.noise), (len(steps), _NOISE_SAMPLES), p=self.noise)
-        for first, step_decoys in zip(steps, decoys, strict=True):
+        shape = len(steps), _NOISE_GROUPS, _NOISE_SAMPLES
+        draws = random.choice(len(self.noise), shape, p=self.noise)
+        for first, decoys in zip(steps, draws, strict=True):
             chosen = order[first : first + _TOKENS_PER_STEP]
-            gradients = self.gradients(contexts.take(chosen, axis=0), symbols[chosen], step_decoys)
+            gradients = self.gradients(contexts.take(chosen, axis=0), symbols[chosen], decoys)
             optimiser.step(gradients, rate)
 
     def gradients(self, contexts: np.ndarray, symbols: np.ndarray, decoys: np.ndarray) -> Weights:
-        """The gradient of the summed loss of telling true symbols from shared draws of noise."""
-        outputs, bias = self.weights["outputs"], self.weights["bias"] - np.log(len(decoys)).item()
+        """The gradient of the summed loss of telling true symbols from draws of noise.
+
+        The tokens fall into equal groups, one for each row of ``decoys``.
+        """
+        outputs, bias = self.weights["outputs"], self.weights["bias"] - log(decoys.shape[1])
         embedded = self._embed(contexts)
         predicted = embedded @ self.weights["positions"]
-        true_outputs = outputs.take(symbols, axis=0)
+        grouped = predicted.reshape(len(decoys), -1, outputs.shape[1])
+        true_outputs, decoy_outputs = outputs.take(symbols, axis=0), outputs.take(decoys, axis=0)
         d_true = sigmoid(np.einsum("td,td->t", predicted, true_outputs) + bias[symbols]) - 1
-        d_decoys = sigmoid(outputs[decoys] @ predicted.T + bias[decoys, None])
-        d_predicted = d_true[:, None] * true_outputs + d_decoys.T @ outputs[decoys]
-
-        targets = np.concatenate([symbols, decoys])
-        d_outputs = np.vstack([d_true[:, None] * predicted, d_decoys @ predicted])
-        d_bias = np.concatenate([d_true, d_decoys.sum(1)])
+        d_decoys = sigmoid(decoy_outputs @ grouped.swapaxes(1, 2) + bias[decoys, None])
+        d_predicted = (d_decoys.swapaxes(1, 2) @ decoy_outputs).reshape(predicted.shape)
+        d_predicted += d_true[:, None] * true_outputs
+
+        targets = np.append(symbols, decoys)
+        d_decoy_outputs = (d_decoys @ grouped).reshape(decoys.size, -1)
+        d_outputs = np.vstack([d_true[:, None] * predicted, d_decoy_outputs])
+        d_bias = np.append(d_true, d_decoys.sum(2))
         d_inputs = (d_predicted @ self.weights["positions"].T).reshape(contexts.size, -1)
         return {
             "inputs": sum_by_row(contexts, d_inputs, len(outputs) + 1),

@@ -36,7 +36,7 @@ class Head:
     """The most frequent words, most frequent first: the bounded part that tasks hold in memory.
 
     The first ``n_own`` of them are symbols of their own. Any other word, seen or not, belongs to
-    one of ``n_classes`` further symbols by its first two bytes.
+    one of ``n_classes`` further symbols by its last two bytes.
     """
 
     words: pa.Array
@@ -79,10 +79,10 @@ def tokenize(texts: pa.Array) -> SpacedWords:
 
 
 def spelling_classes(words: pa.Array, n_classes: int) -> np.ndarray:
-    """Spread non-empty words over classes by a hash of their first two bytes."""
+    """Spread non-empty words over classes by a hash of their last two bytes."""
     content, offsets = flat_bytes(words)
-    first, second = content[offsets[:-1]], content[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
-    return (scramble(first.astype(np.uint64) << 8 | second) % n_classes).astype(np.int32)
+    before_last, last = content[np.maximum(offsets[:-1], offsets[1:] - 2)], content[offsets[1:] - 1]
+    return (scramble(before_last.astype(np.uint64) << 8 | last) % n_classes).astype(np.int32)
 
 
 def count_words(documents: DataFrame, n_own: int, n_classes: int, head_size: int) -> Vocabulary:
@@ -92,7 +92,7 @@ def count_words(documents: DataFrame, n_own: int, n_classes: int, head_size: int
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, slice_bytes=2 * SLICE_BYTES):
+        for batch in small_batches(batches, slice_bytes=SLICE_BYTES):
             words, codes, _ = tokenize(batch["text"])
             classes = spelling_classes(words, n_classes)
             yield pa.record_batch({"word": words, "class": classes, "count": np.bincount(codes)})

@@ -35,14 +35,15 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     random = np.random.default_rng(1)
     network = LogBilinear.untrained(np.full(5, 0.2), context=2, dimensions=3)
     weights = network.weights = {n: random.normal(size=w.shape) for n, w in network.weights.items()}
-    symbols, decoys = np.array([0, 1, 2, 1, 4, 3]), np.array([1, 1, 3])
+    symbols, decoys = np.array([0, 1, 2, 1, 4, 3]), np.array([[1, 1, 3], [0, 2, 3]])
     contexts = network.contexts(symbols, np.array([0, 4, 6]))
     assert contexts.tolist() == [[5, 5], [0, 5], [1, 0], [2, 1], [5, 5], [4, 5]]
 
     def loss():
         predicted = weights["inputs"][contexts].reshape(6, -1) @ weights["positions"]
-        odds = np.exp(predicted @ weights["outputs"].T + weights["bias"]) / len(decoys)
-        return np.log1p(1 / odds[range(6), symbols]).sum() + np.log1p(odds[:, decoys]).sum()
+        odds = np.exp(predicted @ weights["outputs"].T + weights["bias"]) / 3
+        decoy_odds = np.take_along_axis(odds, decoys.repeat(3, axis=0), axis=1)
+        return np.log1p(1 / odds[range(6), symbols]).sum() + np.log1p(decoy_odds).sum()
 
     assert_gradients(weights, network.gradients(contexts, symbols, decoys), loss)
 
@@ -63,7 +64,7 @@ def test_recorded_documents(spark, recorded_dir):
     assert_same_rows(scored.select(BASE_COLUMNS), plain_base_scores(rows, training))
     held_out = scored.where("held_out").toPandas()
     assert len(held_out) == len(rows) - len(training)
-    assert (held_out.score - held_out.base_score).sum() / held_out.n_tokens.sum() > 0.1
+    assert (held_out.score - held_out.base_score).sum() / held_out.n_tokens.sum() > 0.2
     assert (held_out.score < 0).all()
 
 
