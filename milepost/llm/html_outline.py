@@ -91,11 +91,13 @@ class Outline:
         after_break = False
         for slash, tag, attributes, text in zip(*(parts[i::5] for i in (2, 3, 4, 5)), strict=True):
             tag = tag and tag.lower()
-            if tag in _BLOCK_TAGS:
-                self._end(tag) if slash else self._start(tag, attributes)
+            if tag in _BLOCK_TAGS and slash:
+                self._end(tag)
+            elif tag in _BLOCK_TAGS:
+                self._start(tag, attributes)
             elif tag == "a":
                 self._in_link = not slash
-            elif tag == "hr" or tag == "br" and after_break:
+            elif tag == "hr" or (tag == "br" and after_break):
                 self._end_block()
             elif tag == "br":
                 self._pieces.append(" ")
@@ -127,7 +129,7 @@ class Outline:
             parent = self.elements[self._open[-1]]
         # Digits in names mostly number the page or the entry, and would split one role into many.
         name = attributes and _DIGITS.sub("", " ".join(_NAME.findall(attributes)).lower())
-        is_furniture = tag in _FURNITURE_TAGS or attributes and _HIDDEN.search(attributes)
+        is_furniture = tag in _FURNITURE_TAGS or _HIDDEN.search(attributes)
         if name and tag not in ("body", "main"):
             is_furniture = is_furniture or _FURNITURE_NAME.search(name)
         if tag == "h1" and parent.furniture:

@@ -36,7 +36,9 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(host), F.lit("")).alias("host")
 
 
-def for_each_page(pages: DataFrame, function: Callable[..., Iterator[tuple]], schema: str):
+def for_each_page(
+    pages: DataFrame, function: Callable[..., Iterator[tuple]], schema: str
+) -> DataFrame:
     """The rows that ``function`` yields when called with each row's values.
 
     A column ``guide`` holds JSON, the same for all pages of a host, and arrives decoded.

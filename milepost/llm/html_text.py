@@ -59,9 +59,11 @@ class _SlottedPage:
     def article_texts(self) -> list[str]:
         """The blocks of the article that are the page's own."""
         root = self._article_root()
-        inside = {root}
-        for number in range(root + 1, len(self._elements)):
-            if self._elements[number].parent in inside:
+        main, inside = self._elements[root], {root}
+        for number, element in enumerate(self._elements):
+            # An article that adverts interrupt goes on in a sibling of the same name.
+            is_sequel = main.name and (element.parent, element.role) == (main.parent, main.role)
+            if element.parent in inside or is_sequel:
                 inside.add(number)
         blocks = [
             (block, slot)
@@ -117,8 +119,13 @@ class _SlottedPage:
     def _heads(self, block: Block, root: int) -> bool:
         """Whether a block is a title that stands just outside the article's container."""
         element = self._elements[block.element]
-        is_beside = element.parent == self._elements[root].parent and block.element < root
-        return element.tag == "h1" and is_beside and not element.furniture
+        if element.tag != "h1" or block.element > root or self._is_furniture(block):
+            return False
+        frame = self._elements[root].parent
+        # In a header outside the main element, it would be the name of the site.
+        may_be_wrapped = self._elements[frame].tag == "main"
+        is_wrapped = self._elements[element.parent].parent == frame
+        return element.parent == frame or (may_be_wrapped and is_wrapped)
 
     def _is_own(self, block: Block, slot: str, totals: Counter) -> bool:
         # Where most of the article is fixed, the host serves copies of it, and it is no template.
@@ -131,7 +138,7 @@ class _SlottedPage:
             if content:
                 return content["linked"] <= _MAX_LINK_SHARE * content["chars"]
             return element.tag == "p"
-        if not content or element.tag in PROSE_TAGS and not element.name:
+        if not content or (element.tag in PROSE_TAGS and not element.name):
             return True
         freshness = totals["fresh"] / totals["chars"]
         return content["fresh"] >= _MIN_RELATIVE_FRESHNESS * freshness * content["chars"]

@@ -82,6 +82,8 @@ def test_odd_pages_and_pages_without_a_template(spark):
         than the article itself</div></article>""": "Title\n\nOnetwo <p>\n\nA\n\nB",
         "<div><div>Divs<br> <br>as</div><div>paragraphs</div></div>": "Divs\n\nas\n\nparagraphs",
         '<form><div class="sidebar-left"><nav>Home</nav><h1>In</h1><p>a wrap': "In\n\na wrap",
+        """<main><header><h1>Top</h1></header><div class="t"><p>Part one</div><div>Buy</div>
+        <div class="t"><p>Two</div>""": "Top\n\nPart one\n\nTwo",
         "<div><p>tie</div><div><p>eit</div>": "tie",
         "<div>" * 5_000 + "<p>" + "<p>".join(long): "\n\n".join(long),
     }
