@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:

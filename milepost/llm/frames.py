@@ -3,13 +3,24 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import SLICE_BYTES, text_slices
 from milepost.sources.folders import materialize
 
 _OVERDRAW = 1.25
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time from now on, unless the session has chosen a size.
+
+    A batch is held several times over, outside the heap and in the Python worker. At Spark's
+    default of 64 MB that overruns the memory of a small executor.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -51,6 +62,7 @@ def with_text_fields(
         parts = [compute(texts[part]) for part in text_slices(texts, slice_bytes)]
         return pa.concat_batches([pa.record_batch(part) for part in parts]).to_struct_array()
 
+    prefer_small_batches(rows.sparkSession)
     # A nondeterministic call is never evaluated a second time for a filter on its result.
     function = F.arrow_udf(fields, schema).asNondeterministic()
     kept = rows.drop(*function.returnType.names).columns

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from milepost.llm.arrays import offsets_of, owners, small_batches
-from milepost.llm.frames import text_or_empty
+from milepost.llm.frames import prefer_small_batches, text_or_empty
 from milepost.llm.words import split_at_spaces
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _MEMO_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 400
 _SEPARATOR = "\x01"
@@ -55,7 +55,9 @@ def token_pieces(
                 ids, offsets = _encode(tokenizer, batch["text"].to_pylist())
             ids = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ids, offsets + np.arange(len(offsets)), capacity)
+        pa.default_memory_pool().release_unused()
 
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
     return texts.mapInArrow(cut, PIECE_SCHEMA)
 
