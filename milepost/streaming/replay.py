@@ -67,7 +67,10 @@ def replay_with_restart(
     allowance = None if time is None else _lossless_allowance(halves, ties_split=False)
     options = _options(recording.sparkSession, deliveries, allowance)
     late = F.col("delivery_no") > middle
-    runs = {"early": (~late, StreamJob.catch_up), "late": (late, StreamJob.finish)}
+    runs = {
+        "early": (~late, lambda job: job.without_idle_batches().catch_up()),
+        "late": (late, StreamJob.finish),
+    }
     with _scratch(recording.sparkSession) as inbox:
         for name, (arrived, run) in runs.items():
             if as_text:
