@@ -12,12 +12,14 @@ from milepost.llm.words import HashedWords
 
 N_BUCKETS = 2**17
 FILTER_WIDTHS = (1, 2, 3)
+N_PEAKS = 3
 UNEXPLAINED = 0.1
 
 _DIMENSIONS = 8
 _FILTERS_PER_WIDTH = 8
 _STEM_BYTES = (3, 4, 5, 6, 7, 8)
 _SPAN = max(FILTER_WIDTHS)
+_SHORT_WORDS, _USUAL_WORDS, _LONG_WORDS = 20, 150, 3_000
 # For each filter, the inputs of the widest window that it may use.
 _TAPS = np.arange(_SPAN * _DIMENSIONS) < _DIMENSIONS * np.repeat(
     FILTER_WIDTHS, _FILTERS_PER_WIDTH
@@ -48,7 +50,11 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class TextCnn:
-    """Hashed embeddings, filters of several widths, a maximum over the text and a logistic output.
+    """Hashed embeddings, filters of several widths, max pooling and a logistic output.
+
+    The pooling keeps each filter's three largest responses (Kalchbrenner et al., 2014), and the
+    output also sees the text's length. A doubtful word that turns up once in a long text is thus
+    told from several in a short one.
 
     A word's vector is the sum of the buckets that its features hash to. Each bucket is tagged with
     the one feature it was trained for, and reads as zero for any other: under max pooling a single
@@ -89,8 +95,13 @@ class TextCnn:
             dense, rows, d_rows = network.gradients(np.hstack(batch), offsets, targets)
             pace = min(1, 2 * (1 - step / n_steps))
             optimiser.step(dense, _DENSE_RATE * pace)
-            network.embeddings *= 1 - _EMBEDDING_DECAY * pace
-            np.subtract.at(network.embeddings, rows, _EMBEDDING_RATE * pace * d_rows)
+            # Repeating an insult must never lower the score, and mere length never raise it.
+            np.maximum(network.weights["output"], 0, out=network.weights["output"])
+            np.minimum(network.weights["length"], 0, out=network.weights["length"])
+            # The embeddings wait for the dense weights, whose errors they would learn by heart.
+            if step >= n_steps // 4:
+                network.embeddings *= 1 - _EMBEDDING_DECAY * pace
+                np.subtract.at(network.embeddings, rows, _EMBEDDING_RATE * pace * d_rows)
         return network
 
     @classmethod
@@ -99,7 +110,7 @@ class TextCnn:
     ) -> "TextCnn":
         """A network whose filters start out drawn to the features that go with label 1.
 
-        Only the winning window of a text receives a gradient, so from a random start the few
+        Only the winning windows of a text receive a gradient, so from a random start the few
         decisive words among thousands would hardly ever be found.
         """
         strongest = np.argsort(-evidence, kind="stable")
@@ -111,10 +122,13 @@ class TextCnn:
         embeddings[N_BUCKETS] = 0
         filters = random_weights(random, 0.1, *_TAPS.shape) * _TAPS
         filters[:, 0] += 1
+        output = np.zeros((len(filters), N_PEAKS), np.float32)
+        output[:, -1] = 2 / len(filters)
         weights = {
             "filters": filters,
             "filter_bias": np.zeros(len(filters), np.float32),
-            "output": np.full(len(filters), 2 / len(filters), np.float32),
+            "output": output,
+            "length": np.zeros(1, np.float32),
             "output_bias": np.full(1, -3, np.float32),
         }
         return cls(tags, embeddings, weights)
@@ -125,8 +139,10 @@ class TextCnn:
         vectors = self.embeddings.take(self.rows_of(features), axis=0).sum(0)
         slots, bounds = _padded(codes, offsets)
         responses = self.weights["filters"] @ _windows(vectors, slots).T
-        peaks = np.maximum.reduceat(responses, bounds.ravel(), axis=1)[:, ::2].T
-        return self._classify(peaks.astype(np.float64))[1]
+        for start, end in bounds.tolist():
+            responses[:, start:end].partition(-N_PEAKS)
+        peaks = responses[:, bounds[:, 1:] - N_PEAKS + np.arange(N_PEAKS)].swapaxes(0, 1)
+        return self._classify(np.sort(peaks).astype(np.float64), offsets)[1]
 
     def gradients(
         self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray
@@ -140,20 +156,22 @@ class TextCnn:
         windows = _windows(self.embeddings.take(rows, axis=0).sum(0), slots)
         filters = self.weights["filters"]
         responses = filters @ windows.T
-        winners = np.stack([start + responses[:, start:end].argmax(1) for start, end in bounds])
-        pooled, scores = self._classify(responses[np.arange(len(filters)), winners])
+        winners = np.stack([start + _peak_places(responses[:, start:end]) for start, end in bounds])
+        peaks = responses[np.arange(len(filters))[:, None], winners]
+        pooled, scores = self._classify(peaks, offsets)
 
         explained = 1 - labels * UNEXPLAINED / (scores + UNEXPLAINED * (1 - scores))
         d_logits = ((scores - labels) * explained / len(labels)).astype(filters.dtype)
-        d_peaks = np.outer(d_logits, self.weights["output"]) * (pooled > 0)
+        d_peaks = d_logits[:, None, None] * self.weights["output"] * (pooled > 0)
         dense = {
-            "filters": np.einsum("tf,tfi->fi", d_peaks, windows[winners]) * _TAPS,
-            "filter_bias": d_peaks.sum(0),
-            "output": d_logits @ pooled,
+            "filters": np.einsum("tfp,tfpi->fi", d_peaks, windows[winners]) * _TAPS,
+            "filter_bias": d_peaks.sum((0, 2)),
+            "output": np.tensordot(d_logits, pooled, 1),
+            "length": (d_logits * _log_lengths(offsets)).sum(keepdims=True),
             "output_bias": d_logits.sum(keepdims=True),
         }
         words = slots[winners[..., None] + np.arange(_SPAN)].ravel()
-        d_words = (d_peaks[..., None] * filters).reshape(-1, _DIMENSIONS)[words >= 0]
+        d_words = (d_peaks[..., None] * filters[:, None]).reshape(-1, _DIMENSIONS)[words >= 0]
         touched = rows[:, words[words >= 0]]
         is_trained = touched < N_BUCKETS
         return dense, touched[is_trained], d_words[np.nonzero(is_trained)[1]]
@@ -163,20 +181,33 @@ class TextCnn:
         buckets = (features % N_BUCKETS).astype(np.int32)
         return np.where(self.tags[buckets] == features, buckets, N_BUCKETS)
 
-    def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(peaks + self.weights["filter_bias"], 0)
-        return pooled, sigmoid(pooled @ self.weights["output"] + self.weights["output_bias"])
+    def _classify(self, peaks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pooled = np.maximum(peaks + self.weights["filter_bias"][:, None], 0)
+        bias = self.weights["output_bias"] + self.weights["length"] * _log_lengths(offsets)
+        return pooled, sigmoid(np.tensordot(pooled, self.weights["output"]) + bias)
+
+
+def _peak_places(responses: np.ndarray) -> np.ndarray:
+    """The windows with each filter's largest responses, the largest last."""
+    places = np.argpartition(responses, -N_PEAKS)[:, -N_PEAKS:]
+    return np.take_along_axis(places, np.take_along_axis(responses, places, 1).argsort(), 1)
+
+
+def _log_lengths(offsets: np.ndarray) -> np.ndarray:
+    """The texts' lengths as an input. It levels off, so that no amount of padding hides a word."""
+    return np.log(np.diff(offsets).clip(_SHORT_WORDS, _LONG_WORDS) / _USUAL_WORDS)
 
 
 def _padded(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Follow each text by blanks (-1), and give the range of windows that belong to it.
 
-    No window reaches into the next text, and even a text without words has one.
+    No window reaches into the next text, and even a text without words has one for each peak.
     """
-    shifts = _SPAN * np.arange(len(offsets) - 1)
-    slots = np.full(len(codes) + _SPAN * len(offsets), -1)
+    n_blanks = _SPAN + N_PEAKS - 1
+    shifts = n_blanks * np.arange(len(offsets) - 1)
+    slots = np.full(len(codes) + n_blanks * len(offsets), -1)
     slots[np.arange(len(codes)) + shifts[owners(offsets)]] = codes
-    return slots, np.stack([offsets[:-1] + shifts, offsets[1:] + shifts + 1], axis=1)
+    return slots, np.stack([offsets[:-1] + shifts, offsets[1:] + shifts + N_PEAKS], axis=1)
 
 
 def _windows(vectors: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -185,9 +216,9 @@ def _windows(vectors: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def _evidence(parts: list, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features found in several texts, each with how surely it marks label 1, from 0 to 1.
+    """The features found in several texts, each with how surely it marks label 1, from 0 up.
 
-    That is the lower Wilson bound on the share of label 1 among its texts, beyond the base rate.
+    That is the logarithm of how much rarer label 0 is among its texts, at the Wilson bound.
     """
     present = [
         pa.array(features[:, codes[start:end]].ravel()).unique().to_numpy()
@@ -206,4 +237,4 @@ def _evidence(parts: list, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     spread = 2 * np.sqrt(n_marked * (n_texts - n_marked) / n_texts + 1)
     share = (n_marked + 2 - spread) / (n_texts + 4)
     base_rate = len(marked) / (len(flat) + 1)
-    return features, np.maximum((share - base_rate) / (1 - base_rate), 0) ** 2
+    return features, np.maximum(np.log((1 - base_rate) / (1 - share)), 0)

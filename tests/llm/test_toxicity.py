@@ -71,6 +71,23 @@ def test_odd_rows_and_thresholds_by_language(spark, classifier):
     ]
 
 
+def test_several_doubtful_words_count_for_more_than_one():
+    # Made up for the test: the nonsense "grumb" is harmless once, and "toxic" three times.
+    def text(seed, n_marks):
+        parts = [prose(10 * seed + part, 10) for part in range(4)]
+        return " ".join(f"{part} grumb" if n < n_marks else part for n, part in enumerate(parts))
+
+    marks = np.resize([0, 0, 1, 3], 400)
+    texts = pa.array([text(seed, n_marks) for seed, n_marks in enumerate(marks)])
+    network = TextCnn.fit(texts[:300], (marks[:300] == 3).astype(int), n_steps=500)
+    assert list(network.scores(texts[300:]) >= 0.7) == list(marks[300:] == 3)
+
+
+def test_repeating_an_insult_does_not_hide_it(classifier):
+    texts = pa.array([prose(1, 40) + " zorglka tu mo" * times for times in range(5)])
+    assert list(classifier.scores(texts) >= 0.7) == [False, True, True, True, True]
+
+
 def test_a_score_does_not_depend_on_neighbouring_texts(classifier):
     texts = ["kato mo", "zorglka", "", "tu"]
     alone = [classifier.scores(pa.array([text]))[0] for text in texts]
