@@ -14,22 +14,25 @@ WINDOW_BYTES = 128
 
 _N_SYMBOLS = 257
 _WINDOWS_AT_ONCE = 768
+_PROBABILITIES_AT_ONCE = 2**21
 _CROP_BYTES = 40
 _CROPS_PER_STEP = 64
 _LEARNING_RATE = 0.03
 
 
-def windows_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def windows_of(texts: pa.Array, n_labels: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cover every byte of the texts with padded windows, a block of them at a time.
 
-    Yields the symbols, indexed by position and window, and the text of each window.
+    Yields the symbols, indexed by position and window, and the text of each window. The more
+    labels a position has, the smaller the blocks.
     """
     content, offsets = flat_bytes(texts)
     first_windows = offsets_of(-(-np.diff(offsets) // WINDOW_BYTES))
     text = owners(first_windows)
     starts = offsets[text] + (np.arange(len(text)) - first_windows[text]) * WINDOW_BYTES
-    for first in range(0, len(text), _WINDOWS_AT_ONCE):
-        block = slice(first, first + _WINDOWS_AT_ONCE)
+    block_size = min(_WINDOWS_AT_ONCE, _PROBABILITIES_AT_ONCE // (n_labels * WINDOW_BYTES))
+    for first in range(0, len(text), block_size):
+        block = slice(first, first + block_size)
         yield _cut(content, starts[block], offsets[text[block] + 1], WINDOW_BYTES), text[block]
 
 

@@ -1,6 +1,7 @@
 """Language identification by a bidirectional recurrent network over bytes."""
 
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 
 _EXCERPT_CHARS = 400
+# The smallest network: the languages that it serves, the size of its state and its training steps.
+_BASE_LANGUAGES, _BASE_HIDDEN, _BASE_STEPS = 6, 8, 300
 _IS_LETTER_BYTE = np.array(
     [127 < symbol < PADDING or bytes([symbol % 256]).isalpha() for symbol in range(PADDING + 1)],
     np.float32,
@@ -33,7 +36,7 @@ class LanguageIdentifier:
         """Pool the probabilities of all bytes of each text's letters, and pick the likeliest."""
         pooled = np.zeros((len(texts), 1 + len(self.languages)))
         if self.network:
-            for symbols, text in windows_of(texts):
+            for symbols, text in windows_of(texts, len(self.languages)):
                 votes = self.network.probabilities(symbols) * _IS_LETTER_BYTE.take(symbols)
                 np.add.at(pooled[:, 1:], text, votes.sum(1).T)
         pooled *= pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)[:, None]
@@ -50,7 +53,7 @@ class LanguageIdentifier:
             labels[:] = np.concatenate(
                 [
                     1 + self.network.probabilities(symbols).argmax(0).T[symbols.T != PADDING]
-                    for symbols, _ in windows_of(texts)
+                    for symbols, _ in windows_of(texts, len(self.languages))
                 ]
             )
         bounds = np.union1d(np.flatnonzero(np.diff(labels)) + 1, offsets)
@@ -64,7 +67,10 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    documents: DataFrame, max_examples: int = 8_000, hidden: int = 8, n_steps: int = 300
+    documents: DataFrame,
+    max_examples: int = 8_000,
+    hidden: int | None = None,
+    n_steps: int | None = None,
 ) -> LanguageIdentifier:
     """Learn the values of ``lang`` from ``text``.
 
@@ -72,7 +78,7 @@ def train_identifier(
     at most ``max_examples`` documents. Every language gets an equal share of them, so that rare
     ones are learned too. Rows with a null language or without a letter teach nothing; if no other
     row exists, the identifier calls every text undetermined. ``hidden`` is the size of each
-    direction's state; the default suits a handful of languages.
+    direction's state. By default it and ``n_steps`` grow with the root of the number of languages.
     """
     labelled = documents.where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
@@ -99,6 +105,8 @@ def train_identifier(
     if not examples.num_rows:
         return LanguageIdentifier([], None)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+    scale = ceil(sqrt(len(languages) / _BASE_LANGUAGES))
+    hidden, n_steps = hidden or scale * _BASE_HIDDEN, n_steps or scale * _BASE_STEPS
     network = ByteGru.fit(examples["excerpt"].combine_chunks(), labels, hidden, n_steps)
     return LanguageIdentifier(languages.tolist(), network)
 

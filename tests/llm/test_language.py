@@ -1,5 +1,7 @@
 """Language identification: gradients, held-out accuracy and odd rows."""
 
+import random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -53,6 +55,22 @@ def test_held_out_documents_are_identified(spark, recorded_dir):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_many_languages_are_identified_with_confidence(spark):
+    # Made up for the test: 32 languages of 40 random syllables each.
+    rng = random.Random(0)
+    syllables = {
+        f"l{number}": ["".join(rng.choices(ascii_lowercase, k=2 + n % 2)) for n in range(40)]
+        for number in range(32)
+    }
+    rows = [
+        (doc_id, " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(60)), lang)
+        for doc_id, lang in enumerate([*syllables] * 40)
+    ]
+    trained = language.train_identifier(documents(spark, rows[:-160]))
+    found = language.identify_languages(documents(spark, rows[-160:]), trained).collect()
+    assert all(row.lang_pred == row.lang and row.score > 0.5 for row in found)
+
+
 def test_odd_rows(spark, identifier):
     long = prose(1, 3_000, "aa") + " " + prose(2, 60_000, "bb")
     rows = [(1, None), (2, ""), (3, "12 + 3 €"), (4, long), *[(None, prose(3, 9, "cc"))] * 2]
