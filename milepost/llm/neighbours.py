@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import ranks_in_runs
+from milepost.llm.arrays import list_array, ranks_in_runs
 from milepost.llm.frames import bounded_sample
 from milepost.llm.router import Router
 from milepost.sources.folders import materialize
@@ -23,7 +23,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A router, and every usable row stored as ``vec_id, embedding, part``."""
+    """A router, every usable row stored as ``vec_id, embedding, part``, and the ids per part."""
 
     router: Router
     dimensions: int
@@ -48,9 +48,13 @@ def build_index(
     n_parts = max(1, min(n_parts or isqrt(n_rows) // 2, sample.num_rows // _SAMPLE_ROWS_PER_PART))
     router = Router.fit(_unit_vectors(sample["embedding"].combine_chunks(), dimensions), n_parts)
 
-    routed = usable.withColumn("part", _likeliest_parts(router, dimensions, 1)[0])
-    rows = materialize(routed, "vector-index")
-    return VectorIndex(router, dimensions, rows, dict(rows.groupBy("part").count().collect()))
+    @F.arrow_udf("int")
+    def likeliest_part(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.logits(_unit_vectors(embeddings, dimensions)).argmax(1), pa.int32())
+
+    rows = materialize(usable.withColumn("part", likeliest_part("embedding")), "vector-index")
+    sizes = rows.groupBy("part").agg(F.count_distinct("vec_id"))
+    return VectorIndex(router, dimensions, rows, dict(sizes.collect()))
 
 
 def search(
@@ -61,12 +65,13 @@ def search(
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the original
     vectors in double precision. Ties go to the smaller id, and a query never finds its own id.
     Unusable queries find nothing. Rows that share an id count once, as a query and as a neighbour.
-    Probing all partitions is a search by brute force.
+    A query whose partitions hold too few rows probes further ones, so it finds ``k`` if there are
+    that many. Probing all partitions is a search by brute force.
 
     A partition's rows and its queries are each cut into blocks of about ``block_rows``, and a task
     holds one block of each, so a crowded or popular partition is spread over many tasks.
     """
-    routed = materialize(_routed(index, queries, n_probes), "routed-queries")
+    routed = materialize(_routed(index, queries, k, n_probes), "routed-queries")
     visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
     n_visits = dict(visits.groupBy("part").count().collect())
 
@@ -114,7 +119,7 @@ def recall_curve(
     asked = bounded_sample(_usable(queries, index.dimensions), "vec_id", max_queries)
     asked = materialize(asked, "trial-queries")
     n_parts = index.router.n_parts
-    orders = _routed(index, asked, n_parts).select(F.col("vec_id").alias("query_id"), "parts")
+    orders = _routed(index, asked, k, n_parts).select(F.col("vec_id").alias("query_id"), "parts")
     truth = search(index, asked, k, n_parts).join(F.broadcast(orders), "query_id")
     needed = (
         index.rows.join(F.broadcast(truth), "vec_id")
@@ -145,21 +150,21 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     return usable.where(F.size("embedding") == dimensions) if dimensions else usable
 
 
-def _routed(index: VectorIndex, queries: DataFrame, n_probes: int) -> DataFrame:
-    usable = _usable(queries, index.dimensions)
-    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return distinct.withColumn("parts", _likeliest_parts(index.router, index.dimensions, n_probes))
+def _routed(index: VectorIndex, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
+    """Each usable query once, with the ``parts`` that it probes, the likeliest first."""
+    router, dimensions = index.router, index.dimensions
+    sizes = np.array([index.part_sizes.get(part, 0) for part in range(router.n_parts)])
 
+    @F.arrow_udf("array<int>")
+    def probed_parts(embeddings: pa.Array) -> pa.Array:
+        parts = np.argsort(-router.logits(_unit_vectors(embeddings, dimensions)), kind="stable")
+        n_reached = sizes[parts].cumsum(1) - sizes[parts]
+        query, probe = np.nonzero((np.arange(len(sizes)) < n_probes) | (n_reached <= k))
+        return list_array(parts[query, probe].astype(np.int32), query, len(parts))
 
-def _likeliest_parts(router: Router, dimensions: int, n_probes: int) -> Column:
-    def route(embeddings: pa.Array) -> pa.Array:
-        logits = router.logits(_unit_vectors(embeddings, dimensions))
-        parts = np.argsort(-logits, kind="stable")[:, :n_probes].astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(parts.ravel(), parts.shape[1]).cast(
-            pa.list_(pa.int32())
-        )
-
-    return F.arrow_udf(route, "array<int>")("embedding")
+    usable = _usable(queries, dimensions)
+    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn("parts", probed_parts("embedding"))
 
 
 def _unit_vectors(embeddings: pa.Array, dimensions: int) -> np.ndarray:

@@ -50,6 +50,14 @@ def test_a_few_probes_find_the_neighbours_of_clustered_vectors(spark):
     assert neighbours.recall_curve(index, asked, 5)[1] == pytest.approx(measured)
 
 
+def test_a_query_probes_on_until_it_has_enough_candidates(spark):
+    table = spark.createDataFrame(list(enumerate(clustered(400).tolist())) * 2, SCHEMA)
+    index = neighbours.build_index(table, 12)
+    assert max(index.part_sizes.values()) < 100
+    found = neighbours.search(index, table.where("vec_id % 20 = 0"), 100, n_probes=1)
+    assert rows_of(found.groupBy("query_id").count()) == [(n, 100) for n in range(0, 400, 20)]
+
+
 def test_recorded_embeddings(spark, recorded_dir):
     vectors = [(row["vec_id"], row["embedding"]) for row in stored_rows(recorded_dir, "embeddings")]
     ranked = list(plain_neighbours(vectors, [n for n, _ in vectors if n % 50 == 0], len(vectors)))
