@@ -44,7 +44,9 @@ def token_pieces(
     memo = documents.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(definition)
+        if "tokenizer" not in memo.value:
+            memo.value["tokenizer"] = _load(definition)
+        tokenizer = memo.value["tokenizer"]
         for batch in small_batches(batches, slice_bytes=_SLICE_BYTES):
             if by_word:
                 texts = pc.ascii_lower(batch["text"]) if ignores_case else batch["text"]
@@ -55,7 +57,8 @@ def token_pieces(
                 ids, offsets = _encode(tokenizer, batch["text"].to_pylist())
             ids = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ids, offsets + np.arange(len(offsets)), capacity)
-        pa.default_memory_pool().release_unused()
+            # Each slice outgrows the memo's arrays, and the allocator would keep the old ones.
+            pa.default_memory_pool().release_unused()
 
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
