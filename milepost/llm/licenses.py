@@ -20,6 +20,9 @@ UNRECOGNISED = "NOASSERTION"
 _TERM = r"[a-z0-9\p{L}]+(?:\.[0-9]+)?"
 # Where paragraphs, lines and sentences end. A notice can be any of these, or the whole text.
 _PASSAGE_ENDS = (r"\n\s*\n", r"\n", r"\n|(?<=[.!?])\s")
+# A notice can also be a run of parts. A part ends at a line without words, be it blank or a bare
+# comment mark, and where a line ends with a sentence.
+_PART_END = r"\n[^\p{L}0-9]*\n|[.!?][^\p{L}0-9\n.!?]*\n"
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:[-_][^.]*)?(?:\.(?:txt|md|rst|lesser))?$"
 _RESULT_COLUMNS = ("license", "similarity", "origin", "license_path")
 
@@ -101,6 +104,8 @@ def match_texts(texts: DataFrame, templates: Templates, min_similarity: float) -
     A term weighs (1 + ln tf) (1 + ln((1 + n) / (1 + df))), with df counted over all n rows. Each
     passage takes its most similar template. Of a text's passages, a grant goes before a bare "all
     rights reserved", then the one that matches the most weight, then the first licence by name.
+    Runs of paragraphs are passages too. If a run wins and the whole text matches the same licence,
+    the text is a copy of that licence, and its similarity is that of the whole.
     """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates are broadcast, and exceed {MAX_TEMPLATE_CHARS} characters")
@@ -111,11 +116,17 @@ def match_texts(texts: DataFrame, templates: Templates, min_similarity: float) -
         "term-frequencies",
     )
     rarity = 1 + F.log((1 + texts.count()) / (1 + F.coalesce("df", F.lit(0))))
-    weight = (1 + F.log("tf")) * rarity
+    weight = _damped(F.col("tf")) * rarity
     vectors = _template_vectors(texts, templates, frequencies, weight)
 
     anchors = _anchors(vectors, min_similarity)
-    passages = materialize(_candidate_passages(texts, anchors), "passages")
+    anchored = materialize(
+        texts.where(_has_anchor(_terms("text"), anchors))
+        .select(_digest().alias("digest"), "text")
+        .dropDuplicates(["digest"]),
+        "anchored-texts",
+    )
+    passages = materialize(_candidate_passages(anchored, anchors), "passages")
     terms = (
         passages.select("passage", F.explode("terms").alias("term"))
         .groupBy("passage", "term")
@@ -124,30 +135,53 @@ def match_texts(texts: DataFrame, templates: Templates, min_similarity: float) -
         .select("passage", "term", weight.alias("weight"))
     )
     norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    order = F.struct(-F.col("similarity"), "license")
-    similar = (
+    products = (
         terms.join(F.broadcast(vectors), "term")
         .groupBy("passage", "template", "license", "template_norm")
         .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
         .join(norms, "passage")
-        .withColumn("similarity", F.round(F.col("product") / F.col("norm"), 9))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("passage")
-        .agg(F.min_by(F.struct("license", "similarity", "template_norm"), order).alias("best"))
     )
+    singles = passages.join(_most_similar(products, ["passage"], min_similarity), "passage")
+
+    reachable = materialize(_reachable(anchored, vectors, min_similarity), "reachable-templates")
+    steps = materialize(
+        _run_steps(anchored, reachable, anchors, frequencies.withColumn("rarity", rarity)),
+        "run-steps",
+    )
+    products = _run_products(steps, reachable, vectors)
+    runs = _most_similar(products, ["digest", "first", "last"], min_similarity)
+
     matched_weight = F.round(F.col("best.similarity") * F.col("best.template_norm"), 6)
-    order = F.struct(F.col("best.license") == PROPRIETARY, -matched_weight, "best.license")
+    is_bare = F.col("best.license") == PROPRIETARY
+    order = F.struct(is_bare, -matched_weight, "best.license", "is_run")
+    is_copy = F.col("best.is_run") & (F.col("whole.license") == F.col("best.license"))
+    similarity = F.when(is_copy, F.col("whole.similarity")).otherwise(F.col("best.similarity"))
     matches = materialize(
-        passages.join(similar, "passage")
+        singles.select("digest", "best", "is_whole", F.lit(False).alias("is_run"))
+        .union(runs.select("digest", "best", F.lit(False), F.lit(True)))
         .groupBy("digest")
-        .agg(F.min_by("best", order).alias("best"))
-        .select("digest", "best.license", "best.similarity"),
+        .agg(
+            F.min_by(F.struct("best.license", "best.similarity", "is_run"), order).alias("best"),
+            F.max(F.when(F.col("is_whole"), F.col("best"))).alias("whole"),
+        )
+        .select("digest", "best.license", similarity.alias("similarity")),
         "licence-matches",
     )
-    discard(frequencies, vectors, passages)
+    discard(frequencies, vectors, anchored, passages, reachable, steps)
     return matches
 
 
+def _most_similar(products: DataFrame, passage: list[str], min_similarity: float) -> DataFrame:
+    """The ``best`` template of each passage that reaches the cosine with any."""
+    order = F.struct(-F.col("similarity"), "license")
+    return (
+        products.withColumn("similarity", F.round(F.col("product") / F.col("norm"), 9))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy(*passage)
+        .agg(F.min_by(F.struct("license", "similarity", "template_norm"), order).alias("best"))
+    )
+
+
 def _template_vectors(
     texts: DataFrame, templates: Templates, frequencies: DataFrame, weight: Column
 ) -> DataFrame:
@@ -166,6 +200,7 @@ def _template_vectors(
         vectors.join(F.broadcast(known), "term", "left")
         .withColumn("weight", weight)
         .withColumn("template_norm", norm)
+        .withColumn("n_words", F.sum("tf").over(Window.partitionBy("template")))
         .withColumn("unit_weight", F.col("weight") / F.col("template_norm"))
     )
     return materialize(weighted.drop("weight", "tf"), "licence-templates")
@@ -179,23 +214,115 @@ def _anchors(vectors: DataFrame, min_similarity: float) -> list[str]:
     return sorted({row.term for row in anchors.select("term").collect()})
 
 
-def _candidate_passages(texts: DataFrame, anchors: list[str]) -> DataFrame:
-    """The passages that hold an anchor. No other can match, so the filter loses nothing."""
+def _has_anchor(terms: Column, anchors: list[str]) -> Column:
+    return F.exists(terms, lambda term: term.isin(anchors))
 
-    def has_anchor(terms: Column) -> Column:
-        return F.exists(terms, lambda term: term.isin(anchors))
 
+def _candidate_passages(texts: DataFrame, anchors: list[str]) -> DataFrame:
+    """The passages that hold an anchor. No other can match, so the filter loses nothing."""
     cuts = [F.split("text", ending) for ending in _PASSAGE_ENDS]
     passages = F.transform(F.array_distinct(F.concat(F.array("text"), *cuts)), _terms)
+    candidates = F.filter(passages, lambda terms: _has_anchor(terms, anchors))
     return (
-        texts.where(has_anchor(_terms("text")))
-        .select(_digest().alias("digest"), "text")
-        .dropDuplicates(["digest"])
-        .select("digest", F.explode(F.filter(passages, has_anchor)).alias("terms"))
+        texts.select("digest", F.posexplode(candidates).alias("place", "terms"))
+        .select("digest", "terms", (F.col("place") == 0).alias("is_whole"))
         .withColumn("passage", F.monotonically_increasing_id())
     )
 
 
+def _reachable(texts: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """The templates of which a text holds enough terms for any part of it to reach the cosine.
+
+    ``span`` is the number of words at which a copy, padded with words as rare, falls below it.
+    """
+    span = F.ceil(F.try_divide("n_words", F.lit(min_similarity**2)))
+    return (
+        texts.select("digest", F.explode(F.array_distinct(_terms("text"))).alias("term"))
+        .join(F.broadcast(vectors), "term")
+        .groupBy("digest", "template", "n_words")
+        .agg(F.sqrt(F.sum(F.pow("unit_weight", 2))).alias("reach"))
+        .where(F.col("reach") >= min_similarity - 1e-6)
+        .groupBy("digest")
+        .agg(F.collect_list("template").alias("templates"), F.max(span).alias("span"))
+    )
+
+
+def _run_steps(
+    texts: DataFrame, reachable: DataFrame, anchors: list[str], rarities: DataFrame
+) -> DataFrame:
+    """What the part ``last`` adds to each term's weight, and its square, in a run from ``first``.
+
+    Between its first and last part a run has up to ``span`` words, so it covers a template however
+    that is cut into paragraphs. Steps add up to all these runs without any being spelled out.
+    """
+    split = F.filter(F.transform(F.split("text", _PART_END), _terms), lambda t: F.size(t) > 0)
+    in_order = Window.partitionBy("digest").orderBy("last")
+    parts = (
+        texts.join(broadcast_if_small(reachable), "digest")
+        .select("digest", "span", F.posexplode(split).alias("last", "terms"))
+        .withColumn("offset", F.sum(F.size("terms")).over(in_order) - F.size("terms"))
+        .withColumn("stretch", F.floor(F.col("offset") / F.col("span")))
+    )
+    # Parts meet within stretches of a text, so the pairs grow only in line with its length.
+    limit = F.col("offset") + F.size("terms") + F.col("span")
+    starts = parts.select(
+        "digest",
+        F.col("last").alias("first"),
+        limit.alias("limit"),
+        F.explode(F.sequence("stretch", F.floor(limit / F.col("span")))).alias("stretch"),
+    )
+    from_start = Window.partitionBy("digest", "first")
+    tf = F.sum("count").over(Window.partitionBy("digest", "first", "term").orderBy("last"))
+    after = _damped(F.col("tf")) * F.col("rarity")
+    before = _damped(F.col("tf") - F.col("count")) * F.col("rarity")
+    return (
+        parts.withColumn("has_anchor", _has_anchor(F.col("terms"), anchors))
+        .join(starts, ["digest", "stretch"])
+        .where((F.col("first") <= F.col("last")) & (F.col("offset") <= F.col("limit")))
+        .withColumn("meets_anchor", F.max("has_anchor").over(from_start))
+        .where("meets_anchor")
+        .select("digest", "first", "last", F.explode("terms").alias("term"))
+        .groupBy("digest", "first", "last", "term")
+        .count()
+        .withColumn("tf", tf)
+        .join(rarities, "term")
+        .withColumns({"gain": after - before, "square_gain": after * after - before * before})
+        .select("digest", "first", "last", "term", "gain", "square_gain")
+    )
+
+
+def _run_products(steps: DataFrame, reachable: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each run's ``norm``, and its ``product`` with every template that its text can reach."""
+    run = ["digest", "first", "last"]
+    gains = (
+        steps.join(broadcast_if_small(reachable), "digest")
+        .join(F.broadcast(vectors), "term")
+        .where(F.array_contains("templates", F.col("template")))
+        .groupBy(*run, "template")
+        .agg(F.sum(F.col("gain") * F.col("unit_weight")).alias("gain"))
+    )
+    names = vectors.select("template", "license", "template_norm").distinct()
+    so_far = Window.partitionBy("digest", "first", "template").orderBy("last")
+    return (
+        steps.groupBy(*run)
+        .agg(F.sum("square_gain").alias("square_gain"))
+        .join(broadcast_if_small(reachable), "digest")
+        .select(*run, "square_gain", F.explode("templates").alias("template"))
+        .join(gains, [*run, "template"], "left")
+        .select(
+            *run,
+            "template",
+            F.sum("gain").over(so_far).alias("product"),
+            F.sqrt(F.sum("square_gain").over(so_far)).alias("norm"),
+        )
+        .join(F.broadcast(names), "template")
+    )
+
+
+def _damped(tf: Column) -> Column:
+    return F.when(tf > 0, 1 + F.log(tf)).otherwise(0.0)
+
+
 def _terms(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 

@@ -70,5 +70,25 @@ def test_the_similarity_is_the_tf_idf_cosine(scanned):
     assert cosine < 0.999
 
 
+def test_headers_of_several_paragraphs_above_a_long_body(spark):
+    layouts = [
+        lambda header, body: f"{header}\n\n{body}",
+        lambda header, body: f'"""Copyright Acme\n\n{header}\n"""\n{body}',
+        lambda header, body: "/*\n" + re.sub("(?m)^", " * ", header) + f"\n */\n{body}",
+        lambda header, body: f"{body}.\n{header}\n{body}".replace("\n\n", "\n"),
+        lambda header, body: f"{body}\n{header}\n{body}".replace("\n", "\r\n\r\n"),
+    ]
+    names = ["MIT", "Apache-2.0", "BSD-3-Clause", "BSD-2-Clause", "ISC"]
+    cases = [(name, layout) for name in names for layout in layouts]
+    files = [
+        (n, "a", f"{n}.py", layout(LICENSE_TEXTS[name], prose(n, 2_000)))
+        for n, (name, layout) in enumerate(cases)
+    ]
+    found = scan_licenses(spark.createDataFrame(files, SCHEMA))
+    assert rows_of(found.select("number", "license", "origin", F.round("similarity", 6))) == [
+        (n, name, "own", 1.0) for n, (name, _) in enumerate(cases)
+    ]
+
+
 def test_no_files(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).isEmpty()
