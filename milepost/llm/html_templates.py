@@ -125,6 +125,7 @@ def _equivalence_classes(outlines: DataFrame, min_share: float) -> DataFrame:
 
     The signature adds one random number per page for each occurrence. Being a sum it is built up
     on the map side, and the vector itself, which is as long as the host is large, never exists.
+    ``page_set`` adds each page's number once, and so is equal for tokens on the same pages.
     """
     is_tag = F.col("token") % 2 == 0
     counted = (
@@ -132,6 +133,7 @@ def _equivalence_classes(outlines: DataFrame, min_share: float) -> DataFrame:
         .groupBy("host", F.col("col.tokens").alias("token"))
         .agg(
             F.sum(F.hash("page")).alias("class_id"),
+            F.sum(F.when(F.col("col.is_first"), F.hash("page"))).alias("page_set"),
             F.count("*").alias("n_occurrences"),
             F.count_if("col.is_first").alias("n_pages"),
             F.sum(F.when(F.col("col.is_first"), F.col("pos"))).alias("first_positions"),
@@ -188,6 +190,7 @@ def describe_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
 
     Of a slot's ``chars``, ``linked`` lie in links and ``fixed`` are template text. ``fresh`` counts
     those outside links with every distinct text taken once, so rotating notices add up to little.
+    ``page_sets`` tells which of the template's tokens occur on the same pages.
     """
 
     def blocks(host: str, tokens: list[int], chars: list, linked: list, guide: dict):
@@ -216,4 +219,6 @@ def describe_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "content"))).alias("slots"))
     )
-    return guides.join(slots, "host")
+    page_sets = F.map_from_entries(F.collect_list(F.struct("token", "page_set")))
+    tokens = templates.groupBy("host").agg(template.alias("template"), page_sets.alias("page_sets"))
+    return tokens.join(slots, "host")

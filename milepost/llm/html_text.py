@@ -28,7 +28,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The article is the part of the template whose slots hold the most text that is new from page to
     page. Within it, template text, link lists, slots of rotating notices and whatever the markup
     calls a menu, advert, form, comment or the like are left out. A page without a template, being
-    alone on its host or having none, is one open slot and is judged by its own blocks.
+    alone on its host or having none, is one open slot and is judged by its own blocks. An article
+    that several pages repeat is given for each of them.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined in page order by an empty line. Null html, or a page without an article, gives the empty
@@ -53,6 +54,7 @@ class _SlottedPage:
     def __init__(self, outline: Outline, guide: dict):
         self._elements, self._tokens = outline.elements, outline.tokens
         self._template, self._slots = guide.get("template", {}), guide.get("slots", {})
+        self._page_sets = guide.get("page_sets", {})
         slots = map(str, slots_of(outline.tokens, self._template))
         self._blocks = list(zip(outline.blocks, slots, strict=True))
 
@@ -71,10 +73,53 @@ class _SlottedPage:
             if (block.element in inside and not self._is_furniture(block))
             or self._heads(block, root)
         ]
+        totals, copied = self._totals(blocks), self._copied(root, blocks)
+        return [
+            block.text
+            for block, slot in blocks
+            if block in copied or self._is_own(block, slot, totals)
+        ]
+
+    def _totals(self, blocks: list[tuple[Block, str]]) -> Counter:
         totals = Counter()
         for slot in {slot for _, slot in blocks}:
             totals.update(self._slots.get(slot))
-        return [block.text for block, slot in blocks if self._is_own(block, slot, totals)]
+        return totals
+
+    def _copied(self, container: int, blocks: list[tuple[Block, str]]) -> set[Block]:
+        """The blocks that are fixed only because some pages with this container share an article.
+
+        Text that the same pages share is their article if it has the title. So is text that
+        outweighs the page's own, if it stands where other pages have theirs or if only headings
+        would be left. Anything else is an optional piece of the template.
+        """
+        groups = defaultdict(list)
+        for block, _ in blocks:
+            if self._is_fixed(block):
+                groups[self._page_sets[str(self._tokens[block.position])]].append(block)
+        if groups:
+            groups.pop(self._page_set_around(container), None)
+        if not groups:
+            return set()
+        totals = self._totals(blocks)
+        varying = [(block, slot) for block, slot in blocks if not self._is_fixed(block)]
+        own = [block for block, slot in varying if self._is_own(block, slot, totals)]
+        own_chars = sum(len(block.text) for block in own)
+        has_body = any(self._elements[block.element].tag not in HEADINGS for block in own)
+        copied = set()
+        for page_set, group in groups.items():
+            has_title = any(self._elements[block.element].tag == "h1" for block in group)
+            outweighs = sum(len(block.text) - block.link_chars for block in group) > own_chars
+            fills_slot = any(self._page_set_around(block.element) != page_set for block in group)
+            if has_title or (outweighs and (fills_slot or not has_body)):
+                copied.update(group)
+        return copied
+
+    def _page_set_around(self, number: int) -> int | None:
+        """The pages of the nearest template element at or above an element."""
+        while number and str(self._elements[number].role) not in self._page_sets:
+            number = self._elements[number].parent
+        return self._page_sets.get(str(self._elements[number].role))
 
     def _article_root(self) -> int:
         """The container with the most prose, or the article element around that."""
@@ -98,7 +143,8 @@ class _SlottedPage:
 
     def _prose(self, container: int, blocks: list[tuple[Block, str]]) -> float:
         """The fresh text that a container holds: usually on its host if known, and on this page."""
-        own = [block for block, _ in blocks if not self._is_fixed(block)]
+        copied = self._copied(container, blocks)
+        own = [block for block, _ in blocks if block in copied or not self._is_fixed(block)]
         here = 1 + sum(len(block.text) - block.link_chars for block in own)
         n_occurrences = self._template.get(str(self._elements[container].role))
         if not n_occurrences:

@@ -40,6 +40,36 @@ def test_the_template_alone_tells_the_article(spark):
     assert [text for _, _, text in rows_of(extracted)] == [article for _, article in site]
 
 
+def test_a_third_of_a_host_are_copies_with_a_tag_of_their_own(spark):
+    plain = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p>"
+    layouts = [
+        "<h1>{}</h1><p>{}</p><blockquote>{}</blockquote><p>{}</p>",
+        "<h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p>",
+        "<h1>{}</h1><p>{}</p><table><tr><td>{}<td>yes<tr><td>{}<td>yes</table>",
+        "<section><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></section>",
+        "<h1>Take {n}</h1><p>{}</p><p>{}</p><blockquote>{}</blockquote><p>{} {n}</p>",
+    ]
+    rows, articles = [], []
+    for host, layout in enumerate(layouts):
+        for n in range(12):
+            texts = [prose(10 * max(n, 3) + block, 40) for block in range(4)]
+            article = (layout if n < 4 else plain).format(*texts, n=n)
+            html = f"<nav>{n}</nav><article>{article}<p>Printed from our site.</p></article>"
+            rows.append((len(rows), f"http://h{host}.example/{n}", html))
+            articles.append("\n\n".join(filter(None, re.split("<[^>]*>", article))))
+    extracted = extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA))
+    assert [text for _, _, text in rows_of(extracted)] == articles
+
+
+def test_a_box_on_a_third_of_the_pages_stays_out_of_short_articles(spark):
+    box = f'<div class="x"><p>{prose(-1, 80)}</p></div>'
+    texts = [prose(n, 3 if n < 4 else 100) for n in range(12)]
+    bodies = [f"<article><h1>{n}</h1><p>{text}</p>{box * (n < 4)}" for n, text in enumerate(texts)]
+    rows = [(n, f"http://a.example/{n}", body) for n, body in enumerate(bodies)]
+    extracted = rows_of(extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA)))
+    assert [text for _, _, text in extracted] == [f"{n}\n\n{text}" for n, text in enumerate(texts)]
+
+
 def test_repeated_elements_form_classes_nested_in_the_root(spark):
     bodies = [f"<ul>{'<li><p>x</p></li>' * n}</ul><div>fixed</div>" for n in (1, 2, 3, 5)]
     pages = spark.createDataFrame([(1, "http://a.example/", body) for body in bodies], PAGE_SCHEMA)
