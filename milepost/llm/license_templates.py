@@ -1,5 +1,8 @@
 """The licence texts and notices that a scan looks for by default, by SPDX identifier."""
 
+import re
+from importlib.resources import files
+
 PROPRIETARY = "LicenseRef-All-Rights-Reserved"
 
 # The names that one-line notices use for each licence.
@@ -119,8 +122,33 @@ LICENSE_TEXTS = {
     "AGPL-3.0": _GNU_HEADER.format(name="Affero General", version="3"),
 }
 
+# The published texts that licence files hold, each in a file named after its licence.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=str)
+    if file.name.endswith(".txt")
+}
+
+
+def _creative_commons(condition: str, code: str) -> str:
+    return FULL_TEXTS["CC-BY-SA-4.0"].replace("ShareAlike", condition).replace("BY-SA", code)
+
+
+# These licences share most of their wording with a relative, and would be taken for it. They are
+# represented by the relative's text under their own name, which is not their published wording.
+_RENAMED_TEXTS = {
+    "AGPL-3.0": re.sub(r"(?i)GNU(?=\s+General)", "GNU Affero", FULL_TEXTS["GPL-3.0"]).replace(
+        "29 June", "19 November"
+    ),
+    "CC-BY-4.0": _creative_commons("", "BY"),
+    "CC-BY-NC-4.0": _creative_commons("NonCommercial", "BY-NC"),
+    "CC-BY-ND-4.0": _creative_commons("NoDerivatives", "BY-ND"),
+}
+
 TEMPLATES = (
     *LICENSE_TEXTS.items(),
+    *FULL_TEXTS.items(),
+    *_RENAMED_TEXTS.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *(
         (spdx, notice.format(name))

@@ -3,11 +3,12 @@
 import re
 from collections import Counter
 from math import hypot, log
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.llm.license_templates import LICENSE_TEXTS, PROPRIETARY
+from milepost.llm.license_templates import FULL_TEXTS, LICENSE_TEXTS, PROPRIETARY
 from milepost.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.support import prose
 from tests.support import rows_of
@@ -90,5 +91,36 @@ def test_headers_of_several_paragraphs_above_a_long_body(spark):
     ]
 
 
+def assert_inherited(spark, texts):
+    """Each text, as a licence file, passes the licence that it is listed under to a file below."""
+    files = [(0, name, "COPYING", text) for name, text in texts.items()]
+    files += [(1, name, "src/x.c", prose(1, 50)) for name in texts]
+    found = scan_licenses(spark.createDataFrame(files, SCHEMA)).where("origin = 'inherited'")
+    assert dict(rows_of(found.select("repository", "license"))) == {name: name for name in texts}
+
+
+def test_the_licence_files_of_the_system(spark):
+    names = {"GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3"}
+    names |= {name: name for name in ("Apache-2.0", "MPL-2.0", "LGPL-2.1", "CC0-1.0")}
+    paths = {name: Path("/usr/share/common-licenses", file) for name, file in names.items()}
+    if not all(path.exists() for path in paths.values()):
+        pytest.skip("this system does not ship the common licences")
+    assert_inherited(spark, {name: path.read_text("utf-8") for name, path in paths.items()})
+
+
+def test_edited_full_texts_are_told_from_their_relatives(spark):
+    terms = FULL_TEXTS["GPL-3.0"].partition("END OF TERMS")[0]
+    # The Affero and NonCommercial files are made up for the test from their relatives' wording.
+    title = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\n"
+    texts = {
+        "GPL-3.0": terms,
+        "AGPL-3.0": title + terms.partition("\n\n")[2].replace("GNU General", "GNU Affero General"),
+        "CC-BY-NC-4.0": FULL_TEXTS["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial"),
+        "CC0-1.0": " ".join(FULL_TEXTS["CC0-1.0"].split()),
+        "LGPL-3.0": f"Copyright Acme\n\n{FULL_TEXTS['LGPL-3.0']}\n{prose(2, 2_000)}",
+    }
+    assert_inherited(spark, texts)
+
+
 def test_no_files(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).isEmpty()
