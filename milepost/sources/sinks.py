@@ -11,6 +11,10 @@ from milepost.sources.folders import exists
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+# By default a task sorts all its rows by partition before it writes the first. With this it keeps a
+# file open for each partition instead, and sorts only what is left once it has met so many.
+DIRECT_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a folder of headerless, unquoted CSV files in column order, and return a scan of it."""

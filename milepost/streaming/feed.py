@@ -1,5 +1,8 @@
 """Streaming jobs that prepare the feed itself: loading raw lines and removing resent reports."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,23 +49,29 @@ def report_dedup_job(
     """Append each distinct report to a table, divided by hour, as soon as its first copy arrives.
 
     The state store remembers every report for good, so a copy is recognised however late it comes,
-    and a micro-batch shuffles nothing but itself. The state is that of an aggregation, which merges
-    copies on the map side; ``dropDuplicates`` would shuffle all copies of a report to one task.
+    and a micro-batch shuffles nothing but itself. Reports pass the store one by one, whereas an
+    aggregation would hold all of a task's distinct reports in memory.
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch", F.lit(batch_id))
         overwrite_partitions(rows, output_path, "hour_start", "batch")
 
-    # In a stream the current time is that of the micro-batch, and the same on a second attempt.
+    reports = arriving_rows(spark, input_path, options).where(present(*REPORT_KEY))
     new = (
-        arriving_rows(spark, input_path, options)
-        .where(present(*REPORT_KEY))
-        .withColumn("seen", F.current_timestamp())
-        .groupBy(*REPORT_FIELDS)
-        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        .where("is_new")
-        .select(*REPORT_FIELDS, floor_to("time_s", HOUR).alias("hour_start"))
+        _without_close_copies(reports.select(*REPORT_FIELDS))
+        .dropDuplicates()
+        .withColumn("hour_start", floor_to("time_s", HOUR))
     )
-    writer = new.writeStream.outputMode("update").foreachBatch(append_new)
-    return StreamJob(spark, options, {"dedup": writer})
+    return StreamJob(spark, options, {"dedup": new.writeStream.foreachBatch(append_new)})
+
+
+def _without_close_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows within each Arrow batch, so that no task is sent a flood of copies."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge, rows.schema)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from milepost.session import session_settings
 from milepost.sources import folders
-from milepost.sources.sinks import write_table
+from milepost.sources.sinks import DIRECT_WRITES, write_table
 from milepost.sources.tables import FEED_SCHEMA
 from milepost.sources.text import as_lines
 
@@ -162,7 +162,7 @@ class StreamJob:
                 _warn_of_late_rows(query)
 
     def _all_settings(self) -> dict[str, str]:
-        defaults = dict(_STATE_DEFAULTS)
+        defaults = _STATE_DEFAULTS | DIRECT_WRITES
         if folders.qualified(self.spark, self.options.checkpoint).startswith("file:"):
             defaults |= _MOUNTED_DEFAULTS
         chosen = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
