@@ -48,12 +48,16 @@ class StreamOptions:
         state_partitions: Over how many partitions the state is spread; fixed by the first run.
             None takes the session's number of shuffle partitions.
         max_files_per_batch: Cuts a backlog into micro-batches of bounded size, oldest files first.
+        sort_partitions: Over how many tasks a job that sorts reports spreads each micro-batch; may
+            change between runs. None sorts them in the tasks that read them, which suits small
+            micro-batches.
     """
 
     checkpoint: str
     lateness_seconds: int | None = 0
     state_partitions: int | None = None
     max_files_per_batch: int | None = None
+    sort_partitions: int | None = None
 
     @property
     def end_folder(self) -> str:

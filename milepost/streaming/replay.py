@@ -7,7 +7,9 @@ as the deliveries came in; it copies the recording, row for row, into an inbox o
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from heapq import nlargest
 from itertools import groupby
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,7 @@ from milepost.streaming.job import StreamJob, StreamOptions
 JobFactory = Callable[[str, StreamOptions], StreamJob]
 
 FILES_PER_BATCH = 1_000
+ROWS_PER_SORT = 500_000
 
 
 class _Lot(NamedTuple):
@@ -43,12 +46,17 @@ def backfill(
     The files are taken ``files_per_batch`` at a time, oldest first, under the smallest lateness
     allowance that loses nothing in that order. Windows close along the way, and the state stays
     bounded, only as far as the files were written in time order. If each spans the whole period,
-    everything stays open until the end.
+    everything stays open until the end. A job that sorts reports gets a task for each
+    `ROWS_PER_SORT` of them, however large the files are.
     """
     reports = spark.read.schema(FEED_SCHEMA).parquet(path, recursiveFileLookup=True)
     lots = _lots(reports, F.unix_millis("_metadata.file_modification_time"), F.col("time_s"))
     options = _options(spark, lots, _lossless_allowance(lots, ties_split=True))
-    build(path, replace(options, max_files_per_batch=files_per_batch)).finish()
+    # A lot has at least one file, so no micro-batch is larger than so many lots.
+    batch_rows = sum(nlargest(files_per_batch or len(lots), (lot.n_rows for lot in lots)))
+    n_sorts = max(options.state_partitions, ceil(batch_rows / ROWS_PER_SORT))
+    options = replace(options, max_files_per_batch=files_per_batch, sort_partitions=n_sorts)
+    build(path, options).finish()
 
 
 def replay_with_restart(

@@ -12,8 +12,9 @@ from milepost.analytics.trips import (
     with_next_exit,
 )
 from milepost.functions.predicates import all_of, on_exit_lane, on_travel_lane, present
+from milepost.functions.time import floor_to
 from milepost.functions.values import nulls_last
-from milepost.road import HOUR, MAX_SILENCE, TIE_FIELDS
+from milepost.road import CARRIAGEWAY, HOUR, MAX_SILENCE, MINUTE, TIE_FIELDS
 from milepost.sources.sinks import read_back
 from milepost.streaming.clock import EventClock, report_time
 from milepost.streaming.job import (
@@ -41,6 +42,8 @@ ENTRY_EXIT_SCHEMA = (
     "exit_time bigint, exit_xway int, exit_seg int"
 )
 
+_PIECE_SECONDS = 20 * MINUTE
+
 
 def last_position_job(
     spark: SparkSession,
@@ -104,6 +107,10 @@ def vehicle_trips_job(
 ) -> StreamJob:
     """Append a summary of each trip to a table once its vehicle has been silent for ``max_gap``."""
     reports = arriving_rows(spark, input_path, options).where(present("vid", "time_s"))
+    if options.sort_partitions:
+        # These keep long pieces of a trip together, and spread an id that many vehicles share.
+        piece = ["vid", *CARRIAGEWAY, floor_to("time_s", _PIECE_SECONDS)]
+        reports = reports.repartition(options.sort_partitions, *piece)
     # The extra half second keeps a gap of exactly max_gap inside the trip.
     trip = F.session_window("clock", f"{max_gap} seconds 500 milliseconds")
     trips = (

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from milepost.plans import streams
 from milepost.sources.tables import FEED_SCHEMA, table_path
-from tests.support import report
+from milepost.streaming import replay
+from tests.support import assert_same_rows, report
 
 
 def dataset(spark, folder, n_rows, **fields):
@@ -72,3 +73,13 @@ def test_a_backlog_of_more_hours_than_open_files_is_written_whole(spark, tmp_pat
     data_dir = dataset(spark, tmp_path, 400, time_s="id % 40 * 3600", vid="id")
     distinct = streams.stream_report_dedup(spark, data_dir)
     assert sorted(row.vid for row in distinct.collect()) == list(range(400))
+
+
+def test_trips_in_one_large_file_are_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_SORT", 1_000, raising=False)
+    data_dir = dataset(spark, tmp_path, 20_000, vid="id % 5000", time_s="1050 + id div 5000 * 90")
+    with recorded_tasks(spark) as tasks:
+        trips = streams.stream_vehicle_trips(spark, data_dir)
+    assert_same_rows(trips, [(vid, 1050, 1320, 4, 60.0, 60, False) for vid in range(5_000)])
+    merging = [task for task in tasks if task.memory and task.sent > 1]
+    assert max(task.scanned + task.received for task in merging) < 2_000
