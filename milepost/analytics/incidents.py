@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import in_range, on_travel_lane, present
-from milepost.functions.time import floor_to
 from milepost.operators.joins import broadcast_if_small
 from milepost.operators.sequences import number_runs, sessionize
-from milepost.road import CARRIAGEWAY, EAST, FEET_PER_MILE, MAX_SILENCE, MINUTE
+from milepost.road import CARRIAGEWAY, EAST, FEET_PER_MILE, MAX_SILENCE, MINUTE, SEGMENTS
 from milepost.sources.folders import materialize
 
 SPOT = ("xway", "dir", "lane", "pos")
@@ -15,6 +14,18 @@ SPOT = ("xway", "dir", "lane", "pos")
 # A vehicle has stopped once it has reported standing at one spot at this many different times.
 STOP_REPORTS = 4
 
+# About how many pairs of a report and a crash one task compares, which bounds its warnings too.
+PAIRS_PER_TASK = 4_000_000
+# Shares are dealt out by hash, so it takes several to a task to load the tasks evenly.
+_SHARES_PER_TASK = 8
+
+_ACCIDENT = (*CARRIAGEWAY, "accident_pos", "accident_time")
+
+# A tile holds the crashes that begin on one stretch of a carriageway in one period.
+_TILE = (*CARRIAGEWAY, "accident_stretch", "accident_period")
+_STRETCH_FEET = 10 * FEET_PER_MILE
+_PERIOD_SECONDS = 20 * MINUTE
+
 
 def standing_reports(reports: DataFrame) -> DataFrame:
     """The reports of a known vehicle at rest on a known spot."""
@@ -84,32 +95,94 @@ def accident_warnings(reports: DataFrame, miles: int = 4) -> DataFrame:
     )
     place = F.row_number().over(Window.partitionBy(*group).orderBy("confirmed_time"))
     second = involved.select(*group, "confirmed_time", place.alias("place")).where("place = 2")
-    crashes = (
+    heading = F.when(F.col("dir") == EAST, 1).otherwise(-1)
+    crashes = materialize(
         involved.groupBy(*group)
         .agg(F.min("start_time").alias("accident_time"), F.max("end_time").alias("end_time"))
         .join(second, group)
         .withColumn("accident_pos", F.col("pos"))
+        .withColumn("warn_from_pos", F.col("pos") - heading * miles * FEET_PER_MILE),
+        "crashes",
     )
+    crashed = materialize(involved.join(crashes, group).select(*_ACCIDENT, "vid"), "crashed")
+    moving = reports.where(
+        on_travel_lane() & (F.col("speed") > 0) & present("vid") & in_range("pos")
+    ).select(*CARRIAGEWAY, "vid", "time_s", "pos")
 
-    accident = [*CARRIAGEWAY, "accident_pos", "accident_time"]
-    heading = F.when(F.col("dir") == EAST, 1).otherwise(-1)
-    mile = F.floor(F.col("pos") / FEET_PER_MILE).cast("int")
-    minutes = F.sequence(floor_to("confirmed_time", MINUTE), F.col("end_time"), F.lit(MINUTE))
-    zones = (
-        crashes.withColumn("minute", F.explode(minutes))
-        .withColumn("mile", F.explode(F.sequence(mile - heading * miles, mile)))
-        .select(*accident, "confirmed_time", "end_time", "minute", "mile")
-    )
     feet_to_go = (F.col("accident_pos") - F.col("pos")) * heading
+    # Time and segment as one number: the smallest struct could only be found by sorting all pairs.
+    moment = (F.col("time_s") - F.col("accident_time")) * SEGMENTS + _part("pos", FEET_PER_MILE)
     return (
-        reports.where(on_travel_lane() & (F.col("speed") > 0) & present("vid") & in_range("pos"))
-        .withColumns({"minute": floor_to("time_s", MINUTE), "mile": mile})
-        .join(broadcast_if_small(materialize(zones, "zones")), [*CARRIAGEWAY, "mile", "minute"])
+        _nearby_pairs(moving, crashes.drop("pos"))
         .where(F.col("time_s").between(F.col("confirmed_time"), F.col("end_time")))
         .where(feet_to_go.between(1, miles * FEET_PER_MILE))
-        .groupBy(*accident, "vid")
-        .agg(F.min(F.struct("time_s", "mile")).alias("first"))
-        .join(involved.join(crashes, group), [*accident, "vid"], "left_anti")
-        .withColumns({"warning_time": F.col("first.time_s"), "warning_seg": F.col("first.mile")})
-        .drop("first")
+        .groupBy(*_TILE, "share", "accident_pos", "accident_time", "vid")
+        .agg(F.min(moment).alias("moment"))
+        .join(broadcast_if_small(crashed), [*_ACCIDENT, "vid"], "left_anti")
+        .select(
+            *_ACCIDENT,
+            "vid",
+            (F.col("accident_time") + _part("moment", SEGMENTS)).alias("warning_time"),
+            (F.col("moment") % SEGMENTS).cast("int").alias("warning_seg"),
+        )
+    )
+
+
+def _nearby_pairs(moving: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Pair each tile's crashes with the reports within the bounds of their warnings.
+
+    Denser traffic means more crashes and more reports near each, so the pairs outgrow the input.
+    They are counted first, and each tile's vehicles are divided into as many shares as keep a task
+    small. All pairs of a tile and ``share`` arise in one task, so grouping them needs no shuffle.
+    """
+    tile, share = list(_TILE), [*_TILE, "share"]
+    crashes = crashes.withColumns(
+        {
+            "accident_stretch": _part("accident_pos", _STRETCH_FEET),
+            "accident_period": _part("accident_time", _PERIOD_SECONDS),
+        }
     )
+    tiles = crashes.groupBy(tile).agg(
+        F.count("*").alias("n_crashes"),
+        F.min(F.least("accident_pos", "warn_from_pos")).alias("min_pos"),
+        F.max(F.greatest("accident_pos", "warn_from_pos")).alias("max_pos"),
+        F.min("confirmed_time").alias("min_time"),
+        F.max("end_time").alias("max_time"),
+    )
+    nearby = _within_bounds(moving, tiles)
+    counts = materialize(nearby.groupBy(tile).agg(F.sum("n_crashes").alias("n_pairs")), "pairs")
+    n_pairs = counts.agg(F.sum("n_pairs")).first()[0] or 0
+    n_tasks = max(moving.sparkSession.sparkContext.defaultParallelism, n_pairs // PAIRS_PER_TASK)
+    n_shares = F.ceil(F.col("n_pairs") * _SHARES_PER_TASK / PAIRS_PER_TASK)
+    sizes = broadcast_if_small(counts.select(*tile, n_shares.alias("n_shares")))
+    dealt = nearby.join(sizes, tile).select(
+        *tile, F.pmod(F.xxhash64("vid"), "n_shares").alias("share"), "vid", "time_s", "pos"
+    )
+    repeated = crashes.join(sizes, tile).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    )
+    return dealt.repartition(n_tasks, *share).join(
+        repeated.repartition(n_tasks, *share).hint("shuffle_hash"), share
+    )
+
+
+def _within_bounds(moving: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Join each report to the tiles whose bounds of position and time it lies in."""
+
+    def spanned(first: str, last: str, size: int) -> Column:
+        return F.explode(F.sequence(_part(first, size), _part(last, size)))
+
+    zones = tiles.withColumn("stretch", spanned("min_pos", "max_pos", _STRETCH_FEET))
+    zones = zones.withColumn("period", spanned("min_time", "max_time", _PERIOD_SECONDS))
+    place = {"stretch": _part("pos", _STRETCH_FEET), "period": _part("time_s", _PERIOD_SECONDS)}
+    return (
+        moving.withColumns(place)
+        .join(broadcast_if_small(materialize(zones, "zones")), [*CARRIAGEWAY, *place])
+        .where(F.col("pos").between(F.col("min_pos"), F.col("max_pos")))
+        .where(F.col("time_s").between(F.col("min_time"), F.col("max_time")))
+    )
+
+
+def _part(column: str, size: int) -> Column:
+    """The whole quotient, exact over the range of bigint."""
+    return F.expr(f"{column} div {size}")

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.analytics import incidents
 from milepost.plans import streams
 from milepost.sources.tables import FEED_SCHEMA, table_path
 from milepost.streaming import replay
-from tests.support import assert_same_rows, report
+from tests.support import assert_same_rows, feed, report
 
 
 def dataset(spark, folder, n_rows, **fields):
@@ -83,3 +84,29 @@ def test_trips_in_one_large_file_are_sorted_by_many_tasks(spark, tmp_path, monke
     assert_same_rows(trips, [(vid, 1050, 1320, 4, 60.0, 60, False) for vid in range(5_000)])
     merging = [task for task in tasks if task.memory and task.sent > 1]
     assert max(task.scanned + task.received for task in merging) < 2_000
+
+
+def test_crowded_crashes_are_matched_by_many_tasks_without_shuffling_pairs(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(incidents, "PAIRS_PER_TASK", 2_000, raising=False)
+    scenes, drivers = range(264_100, 264_140), range(500)
+    standing = [
+        report(time, vid=2 * pos + second, speed=0, pos=pos)
+        for pos in scenes
+        for second in (0, 1)
+        for time in range(1_100, 1_250, 30)
+    ]
+    # The earlier report lies in the later segment, and the two lie either side of a tile's corner.
+    driving = [
+        report(time, vid=vid, pos=pos)
+        for vid in drivers
+        for time, pos in ((1_195, 264_000), (1_205, 263_999))
+    ]
+    reports = feed(spark, standing + driving).coalesce(1)
+    with recorded_tasks(spark) as tasks:
+        incidents.accident_warnings(reports).write.parquet(output := str(tmp_path / "warnings"))
+    expected = [(0, 0, pos, 1_100, vid, 1_195, 50) for pos in scenes for vid in drivers]
+    assert_same_rows(spark.read.parquet(output), expected)
+    assert max(task.written for task in tasks) < len(expected) / 5
+    assert sum(task.sent for task in tasks) < len(expected) / 2
