@@ -1,11 +1,13 @@
 """Batch outputs. Each replaces whatever an earlier run left at its path."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.session import session_settings
 from milepost.sources.folders import exists
 
 ACCEPTED = "accepted"
@@ -24,9 +26,12 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, and return a scan of it."""
+    spark = rows.sparkSession
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return read_back(rows.sparkSession, path, rows.schema)
+    direct = {key: spark.conf.get(key, None) or value for key, value in DIRECT_WRITES.items()}
+    with session_settings(spark, direct) if partition_by else nullcontext():
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return read_back(spark, path, rows.schema)
 
 
 def read_back(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.analytics import incidents
+from milepost.jobs.cleaning import validate_reports
 from milepost.plans import streams
-from milepost.sources.tables import FEED_SCHEMA, table_path
+from milepost.sources.tables import FEED_SCHEMA, read_reports, table_path
 from milepost.streaming import replay
 from tests.support import assert_same_rows, feed, report
 
@@ -110,3 +111,14 @@ def test_crowded_crashes_are_matched_by_many_tasks_without_shuffling_pairs(
     assert_same_rows(spark.read.parquet(output), expected)
     assert max(task.written for task in tasks) < len(expected) / 5
     assert sum(task.sent for task in tasks) < len(expected) / 2
+
+
+def test_valid_and_invalid_reports_are_split_without_a_sort(spark, tmp_path):
+    reports = read_reports(spark, dataset(spark, tmp_path, 1_000, vid="id", speed="100 + id % 2"))
+    settings = spark.conf.getAll
+    with recorded_tasks(spark) as tasks:
+        validate_reports(reports, output := str(tmp_path / "checked"))
+    assert [(task.written, task.memory) for task in tasks] == [(1_000, 0)]
+    stored = spark.read.parquet(output).groupBy("outcome", "speed", "failed_fields").count()
+    assert_same_rows(stored, [("accepted", 100, None, 500), ("quarantined", 101, ["speed"], 500)])
+    assert spark.conf.getAll == settings
