@@ -7,6 +7,7 @@ from milepost.analytics.quality import deduplicate_reports, range_check_summary,
 from milepost.functions.predicates import present
 from milepost.functions.time import floor_to
 from milepost.road import HOUR, REPORT_FIELDS
+from milepost.session import small_tasks
 from milepost.sources.sinks import (
     ACCEPTED,
     QUARANTINED,
@@ -34,8 +35,13 @@ def validate_reports(reports: DataFrame, output_path: str) -> DataFrame:
 
 
 def write_deduplicated(reports: DataFrame, output_path: str) -> DataFrame:
-    """Write a table with one report per vehicle and second."""
-    return write_table(deduplicate_reports(reports), output_path)
+    """Write a table with one report per vehicle and second.
+
+    Few reports are repeats, so a task holds nearly all that it gets. The reports are counted first
+    to keep that share small; for a Parquet table, the count reads only metadata.
+    """
+    with small_tasks(reports.sparkSession, reports.count()):
+        return write_table(deduplicate_reports(reports), output_path)
 
 
 def export_reports(reports: DataFrame, output_path: str) -> None:

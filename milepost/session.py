@@ -1,5 +1,6 @@
 """Spark sessions, and the settings and caches that they hold for a while."""
 
+import math
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ _SETTINGS_LOCK = threading.RLock()
 _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 20_000_000
 
+# Grouping and then sorting so many rows of a dozen numbers takes about 100 MB.
+ROWS_PER_SMALL_TASK = 250_000
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -59,6 +63,23 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(2, min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Size the scans and shuffles of a block for a job that holds every row that a task gets.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows understate the memory tenfold. A
+    scan is never divided more finely than the row groups of its files.
+    """
+    n_tasks = str(max(partitions_for(spark, n_rows), math.ceil(n_rows / ROWS_PER_SMALL_TASK)))
+    settings = {
+        "spark.sql.files.minPartitionNum": n_tasks,
+        "spark.sql.shuffle.partitions": n_tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. What a lost executor held is computed again."""

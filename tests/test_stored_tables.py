@@ -56,6 +56,21 @@ def test_invalid_reports_are_quarantined_with_their_fields(spark, tmp_path):
     ]
 
 
+def test_deduplication_skips_null_keys_and_puts_null_fields_last(spark, tmp_path):
+    keyless = [report(0, vid=None), report(None, received_s=0)]
+    tied = [report(0, xway=None), report(0, xway=None), report(0, xway=9)]
+    resent = [report(30, xway=xway, received_s=at) for at, xway in enumerate([None, None, 0], 30)]
+    cases = [
+        ([], []),
+        (keyless, []),
+        (keyless + tied + resent, [(0, 9, 0, 3, 2), (30, None, 30, 3, 2)]),
+    ]
+    for reports, expected in cases:
+        unique = cleaning.write_deduplicated(feed(spark, reports), str(tmp_path))
+        kept = unique.select("time_s", "xway", "received_s", "n_copies", "n_versions")
+        assert rows_of(kept) == expected
+
+
 def test_exported_files_are_in_time_order_within_their_hour(spark, awkward_dir, tmp_path):
     cleaning.export_reports(feed(spark, [report(360_000)]), str(tmp_path))
     many_hours = read_reports(spark, awkward_dir).withColumn("time_s", F.col("time_s") * 7)

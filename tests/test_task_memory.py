@@ -3,11 +3,13 @@
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost import session
 from milepost.analytics import incidents
-from milepost.jobs.cleaning import validate_reports
+from milepost.jobs.cleaning import validate_reports, write_deduplicated
 from milepost.plans import streams
 from milepost.sources.tables import FEED_SCHEMA, read_reports, table_path
 from milepost.streaming import replay
@@ -122,3 +124,20 @@ def test_valid_and_invalid_reports_are_split_without_a_sort(spark, tmp_path):
     stored = spark.read.parquet(output).groupBy("outcome", "speed", "failed_fields").count()
     assert_same_rows(stored, [("accepted", 100, None, 500), ("quarantined", 101, ["speed"], 500)])
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("n_rows", [10_000, 30_000])
+def test_more_reports_are_deduplicated_by_more_tasks(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr(session, "ROWS_PER_SMALL_TASK", 1_000, raising=False)
+    # A fifth of the reports share one key, half of them as copies and half as distinct versions.
+    data_dir = dataset(spark, tmp_path, n_rows, vid="if(id % 5 = 0, 0, id)", pos="id % 2 * id")
+    writer = read_reports(spark, data_dir).write.option("maxRecordsPerFile", 500)
+    writer.parquet(files := str(tmp_path / "files"))
+    settings = spark.conf.getAll
+    with recorded_tasks(spark) as tasks:
+        unique = write_deduplicated(spark.read.parquet(files), str(tmp_path / "unique"))
+    single = [(vid, 1, 1) for vid in range(n_rows) if vid % 5]
+    crowded = (0, n_rows // 5, n_rows // 10 + 1)
+    assert_same_rows(unique.select("vid", "n_copies", "n_versions"), [crowded, *single])
+    assert max(task.scanned + task.received for task in tasks if task.memory) <= 1_500
+    assert spark.conf.getAll == settings
