@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.analytics.corrections import latest_corrections, rejected_corrections
 from milepost.functions.predicates import present
 from milepost.functions.time import floor_to
-from milepost.operators.joins import fits_broadcast
+from milepost.operators.joins import fits_broadcast, hash_if_smaller
 from milepost.road import HOUR, REPORT_FIELDS, REPORT_KEY
 from milepost.sources.folders import materialize, require_apart
 from milepost.sources.sinks import read_back, rejects_folder, write_table
@@ -73,6 +73,7 @@ def _merged(stored: DataFrame, lot: DataFrame) -> DataFrame:
         kept = originals.join(F.broadcast(keys), list(REPORT_KEY), "left_anti")
     else:
         addressable = present(*REPORT_KEY)
+        keys = hash_if_smaller(keys, originals)
         uncorrected = originals.where(addressable).join(keys, list(REPORT_KEY), "left_anti")
         # The shuffle scatters every hour over all tasks, each of which would write it a small file.
         gathered = uncorrected.hint("rebalance", "hour_start")

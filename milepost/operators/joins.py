@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 BROADCAST_BYTES = 64 * 2**20
+HASHED_ROWS_PER_PARTITION = 1_000_000
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 100_000
 
@@ -32,6 +33,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def hash_if_smaller(keys: DataFrame, other: DataFrame) -> DataFrame:
+    """Mark stored, distinct keys as the side that a shuffle join holds, so the other is not sorted.
+
+    A hash table cannot spill. If the keys outnumber the other side's rows, or are too many for the
+    session's shuffle partitions, the join is left to sort both.
+    """
+    n_partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(other.count(), n_partitions * HASHED_ROWS_PER_PARTITION)
+    return keys.hint("shuffle_hash") if keys.count() <= most else keys
+
+
 def hot_keys(summary: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """The rows of a summary whose keys are too heavy for one task; few enough to broadcast."""
     heavy = summary.where(F.col(weight) > HOT_KEY_ROWS)

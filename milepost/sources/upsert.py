@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources import folders
-from milepost.sources.sinks import no_rows, read_back
+from milepost.sources.sinks import no_rows, read_back, write_table
 
 _READY = "_READY"
 _APPLIED = "_APPLIED"
@@ -63,7 +63,7 @@ class PartitionedTable:
             return
         with folders.scratch_folder(self.spark, self._pending) as update:
             merged = merge(self.read_partitions(touched), changes)
-            merged.write.parquet(update, mode="append", partitionBy=self.partition)
+            write_table(merged, update, [self.partition])
             folders.write_marker(self.spark, update, _READY)
             self._apply(update)
 

@@ -152,3 +152,13 @@ def test_broadcast_budget_counts_rows_and_text(spark, monkeypatch):
     assert not joins.fits_broadcast(spark.range(100))
     assert not joins.fits_broadcast(spark.range(1).select(F.lit("x" * 1000).alias("text")))
     assert not joins.fits_broadcast(spark.range(1).select(F.array("id")))
+
+
+@pytest.mark.parametrize(
+    ("n_keys", "n_rows", "hashed"), [(40, 100, True), (41, 100, False), (40, 39, False)]
+)
+def test_only_few_keys_are_held_in_a_hash_table(spark, monkeypatch, capsys, n_keys, n_rows, hashed):
+    monkeypatch.setattr(joins, "HASHED_ROWS_PER_PARTITION", 10)
+    keys, rows = spark.range(n_keys), spark.range(n_rows)
+    rows.join(joins.hash_if_smaller(keys, rows), "id", "left_anti").explain()
+    assert ("ShuffledHashJoin" in capsys.readouterr().out) == hashed

@@ -148,6 +148,15 @@ def test_a_merge_can_empty_an_hour_and_leaves_the_others_alone(spark, tmp_path):
     assert set(tmp_path.glob("hour_start=3600/*")) == untouched
 
 
+def test_a_merge_of_more_hours_than_open_files_is_written_whole(spark, tmp_path):
+    times = range(0, 40 * 3600, 3600)
+    report_store.store_reports(feed(spark, [report(0), report(None, received_s=0)]), str(tmp_path))
+    lot = [report(time, correction_id=time, issued_s=0, retracted=False) for time in times]
+    report_store.merge_corrections(spark.createDataFrame(lot, CORRECTION_SCHEMA), str(tmp_path))
+    merged = report_store.stored_reports(spark, str(tmp_path)).select("time_s", "correction_id")
+    assert rows_of(merged) == [*((time, time) for time in times), (None, None)]
+
+
 def test_a_merge_writes_each_touched_hour_once(table, corrections, monkeypatch):
     write_marker, written = folders.write_marker, set()
 

@@ -1,5 +1,6 @@
 """What a single task holds or receives must not follow the size of the input."""
 
+import re
 from contextlib import contextmanager
 from types import SimpleNamespace
 
@@ -9,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from milepost import session
 from milepost.analytics import incidents
+from milepost.jobs import report_store
 from milepost.jobs.cleaning import validate_reports, write_deduplicated
+from milepost.operators import joins
 from milepost.plans import streams
-from milepost.sources.tables import FEED_SCHEMA, read_reports, table_path
+from milepost.sources.tables import CORRECTION_SCHEMA, FEED_SCHEMA, read_reports, table_path
 from milepost.streaming import replay
 from tests.support import assert_same_rows, feed, report
 
@@ -57,6 +60,13 @@ def recorded_tasks(spark):
             )
 
 
+def last_operators(spark):
+    """The operators in the plan of the query that ran last."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    query = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    return re.findall(r"^\(\d+\) (\w+)", query.physicalPlanDescription(), re.MULTILINE)
+
+
 def test_distinct_reports_pass_through_without_being_held(spark, tmp_path):
     data_dir = dataset(spark, tmp_path, 20_000, time_s="id div 2")
     with recorded_tasks(spark) as tasks:
@@ -141,3 +151,25 @@ def test_more_reports_are_deduplicated_by_more_tasks(spark, tmp_path, monkeypatc
     assert_same_rows(unique.select("vid", "n_copies", "n_versions"), [crowded, *single])
     assert max(task.scanned + task.received for task in tasks if task.memory) <= 1_500
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("budget", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_a_merge_sorts_no_stored_report(spark, tmp_path, monkeypatch, budget):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", budget)
+    # Every report comes twice, and the first pair has no vehicle.
+    fields = {"vid": "nullif(id div 2, 0)", "time_s": "id div 2 % 3 * 3600"}
+    reports = read_reports(spark, dataset(spark, tmp_path, 6_000, **fields))
+    report_store.store_reports(reports, table := str(tmp_path / "table"))
+    changes = [(None, 0, False), (1, 3600, False), (2, 7200, True), (3_000, 0, False)]
+    lot = [
+        report(time, vid=vid, speed=70, correction_id=number, issued_s=0, retracted=retracted)
+        for number, (vid, time, retracted) in enumerate(changes)
+    ]
+    with session.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report_store.merge_corrections(spark.createDataFrame(lot * 2, CORRECTION_SCHEMA), table)
+    operators = last_operators(spark)
+    merged = report_store.stored_reports(spark, table).select("vid", "speed", "correction_id")
+    unchanged = [(vid, 60, None) for vid in (None, *range(3, 3_000))] * 2
+    assert_same_rows(merged, [(1, 70, 1), (3_000, 70, 3), *unchanged])
+    assert "WriteFiles" in operators
+    assert "Sort" not in operators
