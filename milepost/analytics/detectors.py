mile_marker_flows: shuffle narrower rows

Symptom: Counting the passages of mile markers shuffled five times as many bytes as it read.
Evidence: On 6 million reports two shuffles of over 5.3 million rows wrote 134 and 155 MB. Each row held its place twice: first as the minimum and maximum of three columns, then as those columns and a struct of them for the window.
Fix: A place travels as its distance along all carriageways laid end to end, and whatever follows from the other columns is worked out after the sort, so both shuffles carry four columns instead of eight. Shared ids are still reduced before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 486 s, shuffle 3.09 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 2344 -> 1802 s, shuffle 18.75 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 459 -> 416 s, shuffle 2.58 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -1,6 +1,6 @@
 """Virtual roadside detectors. They count vehicles, where counts of reports overweigh slow ones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.flow import GRID_SECONDS
@@ -8,32 +8,57 @@ from milepost.analytics.quality import MAX_FEET_PER_SECOND
 from milepost.functions.predicates import all_of, in_range, present
 from milepost.operators.sequences import with_lookahead
 from milepost.operators.windows import tumble
-from milepost.road import CARRIAGEWAY, EAST, FEET_PER_MILE, HOUR, MAX_SILENCE, REPORT_KEY
+from milepost.road import CARRIAGEWAY, EAST, FEET_PER_MILE, HOUR, MAX_SILENCE, REPORT_KEY, SEGMENTS
 
 _PLACE = (*CARRIAGEWAY, "pos")
+_CARRIAGEWAY_FEET = SEGMENTS * FEET_PER_MILE
+_EXPRESSWAY_FEET = 2 * _CARRIAGEWAY_FEET
+
+
+def _network_offset() -> Column:
+    """A place as its feet along all carriageways laid end to end; dir and pos must be in range."""
+    xway = F.col("xway").cast("bigint")
+    return xway * _EXPRESSWAY_FEET + F.col("dir") * _CARRIAGEWAY_FEET + F.col("pos")
+
+
+def _place_at(offset: str) -> dict[str, Column]:
+    """The xway, dir and pos of a `_network_offset`."""
+    on_expressway = F.pmod(offset, F.lit(_EXPRESSWAY_FEET))
+    place = {
+        "xway": F.call_function("div", F.col(offset) - on_expressway, F.lit(_EXPRESSWAY_FEET)),
+        "dir": F.call_function("div", on_expressway, F.lit(_CARRIAGEWAY_FEET)),
+        "pos": on_expressway % _CARRIAGEWAY_FEET,
+    }
+    return {name: value.cast("int") for name, value in place.items()}
 
 
 def vehicle_moves(reports: DataFrame) -> DataFrame:
     """Each credible advance of a vehicle to its next place, in ``feet`` and ``seconds``.
 
     A second in which an id is at several places is ignored. The rest are sorted hour by hour.
+    Nearly every report is shuffled for both steps, so its place travels as a single distance.
     """
-    is_unique = all_of(F.min(name) == F.max(name) for name in _PLACE)
+    is_unique = F.min("offset") == F.max("offset")
     places = (
         reports.where(in_range("dir") & in_range("pos") & present(*REPORT_KEY, "xway"))
+        .withColumn("offset", _network_offset())
         .groupBy(*REPORT_KEY)
-        .agg(is_unique.alias("is_unique"), *(F.min(name).alias(name) for name in _PLACE))
+        .agg(is_unique.alias("is_unique"), F.min("offset").alias("offset"))
         .where("is_unique")
     )
     opens_hour = F.pmod("time_s", F.lit(HOUR)) < MAX_SILENCE
     in_time = Window.partitionBy("vid", "block").orderBy("time_s")
+    # Worked out after the sort, which is cheaper than carrying the flag through it.
+    is_own = F.col("time_s") - F.col("block") < HOUR
+    here, there = _place_at("offset"), _place_at("next_offset")
     heading = F.when(F.col("dir") == EAST, 1).otherwise(-1)
     return (
         with_lookahead(places, "time_s", HOUR, when=opens_hour)
-        .withColumn("next", F.lead(F.struct("time_s", *_PLACE)).over(in_time))
-        .where(F.col("is_own") & all_of(F.col(n) == F.col(f"next.{n}") for n in CARRIAGEWAY))
-        .withColumn("feet", (F.col("next.pos") - F.col("pos")) * heading)
-        .withColumn("seconds", F.col("next.time_s") - F.col("time_s"))
+        .withColumns({f"next_{name}": F.lead(name).over(in_time) for name in ("time_s", "offset")})
+        .where(is_own & all_of(here[name] == there[name] for name in CARRIAGEWAY))
+        .withColumns(here)
+        .withColumn("feet", (there["pos"] - F.col("pos")) * heading)
+        .withColumn("seconds", F.col("next_time_s") - F.col("time_s"))
         .where(F.col("seconds") <= MAX_SILENCE)
         .where(F.col("feet").between(1, MAX_FEET_PER_SECOND * F.col("seconds")))
         .select(*REPORT_KEY, *_PLACE, "feet", "seconds")

@@ -3,7 +3,7 @@
 from milepost import Section
 from milepost.analytics import congestion, corrections, exits, flow, incidents, quality, volumes
 from milepost.analytics.bottlenecks import bottleneck_delays
-from milepost.analytics.detectors import mile_marker_flows
+from milepost.analytics.detectors import mile_marker_flows, vehicle_moves
 from milepost.analytics.races import racing_pairs
 from milepost.jobs.toll_accounts import bill_tolls
 from milepost.sources.tables import CORRECTION_SCHEMA, ROAD_SEGMENT_SCHEMA
@@ -174,6 +174,51 @@ def test_a_marker_is_passed_at_the_moment_given_by_constant_speed(spark):
     )
 
 
+def test_moves_keep_their_place_on_any_expressway_and_at_both_ends(spark):
+    starts = [(0, 0, 100), (0, 527_899, 100), (1, 100, -100), (1, 527_999, -100)]
+    drives = [(xway, *start) for xway in (-(2**31), -1, 0, 2**31 - 1) for start in starts]
+    reports = [
+        report(30 * beat, vid=vid, xway=xway, dir=way, pos=pos + beat * step)
+        for vid, (xway, way, pos, step) in enumerate(drives)
+        for beat in (0, 1)
+    ]
+    assert_result(
+        vehicle_moves(feed(spark, reports)),
+        "vid bigint, time_s bigint, xway int, dir int, pos int, feet int, seconds bigint",
+        [(vid, 0, xway, way, pos, 100, 30) for vid, (xway, way, pos, _) in enumerate(drives)],
+    )
+
+
+def test_moves_around_a_full_hour_count_once(spark):
+    times = [hour + second for hour in (-3600, 0, 3600) for second in (-1, 0, 1, 89, 90)]
+    reports = [report(time, pos=place) for place, time in enumerate(times)]
+    starts = [(time,) for time in times if time % 3600 != 90]
+    assert_result(vehicle_moves(feed(spark, reports)).select("time_s"), "time_s bigint", starts)
+
+
+def test_no_move_leads_from_the_end_of_a_carriageway_onto_the_next(spark):
+    ends = [(0, 0, 527_999), (0, 1, 0), (0, 1, 527_999), (1, 0, 0)]
+    reports = [
+        report(30 * beat, xway=xway, dir=way, pos=pos)
+        for beat, (xway, way, pos) in enumerate(ends + ends[::-1])
+    ]
+    assert vehicle_moves(feed(spark, reports)).isEmpty()
+
+
+def test_markers_ignore_repeats_clashes_and_incomplete_reports(spark):
+    ignored = [report(10, pos=5_000) | {name: None} for name in ("time_s", "vid", "xway", "dir")]
+    ignored += [report(10, pos=pos) for pos in (None, -1, 528_000)] + [report(10, dir=2)]
+    for time, name in enumerate(("xway", "dir", "pos"), 20):
+        ignored += [report(time), report(time) | {name: 1}]
+    drive = [report(0, pos=3_960), report(30, pos=6_600)]
+    for reports, expected in (([], []), (ignored + drive * 2, [(0, 0, 1, 0, 1, 60.0)])):
+        assert_result(
+            mile_marker_flows(feed(spark, reports)),
+            "xway int, dir int, mile int, window_start bigint, n_passages bigint, avg_speed double",
+            expected,
+        )
+
+
 def test_a_race_takes_six_close_reports(spark):
     offsets = {1: (0, 0), 2: (15, 2640), 3: (0, -2641)}
     reports = [

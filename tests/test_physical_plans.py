@@ -5,7 +5,7 @@ import re
 import pytest
 
 from milepost import Section
-from milepost.analytics import exits, speeding, speeds
+from milepost.analytics import detectors, exits, speeding, speeds
 from milepost.plans.catalog import all_queries
 from milepost.sources.tables import read_reports
 
@@ -98,3 +98,8 @@ def test_trips_sort_no_raw_report_and_split_a_vehicle_by_day(spark, recorded_dir
 def test_a_top_three_is_cut_before_its_shuffle(spark, recorded_dir, plan_of):
     plan = plan_of(all_queries()["segment_top_vehicles"](spark, recorded_dir))
     assert count(plan, "WindowGroupLimit") == 2
+
+
+def test_moves_shuffle_a_place_as_one_column(spark, awkward_dir, plan_of):
+    plan = plan_of(detectors.vehicle_moves(read_reports(spark, awkward_dir)))
+    assert re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", plan, re.MULTILINE) == ["4", "4"]
